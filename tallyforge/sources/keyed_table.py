@@ -1,0 +1,90 @@
+"""A Parquet table that takes upserts."""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyforge.sources.files import exists, join_path, list_names
+
+VERSION = "_version"
+
+_VERSION_FOLDER = re.compile(r"(\d{10})-(snapshot|changes)")
+
+
+class KeyedTable:
+    """Rows by key, stored as a snapshot followed by numbered folders of changed rows.
+
+    An upsert writes only the rows it changes, always to a new folder, and counts once Spark has
+    marked that folder finished. So a write that dies halfway is invisible and stored rows are
+    never at risk. After ``max_changes`` upserts the next one writes a new snapshot, which keeps
+    reads short; older folders are then unused and can be archived. One writer at a time.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str], max_changes: int = 32):
+        self.spark = spark
+        self.folder = str(folder)
+        self.key = list(key)
+        self.max_changes = max_changes
+
+    def exists(self) -> bool:
+        """Whether any write has finished."""
+        return bool(self._live_folders())
+
+    def read(self) -> DataFrame:
+        """The current row of every key."""
+        return self.read_versioned().drop(VERSION)
+
+    def read_versioned(self, after: int = 0) -> DataFrame:
+        """The current rows last written after version ``after``, with a ``_version`` column."""
+        live = self._live_folders()
+        if not live:
+            raise FileNotFoundError(f"nothing has been stored in {self.folder}")
+        recent = F.col(VERSION) > after
+        snapshot = self.spark.read.parquet(live[0]).where(recent)
+        if len(live) == 1:
+            return snapshot
+        changes = self.spark.read.schema(snapshot.schema).parquet(*live[1:]).where(recent)
+        return self._overlay(snapshot, changes if len(live) == 2 else self._latest(changes))
+
+    def written_keys(self) -> DataFrame:
+        """Every stored key, once for each time it was written; a plain scan, for membership tests."""
+        return self.spark.read.parquet(*self._live_folders()).select(*self.key)
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Insert or replace whole rows; ``rows`` must hold each key at most once."""
+        version = 1 + max((int(found[1]) for found in self._version_folders()), default=0)
+        rows = rows.withColumn(VERSION, F.lit(version).cast("bigint"))
+        n_live = len(self._live_folders())
+        kind = "changes" if 0 < n_live <= self.max_changes else "snapshot"
+        if n_live and kind == "snapshot":
+            rows = self._overlay(self.read_versioned(), rows)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(join_path(self.folder, f"{version:010d}-{kind}"))
+
+    def _version_folders(self) -> list[re.Match]:
+        matches = map(_VERSION_FOLDER.fullmatch, list_names(self.spark, self.folder))
+        return [found for found in matches if found]
+
+    def _live_folders(self) -> list[str]:
+        """The last finished snapshot and the finished changes after it, oldest first."""
+        live = []
+        for found in reversed(self._version_folders()):
+            path = join_path(self.folder, found[0])
+            if exists(self.spark, join_path(path, "_SUCCESS")):
+                live.insert(0, path)
+                if found[2] == "snapshot":
+                    break
+        return live
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        values = F.struct(*(name for name in changes.columns if name not in self.key))
+        newest = changes.groupBy(*self.key).agg(F.max_by(values, VERSION).alias("_row"))
+        return newest.select(*self.key, "_row.*")
+
+    def _overlay(self, old: DataFrame, new: DataFrame) -> DataFrame:
+        same_key = [F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in self.key]
+        return old.alias("old").join(new.alias("new"), same_key, "left_anti").unionByName(new)
