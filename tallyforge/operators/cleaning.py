@@ -106,11 +106,11 @@ def fill_with_median(
     Nulls stay where a group has no values, and on rows with a null in ``by``. ``exact=False``
     takes the medians from a sketch.
     """
-    median_of = exact_median if exact else approximate_median
-    medians = median_of(df, name, by)
-    if by:
-        medians = medians.dropna(subset=list(by))
-    filled = lookup(df, broadcast_if_small(medians.withColumnRenamed("median", "_median")), by)
+    medians = (exact_median if exact else approximate_median)(df, name, by)
+    if not by:
+        return df.withColumn(name, F.coalesce(name, F.lit(medians.first()["median"])))
+    medians = medians.dropna(subset=list(by)).withColumnRenamed("median", "_median")
+    filled = lookup(df, broadcast_if_small(medians), by)
     return filled.withColumn(name, F.coalesce(name, "_median")).drop("_median")
 
 

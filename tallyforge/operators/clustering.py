@@ -21,8 +21,8 @@ MAX_CELLS = 4096
 # Grid lines per unit, from which the finest grid that fits is chosen.
 _RESOLUTIONS = [0.0625, 0.5, 1.0, 1.5, 2.0, 3.0, 4.0, 6.0, 8.0, 16.0, 64.0, 512.0, 65536.0]
 
-# Centres have settled once their squared moves add up to less than this.
-_SETTLED = 1e-5
+# Centres have settled once their squared moves are within this share of the clusters' variance.
+_SETTLED = 1e-4
 
 
 @dataclass(frozen=True)
@@ -121,7 +121,7 @@ def kmeans(
     for _ in range(max_passes):
         for k, (means, inertia) in _cluster_means(points, features, moving).items():
             fitted[k] = Clustering(moving.pop(k), inertia)
-            if np.square(means - fitted[k].centres).sum() > _SETTLED:
+            if np.square(means - fitted[k].centres).sum() > _SETTLED * inertia / cells.sizes.sum():
                 moving[k] = means
         if not moving:
             break

@@ -5,31 +5,32 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyforge.operators.joins import broadcast_if_small, lookup
-from tallyforge.operators.ordering import running_totals
+from tallyforge.functions.series import so_far, whole
 from tallyforge.operators.regression import varies
 from tallyforge.operators.summaries import by_each_dimension
 
+# The top bits of a key's hash that pick its bucket in a stratified split.
+_BUCKET_BITS = 16
+
 
 def standardize(df: DataFrame, scores: Mapping[str, str]) -> DataFrame:
     """Add z-scores with the population deviation; ``scores`` maps each new name to its source.
 
-    A constant column scores 0 and nulls stay null.
+    A constant column scores 0 and nulls stay null. One pass over ``df`` finds the scales first.
     """
-    scales = {}
-    for score, source in scores.items():
-        scales[f"_mean_{score}"] = F.avg(source)
-        scales[f"_std_{score}"] = F.when(varies(F.min(source), F.max(source)), F.stddev_pop(source))
 
-    def z(score: str, source: str) -> Column:
-        scaled = (F.col(source) - F.col(f"_mean_{score}")) / F.col(f"_std_{score}")
-        return F.when(F.isnotnull(source), F.coalesce(scaled, F.lit(0.0)))
+    def scale_of(source: str) -> Column:
+        deviation = F.when(varies(F.min(source), F.max(source)), F.stddev_pop(source))
+        return F.struct(F.avg(source), deviation)
+
+    def z(value: Column, mean: float | None, deviation: float | None) -> Column:
+        return (value - mean) / deviation if deviation else F.when(value.isNotNull(), 0.0)
 
-    scaled = lookup(df, df.agg(*(value.alias(name) for name, value in scales.items())))
-    return scaled.withColumns({score: z(score, scores[score]) for score in scores}).drop(*scales)
+    scales = dict(zip(scores, df.agg(*map(scale_of, scores.values())).first()))
+    return df.withColumns({name: z(F.col(scores[name]), *scales[name]) for name in scores})
 
 
 def dummy_features(
@@ -58,12 +59,20 @@ def stratified_split(
     """Add ``split``: ``test`` for ``test_share`` of each class, to the nearest row, else ``train``.
 
     Rows are taken in the order of a seeded hash of their unique ``key``, so the split depends on
-    the keys alone and the shares are exact, unlike those of ``sampleBy``. ``df`` is read several
-    times, so materialize it if it is costly.
+    the keys alone and the shares are exact, unlike those of ``sampleBy``. The hash's top bits
+    spread a class evenly over a fixed number of buckets. Rows are numbered only within a bucket,
+    and the buckets' sizes tell how many test places are left for each.
     """
     shuffled = F.xxhash64(F.lit(seed), key)
-    placed = running_totals(df, [shuffled, key], {"_place": F.lit(1)}, by=[label])
-    quota = F.round(F.count("*") * test_share.numerator / test_share.denominator)
-    quotas = broadcast_if_small(df.groupBy(label).agg(quota.alias("_quota")))
-    split = F.when(F.col("_place") <= F.col("_quota"), "test").otherwise("train")
-    return lookup(placed, quotas, [label]).withColumn("split", split).drop("_place", "_quota")
+    bucket = [label, "_bucket"]
+    bucketed = df.withColumn("_bucket", F.shiftright(shuffled, 64 - _BUCKET_BITS))
+
+    buckets = Window.partitionBy(label).orderBy("_bucket")
+    class_size = F.sum("count").over(whole(buckets))
+    quota = F.round(class_size * test_share.numerator / test_share.denominator)
+    taken = F.sum("count").over(so_far(buckets)) - F.col("count")
+    places = bucketed.groupBy(*bucket).count().select(*bucket, (quota - taken).alias("_places"))
+
+    place = F.row_number().over(Window.partitionBy(*bucket).orderBy(shuffled, key))
+    split = F.when(place <= F.col("_places"), "test").otherwise("train")
+    return bucketed.join(places, bucket, "left").select(*df.columns, split.alias("split"))

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.functions.aggregates import total
 from tallyforge.functions.numbers import ratio
-from tallyforge.operators.ordering import running_totals
-from tallyforge.sources.workspace import materialize
+from tallyforge.operators.ordering import cumulative_counts
+
+_NEWTON_STEPS = 60
+
+# The feature value of the prior rows; they match a ridge penalty to within about its square.
+_PRIOR_SCALE = 1e-3
 
 
 @dataclass(frozen=True)
@@ -36,27 +40,39 @@ class LinearModel:
 
 
 def fit_logistic(
-    train: DataFrame, label: str, features: Mapping[str, Column], max_iterations: int = 2000
+    train: DataFrame, label: str, features: Mapping[str, Column], newton_steps: int = _NEWTON_STEPS
 ) -> LinearModel | None:
     """Fit a class-balanced logistic model to a 0/1 label; ``None`` if a class is missing.
 
     It minimises the summed log loss, each row weighted ``n / (2 * rows of its class)``, plus half
     the squared coefficients of the unscaled features. The intercept is not penalised.
+
+    Newton's method gets there in about ten passes, where L-BFGS takes hundreds if a few rows are
+    extreme. It has no line search, though, so L-BFGS takes over if it fails to settle.
     """
     n, positives = train.agg(F.count("*"), F.count_if(F.col(label) == 1)).first()
     if positives in (0, n):
         return None
-    class_size = F.when(F.col(label) == 1, positives).otherwise(n - positives)
-    rows = _training_rows(train, label, features, weight=n / 2 / class_size)
-    estimator = LogisticRegression(
-        weightCol="weight", regParam=1 / n, standardization=False, maxIter=max_iterations, tol=1e-10
+    weight = n / 2 / F.when(F.col(label) == 1, positives).otherwise(n - positives)
+
+    with_constant = _training_rows(train, label, [*features.values(), F.lit(1)], weight)
+    newton = GeneralizedLinearRegression(
+        family="binomial", weightCol="weight", fitIntercept=False, maxIter=newton_steps, tol=1e-8
+    ).fit(with_constant.union(_prior_rows(train.sparkSession, len(features))))
+    if newton.summary.numIterations < newton_steps:
+        *coefficients, intercept = newton.coefficients.toArray().tolist()
+        return LinearModel(features, dict(zip(features, coefficients)), intercept)
+
+    descent = LogisticRegression(
+        weightCol="weight", regParam=1 / n, standardization=False, maxIter=2000, tol=1e-10
     )
-    return _linear_model(estimator.fit(rows), features)
+    rows = _training_rows(train, label, features.values(), weight)
+    return _linear_model(descent.fit(rows), features)
 
 
 def fit_least_squares(train: DataFrame, label: str, features: Mapping[str, Column]) -> LinearModel:
     """Fit least squares in one pass. A trace of ridge penalty keeps collinear features solvable."""
-    rows = _training_rows(train, label, features, weight=F.lit(1.0))
+    rows = _training_rows(train, label, features.values(), weight=F.lit(1.0))
     return _linear_model(LinearRegression(solver="normal", regParam=1e-8).fit(rows), features)
 
 
@@ -84,21 +100,16 @@ def evaluate_scores(df: DataFrame, label: str, score: str, predicted: Column) ->
     blur it. Rows without a score are left out.
     """
     is_positive = F.col(label) == 1
-    per_score = materialize(
-        df.dropna(subset=score)
-        .groupBy(F.col(score).alias("score"))
-        .agg(
-            F.count_if(is_positive).alias("positives"),
-            F.count_if(~is_positive).alias("negatives"),
-            F.count_if(predicted & is_positive).alias("hits"),
-            F.count_if(predicted & ~is_positive).alias("false_alarms"),
-        )
-    )
-    ranked = running_totals(per_score, ["score"], {"negatives_through": "negatives"})
-    outscored = F.col("negatives_through") - F.col("negatives") / 2
+    counts = {
+        "positives": F.count_if(is_positive),
+        "negatives": F.count_if(~is_positive),
+        "hits": F.count_if(predicted & is_positive),
+        "false_alarms": F.count_if(predicted & ~is_positive),
+    }
     positives, negatives = total("positives"), total("negatives")
     true_pos, true_neg = total("hits"), negatives - total("false_alarms")
-    return ranked.agg(
+    pairs_won = F.sum(F.col("positives") * (F.col("negatives_through") - F.col("negatives") / 2))
+    return cumulative_counts(df, score, counts).agg(
         (positives + negatives).alias("n_rows"),
         ratio(positives, positives + negatives).alias("base_rate"),
         true_pos.alias("true_pos"),
@@ -106,23 +117,31 @@ def evaluate_scores(df: DataFrame, label: str, score: str, predicted: Column) ->
         true_neg.alias("true_neg"),
         (positives - true_pos).alias("false_neg"),
         ratio(true_pos + true_neg, positives + negatives).alias("accuracy"),
-        ratio(F.sum(F.col("positives") * outscored), positives.cast("double") * negatives).alias(
-            "auc"
-        ),
+        ratio(pairs_won, positives.cast("double") * negatives).alias("auc"),
     )
 
 
 def _training_rows(
-    train: DataFrame, label: str, features: Mapping[str, Column], weight: Column
+    train: DataFrame, label: str, values: Iterable[Column], weight: Column
 ) -> DataFrame:
-    values = F.array(*(value.cast("double") for value in features.values()))
     return train.select(
         F.col(label).cast("double").alias("label"),
-        array_to_vector(values).alias("features"),
+        array_to_vector(F.array(*(value.cast("double") for value in values))).alias("features"),
         weight.alias("weight"),
     )
 
 
+def _prior_rows(spark: SparkSession, n_features: int) -> DataFrame:
+    """Weighted rows whose log loss is half the squared coefficients, plus a constant.
+
+    This is the data-augmentation prior of Greenland and Mansournia (2015): per feature, one row
+    with even odds, a tiny value of that feature, and 0 for the others and for the constant.
+    """
+    indexes = spark.range(n_features, numPartitions=1).withColumn("even_odds", F.lit(0.5))
+    values = [(F.col("id") == index).cast("int") * _PRIOR_SCALE for index in range(n_features + 1)]
+    return _training_rows(indexes, "even_odds", values, weight=F.lit(4 / _PRIOR_SCALE**2))
+
+
 def _linear_model(fitted, features: Mapping[str, Column]) -> LinearModel:
     weights = dict(zip(features, fitted.coefficients.toArray().tolist()))
     return LinearModel(features, weights, float(fitted.intercept))

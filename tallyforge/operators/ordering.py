@@ -6,11 +6,15 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType
 
 from tallyforge.functions.columns import ColumnOrName, as_column
-from tallyforge.functions.series import so_far
+from tallyforge.functions.series import so_far, whole
 from tallyforge.operators.joins import lookup
+from tallyforge.sources.workspace import materialize
+
+# A table of distinct values that is measured to be no longer than this is sorted in one task.
+FEW_VALUES = 50_000
 
 _CHUNK = "_chunk"
 _CHUNKS_PER_PARTITION = 4
@@ -33,26 +37,27 @@ def running_totals(
     A plain window would sort a whole group in one task. Here the range of ``(by, order)`` is cut
     into chunks of about equal size, so a hot group spreads over many. Each chunk is summed on its
     own and then shifted by what its group carried in. One group at most crosses each cut, so the
-    table of carries has no more rows than there are cuts, and is broadcast.
+    table of carries has at most two rows per cut, and is broadcast.
 
     ``df`` is read several times and must give the same rows each time. If it is costly, either
     materialize it or pass as ``guide`` a cheap table whose keys are spread alike; the guide only
     places the cuts and cannot change the result.
     """
-    group = _sort_key(by)
-    key = F.struct(group.alias("group"), _sort_key(order).alias("order"))
-    cuts, n_cuts = _cut_points(df if guide is None else guide, key)
-    chunked = df.withColumn(_CHUNK, _count_at_most(key, cuts, n_cuts))
+    key = _sort_key([*by, *order])
+    key_type = df.select(key).schema[0].dataType
+    cuts = _cut_points(df if guide is None else guide, key)
+    chunked = _with_chunk(df, key, key_type, cuts)
     values = {name: F.coalesce(as_column(value), F.lit(0)) for name, value in totals.items()}
 
-    through_chunk = so_far(Window.partitionBy(*by).orderBy(_CHUNK))
-    carries = (
-        chunked.where(F.get(cuts, F.col(_CHUNK))["group"] == group)
-        .groupBy(*by, (F.col(_CHUNK) + 1).alias(_CHUNK))
-        .agg(*(F.sum(value).alias(f"_carry_{name}") for name, value in values.items()))
-        .withColumns(
-            {f"_carry_{name}": F.sum(f"_carry_{name}").over(through_chunk) for name in values}
-        )
+    divided = chunked
+    if by:
+        cut_rows = df.sparkSession.tvf.explode(_constant(cuts, key_type)).toDF("_cut")
+        is_cut = [F.col(name).eqNullSafe(F.col(f"_cut.k{i}")) for i, name in enumerate(by)]
+        cut_groups = df.join(F.broadcast(cut_rows), is_cut, "left_semi")
+        divided = _with_chunk(cut_groups, key, key_type, cuts)
+    earlier = Window.partitionBy(*by).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    carries = divided.groupBy(*by, _CHUNK).agg(
+        *(F.sum(F.sum(values[name])).over(earlier).alias(f"_carry_{name}") for name in values)
     )
 
     within_chunk = so_far(Window.partitionBy(*by, _CHUNK).orderBy(*order))
@@ -65,6 +70,37 @@ def running_totals(
     return shifted.drop(_CHUNK, *(f"_carry_{name}" for name in values))
 
 
+def cumulative_counts(
+    df: DataFrame,
+    value: ColumnOrName,
+    counts: Mapping[str, Column],
+    by: Sequence[str] = (),
+    few_values: int = FEW_VALUES,
+) -> DataFrame:
+    """One row per group and distinct non-null ``value``: the basis of exact ranks and medians.
+
+    Each aggregate in ``counts`` gives three columns: ``<name>`` for the value's own rows,
+    ``<name>_through`` for those up to and including it, and ``<name>_total`` for the group's.
+    ``df`` is read once. Most measures have few distinct values, and a plain window serves; beyond
+    ``few_values`` they go through :func:`running_totals`.
+    """
+    value = as_column(value)
+    per_value = materialize(
+        df.where(value.isNotNull())
+        .groupBy(*by, value.alias("value"))
+        .agg(*(count.alias(name) for name, count in counts.items()))
+    )
+    if per_value.count() <= few_values:
+        ascending = Window.partitionBy(*by).orderBy("value")
+        return per_value.withColumns(
+            {f"{name}_through": F.sum(name).over(so_far(ascending)) for name in counts}
+            | {f"{name}_total": F.sum(name).over(whole(ascending)) for name in counts}
+        )
+    through = running_totals(per_value, ["value"], {f"{name}_through": name for name in counts}, by)
+    totals = per_value.groupBy(*by).agg(*(F.sum(name).alias(f"{name}_total") for name in counts))
+    return lookup(through, totals, by)
+
+
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """Keep each key's first whole row in ascending ``order``, nulls last.
 
@@ -83,33 +119,35 @@ def top_rows(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
 
 
 def _sort_key(columns: Sequence[ColumnOrName]) -> Column:
-    """One comparable value for several columns; a constant for none."""
-    parts = [as_column(column) for column in columns] or [F.lit(0)]
-    return F.struct(*(part.alias(f"k{index}") for index, part in enumerate(parts)))
+    """Several columns as one comparable value, with the fields ``k0``, ``k1`` and so on."""
+    return F.struct(*(as_column(part).alias(f"k{index}") for index, part in enumerate(columns)))
 
 
-def _cut_points(df: DataFrame, key: Column) -> tuple[Column, int]:
-    """Ascending keys that divide ``df`` about evenly, as a constant array, and their number.
+def _cut_points(df: DataFrame, key: Column) -> list[str]:
+    """Ascending keys, as JSON, that divide ``df`` into a power of two of about equal chunks.
 
     They come from a draw whose size follows the number of shuffle partitions, not of rows.
     """
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_chunks = partitions * _CHUNKS_PER_PARTITION
-    fraction = min(1.0, n_chunks * _KEYS_PER_CHUNK / max(df.count(), 1))
-    keys = df.sample(fraction, seed=0).select(key.alias("key"))
-    drawn = keys.agg(F.sort_array(F.collect_set("key")).alias("keys"))
-    stride = F.ceil(F.size("keys") / n_chunks)
-    cuts = F.filter("keys", lambda _, index: (index + 1) % stride == 0)
-    # As JSON the array returns to the plan in one call and is folded into a single constant.
-    as_json, n_cuts = drawn.select(F.to_json(cuts), F.size(cuts)).first()
-    return F.from_json(F.lit(as_json), ArrayType(keys.schema["key"].dataType)), n_cuts
-
-
-def _count_at_most(key: Column, cuts: Column, n_cuts: int) -> Column:
-    """How many of the ascending ``cuts`` are at most ``key``, by binary search."""
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) <= key, passed + step).otherwise(passed)
-
-    steps = [2**bit for bit in reversed(range(max(n_cuts, 1).bit_length()))]
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+    n_chunks = 2 ** (partitions * _CHUNKS_PER_PARTITION - 1).bit_length()
+    wanted = n_chunks * _KEYS_PER_CHUNK
+    keys = df.sample(min(1.0, wanted / max(df.count(), 1)), seed=0).select(key.alias("key"))
+    drawn = keys.orderBy("key").limit(2 * wanted).select(F.to_json("key")).collect()
+    return [drawn[len(drawn) * chunk // n_chunks][0] for chunk in range(1, n_chunks) if drawn]
+
+
+def _constant(cuts: Sequence[str], key_type: DataType) -> Column:
+    """Keys as an array. As JSON they enter the plan in one call and fold into one literal."""
+    return F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(key_type))
+
+
+def _with_chunk(df: DataFrame, key: Column, key_type: DataType, cuts: Sequence[str]) -> DataFrame:
+    """Add each row's chunk by a binary search, one projection per step so that it is compiled."""
+    df = df.withColumns({"_key": key, _CHUNK: F.lit(0)})
+    step = (len(cuts) + 1) // 2
+    while step:
+        pivot = F.get(_constant(cuts[step - 1 :: 2 * step], key_type), _CHUNK)
+        upper_half = F.when(pivot <= F.col("_key"), 1).otherwise(0)
+        df = df.withColumn(_CHUNK, 2 * F.col(_CHUNK) + upper_half)
+        step //= 2
+    return df.drop("_key")

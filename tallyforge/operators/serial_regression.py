@@ -10,8 +10,8 @@ import zlib
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,7 +35,7 @@ def newey_west(
     series = Window.partitionBy(*by).orderBy(order)
     everything, width = whole(series), lags + 1
 
-    def centred(name: str):
+    def centred(name: str) -> Column:
         moves = varies(F.min(name).over(everything), F.max(name).over(everything))
         return F.when(moves, F.col(name) - F.avg(name).over(everything)).otherwise(0.0)
 
@@ -104,17 +104,18 @@ def block_bootstrap(
     three are null for a series shorter than two blocks, whose replicates would be near copies
     of it and the band falsely narrow. Draws depend only on the seed and the series' key.
     """
+    statistics = ("slope", "slope_se", "ci_low", "ci_high")
 
-    # Both helpers are nested so that they travel with the task and need only NumPy and pandas.
+    # Both helpers are nested so that they travel with the task and need only NumPy and Arrow.
     def slopes_of(sums: np.ndarray, n: int) -> np.ndarray:
         sx, sy, sxx, sxy = sums.T
         spread = sxx - sx * sx / n
         moves = spread > NOISE * sxx
         return (sxy - sx * sy / n)[moves] / spread[moves]
 
-    def resample(key: tuple, series: pd.DataFrame) -> pd.DataFrame:
-        xs, ys = series.sort_values(order)[[x, y]].to_numpy(float).T
-        xs, ys, n = xs - xs[0], ys - ys[0], len(series)
+    def resample(key: tuple, series: pa.Table) -> pa.Table:
+        series, n = series.sort_by(order), series.num_rows
+        xs, ys = (series[name].to_numpy() - series[name][0].as_py() for name in (x, y))
         terms = np.column_stack([xs, ys, xs * xs, xs * ys])
         slope = slopes_of(terms.sum(axis=0, keepdims=True), n)
         band = [None, None, None]
@@ -126,10 +127,16 @@ def block_bootstrap(
             slopes = slopes_of((running[starts + lengths] - running[starts]).sum(axis=1), n)
             tail = (1 - confidence) / 2
             band = [slopes.std(ddof=1), *np.quantile(slopes, [tail, 1 - tail])]
-        return pd.DataFrame([[*key, n, slope[0] if slope.size else None, *band]])
+        values = [slope[0] if slope.size else None, *band]
+        return pa.table(
+            {name: series[name][:1] for name in by}
+            | {"n": [n]}
+            | {name: pa.array([value], pa.float64()) for name, value in zip(statistics, values)}
+        )
 
     schema = StructType([df.schema[name] for name in by]).add("n", "long")
-    for name in ("slope", "slope_se", "ci_low", "ci_high"):
+    for name in statistics:
         schema.add(name, "double")
-    bands = df.select(*by, order, x, y).groupBy(*by).applyInPandas(resample, schema)
+    pairs = df.select(*by, order, F.col(x).cast("double"), F.col(y).cast("double"))
+    bands = pairs.groupBy(*by).applyInArrow(resample, schema)
     return bands.where((F.col("n") >= 3) & F.col("slope").isNotNull())

@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.functions.aggregates import key_of_max, total
 from tallyforge.functions.columns import ColumnOrName, as_column
 from tallyforge.functions.numbers import percent
 from tallyforge.operators.joins import lookup
-from tallyforge.operators.ordering import running_totals
+from tallyforge.operators.ordering import cumulative_counts, running_totals
 from tallyforge.sources.workspace import materialize
 
 # A quantile sketch of this accuracy is off by at most one ten-thousandth of the rows.
@@ -23,15 +23,13 @@ def exact_median(df: DataFrame, value: ColumnOrName, by: Sequence[str] = ()) ->
     """The exact ``median`` of each group's non-null values: the mean of the middle two if even.
 
     Spark's ``median`` gathers all distinct values of a group in one task's memory. This counts
-    them instead and finds the middle by a distributed running count. Groups without values give
-    no row; without ``by`` there is always one.
+    them instead and finds the middle by a running count. Groups without values give no row;
+    without ``by`` there is always one.
     """
-    counts = _value_frequencies(df, value, by)
-    counted = running_totals(counts, ["_value"], {"_through": "_n"}, by)
-    sized = lookup(counted, counts.groupBy(*by).agg(F.sum("_n").alias("_size")), by)
-    through, before = F.col("_through"), F.col("_through") - F.col("_n")
-    middle = sized.where(F.col("_size").between(2 * before, 2 * through))
-    return middle.groupBy(*by).agg(F.avg("_value").alias("median"))
+    counted = cumulative_counts(df, value, {"n": F.count("*")}, by)
+    through, before = F.col("n_through"), F.col("n_through") - F.col("n")
+    middle = counted.where(F.col("n_total").between(2 * before, 2 * through))
+    return middle.groupBy(*by).agg(F.avg("value").alias("median"))
 
 
 def approximate_median(df: DataFrame, value: ColumnOrName, by: Sequence[str] = ()) -> DataFrame:
@@ -53,6 +51,7 @@ def by_each_dimension(df: DataFrame, labels: Mapping[str, ColumnOrName]) -> Data
 
 def with_share(df: DataFrame, value: str, share: str, by: Sequence[str] = ()) -> DataFrame:
     """Add ``share``: each row's percentage of the total of ``value``, overall or in its group."""
+    df = materialize(df)
     totals = df.groupBy(*by).agg(F.sum(value).alias("_total"))
     return lookup(df, totals, by).withColumn(share, percent(value, "_total")).drop("_total")
 
@@ -78,7 +77,8 @@ def histogram(df: DataFrame, value: str, bins: int, by: Sequence[str] = ()) -> D
     edge, and the last its upper edge too. A group with a single value gets a range of width 1
     centred on it.
     """
-    values = df.select(*by, F.col(value).cast("double").alias("_value")).dropna(subset="_value")
+    values = df.select(*by, F.col(value).cast("double").alias("_value"))
+    values = materialize(values.dropna(subset="_value"))
     margin = F.when(F.min("_value") == F.max("_value"), 0.5).otherwise(0.0)
     ranges = values.groupBy(*by).agg(
         (F.min("_value") - margin).alias("_low"),
@@ -125,24 +125,13 @@ def top_share(df: DataFrame, value: str, fraction: Fraction = Fraction(1, 5)) ->
     One row: ``n_rows``, ``top_rows``, ``top_total``, ``total`` and ``top_share_pct``. Only the
     distinct values are ordered, since it does not matter which rows tie at the cut.
     """
-    counts = _value_frequencies(df, value)
-    counted = running_totals(counts, [-F.col("_value")], {"_through": "_n"})
-    sized = lookup(counted, counts.agg(floor_share(F.sum("_n"), fraction).alias("_top")))
-    places_left = F.col("_top") - (F.col("_through") - F.col("_n"))
-    taken = F.greatest(F.least("_n", places_left), F.lit(0))
-    return sized.agg(
-        total("_n").alias("n_rows"),
+    counted = cumulative_counts(df, value, {"n": F.count("*")})
+    places = F.expr(f"n_total * {fraction.numerator} DIV {fraction.denominator}")
+    larger = F.col("n_total") - F.col("n_through")
+    taken = F.greatest(F.least("n", places - larger), F.lit(0))
+    return counted.agg(
+        total("n").alias("n_rows"),
         total(taken).alias("top_rows"),
-        total(taken * F.col("_value")).alias("top_total"),
-        total(F.col("_n") * F.col("_value")).alias("total"),
+        total(taken * F.col("value")).alias("top_total"),
+        total(F.col("n") * F.col("value")).alias("total"),
     ).withColumn("top_share_pct", percent("top_total", "total"))
-
-
-def floor_share(count: Column, fraction: Fraction) -> Column:
-    """``count * fraction``, floored, in whole-number arithmetic."""
-    return F.call_function("div", count * fraction.numerator, F.lit(fraction.denominator))
-
-
-def _value_frequencies(df: DataFrame, value: ColumnOrName, by: Sequence[str] = ()) -> DataFrame:
-    values = df.select(*by, as_column(value).alias("_value")).dropna(subset="_value")
-    return materialize(values.groupBy(*by, "_value").agg(F.count("*").alias("_n")))

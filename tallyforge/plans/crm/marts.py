@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyforge.functions.aggregates import total
@@ -11,8 +11,10 @@ from tallyforge.functions.text import is_blank
 from tallyforge.operators.joins import lookup, stack
 from tallyforge.operators.summaries import by_each_dimension
 from tallyforge.plans.crm.cleaning import with_region
+from tallyforge.plans.crm.doctors import doctor_activity
 from tallyforge.plans.crm.reps import primary_reps
 from tallyforge.plans.crm.volume import script_totals
+from tallyforge.sources.workspace import materialize
 
 
 def dim_rep(reps: DataFrame, regions: DataFrame) -> DataFrame:
@@ -65,35 +67,46 @@ def fact_monthly(located: DataFrame, regions: DataFrame, products: DataFrame) ->
     )
 
 
-def doctor_measures() -> list[Column]:
-    """The dashboard's measures over doctor activity; scripts per call is a ratio of sums."""
-    return [
-        total("total_scripts").alias("total_scripts"),
-        F.count("*").alias("hcp_count"),
-        total("n_calls").alias("total_calls"),
-        ratio(F.sum("total_scripts"), F.sum("n_calls")).alias("scripts_per_call"),
-    ]
-
-
-def kpi_slices(activity: DataFrame, prescriptions: DataFrame, products: DataFrame) -> DataFrame:
-    """The measures overall and under each region, specialty and product filter.
+def kpi_slices(
+    doctors: DataFrame, calls: DataFrame, prescriptions: DataFrame, products: DataFrame
+) -> DataFrame:
+    """The measures overall and under each filter on a doctor's ``region``, specialty or a product.
 
     A filter runs from a dimension to the fact and no further. So a product changes only the script
-    total, and without a doctor filter that total includes unlisted doctors.
+    total, and without a doctor filter that total includes unlisted doctors. Scripts per call is a
+    ratio of sums, not a mean of the doctors' ratios.
     """
-    doctor_slices = (
-        by_each_dimension(activity, {"region": "region", "specialty": "specialty"})
-        .groupBy("dimension", "label")
-        .agg(*doctor_measures())
+    # Doctor and product totals both start from this table, so they share its shuffle.
+    written = prescriptions.groupBy("hcp_id", "product_id").agg(
+        F.sum("script_count").alias("script_count")
+    )
+    doctor_cells = (
+        doctor_activity(doctors, calls, written)
+        .groupBy("region", "specialty")
+        .agg(
+            F.count("*").alias("doctors"),
+            F.sum("n_calls").alias("calls"),
+            F.sum("total_scripts").alias("doctor_scripts"),
+        )
     )
-    per_product = prescriptions.groupBy("product_id").agg(F.sum("script_count").alias("scripts"))
-    scripts = total("scripts").alias("total_scripts")
-    overall = per_product.agg(F.lit("all").alias("dimension"), F.lit("all").alias("label"), scripts)
-    product_slices = (
-        by_each_dimension(per_product.join(products, "product_id", "left"), {"product": "product"})
-        .groupBy("dimension", "label")
-        .agg(scripts)
+    product_cells = (
+        written.groupBy("product_id")
+        .agg(F.sum("script_count").alias("fact_scripts"))
+        .join(products.select("product_id", "product"), "product_id", "left")
     )
-    all_doctors = activity.agg(*doctor_measures()).drop("total_scripts")
-    fact_slices = lookup(stack([overall, product_slices]), all_doctors)
-    return stack([fact_slices, doctor_slices]).withColumnRenamed("dimension", "slice_by")
+    cells = materialize(stack([doctor_cells, product_cells]))
+    measures = [
+        total("doctors").alias("hcp_count"),
+        total("calls").alias("total_calls"),
+        ratio(F.sum("doctor_scripts"), F.sum("calls")).alias("scripts_per_call"),
+    ]
+
+    def slices(*dimensions: str) -> GroupedData:
+        labelled = by_each_dimension(cells, {name: name for name in dimensions})
+        return labelled.groupBy(F.col("dimension").alias("slice_by"), "label")
+
+    fact_total = total("fact_scripts").alias("total_scripts")
+    overall = cells.agg(F.lit("all").alias("slice_by"), F.lit("all").alias("label"), fact_total)
+    by_product = lookup(stack([overall, slices("product").agg(fact_total)]), cells.agg(*measures))
+    doctor_total = total("doctor_scripts").alias("total_scripts")
+    return stack([by_product, slices("region", "specialty").agg(doctor_total, *measures)])

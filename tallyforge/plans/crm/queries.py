@@ -197,8 +197,8 @@ def crm_fact_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 def crm_kpi_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales dashboard's cards under every single region, specialty or product filter."""
     sales = _sales(spark, data_dir)
-    activity = cleaning.with_region(sales.activity, sales.regions)
-    return marts.kpi_slices(activity, sales.prescriptions, sales.products)
+    doctors = cleaning.with_region(sales.doctors, sales.regions)
+    return marts.kpi_slices(doctors, sales.calls, sales.prescriptions, sales.products)
 
 
 def crm_star_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,8 +30,11 @@ MID_TIER = "Steady mid-tier (nurture)"
 
 
 def standardized_features(activity: DataFrame) -> DataFrame:
-    """Add the three features as z-scores, so that none dominates a distance by its scale."""
-    return standardize(activity, Z_SCORES)
+    """Add the three features as z-scores, so that none dominates a distance by its scale.
+
+    The doctors are stored first, without their names, so that further passes over them are cheap.
+    """
+    return standardize(materialize(activity.drop("hcp_name")), Z_SCORES)
 
 
 def segment_doctors(activity: DataFrame, k: int = 4, starts: int = 10, seed: int = 42) -> DataFrame:
@@ -119,5 +122,5 @@ def potential_band_silhouette(
 
 
 def _points(activity: DataFrame) -> DataFrame:
-    """The doctors with z-scores, stored for many passes. A feature that nobody has counts as 0."""
-    return materialize(standardized_features(activity.drop("hcp_name")).fillna(0.0, FEATURES))
+    """The doctors as points to cluster. A feature that nobody has counts as 0."""
+    return standardized_features(activity).fillna(0.0, FEATURES)

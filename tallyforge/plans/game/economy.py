@@ -1,6 +1,7 @@
 """Coins minted against coins drained, for the whole economy and for each wallet.
 
-All functions take the clean ledger and leave out its rows without a time.
+A ``ledger`` is clean; a ``log`` is a typed ledger that may still hold repeats. Rows without a time
+are left out.
 """
 
 from __future__ import annotations
@@ -23,7 +24,6 @@ _RICHEST_PLAYERS = """
 WITH richest AS (
     SELECT player_id, count(*) AS n_txns, sum(amount) AS final_wallet
     FROM ledger
-    WHERE txn_time IS NOT NULL
     GROUP BY player_id
     ORDER BY final_wallet DESC, player_id
     LIMIT :players
@@ -123,35 +123,35 @@ def wallet_quantiles(
     return numbered.select("percent", "n_players", F.get("balances", "index").alias("net_coins"))
 
 
-def running_balance(ledger: DataFrame, guide: DataFrame | None = None) -> DataFrame:
+def running_balance(log: DataFrame) -> DataFrame:
     """Each transaction with its player's balance after it, by time and then ``txn_id``.
 
-    A bot's rows are spread over many tasks. ``guide``, such as the ledger before its repeats are
-    dropped, is a cheaper table from which to learn where to split them.
+    A bot's rows are spread over many tasks. Where to split them is learnt from the log itself,
+    which takes no shuffle.
     """
-    entries = _timed(ledger).select("txn_id", "player_id", "txn_time", "amount")
+    entries = _entries(log).select("txn_id", "player_id", "txn_time", "amount")
     return running_totals(
-        entries, ["txn_time", "txn_id"], {"wallet_balance": "amount"}, ["player_id"], guide
+        entries, ["txn_time", "txn_id"], {"wallet_balance": "amount"}, ["player_id"], guide=log
     )
 
 
-def top_wallets(ledger: DataFrame, k: int = 8, guide: DataFrame | None = None) -> DataFrame:
+def top_wallets(log: DataFrame, k: int = 8) -> DataFrame:
     """The k players with the highest final balance, and the peak that each reached.
 
     A final balance is a plain sum, so only those k players' rows are ever put in order.
     """
-    richest = run_sql(ledger.sparkSession, _RICHEST_PLAYERS, {"ledger": ledger}, {"players": k})
+    richest = run_sql(log.sparkSession, _RICHEST_PLAYERS, {"ledger": _entries(log)}, {"players": k})
     richest = F.broadcast(materialize(richest))
-
-    def of_richest(rows: DataFrame) -> DataFrame:
-        return rows.join(richest, "player_id", "left_semi")
-
-    balances = running_balance(of_richest(ledger), None if guide is None else of_richest(guide))
+    balances = running_balance(log.join(richest, "player_id", "left_semi"))
     peaks = balances.groupBy("player_id").agg(F.max("wallet_balance").alias("peak_wallet"))
     return peaks.join(richest, "player_id").select(
         "position", "player_id", "n_txns", "peak_wallet", "final_wallet"
     )
 
 
+def _entries(log: DataFrame) -> DataFrame:
+    return _timed(log.dropDuplicates(["txn_id"]))
+
+
 def _timed(ledger: DataFrame) -> DataFrame:
     return ledger.where(F.isnotnull("txn_time"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tallyforge.operators import audit
 from tallyforge.plans.game import marts
@@ -38,11 +39,11 @@ def export_game_star(spark: SparkSession, input_dir: str, output_dir: str) -> St
             ),
         }
         spelled = [place for place in CATEGORY_COLUMNS if place[0] in raw]
+        repeats = F.col("raw_rows") - F.col("clean_rows")
         reports = {
-            "sizes": lambda: audit.table_profile(raw),
             "nulls": lambda: audit.null_audit(raw),
             "spellings": lambda: audit.text_variants(raw, spelled),
             "ranges": lambda: audit.range_audit(raw, measure_bounds_of(raw)),
-            "cleaning": lambda: cleaning_report(raw, clean),
+            "cleaning": lambda: cleaning_report(raw, clean).withColumn("duplicate_rows", repeats),
         }
         return publish(spark, output_dir, tables, reports, ROUNDING)

@@ -73,14 +73,12 @@ def approx_wallet_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def game_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every wallet's balance after each of its transactions."""
-    game = _game(spark, data_dir)
-    return economy.running_balance(game.ledger, guide=game.ledger_log)
+    return economy.running_balance(_game(spark, data_dir).ledger_log)
 
 
 def game_top_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight richest players, with the most they ever held."""
-    game = _game(spark, data_dir)
-    return economy.top_wallets(game.ledger, guide=game.ledger_log)
+    return economy.top_wallets(_game(spark, data_dir).ledger_log)
 
 
 def game_item_balance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from tallyforge.functions.series import so_far, whole
 from tallyforge.functions.times import week_start
 from tallyforge.operators.joins import attach_totals, lookup, stack
 from tallyforge.plans.game.audience import count_installs
+from tallyforge.sources.workspace import materialize
 
 CHECKPOINT_DAYS = (1, 7, 30)
 
@@ -85,7 +86,7 @@ def churn_survival(sessions: DataFrame, quiet_days: int = 14) -> DataFrame:
     A player has churned after more than ``quiet_days`` without a session before the data ends;
     the others are censored. Only the table of distinct lifetimes is put in order.
     """
-    lifetimes = (
+    lifetimes = materialize(
         sessions.where((F.col("day_since_install") >= 0) & F.isnotnull("session_time"))
         .groupBy("player_id")
         .agg(F.max("day_since_install").alias("day"), F.max("session_time").alias("last_seen"))

@@ -32,8 +32,7 @@ RULES = {
     "game_matches": CleaningRules(
         key=["match_id"], names=["item_equipped"], times={"match_time": EVENT_FORMATS}
     ),
-    # With the player in the key, a filter on players reaches the scan ahead of the shuffle.
-    "game_ledger": CleaningRules(key=["txn_id", "player_id"], times={"txn_time": EVENT_FORMATS}),
+    "game_ledger": CleaningRules(key=["txn_id"], times={"txn_time": EVENT_FORMATS}),
     "game_purchases": CleaningRules(
         key=["purchase_id"], names=["item_name"], times={"purchase_time": EVENT_FORMATS}
     ),

@@ -44,8 +44,12 @@ class RawTables(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(RAW_SCHEMAS)
 
+    def path_of(self, name: str) -> str:
+        """Where the named table lies."""
+        return table_path(self._folder, name, self._file_format)
+
     def _open(self, name: str) -> DataFrame:
-        schema, path = RAW_SCHEMAS[name], table_path(self._folder, name, self._file_format)
+        schema, path = RAW_SCHEMAS[name], self.path_of(name)
         if self._file_format == "csv":
             return read_csv(self._spark, path, schema)
         return self._spark.read.schema(schema).format(self._file_format).load(path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -25,6 +26,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_settings_lock = threading.Lock()
+
 
 def read_arrivals(
     spark: SparkSession,
@@ -76,7 +79,7 @@ class LiveTable:
         writer = self._upserts(rows, folder) if self.key else self._appends(rows, folder)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = writer.option("checkpointLocation", join_path(folder, "checkpoint"))
-        with _state_defaults(spark):
+        with _settings_lock, _state_defaults(spark):
             return writer.trigger(**trigger).start()
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
