@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 MAX_CELLS = 4096
 
-# Grid lines per unit, from which the finest grid that fits is chosen.
-_RESOLUTIONS = [0.0625, 0.5, 1.0, 1.5, 2.0, 3.0, 4.0, 6.0, 8.0, 16.0, 64.0, 512.0, 65536.0]
+# Grid lines per unit to try first: close together where standardized data usually ends up.
+_RESOLUTIONS = [2.0**-4, 1.0, 1.5, 2.0, 3.0, 4.0, 6.0, 9.0, 13.0, 19.0, 2.0**8, 2.0**20, 2.0**40]
 
 # Centres have settled once their squared moves are within this share of the clusters' variance.
 _SETTLED = 1e-4
@@ -54,33 +54,19 @@ def grid_cells(
     Rows with different whole-number ``labels`` never share a cell. Cells widen away from the
     origin, so that outliers do not coarsen the grid where most rows lie.
     """
-
-    def cell(resolution: Column) -> list[Column]:
-        return [*map(F.col, labels), *(F.floor(F.asinh(name) * resolution) for name in features)]
-
-    occupied = (
-        points.withColumn("_resolution", F.explode(F.lit(_RESOLUTIONS)))
-        .groupBy("_resolution")
-        .agg(F.hll_sketch_agg(F.xxhash64(*cell(F.col("_resolution")))).alias("cells"))
-    )
-    fits = F.hll_sketch_estimate("cells") <= max_cells
-    finest, tried = occupied.agg(F.max(F.when(fits, F.col("_resolution"))), F.count("*")).first()
-    if tried and finest is None:
-        raise ValueError(f"too many features or groups to sum into {max_cells} cells")
-
-    summed = points.groupBy(F.array(*cell(F.lit(finest or 1.0))).alias("cell")).agg(
+    resolution = F.lit(_finest_resolution(points, features, labels, max_cells))
+    summed = points.groupBy(_cell(features, labels, resolution).alias("cell")).agg(
         F.count("*").alias("size"),
         F.array(*map(F.avg, features)).alias("mean"),
         sum(map(F.var_pop, features)).alias("variance"),
     )
     rows = sorted(summed.collect())
+    coordinates = np.array([row.cell for row in rows], int).reshape(-1, len(labels) + len(features))
     return Cells(
         sizes=np.array([row.size for row in rows], float),
         means=np.array([row.mean for row in rows], float).reshape(-1, len(features)),
         variances=np.array([row.variance for row in rows], float),
-        labels=np.array([row.cell[: len(labels)] for row in rows], int).reshape(
-            len(rows), len(labels)
-        ),
+        labels=coordinates[:, : len(labels)],
     )
 
 
@@ -189,6 +175,29 @@ def silhouettes(
     )
 
 
+def _cell(features: Sequence[str], labels: Sequence[str], resolution: Column) -> Column:
+    return F.array(*labels, *(F.floor(F.asinh(name) * resolution) for name in features))
+
+
+def _finest_resolution(
+    points: DataFrame, features: Sequence[str], labels: Sequence[str], max_cells: int
+) -> float:
+    """Sketch the occupied cells of several grids in one pass, and narrow down if that is needed."""
+    cell = F.xxhash64(_cell(features, labels, F.col("_resolution")))
+    fits = F.approx_count_distinct(cell) <= max_cells
+    tried = _RESOLUTIONS
+    while True:
+        grids = points.withColumn("_resolution", F.explode(F.lit(tried))).groupBy("_resolution")
+        too_fine = [resolution for resolution, fit in grids.agg(fits).collect() if not fit]
+        limit = min(too_fine, default=np.inf)
+        if limit == tried[0]:
+            raise ValueError(f"too many features or groups to sum into {max_cells} cells")
+        finest = max(resolution for resolution in tried if resolution < limit)
+        if not too_fine or limit <= 1.5 * finest:
+            return finest
+        tried = np.geomspace(finest, limit, 9).tolist()
+
+
 def _cluster_means(
     points: DataFrame, features: Sequence[str], centres: Mapping[int, np.ndarray]
 ) -> dict[int, tuple[np.ndarray, float]]:

@@ -91,7 +91,9 @@ def histogram(df: DataFrame, value: str, bins: int, by: Sequence[str] = ()) -> D
     slot = F.when(F.col("_single"), bins // 2).otherwise(slot).cast("int")
     counts = lookup(values, ranges, by).groupBy(*by, low, span, slot.alias("bin")).count()
     filled_bins = F.map_from_entries(F.collect_list(F.struct("bin", "count")))
-    per_group = counts.groupBy(*by, low, span).agg(filled_bins.alias("_counts"))
+    per_group = counts.groupBy(*by).agg(
+        F.max(low).alias("_low"), F.max(span).alias("_span"), filled_bins.alias("_counts")
+    )
     return per_group.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1)))).select(
         *by,
         "bin",

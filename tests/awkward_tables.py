@@ -58,7 +58,7 @@ def _lists() -> list[tuple]:
 
     return [
         ("R1", "region", " north-EAST\t", None, 10),
-        ("R2", "region", "North-east ", None, 20),
+        ("R2", "region", "North-east\u00a0", None, 20),
         ("R3", "region", "côte d'or", None, None),
         ("R9", "region", "Unused"),
         ("P1", "product", "ALPHA 2in1", "Eyes, ears", None, 5),
@@ -80,7 +80,7 @@ def _lists() -> list[tuple]:
 
 
 def _sales(draw: random.Random) -> dict[str, list[tuple]]:
-    emails = [None, "", " \t ", " a@example.invalid ", "b@example.invalid"]
+    emails = [None, "", " \t\u00a0", " a@example.invalid ", "b@example.invalid"]
     regions = ["R1", "R2", "R3", "R7", None]
     reps = [(f"S{n}", "Namesake", regions[n % 5], n or None, emails[n % 5]) for n in range(8)]
 
@@ -101,7 +101,7 @@ def _sales(draw: random.Random) -> dict[str, list[tuple]]:
     dates = ["2024-01-01", "2024-12-31", "02/29/2024", "03/04/2024", "04-Mar-2024", "15-OCT-2024"]
     dates += ["2023-12-31", "01/01/2025", None, "2024-02-31", "25/13/2024", "00-Jan-2024"]
     dates += ["2024-3-4", " 2024-03-04", "04-Foo-2024", "2024-03-04 10:00:00", "tbc"]
-    channels = ["Visit", " Visit\t", "visit", "Video ", " ", None]
+    channels = ["Visit", " Visit\t", "visit", "Video\u00a0", " ", None]
     minutes = [None, -0.5, 0.0, 120.0, 120.5, 7.0, 8.5, 31.25]
     visited = ["H00"] * 18 + [f"H{n:02}" for n in range(36)] + ["unlisted", "h01"]
     callers = [f"S{n}" for n in range(7)] + ["S99"]
@@ -125,7 +125,7 @@ def _game(draw: random.Random) -> dict[str, list[tuple]]:
     times = ["2025-12-29 00:00:00", "2026-03-08 02:30:00", "2026-03-12 02:29:59"]
     times += ["2026-03-12 02:30:00", "2026-01-04 23:59:59", "2026-01-05 00:00:00"]
     any_time = times * 5 + BAD_TIMES
-    platforms = ["pc", " PC", "SET-TOP ", "set-top", "Éclair", "v1.2 `x`", None]
+    platforms = ["pc", " PC", "SET-TOP\u00a0", "set-top", "Éclair", "v1.2 `x`", None]
     channels = ["ads", "Ads", "unknown", "friend", None]
     players = [
         (n, *map(draw.choice, (any_time, platforms, ["DE", None], channels))) for n in range(60)
