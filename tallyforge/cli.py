@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +18,8 @@ from tallyforge.plans.game.tables import GameTables, cleaning_report, deliver_cl
 from tallyforge.plans.market.history import MarketHistory
 from tallyforge.session import build_session
 from tallyforge.sources.csv import write_csv
-from tallyforge.sources.tables import RawTables
+from tallyforge.sources.mapping import CsvSource, mapped_table
+from tallyforge.sources.tables import RawTables, table_path
 from tallyforge.streaming import game as live
 from tallyforge.streaming.jobs import read_arrivals
 
@@ -51,6 +54,17 @@ def _sql(args: Namespace) -> None:
     _deliver(run_sql(_session(args), args.text, clean_tables(_raw(args), args.tables)), args)
 
 
+def _import_csv(args: Namespace) -> None:
+    """Make raw tables from CSV files that are laid out differently, by a JSON mapping."""
+    for name, sources in json.loads(args.mapping.read_text(encoding="utf-8")).items():
+        table = mapped_table(_session(args), name, [CsvSource(**source) for source in sources])
+        path = table_path(args.data_dir, name, args.output_format)
+        if args.output_format == "csv":
+            write_csv(table, path)
+        else:
+            table.write.parquet(path)
+
+
 def _export(args: Namespace) -> None:
     """Turn a folder of raw CSV files into a checked star schema of CSV tables."""
     export = EXPORTS[args.domain](_session(args), args.input_dir, args.output_dir)
@@ -137,6 +151,11 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("--tables", nargs="+", required=True, choices=CLEAN_TABLES)
     add_output(sql)
 
+    mapped = command("import-csv", _import_csv)
+    mapped.add_argument("mapping", type=Path, help="JSON file with the sources of each raw table")
+    mapped.add_argument("data_dir", help="folder for the raw tables")
+    mapped.add_argument("--output-format", choices=["parquet", "csv"], default="parquet")
+
     export = command("export", _export)
     export.add_argument("domain", choices=EXPORTS)
     export.add_argument("input_dir")

@@ -99,7 +99,7 @@ def range_audit(tables: Tables, bounds: Mapping[TableColumn, Bounds]) -> DataFra
 def time_format_audit(
     tables: Tables, columns: Iterable[TableColumn], formats: Sequence[TimeFormat]
 ) -> DataFrame:
-    """Count and span of each format found in text time columns, and what is missing or unreadable."""
+    """Count and span of each format in text time columns, and what is missing or unreadable."""
     texts = stack(
         tables[table].select(*_labels(table, column), column_named(column).alias("text"))
         for table, column in columns

@@ -77,7 +77,7 @@ def fit_least_squares(train: DataFrame, label: str, features: Mapping[str, Colum
 
 
 def odds_ratios(spark: SparkSession, model: LinearModel | None) -> DataFrame:
-    """Each ``feature`` of a logistic model with its ``odds_ratio`` and ``position``, largest first."""
+    """Each ``feature`` of a logistic model with ``odds_ratio`` and ``position``, largest first."""
     coefficients = model.coefficients if model else {}
     names = sorted(coefficients, key=lambda name: (-coefficients[name], name))
     pairs = F.map_from_arrays(
@@ -92,7 +92,7 @@ def odds_ratios(spark: SparkSession, model: LinearModel | None) -> DataFrame:
 
 
 def evaluate_scores(df: DataFrame, label: str, score: str, predicted: Column) -> DataFrame:
-    """Judge a score and its yes-or-no prediction against a 0/1 label, in one row.
+    """Measure a score and its yes-or-no prediction against a 0/1 label, in one row.
 
     Returns ``n_rows``, ``base_rate``, the four confusion counts, ``accuracy`` and the exact
     ``auc``: the chance that a positive outscores a negative, ties counting half. That comes from

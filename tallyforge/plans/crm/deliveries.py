@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyforge.functions.times import require_date
 from tallyforge.operators.joins import stack
 from tallyforge.plans.crm.cleaning import clean_prescriptions
 from tallyforge.plans.crm.volume import with_doctor_region
@@ -31,11 +32,19 @@ class PrescriptionTotals:
         self.count_pending(doctors)
 
     def store_unseen(self, delivery: DataFrame, number: int) -> None:
-        """Add the delivery's valid prescriptions whose ``script_id`` is not stored yet."""
+        """Add the delivery's valid prescriptions whose ``script_id`` is not stored yet.
+
+        Copies share their month, so only the months that the delivery spans are searched. Files
+        are sorted by month, which lets that search skip most of a long history.
+        """
         unseen = clean_prescriptions(delivery)
         if self.prescriptions.exists():
-            unseen = unseen.join(self.prescriptions.written_keys(), "script_id", "left_anti")
-        self.prescriptions.upsert(unseen.withColumn("delivery", F.lit(number)))
+            month = require_date("script_month")
+            span = delivery.agg(F.min(month), F.max(month)).first()
+            stored = self.prescriptions.read_unmerged().where(F.col("script_month").between(*span))
+            unseen = unseen.join(stored, "script_id", "left_anti")
+        numbered = unseen.withColumn("delivery", F.lit(number))
+        self.prescriptions.upsert(numbered.sortWithinPartitions("script_month"))
 
     def count_pending(self, doctors: DataFrame) -> None:
         """Add the stored but uncounted prescriptions to the totals, and write only those totals."""

@@ -40,7 +40,9 @@ doctors AS (
             WHERE s.hcp_id = h.hcp_id) AS total_scripts
     FROM crm_hcps h LEFT JOIN regions USING (region_id)
 ),
-activity AS (SELECT *, if(n_calls > 0, total_scripts / n_calls, 0) AS scripts_per_call FROM doctors),
+activity AS (
+    SELECT *, if(n_calls > 0, total_scripts / n_calls, 0) AS scripts_per_call FROM doctors
+),
 primary_reps AS (
     SELECT hcp_id, rep_id, count(*) AS rep_calls,
            (sum(count(*)) OVER (PARTITION BY hcp_id))::BIGINT AS n_calls,

@@ -127,7 +127,7 @@ def crm_regional_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crm_call_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How strongly doctors' scripts rise with their calls, with and without allowing for potential."""
+    """How strongly doctors' scripts rise with their calls, plainly and at equal potential."""
     return call_effect.call_effect(_sales(spark, data_dir).activity_with_potential)
 
 

@@ -79,7 +79,10 @@ profiles AS (
 )"""
 
 
-def _changes(name: str, source: str, label: str, time: str, nulled: str, filled: str) -> str:
+def _changes(
+    name: str, label: str, time: str, nulled: str = "false", filled: str = "0", source: str = ""
+) -> str:
+    source = source or name
     return f"""
 SELECT '{name}' AS table_name, (SELECT count(*) FROM {source}) AS raw_rows, count(*) AS clean_rows,
        count(*) FILTER ({label} <> {tidied(label)}) AS names_changed,
@@ -90,21 +93,17 @@ FROM (SELECT DISTINCT * FROM {source})
 """
 
 
-def _table_changes(table: str, label: str, time: str, nulled: str = "false", filled: str = "0"):
-    return _changes(table, table, label, time, nulled, filled)
-
-
 _ITEM_NAMES = "(SELECT entry_name FROM ref_lists WHERE list_name = 'item')"
 _UNKNOWNS = "2 * count(*) - count(country) - count(acquisition_channel)"
 
 CLEAN_TABLES = "UNION ALL".join(
     [
-        _table_changes("game_players", "platform", read_time("install_date"), filled=_UNKNOWNS),
-        _table_changes("game_sessions", "''", _SESSION_TIME, nulled="duration_min < 0"),
-        _table_changes("game_matches", "item_equipped", read_time("match_time")),
-        _table_changes("game_ledger", "''", read_time("txn_time")),
-        _table_changes("game_purchases", "item_name", read_time("purchase_time")),
-        _changes("items", _ITEM_NAMES, "entry_name", "1", "false", "0"),
+        _changes("game_players", "platform", read_time("install_date"), filled=_UNKNOWNS),
+        _changes("game_sessions", "''", _SESSION_TIME, nulled="duration_min < 0"),
+        _changes("game_matches", "item_equipped", read_time("match_time")),
+        _changes("game_ledger", "''", read_time("txn_time")),
+        _changes("game_purchases", "item_name", read_time("purchase_time")),
+        _changes("items", "entry_name", time="1", source=_ITEM_NAMES),
     ]
 )
 
@@ -169,7 +168,8 @@ FROM item_tests
 """
 
 PREMIUM_GAP = f"""{CLEAN_GAME}
-SELECT count(*) FILTER (is_premium) AS premium_items, count(*) FILTER (NOT is_premium) AS free_items,
+SELECT count(*) FILTER (is_premium) AS premium_items,
+       count(*) FILTER (NOT is_premium) AS free_items,
        avg(p) FILTER (is_premium) AS premium_win_rate,
        avg(p) FILTER (NOT is_premium) AS free_win_rate,
        premium_win_rate - free_win_rate AS gap,

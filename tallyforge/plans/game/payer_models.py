@@ -53,11 +53,14 @@ def payer_scores(features: DataFrame, seed: int = 42) -> DataFrame:
 
 
 def payer_model_report(scores: DataFrame) -> DataFrame:
-    """How :func:`payer_scores` does on the held-out players, beside everyone's payer rate."""
-    held_out = scores.where(F.col("split") == "test")
-    judged = evaluate_scores(held_out, "is_payer", "probability", F.col("predicted") == 1)
+    """How :func:`payer_scores` does on the held-out players, beside everyone's payer rate.
+
+    Where no model could be fitted, nobody counts as predicted to pay.
+    """
+    held_out = scores.where(F.col("split") == "test").fillna(0, ["probability", "predicted"])
+    measured = evaluate_scores(held_out, "is_payer", "probability", F.col("predicted") == 1)
     everyone = scores.agg(F.count("*").alias("n_players"), F.avg("is_payer").alias("base_rate"))
-    return lookup(everyone, judged.drop("n_rows", "base_rate"))
+    return lookup(everyone, measured.drop("n_rows", "base_rate"))
 
 
 def payer_odds_ratios(features: DataFrame, top: int = 6) -> DataFrame:
@@ -70,8 +73,8 @@ def payer_odds_ratios(features: DataFrame, top: int = 6) -> DataFrame:
 def session_rule_evaluation(players: DataFrame, min_sessions: int = 5) -> DataFrame:
     """How well "many early sessions" alone spots payers: the baseline that a model has to beat."""
     predicted = F.col("early_sessions") >= min_sessions
-    judged = evaluate_scores(players, "is_payer", "early_sessions", predicted)
-    return judged.withColumnRenamed("n_rows", "n_players")
+    measured = evaluate_scores(players, "is_payer", "early_sessions", predicted)
+    return measured.withColumnRenamed("n_rows", "n_players")
 
 
 def lifetime_values(features: DataFrame, seed: int = 42) -> DataFrame:

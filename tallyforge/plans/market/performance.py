@@ -59,7 +59,7 @@ def worst_drawdown(months: DataFrame) -> DataFrame:
 
 
 def snapshot(months: DataFrame) -> DataFrame:
-    """The latest value of each reading; they lag by different spans, so each is found on its own."""
+    """The latest value of each reading; they lag by different spans, so each is found alone."""
     return (
         with_risk_measures(months)
         .groupBy("market_id")

@@ -58,7 +58,8 @@ _FORMAT_CASES = " ".join(
 
 TIME_FORMAT_AUDIT = f"""
 SELECT column_name,
-       CASE WHEN written IS NULL THEN 'missing' {_FORMAT_CASES} ELSE 'unreadable' END AS time_format,
+       CASE WHEN written IS NULL THEN 'missing' {_FORMAT_CASES}
+            ELSE 'unreadable' END AS time_format,
        count(*) AS n_rows,
        min({read_time("written", *TIME_FORMAT_NAMES)}) AS first_time,
        max({read_time("written", *TIME_FORMAT_NAMES)}) AS last_time

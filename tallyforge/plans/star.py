@@ -72,20 +72,23 @@ def publish(
     reports: Mapping[str, Callable[[], DataFrame]],
     rounding: Mapping[str, Digits],
 ) -> StarExport:
-    """Build the tables and reports side by side and export each to a folder of its own."""
+    """Build the tables and reports side by side and export each to a folder of its own.
+
+    All are computed before any is written, so a failing step leaves the earlier export whole.
+    """
     builders = {**tables, **reports}
+    built = for_each_name(spark, builders, lambda name: materialize(builders[name]()))
 
-    def build_and_export(name: str) -> tuple[DataFrame, DataFrame]:
+    def export(name: str) -> DataFrame:
         parent = output_dir if name in tables else join_path(output_dir, REPORTS_FOLDER)
-        built = materialize(builders[name]())
-        rounded = round_columns(built, rounding.get(name, {}))
-        return built, export_checked(rounded, table_path(parent, name, "csv"))
+        rounded = round_columns(built[name], rounding.get(name, {}))
+        return export_checked(rounded, table_path(parent, name, "csv"))
 
-    results = for_each_name(spark, builders, build_and_export)
+    read_back = for_each_name(spark, built, export)
     return StarExport(
-        tables={name: results[name][0] for name in tables},
-        exported={name: results[name][1] for name in tables},
-        reports={name: results[name][1] for name in reports},
+        tables={name: built[name] for name in tables},
+        exported={name: read_back[name] for name in tables},
+        reports={name: read_back[name] for name in reports},
     )
 
 

@@ -25,7 +25,7 @@ def build_session(
 ) -> SparkSession:
     """Get or create a session; leave ``master`` out under ``spark-submit``.
 
-    The jobs run in any session: none depends on its time zone or on its ANSI mode.
+    The jobs run in any session: no result depends on these settings or on its time zone.
     """
     builder = SparkSession.builder.appName("tallyforge")
     if master:

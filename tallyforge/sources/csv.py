@@ -6,6 +6,7 @@ line break. The options here undo all three, so that text survives a write and a
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +31,9 @@ WRITE_OPTIONS = {
     "maxRecordsPerFile": 1_000_000,
 }
 
+# What Spark leaves in the folder of a finished or an interrupted CSV write.
+_EXPORT_FILE = re.compile(r"part-.+\.csv|_SUCCESS|_temporary|\.spark-staging-.+|\..+\.crc")
+
 _WHOLE_NUMBER = r"\A[+-]?\d+\z"
 _NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d+)?\z"
 _TRUTH_VALUE = r"\A(?i:true|false)\z"
@@ -40,9 +44,8 @@ def write_csv(df: DataFrame, folder: str) -> None:
 
     A folder that holds anything but such an export, finished or not, is refused and left alone.
     """
-    written_by_spark = ("part-", "_SUCCESS", "_temporary", ".spark-staging-")
     names = list_names(df.sparkSession, folder)
-    foreign = [name for name in names if not name.startswith(written_by_spark)]
+    foreign = [name for name in names if not _EXPORT_FILE.fullmatch(name)]
     if foreign:
         raise FileExistsError(f"{folder} is not an earlier export: it holds {foreign[0]}")
     # As text a time reads "2024-05-01 13:30:00" and shows fractions only where it has them.
@@ -59,20 +62,22 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     return spark.read.options(**READ_OPTIONS).schema(schema).csv(str(path))
 
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV with the columns that its header names, all as text."""
-    return spark.read.options(**READ_OPTIONS).csv(str(path))
+def read_csv_text(spark: SparkSession, path: str, null_words: Sequence[str] = ()) -> DataFrame:
+    """Read CSV with the columns that its header names, all as text.
+
+    ``null_words`` lists spellings of "missing" besides the empty field, for instance ``NA``.
+    """
+    text = spark.read.options(**READ_OPTIONS).csv(str(path))
+    return text.replace(list(null_words), None) if null_words else text
 
 
 def read_csv_inferred(spark: SparkSession, path: str, null_words: Sequence[str] = ()) -> DataFrame:
     """Read CSV that comes without a schema, and type each column by all of its values.
 
     Columns become whole numbers, doubles, booleans or text. Unlike Spark's ``inferSchema`` this
-    leaves dates, codes such as ``7d`` and words such as ``Inf`` as text. ``null_words`` lists
-    spellings of "missing" besides the empty field, for instance ``NA``.
+    leaves dates, codes such as ``7d`` and words such as ``Inf`` as text.
     """
-    raw = read_csv_text(spark, path)
-    text = raw.replace(list(null_words), None) if null_words else raw
+    text = read_csv_text(spark, path, null_words)
     fields = [column_named(name) for name in text.columns]
     found = text.agg(*(F.collect_set(_narrowest_type(field)) for field in fields)).first()
     typed = [field.cast(_common_type(set(types))) for field, types in zip(fields, found)]

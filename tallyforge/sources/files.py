@@ -16,6 +16,16 @@ def hadoop_path(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def is_inside(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether a path lies under a folder, however each of the two is spelled."""
+
+    def in_full(name: str) -> str:
+        file_system, location = hadoop_path(spark, name)
+        return file_system.makeQualified(location).toString()
+
+    return in_full(path).startswith(join_path(in_full(folder), ""))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, location = hadoop_path(spark, path)

@@ -50,9 +50,9 @@ class KeyedTable:
         changes = self.spark.read.schema(snapshot.schema).parquet(*live[1:]).where(recent)
         return self._overlay(snapshot, changes if len(live) == 2 else self._latest(changes))
 
-    def written_keys(self) -> DataFrame:
-        """Every stored key, once for each time it was written; a plain scan, for membership tests."""
-        return self.spark.read.parquet(*self._live_folders()).select(*self.key)
+    def read_unmerged(self) -> DataFrame:
+        """The stored rows, replaced ones included. A plain scan; enough to test for a key."""
+        return self.spark.read.parquet(*self._live_folders()).drop(VERSION)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace whole rows; ``rows`` must hold each key at most once."""

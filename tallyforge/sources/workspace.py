@@ -11,7 +11,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyforge.sources.files import hadoop_path, join_path
+from tallyforge.sources.files import hadoop_path, is_inside, join_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -23,15 +23,15 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a single-machine session may leave the setting out; it then gets a temporary folder.
     """
-    context = spark.sparkContext
+    context, configured = spark.sparkContext, spark.conf.get(SHARED_FOLDER_SETTING, None)
     with _setup_lock:
-        if context.getCheckpointDir() is None:
-            configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
-            if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
-                raise RuntimeError(
-                    f"set {SHARED_FOLDER_SETTING} to a folder that all executors share"
-                )
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tallyforge-"))
+        current = context.getCheckpointDir()
+        if configured and not (current and is_inside(spark, current, configured)):
+            context.setCheckpointDir(configured)
+        elif not current:
+            if not re.fullmatch(r"local(\[.*\])?", context.master):
+                raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder all executors share")
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyforge-"))
         return context.getCheckpointDir()
 
 

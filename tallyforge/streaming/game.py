@@ -64,7 +64,7 @@ def item_verdicts(items: DataFrame) -> LiveTable:
             F.count("*").alias("matches"), F.sum("won").alias("wins")
         )
 
-    def judge(results: DataFrame) -> DataFrame:
+    def with_verdicts(results: DataFrame) -> DataFrame:
         return with_design(results, items).select(
             "item_name",
             "is_premium",
@@ -74,7 +74,7 @@ def item_verdicts(items: DataFrame) -> LiveTable:
             balance_verdict().alias("verdict"),
         )
 
-    return LiveTable("game_matches", transform, key=["item_name"], finish=judge)
+    return LiveTable("game_matches", transform, key=["item_name"], finish=with_verdicts)
 
 
 def _coin_movements(arrivals: DataFrame) -> DataFrame:

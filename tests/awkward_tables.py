@@ -135,7 +135,8 @@ def _game(draw: random.Random) -> dict[str, list[tuple]]:
     clocks = ["01/05/2026 12:05 AM", "01/05/2026 12:05 PM", "03/08/2026 02:30 AM"]
     clocks += ["02/26/2026 11:59 pm", "02/25/2026 01:00 PM", "01/05/2026 13:00 PM"]
     clocks += ["1/5/2026 1:00 PM", "02/30/2026 01:00 AM"]
-    days, lengths = [None, -1, 0, 1, 1, 3, 4, 7, 30, 31, 5_000_000_000], [None, -2.0, -3.0, 0.0, 9.5]
+    days = [None, -1, 0, 1, 1, 3, 4, 7, 30, 31, 5_000_000_000]
+    lengths = [None, -2.0, -3.0, 0.0, 9.5]
     sessions = [
         tuple(map(draw.choice, (active, days, lengths, any_time + clocks * 3))) for _ in range(500)
     ]
@@ -200,8 +201,8 @@ def _markets(draw: random.Random) -> dict[str, list[tuple]]:
     def quote(market, series, date, close):
         return (market, series, date, None, None, None, close)
 
-    quotes = [quote(1, "gold", month, patchy(draw.uniform(300, 900))) for month in months(1970, 500)]
-    quotes += [quote(market, "gold", month, 35.1) for market in (3, 6) for month in months(1988, 90)]
+    quotes = [quote(1, "gold", month, patchy(draw.gauss(600, 90))) for month in months(1970, 500)]
+    quotes += [quote(key, "gold", month, 35.1) for key in (3, 6) for month in months(1988, 90)]
     quotes += [
         quote(market, "gauge", f"{month}-{day:02}", patchy(draw.uniform(10, 60)))
         for market in (1, 6, 99)

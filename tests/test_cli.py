@@ -1,5 +1,8 @@
 """Each command, run as a user would."""
 
+import json
+from datetime import date
+
 import pytest
 
 from tallyforge.catalog import CLEAN_TABLES, QUERIES
@@ -10,6 +13,7 @@ from tallyforge.plans.market.history import MarketHistory
 from tallyforge.plans.star import land_as_csv
 from tallyforge.sources.csv import read_csv_text
 from tallyforge.sources.schemas import RAW_SCHEMAS
+from tallyforge.sources.tables import RawTables
 from tallyforge.streaming.expected_sql import DAILY_ECONOMY
 from tallyforge.streaming.game import daily_economy
 from tests.comparison import assert_matches_sql, run_duckdb
@@ -49,6 +53,34 @@ def test_sql_sees_the_cleaned_tables(spark, csv_dir, tmp_path):
     assert rows_of(read_csv_text(spark, tmp_path)) == [("9",)]
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+def test_import_maps_separate_files_onto_the_raw_tables(spark, tmp_path, file_format):
+    def source(name, content, columns, **constants):
+        (tmp_path / name).write_text(content)
+        return {
+            "path": str(tmp_path / name),
+            "columns": columns,
+            "constants": {"market_id": 1, **constants},
+            "null_words": ["n/a"],
+        }
+
+    index = {"index_date": "Day", "price": "Level (pts.)"}
+    quote = {"quote_date": "Day", "close_value": "Last"}
+    mapping = {
+        "market_index": [source("levels", "Day,Level (pts.),pe10,Note\n2020-03-01,9,0,x\n", index)],
+        "market_quotes": [
+            source("fear", "Day,Last\n2020-03-02,30\n2020-03-03,n/a\n", quote, series_name="gauge"),
+            source("metal", "Day,Last\n2020-03,1500.5\n", quote, series_name="gold"),
+        ],
+    }
+    (tmp_path / "mapping.json").write_text(json.dumps(mapping))
+    run("import-csv", tmp_path / "mapping.json", tmp_path, "--output-format", file_format)
+
+    months = CLEAN_TABLES["market_months"](RawTables(spark, tmp_path, file_format))
+    found = months.select("market_id", "month", "price", "cape", "gauge", "gold_price")
+    assert rows_of(found) == [(1, date(2020, 3, 1), 9.0, None, 30.0, 1500.5)]
+
+
 def test_export_and_clean_write_their_tables(awkward_dir, csv_dir, tmp_path):
     run("export", "market", csv_dir, tmp_path)
     run("clean-game", awkward_dir, tmp_path)

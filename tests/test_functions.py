@@ -43,7 +43,8 @@ def test_times_are_read_strictly_and_without_a_zone(spark):
     }
     unreadable = ["2023-02-29", "2024-1-1", "2024-01-01 ", "0000-01-01", "01-anF-2024", "2024"]
     unreadable += ["2024-01-01 10:00:60", "01/05/2026 00:05 AM", "01/05/2026 01:60 AM", None]
-    parsed = evaluate(spark, "string", [*readable, *unreadable], times.parse_time("x", TIME_FORMATS))
+    time = times.parse_time("x", TIME_FORMATS)
+    parsed = evaluate(spark, "string", [*readable, *unreadable], time)
     assert parsed == [*readable.values(), *[None] * len(unreadable)]
 
 

@@ -10,7 +10,11 @@ from tests.helpers import raw_table, rows_of
 
 JAN, FEB, MAR = (date(2024, month, 1) for month in (1, 2, 3))
 
-FIRST = [("a", "H1", "P", str(JAN), 5), ("b", "H9", "P", str(JAN), 7), ("c", "H1", "P", str(FEB), 1)]
+FIRST = [
+    ("a", "H1", "P", str(JAN), 5),
+    ("b", "H9", "P", str(JAN), 7),
+    ("c", "H1", "P", str(FEB), 1),
+]
 SECOND = [FIRST[2], *[("d", "H9", "P", str(JAN), 10)] * 2, ("e", "H1", "P", str(FEB), 999)]
 AFTER_BOTH = [(JAN, None, "P", 2, 17, 2), (JAN, "R", "P", 1, 5, 1), (FEB, "R", "P", 1, 1, 1)]
 

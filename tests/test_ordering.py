@@ -70,7 +70,8 @@ def test_cumulative_counts_agree_on_both_paths(spark, events):
 
 
 def test_medians_are_exact_and_interpolated(spark):
-    groups = {"even": [1, 2, 3, 10], "odd": [5, 1, 9], "tied": [2, 2, 2, 8], "one": [4], None: [0, 1]}
+    groups = {"even": [1, 2, 3, 10], "odd": [5, 1, 9], "tied": [2, 2, 2, 8]}
+    groups |= {"one": [4], None: [0, 1]}
     rows = [(name, value) for name, values in groups.items() for value in [*values, None]]
     medians = exact_median(table(spark, "g string, v int", [*rows, ("none", None)]), "v", ["g"])
     assert dict(medians.collect()) == {name: statistics.median(groups[name]) for name in groups}

@@ -139,7 +139,7 @@ def test_without_payers_there_is_no_model(spark, tmp_path):
     folder = write_tables(tmp_path, {**awkward_rows(), "game_purchases": []})
     scores = queries.game_payer_scores(spark, folder)
     assert rows_of(scores.select("probability", "predicted")) == [(None, None)] * 60
-    assert payer_models.payer_model_report(scores).first().auc is None
+    assert payer_models.payer_model_report(scores).first() == (60, 0, 0, 0, 18, 0, 1, None)
     assert queries.game_payer_odds_ratios(spark, folder).collect() == []
     values = queries.game_lifetime_value_model(spark, folder)
     assert rows_of(values.select("predicted_usd")) == [(0.0,)] * 60
@@ -147,8 +147,8 @@ def test_without_payers_there_is_no_model(spark, tmp_path):
 
 def test_tied_scores_count_half(spark):
     rows = table(spark, "label int, score int", [(1, 3), (1, 2), (0, 2), (0, 1), (0, 1), (1, None)])
-    judged = evaluate_scores(rows, "label", "score", F.col("score") >= 2).first()
-    assert tuple(judged) == pytest.approx((5, 0.4, 2, 1, 2, 0, 0.8, 5.5 / 6))
+    measured = evaluate_scores(rows, "label", "score", F.col("score") >= 2).first()
+    assert tuple(measured) == pytest.approx((5, 0.4, 2, 1, 2, 0, 0.8, 5.5 / 6))
 
 
 def test_constant_columns_score_zero_and_empty_ones_stay_null(spark):

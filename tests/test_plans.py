@@ -54,7 +54,8 @@ def test_a_lookup_on_a_hot_key_is_split_even_beside_an_aggregate(spark, hot_ledg
 def test_only_a_measured_small_side_is_broadcast(spark, limit_bytes, is_broadcast):
     with settings(spark, AS_IF_LARGE):
         side = broadcast_if_small(spark.range(100), limit_bytes)
-        assert ("BroadcastHashJoin" in final_plan(spark.range(500).join(side, "id"))) == is_broadcast
+        plan = final_plan(spark.range(500).join(side, "id"))
+    assert ("BroadcastHashJoin" in plan) == is_broadcast
 
 
 @pytest.mark.parametrize(
@@ -109,7 +110,13 @@ def test_a_filtered_time_column_is_parsed_once(spark, sample_dir, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["crm_call_lag_effect", "crm_fact_scripts", "game_dim_player", "game_kpi_cards", "market_regime"],
+    [
+        "crm_call_lag_effect",
+        "crm_fact_scripts",
+        "game_dim_player",
+        "game_kpi_cards",
+        "market_regime",
+    ],
 )
 def test_large_joins_are_plain_equi_joins_inside_the_jvm(spark, sample_dir, name):
     with settings(spark, AS_IF_LARGE):

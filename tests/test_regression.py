@@ -95,7 +95,8 @@ def test_block_bands_cover_the_true_slope_where_row_by_row_bands_do_not(spark):
 def test_valuation_bands_surround_the_fitted_slope_and_repeat(spark, request, data):
     folder = request.getfixturevalue(data)
     bands = market.market_valuation_bootstrap(spark, folder)
-    fits = {row.market_id: row for row in market.market_valuation_newey_west(spark, folder).collect()}
+    corrected = market.market_valuation_newey_west(spark, folder)
+    fits = {row.market_id: row for row in corrected.collect()}
     assert rows_of(bands) == rows_of(market.market_valuation_bootstrap(spark, folder))
     assert {band.market_id for band in bands.collect()} == set(fits)
     for band in bands.collect():

@@ -84,7 +84,8 @@ def test_segments_are_a_good_stable_clustering_and_profiles_describe_it(spark, f
     assert profiles.avg_scripts.is_monotonic_decreasing
     assert list(profiles.segment_name) == list(found.groupby("segment").segment_name.first())
     assert list(profiles.n_doctors) == list(members.size())
-    assert list(profiles.chart_order) == list(profiles.max_scripts.rank("index", "first", ascending=False))
+    by_largest_member = members.total_scripts.max().rank(method="first", ascending=False)
+    assert list(profiles.chart_order) == list(by_largest_member)
     np.testing.assert_allclose(
         profiles[["avg_scripts", "avg_potential", "avg_scripts_per_call", "avg_calls"]],
         members[["total_scripts", "potential_filled", "scripts_per_call", "n_calls"]].mean(),
@@ -101,7 +102,8 @@ def test_each_segment_count_is_near_the_best_of_many_starts(spark, folder):
         labels = nearest(points, fitted[row.k].centres)
         assert row.inertia == pytest.approx(inertia_of(points, labels), abs=1e-3)
         assert row.inertia <= 1.05 * inertia_of(points, best_labels(points, row.k))
-        assert row.silhouette == pytest.approx(exact_silhouettes(points, labels)[0].mean(), abs=1e-5)
+        scores, _ = exact_silhouettes(points, labels)
+        assert row.silhouette == pytest.approx(scores.mean(), abs=1e-5)
 
 
 @pytest.mark.parametrize("data", ["awkward_dir", "large_dir"])

@@ -11,8 +11,9 @@ from pyspark.errors import PySparkException
 
 from tallyforge.sources.csv import read_csv, read_csv_inferred, write_csv
 from tallyforge.sources.keyed_table import KeyedTable
+from tallyforge.sources.mapping import CsvSource, mapped_table
 from tallyforge.sources.workspace import materialize, scratch_folder, shared_folder
-from tests.helpers import rows_of, table
+from tests.helpers import rows_of, settings, table
 
 # Text made up to break a careless CSV writer or reader.
 HARD_TEXT = ["a,b", '"', '""', ' "a" ', "\\", '\\"', "a\nb", "a\r\nb", "a\r", "\n", "\t", " x "]
@@ -37,11 +38,12 @@ def test_files_are_plain_csv_with_empty_fields_for_nulls(spark, tmp_path):
     assert read_csv(spark, tmp_path, schema).first() == (*row[:2], None, *row[3:])
 
 
-def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path):
-    (tmp_path / "notes.txt").write_text("keep me")
-    with pytest.raises(FileExistsError, match="notes.txt"):
+@pytest.mark.parametrize("name", ["notes.csv", "part-00000.parquet"])
+def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path, name):
+    (tmp_path / name).write_text("keep me")
+    with pytest.raises(FileExistsError, match=name):
         write_csv(spark.range(1), tmp_path)
-    assert (tmp_path / "notes.txt").exists()
+    assert (tmp_path / name).exists()
 
 
 @pytest.mark.parametrize("content", ["b,a\n1,2\n", "a,b\n1,two\n"])
@@ -70,6 +72,11 @@ def test_every_row_informs_the_inferred_types(spark, tmp_path):
     assert inferred.tail(1) == [(2, 1000.0, False, "7d", "2024-01-02", None, 10**20, 5, " 1")]
 
 
+def test_a_mapping_to_an_unknown_column_is_refused(spark):
+    with pytest.raises(ValueError, match="crm_reps has no column e_mail"):
+        mapped_table(spark, "crm_reps", [CsvSource("unread", columns={"e_mail": "Mail"})])
+
+
 def test_upserts_replace_whole_rows_across_snapshots(spark, tmp_path):
     stored, expected = KeyedTable(spark, tmp_path, ["k"], max_changes=2), {}
     batches = [{"a": 1, "b": 1, None: 1}, {"a": None, None: 2}, {None: 3}, {"c": 4}, {}, {"b": 6}]
@@ -104,6 +111,13 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert kept.count() == 5
 
 
+def test_the_sessions_setting_names_the_shared_folder(spark, tmp_path):
+    may_change = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
+    with settings(spark, may_change), settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+        materialize(spark.range(5))
+    assert list(tmp_path.glob("*/rdd-*/part-*"))
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
