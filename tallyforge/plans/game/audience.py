@@ -43,7 +43,7 @@ def count_installs(players: DataFrame) -> DataFrame:
 
 
 def daily_active(sessions: DataFrame) -> DataFrame:
-    """The exact number of distinct players per ``date``, as ``dau``; also serves a stream."""
+    """The exact number of distinct players per ``date``, as ``dau``."""
     timed = sessions.where(F.isnotnull("session_time"))
     visits = timed.select(F.to_date("session_time").alias("date"), "player_id").distinct()
     return visits.groupBy("date").agg(F.count("*").alias("dau"))

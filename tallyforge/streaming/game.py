@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 
 from tallyforge.functions.numbers import ratio
 from tallyforge.operators.cleaning import keep_readable_times
-from tallyforge.plans.game.audience import daily_active
 from tallyforge.plans.game.economy import daily_coins, sink_recovery_pct, wallets
 from tallyforge.plans.game.items import balance_verdict, with_design
 from tallyforge.plans.game.tables import RULES, SESSION_FORMATS
-from tallyforge.streaming.jobs import LiveTable
+from tallyforge.streaming.jobs import LiveTable, drop_repeats
 
 
 def clean_ledger() -> LiveTable:
@@ -23,7 +22,7 @@ def clean_ledger() -> LiveTable:
 
     def transform(arrivals: DataFrame) -> DataFrame:
         date = F.to_date("txn_time").alias("txn_date")
-        entries = RULES["game_ledger"].clean(arrivals)
+        entries = _clean("game_ledger", arrivals, "*")
         return entries.select("txn_id", "player_id", "txn_time", date, "txn_type", "flow", "amount")
 
     return LiveTable("game_ledger", transform)
@@ -50,7 +49,9 @@ def daily_active_players() -> LiveTable:
     """Distinct players per date. State is one small entry per player and date, not a set a day."""
 
     def transform(arrivals: DataFrame) -> DataFrame:
-        return daily_active(keep_readable_times(arrivals, "session_time", SESSION_FORMATS))
+        sessions = keep_readable_times(arrivals, "session_time", SESSION_FORMATS)
+        visits = sessions.select(F.to_date("session_time").alias("date"), "player_id")
+        return drop_repeats(visits, visits.columns).groupBy("date").agg(F.count("*").alias("dau"))
 
     return LiveTable("game_sessions", transform, key=["date"])
 
@@ -59,7 +60,8 @@ def item_verdicts(items: DataFrame) -> LiveTable:
     """Each item's win rate and balance verdict; ``items`` is the clean item list."""
 
     def transform(arrivals: DataFrame) -> DataFrame:
-        matches = RULES["game_matches"].clean(arrivals.dropna(subset="item_equipped"))
+        equipped = arrivals.dropna(subset="item_equipped")
+        matches = _clean("game_matches", equipped, "match_id", "item_equipped", "won")
         return matches.groupBy(F.col("item_equipped").alias("item_name")).agg(
             F.count("*").alias("matches"), F.sum("won").alias("wins")
         )
@@ -77,5 +79,10 @@ def item_verdicts(items: DataFrame) -> LiveTable:
     return LiveTable("game_matches", transform, key=["item_name"], finish=with_verdicts)
 
 
+def _clean(table: str, arrivals: DataFrame, *columns: str) -> DataFrame:
+    rules = RULES[table]
+    return drop_repeats(rules.fix_values(arrivals).select(*columns), rules.key)
+
+
 def _coin_movements(arrivals: DataFrame) -> DataFrame:
-    return RULES["game_ledger"].clean(arrivals.select("txn_id", "player_id", "txn_time", "amount"))
+    return _clean("game_ledger", arrivals, "txn_id", "player_id", "txn_time", "amount")

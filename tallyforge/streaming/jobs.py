@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -54,6 +55,21 @@ def replay(stored: DataFrame, table: str, folder: str, batches: int = 3) -> Data
     return read_arrivals(spark, folder, table, files_per_batch=math.ceil(written / batches))
 
 
+def drop_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Let one row per key pass, across all batches; rows that share a key must be copies.
+
+    Unlike its batch form, a stream's ``dropDuplicates`` shuffles every copy to the task that owns
+    the key. So copies are first merged inside each task, and a flood of them stays spread out.
+    """
+
+    def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(merge_copies, rows.schema).dropDuplicates(list(key))
+
+
 @dataclass(frozen=True)
 class LiveTable:
     """A stored table that a stream keeps current.
