@@ -1,7 +1,9 @@
-"""Ways to name a column."""
+"""Ways to name and combine columns."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,3 +18,8 @@ def as_column(column: ColumnOrName) -> Column:
 def column_named(name: str) -> Column:
     """The column with exactly this name, for names from file headers that may hold dots."""
     return F.col("`" + name.replace("`", "``") + "`")
+
+
+def sort_key(columns: Sequence[ColumnOrName]) -> Column:
+    """Several columns as one comparable value, with the fields ``k0``, ``k1`` and so on."""
+    return F.struct(*(as_column(part).alias(f"k{index}") for index, part in enumerate(columns)))

@@ -17,6 +17,11 @@ def so_far(series: WindowSpec) -> WindowSpec:
     return series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def before(series: WindowSpec, rows: int = 1) -> WindowSpec:
+    """The frame from a series' first row to the one ``rows`` before the current one."""
+    return series.rowsBetween(Window.unboundedPreceding, -rows)
+
+
 def whole(series: WindowSpec) -> WindowSpec:
     """The frame of all of a series' rows."""
     return series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

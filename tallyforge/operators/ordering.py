@@ -6,20 +6,16 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
 
-from tallyforge.functions.columns import ColumnOrName, as_column
-from tallyforge.functions.series import so_far, whole
+from tallyforge.functions.columns import ColumnOrName, as_column, sort_key
+from tallyforge.functions.series import before, so_far, whole
+from tallyforge.operators.chunks import CHUNK, Chunks
 from tallyforge.operators.joins import lookup
 from tallyforge.sources.workspace import materialize
 
 # A table of distinct values that is measured to be no longer than this is sorted in one task.
 FEW_VALUES = 50_000
 
-_CHUNK = "_chunk"
-_CHUNKS_PER_PARTITION = 4
-_KEYS_PER_CHUNK = 20
-
 
 def running_totals(
     df: DataFrame,
@@ -43,31 +39,52 @@ def running_totals(
     materialize it or pass as ``guide`` a cheap table whose keys are spread alike; the guide only
     places the cuts and cannot change the result.
     """
-    key = _sort_key([*by, *order])
-    key_type = df.select(key).schema[0].dataType
-    cuts = _cut_points(df if guide is None else guide, key)
-    chunked = _with_chunk(df, key, key_type, cuts)
-    values = {name: F.coalesce(as_column(value), F.lit(0)) for name, value in totals.items()}
-
-    divided = chunked
-    if by:
-        cut_rows = df.sparkSession.tvf.explode(_constant(cuts, key_type)).toDF("_cut")
-        is_cut = [F.col(name).eqNullSafe(F.col(f"_cut.k{i}")) for i, name in enumerate(by)]
-        cut_groups = df.join(F.broadcast(cut_rows), is_cut, "left_semi")
-        divided = _with_chunk(cut_groups, key, key_type, cuts)
-    earlier = Window.partitionBy(*by).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    carries = divided.groupBy(*by, _CHUNK).agg(
-        *(F.sum(F.sum(values[name])).over(earlier).alias(f"_carry_{name}") for name in values)
+    chunks = Chunks(df if guide is None else guide, [*by, *order])
+    sums = {name: F.sum(F.coalesce(value, F.lit(0))) for name, value in totals.items()}
+
+    earlier_chunks = before(Window.partitionBy(*by).orderBy(CHUNK))
+    carries = (
+        chunks.label(chunks.divided_groups(df, by))
+        .groupBy(*by, CHUNK)
+        .agg(*(F.sum(sums[name]).over(earlier_chunks).alias(f"_carry_{name}") for name in sums))
+    )
+    within_chunk = so_far(Window.partitionBy(*by, CHUNK).orderBy(*order))
+    summed = chunks.label(df).withColumns({name: sums[name].over(within_chunk) for name in sums})
+    shifted = lookup(summed, F.broadcast(carries), [*by, CHUNK]).withColumns(
+        {name: F.col(name) + F.coalesce(f"_carry_{name}", F.lit(0)) for name in sums}
     )
+    return shifted.drop(CHUNK, *(f"_carry_{name}" for name in sums))
+
+
+def running_peaks(
+    df: DataFrame,
+    order: Sequence[ColumnOrName],
+    value: ColumnOrName,
+    by: Sequence[str],
+    guide: DataFrame | None = None,
+) -> DataFrame:
+    """Per group: ``n_rows``, the ``total`` of ``value`` and the ``peak`` of its running total.
 
-    within_chunk = so_far(Window.partitionBy(*by, _CHUNK).orderBy(*order))
-    summed = chunked.withColumns(
-        {name: F.sum(value).over(within_chunk) for name, value in values.items()}
+    Arguments are those of :func:`running_totals`. Each chunk is reduced to its own total and peak,
+    which is all that later chunks need, so this takes one pass where that takes two.
+    """
+    chunks = Chunks(df if guide is None else guide, [*by, *order])
+    summed = F.sum(F.coalesce(value, F.lit(0)))
+    within_chunk = so_far(Window.partitionBy(*by, CHUNK).orderBy(*order))
+    carried = F.sum(summed).over(before(Window.partitionBy(*by).orderBy(CHUNK)))
+    per_chunk = (
+        chunks.label(df)
+        .withColumn("_running", summed.over(within_chunk))
+        .groupBy(*by, CHUNK)
+        .agg(
+            F.count("*").alias("n_rows"),
+            summed.alias("total"),
+            (F.coalesce(carried, F.lit(0)) + F.max("_running")).alias("peak"),
+        )
     )
-    shifted = lookup(summed, F.broadcast(carries), [*by, _CHUNK]).withColumns(
-        {name: F.col(name) + F.coalesce(f"_carry_{name}", F.lit(0)) for name in values}
+    return per_chunk.groupBy(*by).agg(
+        F.sum("n_rows").alias("n_rows"), F.sum("total").alias("total"), F.max("peak").alias("peak")
     )
-    return shifted.drop(_CHUNK, *(f"_carry_{name}" for name in values))
 
 
 def cumulative_counts(
@@ -108,7 +125,7 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrNa
     """
     nulls_last = [part for column in order for part in (as_column(column).isNull(), column)]
     rest = F.struct(*(name for name in df.columns if name not in keys))
-    firsts = df.groupBy(*keys).agg(F.min_by(rest, _sort_key(nulls_last)).alias("_row"))
+    firsts = df.groupBy(*keys).agg(F.min_by(rest, sort_key(nulls_last)).alias("_row"))
     return firsts.select(*keys, "_row.*").select(*df.columns)
 
 
@@ -116,38 +133,3 @@ def top_rows(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows with their ``position`` from 1. Each task hands on only its best k."""
     best = df.orderBy(*order).limit(k)
     return best.withColumn("position", F.row_number().over(Window.orderBy(*order)))
-
-
-def _sort_key(columns: Sequence[ColumnOrName]) -> Column:
-    """Several columns as one comparable value, with the fields ``k0``, ``k1`` and so on."""
-    return F.struct(*(as_column(part).alias(f"k{index}") for index, part in enumerate(columns)))
-
-
-def _cut_points(df: DataFrame, key: Column) -> list[str]:
-    """Ascending keys, as JSON, that divide ``df`` into a power of two of about equal chunks.
-
-    They come from a draw whose size follows the number of shuffle partitions, not of rows.
-    """
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_chunks = 2 ** (partitions * _CHUNKS_PER_PARTITION - 1).bit_length()
-    wanted = n_chunks * _KEYS_PER_CHUNK
-    keys = df.sample(min(1.0, wanted / max(df.count(), 1)), seed=0).select(key.alias("key"))
-    drawn = keys.orderBy("key").limit(2 * wanted).select(F.to_json("key")).collect()
-    return [drawn[len(drawn) * chunk // n_chunks][0] for chunk in range(1, n_chunks) if drawn]
-
-
-def _constant(cuts: Sequence[str], key_type: DataType) -> Column:
-    """Keys as an array. As JSON they enter the plan in one call and fold into one literal."""
-    return F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(key_type))
-
-
-def _with_chunk(df: DataFrame, key: Column, key_type: DataType, cuts: Sequence[str]) -> DataFrame:
-    """Add each row's chunk by a binary search, one projection per step so that it is compiled."""
-    df = df.withColumns({"_key": key, _CHUNK: F.lit(0)})
-    step = (len(cuts) + 1) // 2
-    while step:
-        pivot = F.get(_constant(cuts[step - 1 :: 2 * step], key_type), _CHUNK)
-        upper_half = F.when(pivot <= F.col("_key"), 1).otherwise(0)
-        df = df.withColumn(_CHUNK, 2 * F.col(_CHUNK) + upper_half)
-        step //= 2
-    return df.drop("_key")

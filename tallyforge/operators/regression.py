@@ -49,7 +49,8 @@ def fit_line(
     of the same rows.
     """
     n, slope = F.col("n"), F.try_divide(_co(0, 1), _co(1, 1))
-    unexplained = F.greatest(_co(0, 0) - slope * _co(0, 1), F.lit(0.0))
+    residue = _co(0, 0) - slope * _co(0, 1)
+    unexplained = F.when(residue > NOISE * _co(0, 0), residue).otherwise(0.0)
     line = _moments(df, [y, x], by, **aggregates).select(
         *by,
         n,

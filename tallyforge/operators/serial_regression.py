@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyforge.functions.series import so_far, whole
+from tallyforge.functions.series import before, so_far, whole
 from tallyforge.functions.significance import normal_p_value
 from tallyforge.operators.regression import NOISE, varies
 
@@ -71,7 +71,7 @@ def walk_forward(
     with fewer than ``min_history`` such rows, or whose history has a constant ``x``, are left
     out. The moments grow row by row, so all refits together take one pass.
     """
-    known = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, -delay)
+    known = before(Window.partitionBy(*by).orderBy(order), delay)
     slope = F.try_divide(F.covar_pop(x, y).over(known), F.var_pop(x).over(known))
     mean = F.avg(y).over(known)
     enough = F.count("*").over(known) >= min_history

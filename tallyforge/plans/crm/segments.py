@@ -70,9 +70,14 @@ def name_segments(profiles: Sequence[Row]) -> list[str]:
     return [special.get(index, MID_TIER) for index in segments]
 
 
-def segment_profiles(segmented: DataFrame) -> DataFrame:
-    """Size and means of each segment, with a ``chart_order`` by its largest prescriber."""
-    profiles = segmented.groupBy("segment", "segment_name").agg(
+def segment_profiles(
+    segmented: DataFrame, by: Sequence[str] = ("segment", "segment_name")
+) -> DataFrame:
+    """Size and means of each segment, with a ``chart_order`` by its largest prescriber.
+
+    Several segments can be mid-tier; ``by=["segment_name"]`` shows those as one.
+    """
+    profiles = segmented.groupBy(*by).agg(
         F.count("*").alias("n_doctors"),
         F.avg("total_scripts").alias("avg_scripts"),
         F.avg("potential_filled").alias("avg_potential"),
@@ -81,7 +86,7 @@ def segment_profiles(segmented: DataFrame) -> DataFrame:
         ratio(F.sum("total_scripts"), F.sum("n_calls")).alias("pooled_scripts_per_call"),
         F.max("total_scripts").alias("max_scripts"),
     )
-    by_largest_member = Window.orderBy(F.desc("max_scripts"), "segment")
+    by_largest_member = Window.orderBy(F.desc("max_scripts"), *by)
     return profiles.withColumn("chart_order", F.row_number().over(by_largest_member))
 
 

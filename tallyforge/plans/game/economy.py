@@ -15,21 +15,20 @@ from tallyforge.functions.aggregates import percent_where, total
 from tallyforge.functions.numbers import percent
 from tallyforge.functions.series import so_far
 from tallyforge.operators.joins import lookup
-from tallyforge.operators.ordering import running_totals
+from tallyforge.operators.ordering import running_peaks, running_totals, top_rows
 from tallyforge.operators.sql import run_sql
 from tallyforge.operators.summaries import SKETCH_ACCURACY, exact_median
 from tallyforge.sources.workspace import materialize
 
+# The rows of one session share a time, so the id has to settle their order.
+_LEDGER_ORDER = ("txn_time", "txn_id")
+
 _RICHEST_PLAYERS = """
-WITH richest AS (
-    SELECT player_id, count(*) AS n_txns, sum(amount) AS final_wallet
-    FROM ledger
-    GROUP BY player_id
-    ORDER BY final_wallet DESC, player_id
-    LIMIT :players
-)
-SELECT row_number() OVER (ORDER BY final_wallet DESC, player_id) AS position, *
-FROM richest
+SELECT player_id
+FROM ledger
+GROUP BY player_id
+ORDER BY sum(amount) DESC, player_id
+LIMIT :players
 """
 
 
@@ -85,7 +84,7 @@ def daily_flow(ledger: DataFrame) -> DataFrame:
 
 def wallets(ledger: DataFrame) -> DataFrame:
     """Each player's transaction count, balance and latest transaction; also serves a stream."""
-    latest = F.max(F.struct("txn_time", "txn_id"))
+    latest = F.max(F.struct(*_LEDGER_ORDER))
     return (
         _timed(ledger)
         .groupBy("player_id")
@@ -130,9 +129,7 @@ def running_balance(log: DataFrame) -> DataFrame:
     which takes no shuffle.
     """
     entries = _entries(log).select("txn_id", "player_id", "txn_time", "amount")
-    return running_totals(
-        entries, ["txn_time", "txn_id"], {"wallet_balance": "amount"}, ["player_id"], guide=log
-    )
+    return running_totals(entries, _LEDGER_ORDER, {"wallet_balance": "amount"}, ["player_id"], log)
 
 
 def top_wallets(log: DataFrame, k: int = 8) -> DataFrame:
@@ -141,11 +138,14 @@ def top_wallets(log: DataFrame, k: int = 8) -> DataFrame:
     A final balance is a plain sum, so only those k players' rows are ever put in order.
     """
     richest = run_sql(log.sparkSession, _RICHEST_PLAYERS, {"ledger": _entries(log)}, {"players": k})
-    richest = F.broadcast(materialize(richest))
-    balances = running_balance(log.join(richest, "player_id", "left_semi"))
-    peaks = balances.groupBy("player_id").agg(F.max("wallet_balance").alias("peak_wallet"))
-    return peaks.join(richest, "player_id").select(
-        "position", "player_id", "n_txns", "peak_wallet", "final_wallet"
+    theirs = log.where(F.col("player_id").isin([row.player_id for row in richest.collect()]))
+    peaks = running_peaks(_entries(theirs), _LEDGER_ORDER, "amount", ["player_id"], guide=theirs)
+    return top_rows(peaks, [F.desc("total"), F.asc("player_id")], k).select(
+        "position",
+        "player_id",
+        F.col("n_rows").alias("n_txns"),
+        F.col("peak").alias("peak_wallet"),
+        F.col("total").alias("final_wallet"),
     )
 
 

@@ -204,6 +204,16 @@ FROM (SELECT day::INT AS day,
       FROM range(31) days(day))
 """
 
+RETENTION_CHECKPOINTS = """
+SELECT installs, d1 / nullif(installs, 0) AS d1_retention, d7 / nullif(installs, 0) AS d7_retention,
+       d30 / nullif(installs, 0) AS d30_retention, 1 - d1_retention AS d1_drop
+FROM (SELECT (SELECT count(DISTINCT player_id) FROM game_players) AS installs,
+             count(DISTINCT player_id) FILTER (day_since_install = 1) AS d1,
+             count(DISTINCT player_id) FILTER (day_since_install = 7) AS d7,
+             count(DISTINCT player_id) FILTER (day_since_install = 30) AS d30
+      FROM game_sessions)
+"""
+
 COHORT_RETENTION = f"""{CLEAN_GAME}
 SELECT date_trunc('week', install_date)::DATE AS cohort_week, count(DISTINCT player_id) AS installs,
        count(DISTINCT player_id) FILTER (day_since_install = 1) / installs AS d1_retention,

@@ -109,6 +109,11 @@ def game_retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.retention_curve(game.players, game.session_log)
 
 
+def game_retention_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day 1, 7 and 30 retention of all installs, and the drop after the first day."""
+    return retention.retention_checkpoints(game_retention_curve(spark, data_dir))
+
+
 def game_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day 1, 7 and 30 retention of each week's installs."""
     game = _game(spark, data_dir)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyforge.functions.aggregates import total
@@ -32,6 +32,19 @@ def retention_curve(players: DataFrame, sessions: DataFrame, last_day: int = 30)
     )
 
 
+def retention_checkpoints(curve: DataFrame, days: Sequence[int] = CHECKPOINT_DAYS) -> DataFrame:
+    """The curve's values on ``days`` in one row, and the share who do not come back on day 1."""
+
+    def retention_on(day: int) -> Column:
+        return F.max(F.when(F.col("day") == day, F.col("retention")))
+
+    return curve.agg(
+        F.max("installs").alias("installs"),
+        *(retention_on(day).alias(f"d{day}_retention") for day in days),
+        (1 - retention_on(1)).alias("d1_drop"),
+    )
+
+
 def cohort_retention(
     players: DataFrame, sessions: DataFrame, days: Sequence[int] = CHECKPOINT_DAYS
 ) -> DataFrame:

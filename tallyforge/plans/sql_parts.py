@@ -67,6 +67,6 @@ def line_columns(y: str, x: str) -> str:
         avg({y}) - slope * avg({x}) AS intercept,
         r * r AS r_squared,
         if(n > 2 AND slope IS NOT NULL,
-           sqrt(greatest(regr_syy({y}, {x}) * (1 - coalesce(r_squared, 1)), 0)
+           sqrt(regr_syy({y}, {x}) * if(1 - r_squared > 1e-12, 1 - r_squared, 0)
                 / (n - 2) / regr_sxx({y}, {x})),
            NULL) AS slope_se"""

@@ -2,7 +2,7 @@
 
 import random
 import statistics
-from collections import Counter
+from collections import Counter, defaultdict
 from fractions import Fraction
 
 import pytest
@@ -13,6 +13,7 @@ from tallyforge.operators.ordering import (
     FEW_VALUES,
     cumulative_counts,
     first_per_key,
+    running_peaks,
     running_totals,
 )
 from tallyforge.operators.summaries import exact_median, histogram, top_share
@@ -53,6 +54,17 @@ def test_a_misleading_guide_cannot_change_running_totals(spark, events, guide):
     assert rows_of(summed.select("id", "sum")) == running_sums(events, grouped=True)
 
 
+def test_running_peaks_are_the_highest_running_totals(spark, events):
+    sums = defaultdict(list)
+    for number, so_far in running_sums(events, grouped=True):
+        sums[events[number][1]].append(so_far)
+    rows = table(spark, EVENTS, events)
+    for sign in (1, -1):
+        peaks = running_peaks(rows, ["step", "id"], sign * F.col("amount"), ["owner"])
+        expected = {owner: max(sign * value for value in sums[owner]) for owner in sums}
+        assert dict(peaks.select("owner", "peak").collect()) == expected
+
+
 def test_running_totals_hold_with_the_partition_count_of_a_large_cluster(spark):
     rows = spark.range(60_000, numPartitions=2).withColumn("hot", F.col("id") < 40_000)
     with settings(spark, {"spark.sql.shuffle.partitions": "4000"}):
