@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyforge.functions.aggregates import key_of_max, total
@@ -70,37 +70,23 @@ def most_frequent(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     )
 
 
-def histogram(df: DataFrame, value: str, bins: int, by: Sequence[str] = ()) -> DataFrame:
-    """Count each group's non-null values in equal-width bins between its extremes.
+def histogram(df: DataFrame, value: str, bins: int) -> DataFrame:
+    """Count the non-null values in equal-width bins between their extremes.
 
     Returns ``bin``, ``bin_low``, ``bin_high`` and ``n``, empty bins included. A bin holds its lower
-    edge, and the last its upper edge too. A group with a single value gets a range of width 1
-    centred on it.
+    edge, and the last its upper edge too. If all values are equal, the range is 1 wide and centred
+    on them.
     """
-    values = df.select(*by, F.col(value).cast("double").alias("_value"))
-    values = materialize(values.dropna(subset="_value"))
-    margin = F.when(F.min("_value") == F.max("_value"), 0.5).otherwise(0.0)
-    ranges = values.groupBy(*by).agg(
-        (F.min("_value") - margin).alias("_low"),
-        (F.max("_value") - F.min("_value") + 2 * margin).alias("_span"),
-        (margin > 0).alias("_single"),
-    )
-    low, span = F.col("_low"), F.col("_span")
-    # Multiplying before dividing puts whole numbers on the right side of a fractional edge.
-    slot = F.least(F.floor((F.col("_value") - low) * bins / span), F.lit(bins - 1))
-    slot = F.when(F.col("_single"), bins // 2).otherwise(slot).cast("int")
-    counts = lookup(values, ranges, by).groupBy(*by, low, span, slot.alias("bin")).count()
-    filled_bins = F.map_from_entries(F.collect_list(F.struct("bin", "count")))
-    per_group = counts.groupBy(*by).agg(
-        F.max(low).alias("_low"), F.max(span).alias("_span"), filled_bins.alias("_counts")
-    )
-    return per_group.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1)))).select(
-        *by,
-        "bin",
-        (low + F.col("bin") * span / bins).alias("bin_low"),
-        (low + (F.col("bin") + 1) * span / bins).alias("bin_high"),
-        F.coalesce(F.try_element_at("_counts", F.col("bin")), F.lit(0)).alias("n"),
-    )
+    values = materialize(df.select(value).dropna())
+    extremes = values.agg(F.min(value).alias("_min"), F.max(value).alias("_max"))
+    return _count_bins(lookup(values, extremes), value, bins, by=())
+
+
+def series_histograms(df: DataFrame, value: str, bins: int, by: Sequence[str]) -> DataFrame:
+    """A :func:`histogram` for each of many series of bounded length, in a single shuffle."""
+    series = Window.partitionBy(*by)
+    extremes = {"_min": F.min(value).over(series), "_max": F.max(value).over(series)}
+    return _count_bins(df.dropna(subset=value).withColumns(extremes), value, bins, by)
 
 
 def concentration_curve(df: DataFrame, key: str, value: str) -> DataFrame:
@@ -137,3 +123,28 @@ def top_share(df: DataFrame, value: str, fraction: Fraction = Fraction(1, 5)) ->
         total(taken * F.col("value")).alias("top_total"),
         total(F.col("n") * F.col("value")).alias("total"),
     ).withColumn("top_share_pct", percent("top_total", "total"))
+
+
+def _count_bins(ranged: DataFrame, value: str, bins: int, by: Sequence[str]) -> DataFrame:
+    """The histogram of rows that carry their group's ``_min`` and ``_max``."""
+    low, span = F.col("_min").cast("double"), F.col("_max").cast("double") - F.col("_min")
+    # Multiplying before dividing puts whole numbers on the right side of a fractional edge.
+    slot = F.least(F.floor((F.col(value) - low) * bins / span), F.lit(bins - 1))
+    slot = F.when(span == 0, bins // 2).otherwise(slot).cast("int")
+    counts = ranged.groupBy(*by, "_min", "_max", slot.alias("bin")).count()
+    per_group = counts.groupBy(*by).agg(
+        F.min("_min").alias("_min"),
+        F.max("_max").alias("_max"),
+        F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("_counts"),
+    )
+
+    def edge(number: Column) -> Column:
+        return F.when(span == 0, low - 0.5 + number / bins).otherwise(low + number * span / bins)
+
+    return per_group.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1)))).select(
+        *by,
+        "bin",
+        edge(F.col("bin")).alias("bin_low"),
+        edge(F.col("bin") + 1).alias("bin_high"),
+        F.coalesce(F.try_element_at("_counts", F.col("bin")), F.lit(0)).alias("n"),
+    )

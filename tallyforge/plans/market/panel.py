@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyforge.functions.numbers import null_placeholder
 from tallyforge.functions.series import drawdown, relative_change, rolling_std
 from tallyforge.functions.times import ISO_DATE, ISO_MONTH, month_start, require_date
+from tallyforge.operators.cleaning import compute_once
 
 INPUTS = ("ref_lists", "market_index", "market_quotes")
 
@@ -54,7 +55,8 @@ def monthly_quotes(quotes: DataFrame) -> DataFrame:
     def close_of(series: str) -> Column:
         return F.when(F.col("series_name") == series, F.col("close_value"))
 
-    return quotes.groupBy("market_id", quote_month().alias("month")).agg(
+    dated = compute_once(quotes, "month", quote_month())
+    return dated.groupBy("market_id", "month").agg(
         F.count(close_of("gauge")).alias("n_days"),
         F.avg(close_of("gauge")).alias("gauge"),
         F.max(close_of("gold")).alias("gold_price"),

@@ -15,7 +15,7 @@ from tallyforge.functions.aggregates import (
 from tallyforge.functions.numbers import ratio
 from tallyforge.functions.series import drawdown, so_far
 from tallyforge.operators.sql import run_sql
-from tallyforge.operators.summaries import histogram
+from tallyforge.operators.summaries import series_histograms
 from tallyforge.plans.market.panel import MONTHS_PER_YEAR, by_month, with_risk_measures
 
 DAYS_PER_YEAR = 365.25
@@ -145,4 +145,5 @@ def annual_returns(months: DataFrame, since: int = 1928, extremes: int = 5) -> D
 def return_histogram(months: DataFrame, bins: int = 60) -> DataFrame:
     """Each market's monthly returns, in percent, counted in equal-width bins."""
     returns = with_risk_measures(months).withColumn("return_pct", 100 * F.col("return_m"))
-    return histogram(returns, "return_pct", bins, ["market_id"]).withColumnRenamed("n", "n_months")
+    counted = series_histograms(returns, "return_pct", bins, ["market_id"])
+    return counted.withColumnRenamed("n", "n_months")

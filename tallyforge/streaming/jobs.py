@@ -37,8 +37,12 @@ def read_arrivals(
     file_format: str = "parquet",
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """The files that land in a folder, as a stream with the raw table's declared schema."""
+    """The files that land in a folder, as a stream with the raw table's declared schema.
+
+    A file counts however old its modification time; by default Spark skips those a week behind.
+    """
     reader = spark.readStream.schema(RAW_SCHEMAS[table]).format(file_format)
+    reader = reader.option("maxFileAge", "36500d")
     if file_format == "csv":
         reader = reader.options(**READ_OPTIONS)
     if files_per_batch:

@@ -52,6 +52,24 @@ def awkward_rows() -> dict[str, list[tuple]]:
     return tables
 
 
+def degenerate_rows() -> dict[str, list[tuple]]:
+    """One or two rows per table, with constant or missing values wherever those are allowed."""
+    return {
+        "ref_lists": [("I1", "item", " ")],
+        "crm_reps": [("S1",)],
+        "crm_hcps": [("H1",), ("H2",)],
+        "crm_calls": [("C1", "S1", "H1"), ("C2", "S1", "H2")],
+        "crm_prescriptions": [("X1", "H1", "P1", "2024-01-01", 0)],
+        "game_players": [(1,)],
+        "game_sessions": [(1,), (1,)],
+        "game_matches": [(1, 1, None, None, 1), (2, 1, None, "", 0)],
+        "game_ledger": [(1, 1, "2026-01-05 10:00:00", None, "sink", 0)],
+        "game_purchases": [(1, 1)],
+        "market_index": [(1, "1999-12-01", 5.0), (1, "2000-01-01", 5.0), (2, "0001-01-01")],
+        "market_quotes": [(1, "gauge", "2000-01-03")],
+    }
+
+
 def _lists() -> list[tuple]:
     def item(number, name, premium):
         return (f"I{number}", "item", name, "hand", None, None, 100 * number, number, premium)

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tallyforge.session import build_session
-from tests.awkward_tables import awkward_rows, write_tables
+from tests.awkward_tables import awkward_rows, degenerate_rows, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "6g",
+        "spark.buffer.pageSize": "2m",
+        "spark.sql.artifact.isolation.enabled": "false",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -38,6 +40,11 @@ def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_rows())
 
 
+@pytest.fixture(scope="session")
+def degenerate_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("degenerate"), degenerate_rows())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})

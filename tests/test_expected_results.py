@@ -1,4 +1,4 @@
-"""Every query with an exact result against its SQL, on ordinary, awkward and empty tables."""
+"""Every query with an exact result against its SQL, on ordinary and on unusual tables."""
 
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
@@ -60,6 +60,6 @@ def comparisons(request, spark):
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITHOUT_SQL])
-@pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("data", ["sample", "awkward", "degenerate", "empty"])
 def test_query_gives_its_expected_result(comparisons, name, data):
     comparisons[name, data].result()

@@ -90,6 +90,7 @@ def test_filters_reach_the_scan(spark, sample_dir, name, pushed):
     [
         "market_forward_estimate",
         "market_kpi_by_decade",
+        "market_return_histogram",
         "market_snapshot",
         "market_total_return",
         "market_valuation_backtest",
@@ -103,9 +104,10 @@ def test_an_index_analysis_takes_a_single_shuffle(spark, sample_dir, name):
     assert exchanges == ["hashpartitioning(market_id"]
 
 
-@pytest.mark.parametrize("name", ["game_daily_active_players", "crm_first_calls"])
-def test_a_filtered_time_column_is_parsed_once(spark, sample_dir, name):
-    assert planned(spark, name, sample_dir).count("as timestamp_ntz") == 1
+@pytest.mark.parametrize("name", ["crm_first_calls", "game_fact_daily", "market_monthly_panel"])
+def test_each_tables_times_are_parsed_once(spark, sample_dir, name):
+    plan = planned(spark, name, sample_dir)
+    assert plan.count("as timestamp_ntz") == plan.count("FileScan")
 
 
 @pytest.mark.parametrize(

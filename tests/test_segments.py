@@ -153,6 +153,12 @@ def test_no_doctors_give_no_segments(spark, empty_dir):
     assert queries.crm_select_segment_count(spark, empty_dir).collect() == []
 
 
+def test_identical_doctors_without_potentials_form_one_segment(spark, degenerate_dir):
+    doctors = queries.crm_doctor_segments(spark, degenerate_dir)
+    assert rows_of(doctors.select("potential_score", "segment")) == [(None, 0)] * 2
+    assert rows_of(queries.crm_grouping_silhouette(spark, degenerate_dir)) == [(3, 2, None)]
+
+
 @pytest.mark.parametrize(
     ("potentials", "second", "third"),
     [

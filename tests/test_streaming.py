@@ -1,5 +1,6 @@
 """Live tables under shuffled arrival, late copies, stops and replayed batches."""
 
+import os
 import random
 
 import pyarrow.parquet as pq
@@ -13,6 +14,8 @@ from tests.awkward_tables import arrow_table, awkward_rows
 from tests.comparison import assert_matches_sql
 from tests.helpers import settings
 
+YEARS_AGO = 1_000_000_000
+
 LIVE_TABLES = {
     "ledger": (lambda items: game.clean_ledger(), expected_sql.LEDGER_INGEST),
     "economy": (lambda items: game.daily_economy(), expected_sql.DAILY_ECONOMY),
@@ -32,6 +35,8 @@ def test_a_stream_resumes_without_losing_or_repeating_rows(spark, awkward_dir, t
 
     def deliver_and_run(number, delivered):
         pq.write_table(arrow_table(live.source, delivered), landing / f"{number}.parquet")
+        if number == 2:
+            os.utime(landing / "2.parquet", (YEARS_AGO, YEARS_AGO))
         with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
             live.start(read_arrivals(spark, landing, live.source), job).awaitTermination()
 
