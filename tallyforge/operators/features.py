@@ -34,7 +34,7 @@ def standardize(df: DataFrame, scores: Mapping[str, str]) -> DataFrame:
 
 
 def dummy_features(
-    df: DataFrame, columns: Sequence[str], max_levels: int = 4000
+    df: DataFrame, columns: Sequence[str], max_levels: int = 2000
 ) -> dict[str, Column]:
     """A 0/1 expression named ``<column>_<level>`` for each level found in the text columns.
 

@@ -1,13 +1,14 @@
-"""Linear and logistic models, fitted by Spark ML, and the exact evaluation of a score."""
+"""Linear and logistic models, and the exact evaluation of a score."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,10 +16,8 @@ from tallyforge.functions.aggregates import total
 from tallyforge.functions.numbers import ratio
 from tallyforge.operators.ordering import cumulative_counts
 
-_NEWTON_STEPS = 60
-
-# The feature value of the prior rows; they match a ridge penalty to within about its square.
-_PRIOR_SCALE = 1e-3
+# A fit has converged once a further step promises less than this share of its loss.
+_CONVERGED = 1e-12
 
 
 @dataclass(frozen=True)
@@ -40,40 +39,48 @@ class LinearModel:
 
 
 def fit_logistic(
-    train: DataFrame, label: str, features: Mapping[str, Column], newton_steps: int = _NEWTON_STEPS
+    train: DataFrame, label: str, features: Mapping[str, Column], max_passes: int = 500
 ) -> LinearModel | None:
     """Fit a class-balanced logistic model to a 0/1 label; ``None`` if a class is missing.
 
     It minimises the summed log loss, each row weighted ``n / (2 * rows of its class)``, plus half
     the squared coefficients of the unscaled features. The intercept is not penalised.
 
-    Newton's method gets there in about ten passes, where L-BFGS takes hundreds if a few rows are
-    extreme. It has no line search, though, so L-BFGS takes over if it fails to settle.
+    Newton steps, halved when they overshoot, usually get there in under ten passes over ``train``,
+    so materialize it first. Spark ML's solvers do badly when a few rows are extreme, as a bot's
+    are: L-BFGS takes hundreds of passes or stalls, and IRLS, which never halves, can diverge.
     """
     n, positives = train.agg(F.count("*"), F.count_if(F.col(label) == 1)).first()
     if positives in (0, n):
         return None
-    weight = n / 2 / F.when(F.col(label) == 1, positives).otherwise(n - positives)
-
-    with_constant = _training_rows(train, label, [*features.values(), F.lit(1)], weight)
-    newton = GeneralizedLinearRegression(
-        family="binomial", weightCol="weight", fitIntercept=False, maxIter=newton_steps, tol=1e-8
-    ).fit(with_constant.union(_prior_rows(train.sparkSession, len(features))))
-    if newton.summary.numIterations < newton_steps:
-        *coefficients, intercept = newton.coefficients.toArray().tolist()
-        return LinearModel(features, dict(zip(features, coefficients)), intercept)
-
-    descent = LogisticRegression(
-        weightCol="weight", regParam=1 / n, standardization=False, maxIter=2000, tol=1e-10
+    rows = train.select(
+        _as_array([*features.values(), F.lit(1)]).alias("x"),
+        F.when(F.col(label) == 1, 1.0).otherwise(-1.0).alias("sign"),
+        (n / 2 / F.when(F.col(label) == 1, positives).otherwise(n - positives)).alias("weight"),
     )
-    rows = _training_rows(train, label, features.values(), weight)
-    return _linear_model(descent.fit(rows), features)
+    ridge = np.diag([1.0] * len(features) + [0.0])
+    best, step, least_loss = np.zeros(len(ridge)), np.zeros(len(ridge)), np.inf
+    for _ in range(max_passes):
+        trial = best - step
+        loss, gradient, curvature = _log_loss(rows, trial)
+        loss += trial @ ridge @ trial / 2
+        if loss > least_loss * (1 + _CONVERGED):
+            step /= 2
+            continue
+        gradient += ridge @ trial
+        best, step, least_loss = trial, _solve(curvature + ridge, gradient), loss
+        if gradient @ step <= _CONVERGED * loss:
+            *coefficients, intercept = (best - step).tolist()
+            return LinearModel(features, dict(zip(features, coefficients)), intercept)
+    raise ArithmeticError(f"the logistic fit has not converged after {max_passes} passes")
 
 
 def fit_least_squares(train: DataFrame, label: str, features: Mapping[str, Column]) -> LinearModel:
     """Fit least squares in one pass. A trace of ridge penalty keeps collinear features solvable."""
-    rows = _training_rows(train, label, features.values(), weight=F.lit(1.0))
-    return _linear_model(LinearRegression(solver="normal", regParam=1e-8).fit(rows), features)
+    rows = train.select(label, array_to_vector(_as_array(features.values())).alias("features"))
+    fitted = LinearRegression(labelCol=label, solver="normal", regParam=1e-8).fit(rows)
+    coefficients = fitted.coefficients.toArray().tolist()
+    return LinearModel(features, dict(zip(features, coefficients)), float(fitted.intercept))
 
 
 def odds_ratios(spark: SparkSession, model: LinearModel | None) -> DataFrame:
@@ -121,27 +128,31 @@ def evaluate_scores(df: DataFrame, label: str, score: str, predicted: Column) ->
     )
 
 
-def _training_rows(
-    train: DataFrame, label: str, values: Iterable[Column], weight: Column
-) -> DataFrame:
-    return train.select(
-        F.col(label).cast("double").alias("label"),
-        array_to_vector(F.array(*(value.cast("double") for value in values))).alias("features"),
-        weight.alias("weight"),
-    )
+def _as_array(values: Iterable[Column]) -> Column:
+    return F.array(*(value.cast("double") for value in values))
 
 
-def _prior_rows(spark: SparkSession, n_features: int) -> DataFrame:
-    """Weighted rows whose log loss is half the squared coefficients, plus a constant.
+def _log_loss(rows: DataFrame, coefficients: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """One pass: the weighted log loss at the coefficients, with its gradient and curvature."""
+    width = coefficients.size
 
-    This is the data-augmentation prior of Greenland and Mansournia (2015): per feature, one row
-    with even odds, a tiny value of that feature, and 0 for the others and for the constant.
-    """
-    indexes = spark.range(n_features, numPartitions=1).withColumn("even_odds", F.lit(0.5))
-    values = [(F.col("id") == index).cast("int") * _PRIOR_SCALE for index in range(n_features + 1)]
-    return _training_rows(indexes, "even_odds", values, weight=F.lit(4 / _PRIOR_SCALE**2))
+    def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(1 + width + width * width)
+        for batch in batches:
+            x = batch["x"].flatten().to_numpy().reshape(-1, width)
+            sign, weight = batch["sign"].to_numpy(), batch["weight"].to_numpy()
+            losses = np.logaddexp(0, -sign * (x @ coefficients))
+            right, wrong = np.exp(-losses), -np.expm1(-losses)
+            curvature = x.T * (weight * right * wrong) @ x
+            sums += np.r_[weight @ losses, -(weight * sign * wrong) @ x, curvature.ravel()]
+        yield pa.record_batch({"index": np.arange(sums.size), "value": sums})
+
+    totals = rows.mapInArrow(task_sums, "index bigint, value double").groupBy("index").sum("value")
+    sums = np.array([value for _, value in sorted(totals.collect())])
+    return sums[0], sums[1 : 1 + width], sums[1 + width :].reshape(width, width)
 
 
-def _linear_model(fitted, features: Mapping[str, Column]) -> LinearModel:
-    weights = dict(zip(features, fitted.coefficients.toArray().tolist()))
-    return LinearModel(features, weights, float(fitted.intercept))
+def _solve(matrix: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    """Solve a symmetric system after evening out its scales, which may span many magnitudes."""
+    scale = np.sqrt(matrix.diagonal())
+    return np.linalg.lstsq(matrix / np.outer(scale, scale), vector / scale, rcond=None)[0] / scale

@@ -21,13 +21,20 @@ UNDERPOWERED_FROM = 0.45
 # The lead in win rate of premium over free items above which the game reads as pay-to-win.
 PAY_TO_WIN_GAP = 0.03
 
+# Item names are free text and may be countless, so only the distinct win rates are put in order.
 _ITEM_RANK = """
-SELECT item_equipped AS item,
-       count(*) AS n,
-       100 * avg(won) AS win_pct,
-       rank() OVER (ORDER BY avg(won) DESC) AS power_rank
-FROM matches
-GROUP BY item_equipped
+WITH per_item AS (
+    SELECT item_equipped AS item, count(*) AS n, 100 * sum(won) / count(*) AS win_pct
+    FROM matches
+    GROUP BY item_equipped
+),
+per_rate AS (
+    SELECT win_pct, sum(count(*)) OVER (ORDER BY win_pct DESC) - count(*) AS items_above
+    FROM per_item
+    GROUP BY win_pct
+)
+SELECT item, n, win_pct, CAST(items_above + 1 AS INT) AS power_rank
+FROM per_item JOIN per_rate USING (win_pct)
 """
 
 
@@ -102,7 +109,7 @@ def premium_gap(matches: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def item_rank(matches: DataFrame) -> DataFrame:
-    """Items ranked by win rate, in SQL; only the one row per item is put in order."""
+    """Items ranked by win rate, in SQL; equal rates share a rank and leave a gap."""
     tidied = matches.withColumn("item_equipped", tidy_text("item_equipped"))
     return run_sql(matches.sparkSession, _ITEM_RANK, {"matches": tidied})
 

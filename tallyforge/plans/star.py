@@ -10,13 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyforge.concurrency import for_each_name
 from tallyforge.functions.numbers import round_half_even
-from tallyforge.sources.csv import read_csv, read_csv_text, write_csv
+from tallyforge.sources.csv import ROWS_PER_FILE, read_csv, read_csv_text, write_csv
 from tallyforge.sources.files import join_path
 from tallyforge.sources.tables import RawTables, table_path
 from tallyforge.sources.workspace import materialize, new_folder, scratch_folder, store
 
 REPORTS_FOLDER = "reports"
 
+# A smaller file is not worth a task of its own.
+_MIN_ROWS_PER_FILE = 50_000
+
 # Decimal places by column name.
 Digits = Mapping[str, int]
 
@@ -93,9 +96,14 @@ def publish(
 
 
 def land_as_csv(spark: SparkSession, data_dir: str, names: Sequence[str], folder: str) -> None:
-    """Copy raw Parquet tables to ``<folder>/<name>.csv``, rows unchanged."""
-    raw = RawTables(spark, data_dir)
-    for_each_name(spark, names, lambda name: write_csv(raw[name], table_path(folder, name, "csv")))
+    """Copy raw Parquet tables to ``<folder>/<name>.csv``, in enough files to occupy every core."""
+    raw, cores = RawTables(spark, data_dir), spark.sparkContext.defaultParallelism
+
+    def land(name: str) -> None:
+        rows_per_file = min(max(raw[name].count() // cores + 1, _MIN_ROWS_PER_FILE), ROWS_PER_FILE)
+        write_csv(raw[name], table_path(folder, name, "csv"), rows_per_file)
+
+    for_each_name(spark, names, land)
 
 
 def export_from_parquet(

@@ -21,16 +21,17 @@ _DIALECT = {"header": True, "encoding": "UTF-8", "quote": '"', "escape": '"'}
 # A wrong header or a malformed record fails the read instead of turning into nulls.
 READ_OPTIONS = {**_DIALECT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
 
-# A file with quoted line breaks cannot be split among tasks, so files are kept small.
 WRITE_OPTIONS = {
     **_DIALECT,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "emptyValue": "",
     "lineSep": "\n",
-    "maxRecordsPerFile": 1_000_000,
 }
 
+# A file with quoted line breaks cannot be split among tasks, so files are kept small.
+ROWS_PER_FILE = 2_000_000
+
 # What Spark leaves in the folder of a finished or an interrupted CSV write.
 _EXPORT_FILE = re.compile(r"part-.+\.csv|_SUCCESS|_temporary|\.spark-staging-.+|\..+\.crc")
 
@@ -39,7 +40,7 @@ _NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d+)?\z"
 _TRUTH_VALUE = r"\A(?i:true|false)\z"
 
 
-def write_csv(df: DataFrame, folder: str) -> None:
+def write_csv(df: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write a table as CSV part files, nulls as empty fields, in place of an earlier export.
 
     A folder that holds anything but such an export, finished or not, is refused and left alone.
@@ -54,7 +55,8 @@ def write_csv(df: DataFrame, folder: str) -> None:
         for name, kind in df.dtypes
         if kind == "timestamp_ntz"
     }
-    df.withColumns(times).write.options(**WRITE_OPTIONS).mode("overwrite").csv(str(folder))
+    writer = df.withColumns(times).write.options(**WRITE_OPTIONS, maxRecordsPerFile=rows_per_file)
+    writer.mode("overwrite").csv(str(folder))
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -4,6 +4,8 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from tallyforge.operators.features import dummy_features, standardize, stratified_split
@@ -104,21 +106,47 @@ def test_odds_ratios_follow_the_optimum_of_all_rows(spark, folder):
     ]
 
 
-@pytest.mark.parametrize(("bot_pays", "newton_steps"), [(0, 60), (1, 60), (0, 1)])
-def test_the_fit_reaches_the_optimum_despite_a_bot(spark, bot_pays, newton_steps):
+def behaviour(spark, bots):
+    """2,000 players, the first of whom are bots: ``(sessions, minutes, pays)`` for each."""
     draw = np.random.default_rng(4)
     sessions = draw.poisson(3, 2000).astype(float)
+    minutes = sessions * draw.uniform(5, 20, 2000)
     labels = (draw.random(2000) < logistic(sessions - 6)).astype(int)
-    sessions[0], labels[0] = 1e5, bot_pays
-    columns = {"sessions": sessions, "minutes": sessions * draw.uniform(5, 20, 2000)}
-    columns["unused"] = np.zeros(2000)
-
+    for row, bot in enumerate(bots):
+        sessions[row], minutes[row], labels[row] = bot
+    columns = {"sessions": sessions, "minutes": minutes, "unused": np.zeros(2000)}
     rows = spark.createDataFrame(pa.table({**columns, "label": labels})).coalesce(2)
-    model = fit_logistic(rows, "label", {name: F.col(name) for name in columns}, newton_steps)
-    beta = exact_logistic(np.column_stack([*columns.values(), np.ones(2000)]), labels)
+    return rows, {name: F.col(name) for name in columns}, list(columns.values()), labels
+
+
+@pytest.mark.parametrize(
+    "bots",
+    [[(1e5, 1e6, 0)], [(1e5, 1e6, 1)], [(9e7, 3e2, 1), (2e3, 4e7, 0), (5e5, 8e6, 1)]],
+)
+def test_the_fit_reaches_the_optimum_despite_bots(spark, bots):
+    rows, features, columns, labels = behaviour(spark, bots)
+    model = fit_logistic(rows, "label", features)
+    beta = exact_logistic(np.column_stack([*columns, np.ones(2000)]), labels)
     assert [*model.coefficients.values(), model.intercept] == pytest.approx(beta, abs=1e-4)
 
 
+def test_on_tame_data_the_fit_agrees_with_spark_ml(spark):
+    rows, features, _, labels = behaviour(spark, bots=[])
+    class_size = F.get(F.lit(np.bincount(labels).tolist()), F.col("label").cast("int"))
+    weighted = rows.withColumns(
+        {"features": array_to_vector(F.array(*features)), "weight": 1000 / class_size}
+    )
+    theirs = LogisticRegression(
+        weightCol="weight", regParam=1 / 2000, standardization=False, tol=1e-12
+    ).fit(weighted)
+    ours = fit_logistic(rows, "label", features)
+    assert [*ours.coefficients.values(), ours.intercept] == pytest.approx(
+        [*theirs.coefficients.toArray(), theirs.intercept], abs=1e-4
+    )
+    with pytest.raises(ArithmeticError, match="not converged"):
+        fit_logistic(rows, "label", features, max_passes=2)
+
+
 @pytest.mark.parametrize("data", ["awkward_dir", "large_dir"])
 def test_lifetime_value_is_as_good_as_least_squares(spark, request, data):
     folder = request.getfixturevalue(data)
