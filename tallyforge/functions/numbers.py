@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyforge.functions.columns import ColumnOrName, as_column
 
 # Inclusive lower and upper limits; ``None`` leaves that side open.
-Bounds = tuple[object | None, object | None]
+Bounds = tuple[float | date | None, float | date | None]
+
+# Relative differences this small are floating-point noise, not variation.
+NOISE = 1e-12
 
 
 def ratio(top: ColumnOrName, bottom: ColumnOrName, default: float | None = None) -> Column:
@@ -32,6 +37,11 @@ def round_half_even(value: ColumnOrName, digits: int) -> Column:
     return F.rint(F.rint(as_column(value) * (scale * guard)) / guard) / scale + 0.0
 
 
+def varies(low: Column, high: Column) -> Column:
+    """Whether values with these extremes differ by more than floating-point noise."""
+    return high - low > NOISE * F.greatest(F.abs(low), F.abs(high))
+
+
 def is_below(value: ColumnOrName, bounds: Bounds) -> Column:
     """Whether the value is under the lower limit; false for null."""
     return F.coalesce(as_column(value) < F.lit(bounds[0]), F.lit(False))

@@ -1,40 +1,26 @@
-"""K-means with many starts, and the silhouette, for a few standardized features.
+"""K-means from the best of many starts, for a few standardized features.
 
-Both are too costly when done directly: ten starts for each of five k would take thousands of
-passes over the rows, and the silhouette is defined over all pairs. So Spark first sums all rows
-into a bounded number of grid cells. The cells supply starting centres, which passes over all rows
-then refine, and they stand in for the far end of each distance when every row is scored.
+With Spark ML, ten starts for each of five k would take thousands of passes over the rows. Here
+the starts compete on a fixed-size grid summary of all rows. Only each k's winner is then refined
+on the rows themselves, and all k share those passes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_CELLS = 4096
-
-# Grid lines per unit to try first: close together where standardized data usually ends up.
-_RESOLUTIONS = [2.0**-4, 1.0, 1.5, 2.0, 3.0, 4.0, 6.0, 9.0, 13.0, 19.0, 2.0**8, 2.0**20, 2.0**40]
+from tallyforge.functions.numbers import NOISE
+from tallyforge.operators.grid import MAX_CELLS, Cells, grid_cells
 
 # Centres have settled once their squared moves are within this share of the clusters' variance.
 _SETTLED = 1e-4
 
 
-@dataclass(frozen=True)
-class Cells:
-    """Occupied grid cells: row count, mean, summed variance and group labels of each."""
-
-    sizes: np.ndarray
-    means: np.ndarray
-    variances: np.ndarray
-    labels: np.ndarray
-
-
 @dataclass(frozen=True)
 class Clustering:
     """Centres, and the within-cluster sum of squares of the rows assigned to them."""
@@ -43,33 +29,6 @@ class Clustering:
     inertia: float
 
 
-def grid_cells(
-    points: DataFrame,
-    features: Sequence[str],
-    labels: Sequence[str] = (),
-    max_cells: int = MAX_CELLS,
-) -> Cells:
-    """Sum all rows into the finest grid that occupies no more than about ``max_cells`` cells.
-
-    Rows with different whole-number ``labels`` never share a cell. Cells widen away from the
-    origin, so that outliers do not coarsen the grid where most rows lie.
-    """
-    resolution = F.lit(_finest_resolution(points, features, labels, max_cells))
-    summed = points.groupBy(_cell(features, labels, resolution).alias("cell")).agg(
-        F.count("*").alias("size"),
-        F.array(*map(F.avg, features)).alias("mean"),
-        sum(map(F.var_pop, features)).alias("variance"),
-    )
-    rows = sorted(summed.collect())
-    coordinates = np.array([row.cell for row in rows], int).reshape(-1, len(labels) + len(features))
-    return Cells(
-        sizes=np.array([row.size for row in rows], float),
-        means=np.array([row.mean for row in rows], float).reshape(-1, len(features)),
-        variances=np.array([row.variance for row in rows], float),
-        labels=coordinates[:, : len(labels)],
-    )
-
-
 def nearest_centre(features: Sequence[str], centres: np.ndarray) -> Column:
     """The index of the centre nearest to each row, the lowest on ties."""
     if len(centres) < 2:
@@ -95,9 +54,8 @@ def kmeans(
 ) -> dict[int, Clustering]:
     """Cluster the rows once per k, each time from the best of ``starts`` seeded starts.
 
-    All k share each pass of Lloyd's algorithm, and a handful of passes is usual. Features must
-    not be null. With fewer than k distinct rows there are only that many clusters. ``points`` is
-    read once per pass, so materialize it first.
+    Lloyd's algorithm reads ``points`` once per pass, usually a handful of times, so materialize it
+    first. Features must not be null. With fewer than k distinct rows there are fewer clusters.
     """
     cells = grid_cells(points, features, max_cells=max_cells)
     if not cells.sizes.size:
@@ -107,97 +65,14 @@ def kmeans(
     for _ in range(max_passes):
         for k, (means, inertia) in _cluster_means(points, features, moving).items():
             fitted[k] = Clustering(moving.pop(k), inertia)
-            if np.square(means - fitted[k].centres).sum() > _SETTLED * inertia / cells.sizes.sum():
+            variance = max(inertia / cells.sizes.sum(), NOISE)
+            if np.square(means - fitted[k].centres).sum() > _SETTLED * variance:
                 moving[k] = means
         if not moving:
             break
     return fitted
 
 
-def silhouettes(
-    points: DataFrame, features: Sequence[str], groupings: Sequence[str], max_cells: int = MAX_CELLS
-) -> DataFrame:
-    """The silhouette (Rousseeuw, 1987) of every group in each of the whole-number ``groupings``.
-
-    Returns ``grouping`` (the column's name), ``label``, ``n_rows`` and the mean ``silhouette``,
-    which is null where a grouping has a single group. Distances are Euclidean, whereas Spark's
-    ``ClusteringEvaluator`` squares them. A lone member scores 0.
-
-    Every row is scored. Its mean distance to a cell's rows is taken from the cell's mean and
-    variance, which is right to second order and exact while distinct rows have cells of their own.
-    """
-    cells = grid_cells(points, features, groupings, max_cells)
-    means, width = cells.means, len(features)
-    offsets = np.square(means).sum(axis=1) + cells.variances * (width - 1) / width
-    groups = {}
-    for grouping, cell_labels in zip(groupings, cells.labels.T):
-        labels = np.unique(cell_labels)
-        groups[grouping] = labels, (cell_labels[:, None] == labels) * cells.sizes[:, None]
-
-    # Both helpers are nested so that they travel with the task and need only NumPy and pandas.
-    def row_scores(distances: np.ndarray, own: np.ndarray, members: np.ndarray) -> np.ndarray:
-        sums, sizes, rows = distances @ members, members.sum(axis=0), np.arange(own.size)
-        inside = sums[rows, own] / np.maximum(sizes[own] - 1, 1)
-        sums[rows, own] = np.inf if sizes.size > 1 else np.nan
-        outside = (sums / sizes).min(axis=1)
-        larger = np.maximum(inside, outside)
-        scored = (sizes[own] > 1) & (larger > 1e-7)
-        return np.divide(outside - inside, larger, out=np.zeros(own.size), where=scored)
-
-    def score_totals(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            values = batch[list(features)].to_numpy(float)
-            own = {name: np.searchsorted(groups[name][0], batch[name]) for name in groups}
-            scores = {name: np.empty(len(batch)) for name in groups}
-            for start in range(0, len(batch), 64):
-                block = slice(start, start + 64)
-                squared = offsets - 2 * values[block] @ means.T
-                squared += np.square(values[block]).sum(axis=1, keepdims=True)
-                distances = np.sqrt(np.abs(squared, out=squared), out=squared)
-                for name, (_, members) in groups.items():
-                    scores[name][block] = row_scores(distances, own[name][block], members)
-            for name, (labels, _) in groups.items():
-                sums = np.bincount(own[name], scores[name], labels.size)
-                yield pd.DataFrame(
-                    {
-                        "grouping": name,
-                        "label": labels,
-                        "n": np.bincount(own[name], minlength=labels.size),
-                        "score": sums if labels.size > 1 else None,
-                    }
-                )
-
-    totals = points.select(*features, *groupings).mapInPandas(
-        score_totals, "grouping string, label bigint, n bigint, score double"
-    )
-    return totals.groupBy("grouping", "label").agg(
-        F.sum("n").alias("n_rows"), (F.sum("score") / F.sum("n")).alias("silhouette")
-    )
-
-
-def _cell(features: Sequence[str], labels: Sequence[str], resolution: Column) -> Column:
-    return F.array(*labels, *(F.floor(F.asinh(name) * resolution) for name in features))
-
-
-def _finest_resolution(
-    points: DataFrame, features: Sequence[str], labels: Sequence[str], max_cells: int
-) -> float:
-    """Sketch the occupied cells of several grids in one pass, and narrow down if that is needed."""
-    cell = F.xxhash64(_cell(features, labels, F.col("_resolution")))
-    fits = F.approx_count_distinct(cell) <= max_cells
-    tried = _RESOLUTIONS
-    while True:
-        grids = points.withColumn("_resolution", F.explode(F.lit(tried))).groupBy("_resolution")
-        too_fine = [resolution for resolution, fit in grids.agg(fits).collect() if not fit]
-        limit = min(too_fine, default=np.inf)
-        if limit == tried[0]:
-            raise ValueError(f"too many features or groups to sum into {max_cells} cells")
-        finest = max(resolution for resolution in tried if resolution < limit)
-        if not too_fine or limit <= 1.5 * finest:
-            return finest
-        tried = np.geomspace(finest, limit, 9).tolist()
-
-
 def _cluster_means(
     points: DataFrame, features: Sequence[str], centres: Mapping[int, np.ndarray]
 ) -> dict[int, tuple[np.ndarray, float]]:

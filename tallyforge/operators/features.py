@@ -8,8 +8,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyforge.functions.numbers import varies
 from tallyforge.functions.series import so_far, whole
-from tallyforge.operators.regression import varies
 from tallyforge.operators.summaries import by_each_dimension
 
 # The top bits of a key's hash that pick its bucket in a stratified split.

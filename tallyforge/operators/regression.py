@@ -12,16 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.functions.columns import ColumnOrName, as_column
+from tallyforge.functions.numbers import NOISE, varies
 from tallyforge.functions.significance import t_p_value
 
-# Relative differences this small are floating-point noise, not variation.
-NOISE = 1e-12
-
-
-def varies(low: Column, high: Column) -> Column:
-    """Whether values with these extremes differ by more than floating-point noise."""
-    return high - low > NOISE * F.greatest(F.abs(low), F.abs(high))
-
 
 def correlation_matrix(
     df: DataFrame, series: Mapping[str, ColumnOrName], by: Sequence[str] = ()

@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyforge.functions.numbers import NOISE, varies
 from tallyforge.functions.series import before, so_far, whole
 from tallyforge.functions.significance import normal_p_value
-from tallyforge.operators.regression import NOISE, varies
 
 
 def newey_west(

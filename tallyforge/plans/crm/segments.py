@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tallyforge.functions.numbers import ratio, round_half_even
-from tallyforge.operators.clustering import kmeans, nearest_centre, silhouettes
+from tallyforge.operators.clustering import kmeans, nearest_centre
 from tallyforge.operators.features import standardize
+from tallyforge.operators.silhouette import silhouettes
 from tallyforge.sources.workspace import materialize
 
 Z_SCORES = {

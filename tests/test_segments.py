@@ -5,7 +5,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import Row
 
-from tallyforge.operators.clustering import grid_cells, kmeans, silhouettes
+from tallyforge.operators.clustering import kmeans
+from tallyforge.operators.grid import grid_cells
+from tallyforge.operators.silhouette import silhouettes
 from tallyforge.plans.crm import expected_sql, queries, segments
 from tests.comparison import run_duckdb
 from tests.helpers import rows_of, table
