@@ -24,7 +24,7 @@ PAY_TO_WIN_GAP = 0.03
 # Item names are free text and may be countless, so only the distinct win rates are put in order.
 _ITEM_RANK = """
 WITH per_item AS (
-    SELECT item_equipped AS item, count(*) AS n, 100 * sum(won) / count(*) AS win_pct
+    SELECT item_equipped AS item, 100 * sum(won) / count(*) AS win_pct, count(*) AS n
     FROM matches
     GROUP BY item_equipped
 ),

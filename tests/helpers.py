@@ -41,7 +41,7 @@ def rows_of(df: DataFrame) -> list[tuple]:
 def final_plan(df: DataFrame) -> str:
     """The physical plan as it was executed."""
     df.toArrow()
-    return df._jdf.queryExecution().executedPlan().toString()
+    return df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
 @contextmanager

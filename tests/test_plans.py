@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from tallyforge.catalog import QUERIES
 from tallyforge.operators.joins import broadcast_if_small, lookup
+from tallyforge.plans.crm import marts
+from tallyforge.plans.crm.tables import SalesTables
+from tallyforge.plans.crm.volume import with_doctor_region
 from tallyforge.plans.game.economy import running_balance
+from tallyforge.plans.game.players import player_features
+from tallyforge.plans.game.tables import GameTables
+from tallyforge.sources.tables import RawTables
 from tests.helpers import final_plan, settings
 
 # With these, a few thousand rows behave as terabytes would: nothing is small, and skew counts.
@@ -18,10 +24,11 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
 }
+IN_FULL = {"spark.sql.maxMetadataStringLength": "1000"}
 
 
 def planned(spark, name, folder):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+    with settings(spark, IN_FULL):
         return QUERIES[name](spark, folder)._jdf.queryExecution().executedPlan().toString()
 
 
@@ -50,6 +57,26 @@ def test_a_lookup_on_a_hot_key_is_split_even_beside_an_aggregate(spark, hot_ledg
         assert "skew=true" in final_plan(regrouped)
 
 
+def test_the_row_level_joins_of_the_marts_split_a_hot_doctor_or_player(spark, large_dir):
+    raw = dict(RawTables(spark, large_dir))
+    for name, row_id, key in [
+        ("crm_prescriptions", "script_id", "hcp_id"),
+        ("game_matches", "match_id", "player_id"),
+    ]:
+        hot = F.when(F.xxhash64(row_id) % 3 == 0, raw[name].first()[key])
+        raw[name] = raw[name].withColumn(key, F.coalesce(hot, key))
+    sales, game = SalesTables(raw), GameTables(raw)
+    located = with_doctor_region(sales.prescriptions, sales.doctors)
+
+    with settings(spark, AS_IF_LARGE):
+        for mart in [
+            marts.fact_scripts(sales.prescriptions, sales.doctors, sales.calls),
+            marts.fact_monthly(located, sales.regions, sales.products),
+            player_features(game.players, game.sessions, game.matches, game.purchases),
+        ]:
+            assert "skew=true" in final_plan(mart)
+
+
 @pytest.mark.parametrize(("limit_bytes", "is_broadcast"), [(10_000, True), (100, False)])
 def test_only_a_measured_small_side_is_broadcast(spark, limit_bytes, is_broadcast):
     with settings(spark, AS_IF_LARGE):
@@ -68,8 +95,10 @@ def test_only_a_measured_small_side_is_broadcast(spark, limit_bytes, is_broadcas
         ("market_valuation_newey_west", "market_id index_date real_price pe10"),
     ],
 )
-def test_scans_read_only_the_columns_in_use(spark, sample_dir, name, columns):
-    (schema,) = re.findall(r"ReadSchema: struct<(.*)>", planned(spark, name, sample_dir))
+def test_one_scan_reads_only_the_columns_in_use(spark, sample_dir, name, columns):
+    with settings(spark, IN_FULL):
+        plan = final_plan(QUERIES[name](spark, sample_dir))
+    (schema,) = re.findall(r"ReadSchema: struct<(.*)>", plan)
     assert re.findall(r"(\w+):", schema) == columns.split()
 
 
