@@ -1,4 +1,4 @@
-"""What can be asked for by name: queries, cleaned tables and exports."""
+"""What can be asked for by name: queries, exports, live tables and cleaned tables."""
 
 from __future__ import annotations
 
@@ -19,7 +19,9 @@ from tallyforge.plans.market.export import export_market_star
 from tallyforge.plans.market.panel import monthly_panel
 from tallyforge.plans.quality import queries as quality
 from tallyforge.sources.tables import Tables
+from tallyforge.streaming import game as live
 from tallyforge.streaming import queries as streams
+from tallyforge.streaming.jobs import LiveTable
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
@@ -30,6 +32,14 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 
 EXPORTS = {"crm": export_sales_star, "game": export_game_star, "market": export_market_star}
 
+LIVE_TABLES: dict[str, Callable[[Tables], LiveTable]] = {
+    "ledger": lambda raw: live.clean_ledger(),
+    "daily-economy": lambda raw: live.daily_economy(),
+    "wallets": lambda raw: live.wallet_balances(),
+    "active-players": lambda raw: live.daily_active_players(),
+    "item-verdicts": lambda raw: live.item_verdicts(GameTables(raw)),
+}
+
 CLEAN_TABLES: dict[str, Callable[[Tables], DataFrame]] = {
     "regions": lambda raw: SalesTables(raw).regions,
     "products": lambda raw: SalesTables(raw).products,

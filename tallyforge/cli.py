@@ -7,29 +7,23 @@ import inspect
 import json
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyforge.catalog import CLEAN_TABLES, EXPORTS, QUERIES, clean_tables
+from tallyforge.catalog import CLEAN_TABLES, EXPORTS, LIVE_TABLES, QUERIES, clean_tables
 from tallyforge.operators.sql import run_sql
 from tallyforge.plans.crm.deliveries import PrescriptionTotals
-from tallyforge.plans.game.tables import GameTables, cleaning_report, deliver_clean_tables
+from tallyforge.plans.game.tables import cleaning_report, deliver_clean_tables
 from tallyforge.plans.market.history import MarketHistory
 from tallyforge.session import build_session
 from tallyforge.sources.csv import write_csv
 from tallyforge.sources.mapping import CsvSource, mapped_table
 from tallyforge.sources.tables import RawTables, table_path
-from tallyforge.streaming import game as live
 from tallyforge.streaming.jobs import read_arrivals
 
-_LIVE_TABLES = {
-    "ledger": lambda raw: live.clean_ledger(),
-    "daily-economy": lambda raw: live.daily_economy(),
-    "wallets": lambda raw: live.wallet_balances(),
-    "active-players": lambda raw: live.daily_active_players(),
-    "item-verdicts": lambda raw: live.item_verdicts(GameTables(raw).items),
-}
+_STORES = {"prescription-totals": PrescriptionTotals, "market-history": MarketHistory}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -67,7 +61,10 @@ def _import_csv(args: Namespace) -> None:
 
 def _export(args: Namespace) -> None:
     """Turn a folder of raw CSV files into a checked star schema of CSV tables."""
-    export = EXPORTS[args.domain](_session(args), args.input_dir, args.output_dir)
+    if args.period and args.domain != "crm":
+        raise SystemExit("--period applies only to the crm export")
+    options = {"period": tuple(args.period)} if args.period else {}
+    export = EXPORTS[args.domain](_session(args), args.input_dir, args.output_dir, **options)
     print(f"{args.output_dir}: {', '.join(export.exported)}; reports: {', '.join(export.reports)}")
 
 
@@ -95,12 +92,21 @@ def _merge_index(args: Namespace) -> None:
 def _stream(args: Namespace) -> None:
     """Keep a live table current from the files that arrive in its raw table's folder."""
     spark, raw = _session(args), _raw(args)
-    table = _LIVE_TABLES[args.name](raw)
+    table = LIVE_TABLES[args.name](raw)
     folder = raw.path_of(table.source)
     arrivals = read_arrivals(spark, folder, table.source, args.input_format, args.files_per_batch)
     table.start(arrivals, args.job_dir, args.every).awaitTermination()
 
 
+def _read(args: Namespace) -> None:
+    """Show or copy what a load or a stream has stored."""
+    spark = _session(args)
+    if args.name in _STORES:
+        _deliver(_STORES[args.name](spark, args.folder).read(), args)
+    else:
+        _deliver(LIVE_TABLES[args.name]({}).read(spark, args.folder), args)
+
+
 def _session(args: Namespace) -> SparkSession:
     return build_session(args.master)
 
@@ -160,6 +166,13 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("domain", choices=EXPORTS)
     export.add_argument("input_dir")
     export.add_argument("output_dir")
+    export.add_argument(
+        "--period",
+        nargs=2,
+        type=date.fromisoformat,
+        metavar=("FIRST", "LAST"),
+        help="the days whose sales calls count; 2024 by default",
+    )
 
     clean_game = command("clean-game", _clean_game)
     add_input(clean_game)
@@ -175,9 +188,14 @@ def _parser() -> argparse.ArgumentParser:
     merge.add_argument("store_dir")
 
     stream = command("stream", _stream)
-    stream.add_argument("name", choices=_LIVE_TABLES)
+    stream.add_argument("name", choices=LIVE_TABLES)
     add_input(stream)
     stream.add_argument("job_dir", help="folder of the job's table and checkpoint")
     stream.add_argument("--every", metavar="INTERVAL", help='keep running, as in "1 minute"')
     stream.add_argument("--files-per-batch", type=int)
+
+    read = command("read", _read)
+    read.add_argument("name", choices=[*_STORES, *LIVE_TABLES])
+    read.add_argument("folder", help="the folder that the load or the stream was given")
+    add_output(read)
     return parser

@@ -12,6 +12,7 @@ from tallyforge.functions.times import week_start
 from tallyforge.operators.ordering import first_per_key
 from tallyforge.operators.sql import run_sql
 from tallyforge.operators.summaries import with_share
+from tallyforge.sources.workspace import materialize
 
 # The fair win rate, and the rates from which a significant gap also matters in play.
 FAIR_RATE = 0.5
@@ -21,20 +22,21 @@ UNDERPOWERED_FROM = 0.45
 # The lead in win rate of premium over free items above which the game reads as pay-to-win.
 PAY_TO_WIN_GAP = 0.03
 
+_WIN_RATES = """
+SELECT item_equipped AS item, count(*) AS n, 100 * sum(won) / count(*) AS win_pct
+FROM matches
+GROUP BY item_equipped
+"""
+
 # Item names are free text and may be countless, so only the distinct win rates are put in order.
-_ITEM_RANK = """
-WITH per_item AS (
-    SELECT item_equipped AS item, 100 * sum(won) / count(*) AS win_pct, count(*) AS n
-    FROM matches
-    GROUP BY item_equipped
-),
-per_rate AS (
+_RANKED_RATES = """
+WITH per_rate AS (
     SELECT win_pct, sum(count(*)) OVER (ORDER BY win_pct DESC) - count(*) AS items_above
-    FROM per_item
+    FROM win_rates
     GROUP BY win_pct
 )
 SELECT item, n, win_pct, CAST(items_above + 1 AS INT) AS power_rank
-FROM per_item JOIN per_rate USING (win_pct)
+FROM win_rates JOIN per_rate USING (win_pct)
 """
 
 
@@ -110,8 +112,10 @@ def premium_gap(matches: DataFrame, items: DataFrame) -> DataFrame:
 
 def item_rank(matches: DataFrame) -> DataFrame:
     """Items ranked by win rate, in SQL; equal rates share a rank and leave a gap."""
+    spark = matches.sparkSession
     tidied = matches.withColumn("item_equipped", tidy_text("item_equipped"))
-    return run_sql(matches.sparkSession, _ITEM_RANK, {"matches": tidied})
+    win_rates = materialize(run_sql(spark, _WIN_RATES, {"matches": tidied}))
+    return run_sql(spark, _RANKED_RATES, {"win_rates": win_rates})
 
 
 def control_chart(matches: DataFrame, sigmas: float = 3) -> DataFrame:

@@ -13,7 +13,7 @@ from tallyforge.functions.numbers import ratio
 from tallyforge.operators.cleaning import keep_readable_times
 from tallyforge.plans.game.economy import daily_coins, sink_recovery_pct, wallets
 from tallyforge.plans.game.items import balance_verdict, with_design
-from tallyforge.plans.game.tables import RULES, SESSION_FORMATS
+from tallyforge.plans.game.tables import RULES, SESSION_FORMATS, GameTables
 from tallyforge.streaming.jobs import LiveTable, drop_repeats
 
 
@@ -56,8 +56,8 @@ def daily_active_players() -> LiveTable:
     return LiveTable("game_sessions", transform, key=["date"])
 
 
-def item_verdicts(items: DataFrame) -> LiveTable:
-    """Each item's win rate and balance verdict; ``items`` is the clean item list."""
+def item_verdicts(game: GameTables) -> LiveTable:
+    """Each item's win rate and balance verdict. Of ``game``, only the item list is read."""
 
     def transform(arrivals: DataFrame) -> DataFrame:
         equipped = arrivals.dropna(subset="item_equipped")
@@ -67,7 +67,7 @@ def item_verdicts(items: DataFrame) -> LiveTable:
         )
 
     def with_verdicts(results: DataFrame) -> DataFrame:
-        return with_design(results, items).select(
+        return with_design(results, game.items).select(
             "item_name",
             "is_premium",
             "matches",

@@ -42,5 +42,4 @@ def stream_daily_active_players(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_item_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored item verdicts once all matches have arrived."""
-    items = GameTables(RawTables(spark, data_dir)).items
-    return _replayed(spark, data_dir, game.item_verdicts(items))
+    return _replayed(spark, data_dir, game.item_verdicts(GameTables(RawTables(spark, data_dir))))

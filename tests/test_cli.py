@@ -9,13 +9,11 @@ from tallyforge.catalog import CLEAN_TABLES, QUERIES
 from tallyforge.cli import main
 from tallyforge.plans.crm.deliveries import PrescriptionTotals
 from tallyforge.plans.crm.expected_sql import DIM_REP, FACT_SCRIPTS
-from tallyforge.plans.market.history import MarketHistory
 from tallyforge.plans.star import land_as_csv
 from tallyforge.sources.csv import read_csv_text
 from tallyforge.sources.schemas import RAW_SCHEMAS
 from tallyforge.sources.tables import RawTables
 from tallyforge.streaming.expected_sql import DAILY_ECONOMY
-from tallyforge.streaming.game import daily_economy
 from tests.comparison import assert_matches_sql, run_duckdb
 from tests.helpers import rows_of
 
@@ -88,6 +86,12 @@ def test_export_and_clean_write_their_tables(awkward_dir, csv_dir, tmp_path):
     assert len(list(tmp_path.glob("*.parquet/_SUCCESS"))) == 6
 
 
+def test_the_sales_export_takes_another_period(spark, csv_dir, tmp_path):
+    run("export", "crm", csv_dir, tmp_path, "--period", "2023-01-01", "2025-12-31")
+    report = dict(rows_of(read_csv_text(spark, tmp_path / "reports" / "cleaning.csv")))
+    assert report["calls_out_of_period"] == "0"
+
+
 def test_loads_fill_their_stores(spark, awkward_dir, tmp_path):
     run("load-prescriptions", awkward_dir, tmp_path / "totals", 1)
     records = PrescriptionTotals(spark, tmp_path / "totals").read().groupBy().sum("n_records")
@@ -95,10 +99,12 @@ def test_loads_fill_their_stores(spark, awkward_dir, tmp_path):
 
     for action in ("kept", "updated"):
         run("merge-index", awkward_dir, tmp_path / "history")
-        actions = MarketHistory(spark, tmp_path / "history").read().select("action").distinct()
+        run("read", "market-history", tmp_path / "history", "--csv", tmp_path / "copy")
+        actions = read_csv_text(spark, tmp_path / "copy").select("action").distinct()
         assert rows_of(actions) == [(action,)]
 
 
 def test_stream_takes_in_arriving_csv_files(spark, awkward_dir, csv_dir, tmp_path):
-    run("stream", "daily-economy", csv_dir, tmp_path, "--input-format", "csv")
-    assert_matches_sql(daily_economy().read(spark, tmp_path), DAILY_ECONOMY, awkward_dir)
+    run("stream", "daily-economy", csv_dir, tmp_path / "job", "--input-format", "csv")
+    run("read", "daily-economy", tmp_path / "job", "--parquet", tmp_path / "copy")
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "copy")), DAILY_ECONOMY, awkward_dir)

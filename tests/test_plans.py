@@ -32,6 +32,25 @@ def planned(spark, name, folder):
         return QUERIES[name](spark, folder)._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture
+def executed(spark, sample_dir, monkeypatch):
+    """Run a query and give its executed plans, those of the tables it materializes included."""
+    frame_type, plans = type(spark.range(1)), []
+    checkpoint = frame_type.checkpoint
+
+    def recording_checkpoint(df):
+        plans.append(final_plan(df))
+        return checkpoint(df)
+
+    def run(name):
+        with settings(spark, IN_FULL):
+            plans.append(final_plan(QUERIES[name](spark, sample_dir)))
+        return "\n".join(plans)
+
+    monkeypatch.setattr(frame_type, "checkpoint", recording_checkpoint)
+    return run
+
+
 @pytest.fixture
 def hot_ledger(spark):
     """A third of the rows belong to one player, and all of those share one time."""
@@ -95,13 +114,27 @@ def test_only_a_measured_small_side_is_broadcast(spark, limit_bytes, is_broadcas
         ("market_valuation_newey_west", "market_id index_date real_price pe10"),
     ],
 )
-def test_one_scan_reads_only_the_columns_in_use(spark, sample_dir, name, columns):
-    with settings(spark, IN_FULL):
-        plan = final_plan(QUERIES[name](spark, sample_dir))
-    (schema,) = re.findall(r"ReadSchema: struct<(.*)>", plan)
+def test_one_scan_reads_only_the_columns_in_use(executed, name, columns):
+    (schema,) = re.findall(r"ReadSchema: struct<(.*)>", executed(name))
     assert re.findall(r"(\w+):", schema) == columns.split()
 
 
+@pytest.mark.parametrize(
+    ("name", "first_column"),
+    [
+        ("crm_kpi_slices", "script_id"),
+        ("crm_regional_leaders", "call_id"),
+        ("crm_rep_leaderboard", "script_id"),
+        ("crm_script_histogram", "script_id"),
+        ("game_churn_survival", "player_id"),
+        ("game_item_balance", "match_id"),
+        ("game_wallet_pressure", "txn_id"),
+    ],
+)
+def test_a_table_that_is_needed_twice_is_scanned_once(executed, name, first_column):
+    assert executed(name).count(f"FileScan parquet [{first_column}") == 1
+
+
 @pytest.mark.parametrize(
     ("name", "pushed"),
     [

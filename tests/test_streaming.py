@@ -6,7 +6,7 @@ import random
 import pyarrow.parquet as pq
 import pytest
 
-from tallyforge.plans.game.tables import GameTables
+from tallyforge.catalog import LIVE_TABLES
 from tallyforge.sources.tables import RawTables
 from tallyforge.streaming import expected_sql, game
 from tallyforge.streaming.jobs import STATE_SETTINGS, read_arrivals, replay
@@ -16,19 +16,18 @@ from tests.helpers import settings
 
 YEARS_AGO = 1_000_000_000
 
-LIVE_TABLES = {
-    "ledger": (lambda items: game.clean_ledger(), expected_sql.LEDGER_INGEST),
-    "economy": (lambda items: game.daily_economy(), expected_sql.DAILY_ECONOMY),
-    "wallets": (lambda items: game.wallet_balances(), expected_sql.WALLET_BALANCES),
-    "players": (lambda items: game.daily_active_players(), expected_sql.DAILY_ACTIVE_PLAYERS),
-    "items": (game.item_verdicts, expected_sql.ITEM_VERDICTS),
+EXPECTED = {
+    "ledger": expected_sql.LEDGER_INGEST,
+    "daily-economy": expected_sql.DAILY_ECONOMY,
+    "wallets": expected_sql.WALLET_BALANCES,
+    "active-players": expected_sql.DAILY_ACTIVE_PLAYERS,
+    "item-verdicts": expected_sql.ITEM_VERDICTS,
 }
 
 
 @pytest.mark.parametrize("name", LIVE_TABLES)
 def test_a_stream_resumes_without_losing_or_repeating_rows(spark, awkward_dir, tmp_path, name):
-    make, sql = LIVE_TABLES[name]
-    live = make(GameTables(RawTables(spark, awkward_dir)).items)
+    live = LIVE_TABLES[name](RawTables(spark, awkward_dir))
     rows, landing, job = awkward_rows()[live.source], tmp_path / "landing", tmp_path / "job"
     random.Random(name).shuffle(rows)
     landing.mkdir()
@@ -47,7 +46,7 @@ def test_a_stream_resumes_without_losing_or_repeating_rows(spark, awkward_dir, t
         marker.unlink()
     deliver_and_run(2, rows[700:] + rows[:50])
 
-    assert_matches_sql(live.read(spark, job), sql, awkward_dir)
+    assert_matches_sql(live.read(spark, job), EXPECTED[name], awkward_dir)
 
 
 def test_a_replay_takes_several_batches_and_leaves_the_session_as_it_was(
