@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tallyforge.functions.aggregates import total
 from tallyforge.sources.workspace import materialize
 
-BROADCAST_LIMIT_BYTES = 10 * 1024 * 1024
+# Measured as JSON text, which is about the size of the rows in memory.
+BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
@@ -39,7 +40,10 @@ def broadcast_if_small(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES)
     """Compute a table, measure it, and mark it for broadcast only if it is within the limit.
 
     Adaptive execution would learn the size too, but only after shuffling the join's large side.
+    A session that has switched automatic broadcasts off gets none from here either.
     """
+    if df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return df
     df = materialize(df)
     size = df.agg(total(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
     return F.broadcast(df) if size <= limit_bytes else df

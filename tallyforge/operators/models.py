@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
@@ -86,16 +87,14 @@ def fit_least_squares(train: DataFrame, label: str, features: Mapping[str, Colum
 def odds_ratios(spark: SparkSession, model: LinearModel | None) -> DataFrame:
     """Each ``feature`` of a logistic model with ``odds_ratio`` and ``position``, largest first."""
     coefficients = model.coefficients if model else {}
-    names = sorted(coefficients, key=lambda name: (-coefficients[name], name))
+    odds = {name: math.exp(value) for name, value in coefficients.items()}
+    names = sorted(odds, key=lambda name: (-odds[name], name))
     pairs = F.map_from_arrays(
         F.lit(names).cast("array<string>"),
-        F.lit([coefficients[name] for name in names]).cast("array<double>"),
-    )
-    return spark.tvf.posexplode(pairs).select(
-        F.col("key").alias("feature"),
-        F.exp("value").alias("odds_ratio"),
-        (F.col("pos") + 1).alias("position"),
+        F.lit([odds[name] for name in names]).cast("array<double>"),
     )
+    ranked = spark.tvf.posexplode(pairs).toDF("index", "feature", "odds_ratio")
+    return ranked.select("feature", "odds_ratio", (F.col("index") + 1).alias("position"))
 
 
 def evaluate_scores(df: DataFrame, label: str, score: str, predicted: Column) -> DataFrame:

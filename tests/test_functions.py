@@ -1,6 +1,8 @@
 """Column expressions against known answers and against Python's own."""
 
 import math
+import random
+from contextlib import suppress
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -24,6 +26,13 @@ def test_tidying_equals_python_title_case_and_is_stable(spark):
     assert evaluate(spark, "string", expected, text.tidy_text("x")) == expected
 
 
+def test_tidying_equals_python_title_case_on_random_labels(spark):
+    draw, alphabet = random.Random(0), "aAbZéÉøØñжЖ7 -'’,._/\t\u00a0"
+    labels = ["".join(draw.choices(alphabet, k=draw.randrange(9))) for _ in range(20_000)]
+    expected = [label.strip().title() for label in labels]
+    assert evaluate(spark, "string", labels, text.tidy_text("x")) == expected
+
+
 def test_exactly_unicode_white_space_is_stripped(spark):
     characters = [chr(code) for code in range(1, 0x3100)]
     agrees = text.is_blank("x") == F.col("x").rlike(r"\p{IsWhite_Space}")
@@ -48,6 +57,32 @@ def test_times_are_read_strictly_and_without_a_zone(spark):
     assert parsed == [*readable.values(), *[None] * len(unreadable)]
 
 
+def test_damaged_times_are_read_exactly_when_python_reads_them(spark):
+    patterns = ["%Y-%m-%d", "%m/%d/%Y", "%d-%b-%Y", "%Y-%m-%d %H:%M:%S", "%m/%d/%Y %I:%M %p"]
+    draw = random.Random(0)
+
+    # Valid times with one character replaced, dropped or added, made up for the test.
+    def damaged():
+        time = datetime(2023, 1, 1) + timedelta(seconds=draw.randrange(10**8))
+        written = time.strftime(draw.choice(patterns))
+        at = draw.randrange(len(written) + 1)
+        typo = draw.choice([*"123456789" * 3, *"-/: TZ+.x\n", ""])
+        return written[:at] + typo + written[at + draw.choice([0, 1, 1, 1]) :]
+
+    def read_strictly(written):
+        for pattern in patterns:
+            with suppress(ValueError):
+                time = datetime.strptime(written, pattern)
+                fully_padded = time.strftime(pattern.replace("%Y", f"{time.year:04}"))
+                if fully_padded.lower() == written.lower():
+                    return time
+        return None
+
+    texts = [damaged() for _ in range(20_000)]
+    parsed = evaluate(spark, "string", texts, times.parse_time("x", TIME_FORMATS))
+    assert parsed == [read_strictly(written) for written in texts]
+
+
 def test_a_required_date_names_the_value_that_fails(spark):
     month = times.require_date("x", [times.ISO_MONTH])
     assert evaluate(spark, "string", ["1871-03"], month) == [date(1871, 3, 1)]

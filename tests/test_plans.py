@@ -98,7 +98,7 @@ def test_the_row_level_joins_of_the_marts_split_a_hot_doctor_or_player(spark, la
 
 @pytest.mark.parametrize(("limit_bytes", "is_broadcast"), [(10_000, True), (100, False)])
 def test_only_a_measured_small_side_is_broadcast(spark, limit_bytes, is_broadcast):
-    with settings(spark, AS_IF_LARGE):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
         side = broadcast_if_small(spark.range(100), limit_bytes)
         plan = final_plan(spark.range(500).join(side, "id"))
     assert ("BroadcastHashJoin" in plan) == is_broadcast
