@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,7 @@ from tallyforge.functions.columns import ColumnOrName, sort_key
 CHUNK = "_chunk"
 
 _CHUNKS_PER_PARTITION = 4
+_MIN_ROWS_PER_CHUNK = 200
 _KEYS_PER_CHUNK = 20
 
 
@@ -20,18 +22,19 @@ class Chunks:
     """Fixed cut points in the ascending order of some columns, placed by a look at ``guide``.
 
     Unlike ``repartitionByRange``, which draws new cuts whenever it is planned, these put a row in
-    the same chunk in every branch of a query. Their number follows the number of shuffle
-    partitions, not of rows. They decide only where work is done, never what it yields.
+    the same chunk in every branch of a query. The number of shuffle partitions bounds how many
+    there are. They decide only where work is done, never what it yields.
     """
 
     def __init__(self, guide: DataFrame, columns: Sequence[ColumnOrName]):
         partitions = int(guide.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        n_chunks = 2 ** (partitions * _CHUNKS_PER_PARTITION - 1).bit_length()
+        rows = max(guide.count(), 1)
+        useful = max(min(partitions * _CHUNKS_PER_PARTITION, rows // _MIN_ROWS_PER_CHUNK), 2)
+        n_chunks = 2 ** math.ceil(math.log2(useful))
         wanted = n_chunks * _KEYS_PER_CHUNK
-        fraction = min(1.0, wanted / max(guide.count(), 1))
 
         self._key = sort_key(columns)
-        keys = guide.sample(fraction, seed=0).select(self._key.alias("key"))
+        keys = guide.sample(min(1.0, wanted / rows), seed=0).select(self._key.alias("key"))
         drawn = keys.orderBy("key").limit(2 * wanted).select(F.to_json("key")).collect()
         self._cuts = [drawn[len(drawn) * n // n_chunks][0] for n in range(1, n_chunks) if drawn]
         self._array_type = ArrayType(keys.schema["key"].dataType)

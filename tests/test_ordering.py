@@ -46,7 +46,7 @@ def test_running_totals_equal_a_single_ordered_pass(spark, events, by):
 
 
 @pytest.mark.parametrize(
-    "guide", [[], [(5, "bot", 0.0, 0)], [(n, "bot", 0.5 + n / 999, 0) for n in range(99)]]
+    "guide", [[], [(5, "bot", 0.0, 0)], [(n, "bot", 0.5 + n / 9999, 0) for n in range(6400)]]
 )
 def test_a_misleading_guide_cannot_change_running_totals(spark, events, guide):
     rows, guide = table(spark, EVENTS, events), table(spark, EVENTS, guide)
@@ -66,10 +66,12 @@ def test_running_peaks_are_the_highest_running_totals(spark, events):
 
 
 def test_running_totals_hold_with_the_partition_count_of_a_large_cluster(spark):
-    rows = spark.range(60_000, numPartitions=2).withColumn("hot", F.col("id") < 40_000)
+    def ids(step):
+        return spark.range(0, 3_600_000, step, 2).withColumn("hot", F.col("id") < 2_400_000)
+
     with settings(spark, {"spark.sql.shuffle.partitions": "4000"}):
-        numbered = running_totals(rows, ["id"], {"place": F.lit(1)}, ["hot"])
-        expected = F.col("id") + 1 - F.when(F.col("hot"), 0).otherwise(40_000)
+        numbered = running_totals(ids(60), ["id"], {"place": F.lit(1)}, ["hot"], guide=ids(1))
+        expected = F.col("id") / 60 + 1 - F.when(F.col("hot"), 0).otherwise(40_000)
         assert numbered.agg(F.count_if(F.col("place") == expected)).first()[0] == 60_000
 
 

@@ -2,6 +2,7 @@
 
 import os
 import random
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -49,6 +50,28 @@ def test_a_stream_resumes_without_losing_or_repeating_rows(spark, awkward_dir, t
     assert_matches_sql(live.read(spark, job), EXPECTED[name], awkward_dir)
 
 
+def test_a_running_stream_delivers_balances_as_files_arrive(spark, tmp_path):
+    live, landing = game.wallet_balances(), tmp_path / "landing"
+    landing.mkdir()
+    first = (2, 7, "2026-01-02 10:00:00", None, "source", 50)
+    late = (3, 7, "2020-01-01 10:00:00", None, "sink", -80)
+    arrivals = read_arrivals(spark, landing, live.source)
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        query = live.start(arrivals, tmp_path / "job", every="100 milliseconds")
+    try:
+        for count, rows, balance in [(1, [first], 50), (2, [first, late], -30)]:
+            # A file must appear whole, so it is written elsewhere first.
+            pq.write_table(arrow_table(live.source, rows), tmp_path / "next")
+            (tmp_path / "next").rename(landing / f"{count}.parquet")
+            # The first wait may end on a listing that was taken just before the file came.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            wallet = live.read(spark, tmp_path / "job").collect()
+            assert wallet == [(7, count, balance, datetime(2026, 1, 2, 10), 2)]
+    finally:
+        query.stop()
+
+
 def test_a_replay_takes_several_batches_and_leaves_the_session_as_it_was(
     spark, awkward_dir, tmp_path
 ):
