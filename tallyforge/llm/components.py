@@ -65,7 +65,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     alternate until every group is a star, which takes few passes even on long chains. They need
     only minima and joins that adaptive execution can split, so a group may be of any size.
     """
-    edges = edges.select(F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root"))
+    edges = edges.select(F.greatest(*edges.columns), F.least(*edges.columns)).toDF("node", "root")
     while True:
         edges = save(edges.where("node <> root").distinct(), "edges")
         if _are_stars(edges):

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tallyforge.llm.arrays import list_array, ranges, row_numbers
 from tallyforge.llm.frames import share
 from tallyforge.llm.suffix_array import ABSENT, SuffixArray
-from tallyforge.llm.texts import Words, byte_classes, per_text, split_words, text_of
+from tallyforge.llm.texts import Columns, Words, byte_classes, per_text, split_words, text_of
 from tallyforge.sources.workspace import materialize
 
 WINDOW_WORDS = 10
@@ -112,7 +112,8 @@ def _benchmark_parts(benchmark: DataFrame, part_bytes: int) -> Iterator[pa.Table
     items = benchmark.select(
         F.col("item_id").cast("string").alias("item_id"), text_of("text").alias("text")
     ).distinct()
-    size, hashed = F.octet_length(F.concat_ws(" ", "item_id", "text")), F.xxhash64("item_id", "text")
+    size = F.octet_length(F.concat_ws(" ", "item_id", "text"))
+    hashed = F.xxhash64("item_id", "text")
     too_large = (F.sum(size) - F.max(size) > part_bytes).alias("too_large")
     n_parts = 1
     while not items.groupBy(F.pmod(hashed, n_parts)).agg(too_large).where("too_large").isEmpty():
@@ -145,7 +146,7 @@ def _matches(spark: SparkSession, suffixes: _Suffixes, text: str) -> Column:
     return per_text(text, lambda texts: _search_shard(texts, shared()), _FOUND, SHARD_BYTES)
 
 
-def _search_shard(texts: pa.Array, suffixes: _Suffixes) -> dict[str, np.ndarray | pa.Array]:
+def _search_shard(texts: pa.Array, suffixes: _Suffixes) -> Columns:
     words = _words(texts)
     shard = SuffixArray(words)
     longest, source = np.zeros((2, len(shard.tokens)), np.int64)
@@ -211,13 +212,14 @@ def _outermost(matches: Column) -> Column:
     """The matches that lie inside no other, in order."""
 
     def rank(match: Column) -> Column:
-        return F.struct(match["start"], -match["length"], match["item_id"].isNull(), match.alias("m"))
+        unnamed = match["item_id"].isNull()
+        return F.struct(match["start"], -match["length"], unnamed, match.alias("match"))
 
     def keep_if_further(kept: Column, match: Column) -> Column:
         inside = _end(match) <= _end(F.try_element_at(kept, F.lit(-1)))
         return F.when(inside, kept).otherwise(F.array_append(kept, match))
 
-    ordered = F.array_sort(F.transform(matches, rank))["m"]
+    ordered = F.array_sort(F.transform(matches, rank))["match"]
     return F.aggregate(ordered, F.slice("matches", 1, 0), keep_if_further)
 
 

@@ -58,11 +58,11 @@ def embedding_groups(
     repeated rows are merged before the join and link with each other. A row without an id takes
     part, but is kept only if its whole group has none. Other columns are ignored.
     """
-    values = F.col(vector).cast("array<double>")
+    hashes = [F.xxhash64(F.lit(seed), vector) for seed in (1, 2)]
     rows = vectors.select(
         F.col(id_col).alias("id"),
         (F.col(label) if label else F.lit(0)).alias("label"),
-        F.struct(*(F.xxhash64(F.lit(seed), values) for seed in (1, 2)), F.size(values)).alias("digest"),
+        F.struct(*hashes, F.size(vector)).alias("digest"),
         F.col(vector).alias("vector"),
     )
     finite = F.forall("vector", lambda value: F.abs(value.cast("double")) < math.inf)
@@ -87,7 +87,7 @@ def embedding_groups(
 
 
 def principal_axes(points: DataFrame, n_axes: int) -> np.ndarray:
-    """As columns, the orthonormal directions in which the unit ``vector`` of all rows varies most."""
+    """As columns, the orthonormal directions in which each unit ``vector`` varies most."""
     width = min(points.agg(F.max(F.size("vector"))).first()[0] or 1, _PRINCIPAL_WIDTH)
 
     def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,7 +215,8 @@ def _join_intervals(pair: pa.Table, min_cosine: float, epsilon: float) -> pa.Tab
 def _unit_vectors(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """Vectors scaled to length 1 without overflow, then cut or padded to ``width`` components."""
     values, bounds = flat_lists(vectors)
-    values, rows, columns = values.astype(np.float64), row_numbers(bounds), ranges(0, np.diff(bounds))
+    rows, columns = row_numbers(bounds), ranges(0, np.diff(bounds))
+    values = values.astype(np.float64)
     values /= reduce_rows(np.abs(values), bounds, np.maximum)[rows]
     values /= np.sqrt(reduce_rows(values * values, bounds))[rows]
     units, kept = np.zeros((len(vectors), width)), columns < width

@@ -12,12 +12,23 @@ from tallyforge.sources.workspace import new_folder, store
 
 FOLDS = 5
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 Model = TypeVar("Model", bound=tuple)
 
 
 def save(df: DataFrame, label: str) -> DataFrame:
-    """Compute a table once into the shared folder, where it outlives any executor."""
-    return store(df, new_folder(df.sparkSession, label))
+    """Compute a table once into the shared folder, where it outlives any executor.
+
+    Nothing reads the shuffles behind it again, so Spark frees them at once.
+    """
+    spark = df.sparkSession
+    setting = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, True)
+    try:
+        return store(df, new_folder(spark, label))
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, setting)
 
 
 def share(spark: SparkSession, model: Model) -> Callable[[], Model]:

@@ -25,7 +25,14 @@ from pyspark.sql import functions as F
 from tallyforge.functions.aggregates import total
 from tallyforge.llm.arrays import bounds_of, list_array, reduce_rows
 from tallyforge.llm.frames import save, share
-from tallyforge.llm.texts import BlockFunction, byte_classes, per_block, per_text, split_words
+from tallyforge.llm.texts import (
+    BlockFunction,
+    Columns,
+    byte_classes,
+    per_block,
+    per_text,
+    split_words,
+)
 
 MODELS = ("target", "background")
 
@@ -187,13 +194,14 @@ def _gains(pair_counts: DataFrame, backoff: Backoff) -> DataFrame:
         for batch in batches:
             context, word = np.divmod(batch["key"].to_numpy(), len(model.words) + 2)
             kept = np.maximum(np.array([batch[name].to_numpy() for name in MODELS]) - 1, 0)
-            bits = np.log2(1 + kept * np.exp2(model.word_bits[:, word]) / model.followers[:, context])
-            yield pa.record_batch({"key": batch["key"], **dict(zip(MODELS, _in_units(bits)))})
+            backed_off = model.followers[:, context] * np.exp2(-model.word_bits[:, word])
+            gains = _in_units(np.log2(1 + kept / backed_off))
+            yield pa.record_batch({"key": batch["key"], **dict(zip(MODELS, gains))})
 
     return pair_counts.mapInArrow(convert, "key long, target long, background long")
 
 
-def _losses(texts: pa.Array, model: Backoff, common: CommonPairs) -> dict[str, np.ndarray | pa.Array]:
+def _losses(texts: pa.Array, model: Backoff, common: CommonPairs) -> Columns:
     """Each text's losses before the gains of its ``rare`` pairs, and those pairs."""
     pairs, bounds = _pairs(texts, model.words)
     context, word = np.divmod(pairs, len(model.words) + 2)

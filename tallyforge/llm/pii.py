@@ -69,8 +69,8 @@ def sanitise(docs: DataFrame, policy: Policy = Policy(), text: str = "text") ->
 
 def redact(docs: DataFrame, policy: Policy = Policy(), text: str = "text") -> DataFrame:
     """The same rows and columns, with each text as :func:`sanitise` leaves it."""
-    found = _sanitise(docs, policy, text)
-    return found.select(F.col("row").withField(text, F.col("sanitised")).alias("row")).select("row.*")
+    redacted = F.col("row").withField(text, F.col("sanitised"))
+    return _sanitise(docs, policy, text).select(redacted.alias("row")).select("row.*")
 
 
 def _sanitise(docs: DataFrame, policy: Policy, text: str) -> DataFrame:
@@ -174,7 +174,7 @@ def _revealing_terms(
 def _term_spans(texts: DataFrame, revealing: DataFrame, policy: Policy) -> DataFrame:
     """Every occurrence of a text's revealing terms, with what is to stand in for it."""
     words = _locate(texts.join(revealing, "key", "left_semi"), {TERM: _TERM_PATTERN})
-    unsafe = revealing.select("key", F.col("term").alias("broader"), F.lit(REMOVED).alias("instead"))
+    unsafe = revealing.select("key", "term", F.lit(REMOVED)).toDF("key", "broader", "instead")
     return (
         words.withColumn("term", F.lower("match"))
         .join(revealing, ["key", "term"], "left_semi")
@@ -208,10 +208,11 @@ def _replace(text: Column, spans: Column) -> Column:
             picked = F.transform(F.sequence(start, end - 1), lambda at: characters[at])
             return F.when(start < end, F.array_join(picked, "")).otherwise("")
 
+        def up_to_end(span: Column) -> Column:
+            return F.concat(between(span["reached"], span["start"]), span["replacement"])
+
         separate = F.filter(spans, lambda span: span["start"] >= span["reached"])
-        pieces = F.transform(
-            separate, lambda span: F.concat(between(span["reached"], span["start"]), span["replacement"])
-        )
+        pieces = F.transform(separate, up_to_end)
         rest = between(F.array_max(spans["end"]), F.size(characters))
         return F.concat(F.array_join(pieces, ""), rest)
 

@@ -52,19 +52,21 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     def of_kind(kind: str) -> Column:
         return F.filter("spans", lambda span: span["kind"] == kind)
 
+    def count(kind: str) -> Column:
+        return F.size(of_kind(kind)).cast("long").alias(f"n_{kind}")
+
     def listing(kinds: list[str]) -> Column:
         spans = F.concat(*map(of_kind, kinds))
         written = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(written, ",")
 
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
-    counts = {kind: F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in [*KINDS, TERM]}
     return sanitise(docs).select(
         "doc_id",
-        *(counts[kind] for kind in KINDS),
+        *map(count, KINDS),
         F.sha2(listing([*KINDS]), 256).alias("base_sha256"),
         listing([*KINDS, TERM]).alias("spans"),
-        counts[TERM],
+        count(TERM),
     )
 
 

@@ -71,13 +71,16 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[distinct], bounds_of(reduce_rows(distinct, bounds))
 
 
-def describe_documents(docs: DataFrame, similarity: Similarity, id_col: str, text: str) -> DataFrame:
+def describe_documents(
+    docs: DataFrame, similarity: Similarity, id_col: str, text: str
+) -> DataFrame:
     """A narrow row per document: its ``key``, and the size and digest of its set."""
 
     def describe(texts: pa.Array) -> dict[str, np.ndarray]:
         shingles, bounds = shingle_sets(texts, similarity.words)
         sizes = np.diff(bounds)
-        spare = _probe_sizes(sizes, similarity) - _margins(similarity.least_overlap(sizes), similarity)
+        least_margin = _margins(similarity.least_overlap(sizes), similarity)
+        spare = _probe_sizes(sizes, similarity) - least_margin
         return {**_digests(shingles, bounds), "n_shingles": sizes, "spare_probes": spare}
 
     described = per_text(text, describe, f"{_DIGEST_FIELDS}, n_shingles long, spare_probes long")
@@ -112,7 +115,11 @@ def distinct_sets(
     sets = (
         described.where("n_shingles > 0")
         .groupBy(*DIGEST, "n_shingles", "spare_probes")
-        .agg(F.count("*").alias("copies"), F.min("key.id").alias("first_id"), F.min("key").alias("key"))
+        .agg(
+            F.count("*").alias("copies"),
+            F.min("key.id").alias("first_id"),
+            F.min("key").alias("key"),
+        )
         .join(unshared, "digest_high", "left")
         .withColumn("alone", F.coalesce("unshared", F.lit(0)) > F.col("spare_probes"))
         .withColumn("node", F.monotonically_increasing_id())
@@ -144,7 +151,7 @@ def rare_shingles(sets: DataFrame, similarity: Similarity) -> DataFrame:
     Shingles of only one set are left out. A passage that many documents share is among a set's
     commonest shingles, and appears here only if it makes up most of the set.
     """
-    held = sets.select("node", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    held = sets.selectExpr("node", "size(shingles) AS size", "explode(shingles) AS shingle")
     shared = held.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
     commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")
     rare = (

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +19,8 @@ BLOCK_BYTES = 1 << 20
 # What a row costs besides its text, so that a block of empty texts is bounded too.
 _ROW_BYTES = 64
 
-BlockFunction = Callable[[pa.Array], Mapping[str, np.ndarray | pa.Array]]
+Columns = dict[str, np.ndarray | pa.Array]
+BlockFunction = Callable[[pa.Array], Columns]
 
 
 def text_of(name: str) -> Column:
@@ -40,7 +41,7 @@ def blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[slice]:
 def per_text(text: str, function: BlockFunction, fields: str, limit: int = BLOCK_BYTES) -> Column:
     """A struct column of ``fields``, which ``function`` computes for each text of a block."""
 
-    def as_struct(columns: Mapping[str, np.ndarray | pa.Array]) -> pa.Array:
+    def as_struct(columns: Columns) -> pa.Array:
         return pa.record_batch(columns).to_struct_array()
 
     @F.arrow_udf(fields)
@@ -109,7 +110,8 @@ class Words(NamedTuple):
 
     def encoded(self) -> pa.DictionaryArray:
         """Each word as an exact index into the block's distinct words."""
-        edges = np.append(np.column_stack([self.starts, self.starts + self.lengths]), len(self.data))
+        ends = self.starts + self.lengths
+        edges = np.append(np.column_stack([self.starts, ends]), len(self.data))
         words_and_gaps = pa.Array.from_buffers(
             pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(self.data)]
         )

@@ -107,7 +107,8 @@ class Transducer:
         self.n_transitions += len(keys)
         if 2 * self.n_transitions > len(self._keys):
             used = self._keys != _FREE
-            keys, targets = np.append(keys, self._keys[used]), np.append(targets, self._targets[used])
+            keys = np.append(keys, self._keys[used])
+            targets = np.append(targets, self._targets[used])
             self._keys, self._targets = np.full((2, 2 << self.n_transitions.bit_length()), _FREE)
         while len(keys):
             slots = self._slots(keys)

@@ -149,11 +149,12 @@ def _masks() -> list[Column]:
 def _longest_rule(rules: Sequence[Rule], host: Column, path: Column) -> Column:
     if unknown := {rule.verdict for rule in rules} - {ALLOW, BLOCK}:
         raise ValueError(f"a rule's verdict is {ALLOW} or {BLOCK}, not {sorted(unknown)}")
+    fields = "struct<name: string, verdict: string>"
     fitting = [
         F.when(
             ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("name"), F.lit(rule.verdict).alias("verdict")),
+            F.struct(F.lit(rule.host + rule.path), F.lit(rule.verdict)).cast(fields),
         )
         for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path))
     ]
-    return F.coalesce(*fitting, F.lit(None).cast("struct<name: string, verdict: string>"))
+    return F.coalesce(*fitting, F.lit(None).cast(fields))

@@ -5,7 +5,8 @@ for a link across a border, the set is also a guest in the other region. Guests
 with a lesser pivot and are never compared with each other, so each pair meets exactly once.
 
 Tables of members have the columns ``region`` (the node of its pivot), ``node``, ``load``,
-``distance`` (to the pivot) and ``guest``. Tables of sets have ``node``, ``copies`` and ``shingles``.
+``distance`` (to the pivot) and ``guest``. Tables of sets have ``node``, ``copies`` and
+``shingles``.
 """
 
 from __future__ import annotations
