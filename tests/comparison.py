@@ -9,14 +9,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallyforge.sources.schemas import RAW_SCHEMAS
-
 
 def run_duckdb(sql: str, data_dir: str) -> pa.Table:
-    """Answer SQL over the raw tables of a folder."""
+    """Answer SQL over the tables of a folder."""
     with duckdb.connect() as connection:
-        for name in RAW_SCHEMAS:
-            connection.read_parquet(str(Path(data_dir, f"{name}.parquet"))).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
