@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.llm.arrays import list_array, ranges, row_numbers
-from tallyforge.llm.frames import share
+from tallyforge.llm.frames import carried, restored, share
 from tallyforge.llm.suffix_array import ABSENT, SuffixArray
 from tallyforge.llm.texts import Columns, Words, byte_classes, per_text, split_words, text_of
 from tallyforge.sources.workspace import materialize
@@ -74,8 +74,7 @@ def find_contamination(
         "matches": F.col("matches"),
         "item_ids": F.array_sort(F.array_distinct(F.array_compact("item_ids"))),
     }
-    others = [F.col("row")[name].alias(name) for name in docs.drop(*added).columns]
-    return found.select(*others, *(value.alias(name) for name, value in added.items()))
+    return found.select(*restored(docs, added))
 
 
 def remove_contaminated(
@@ -87,18 +86,18 @@ def remove_contaminated(
 ) -> DataFrame:
     """The rows, unchanged, in which :func:`find_contamination` finds no match."""
     found = _search(docs, benchmark, window, text, part_bytes)
-    return found.where(F.size("matches") == 0).select("row.*")
+    return found.where(F.size("matches") == 0).select(*restored(docs))
 
 
 def _search(
     docs: DataFrame, benchmark: DataFrame, window: int, text: str, part_bytes: int
 ) -> DataFrame:
-    """Each whole ``row`` with the fields of ``_FOUND``, gathered over all parts."""
+    """Each carried row with the fields of ``_FOUND``, gathered over all parts."""
     spark, parts = docs.sparkSession, _benchmark_parts(benchmark, part_bytes)
     first = _matches(spark, _suffixes(next(parts), window), text)
-    found = docs.select(F.struct("*").alias("row"), first.alias("new")).select("row", "new.*")
+    found = docs.select(*carried(docs), first.alias("new")).select("*", "new.*").drop("new")
     for part in parts:
-        more = _matches(spark, _suffixes(part, window), f"row.{text}")
+        more = _matches(spark, _suffixes(part, window), f"_{docs.columns.index(text)}")
         found = materialize(found).withColumns(
             {
                 "item_ids": F.concat("item_ids", more["item_ids"]),

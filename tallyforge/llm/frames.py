@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,6 +37,20 @@ def share(spark: SparkSession, model: Model) -> Callable[[], Model]:
     return lambda: kind(*fields.value)
 
 
+def carried(df: DataFrame) -> list[Column]:
+    """All columns as ``_0``, ``_1`` and so on, so that none of their names can clash on the way."""
+    quoted = (name.replace("`", "``") for name in df.columns)
+    return [F.col(f"`{name}`").alias(f"_{place}") for place, name in enumerate(quoted)]
+
+
+def restored(df: DataFrame, added: Mapping[str, Column] | None = None) -> list[Column]:
+    """The columns :func:`carried` from ``df``, named again; ``added`` replace or follow them."""
+    added = dict(added or {})
+    columns = {name: F.col(f"_{place}") for place, name in enumerate(df.columns)} | added
+    in_order = df.withColumns(dict.fromkeys(added, F.lit(None))).columns
+    return [columns[name].alias(name) for name in in_order]
+
+
 def row_key(id_col: str, text: str) -> Column:
     """A join key that is never null and tells apart different texts under one id."""
     return F.struct(F.col(id_col).alias("id"), F.xxhash64(text).alias("text"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyforge.llm import shingles, voronoi
 from tallyforge.llm.components import merge_tallies
-from tallyforge.llm.frames import row_key, save
+from tallyforge.llm.frames import carried, restored, row_key, save
 from tallyforge.llm.shingles import DIGEST, Similarity
 from tallyforge.operators.joins import broadcast_if_small, lookup
 
@@ -66,9 +66,9 @@ def drop_near_copies(
     affected = lookup(members, keepers, ["root"]).where("key <> keeper OR repeats > 1")
     affected = broadcast_if_small(affected.select("key", F.expr("key = keeper AS stays")))
 
-    keyed = docs.select(row_key(id_col, text).alias("key"), F.struct("*").alias("row"))
+    keyed = docs.select(row_key(id_col, text).alias("key"), *carried(docs))
     once = keyed.join(affected.where("stays"), "key", "left_semi").dropDuplicates(["key"])
-    return keyed.join(affected, "key", "left_anti").union(once).select("row.*")
+    return keyed.join(affected, "key", "left_anti").union(once).select(*restored(docs))
 
 
 def _groups(

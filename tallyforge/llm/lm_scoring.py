@@ -6,7 +6,9 @@ text differ only by what their corpora taught them. Both use absolute discountin
     P(w | v) = (max(count(v w) - 1, 0) + followers(v) * P(w)) / count(v)
 
 Here followers(v) is the number of different words seen after v, and P(w) is add-one smoothed. A
-word pair seen only once earns nothing, so a document is not rewarded for being in a corpus itself.
+word pair seen only once earns nothing, so a document gains little from being in a corpus itself.
+Copies do teach a model each other, so drop them first if they are not to count against a text.
+
 Throughout, arrays have the target model in row 0 and the background model in row 1.
 """
 

@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyforge.llm.frames import save
+from tallyforge.llm.frames import carried, restored, save
 from tallyforge.llm.texts import text_of
 from tallyforge.operators.joins import broadcast_if_small, lookup
 
@@ -74,7 +74,7 @@ def mix_sources(
     Null ids, texts and sources are values like any other, and an unlisted source is left out.
     """
     rows = docs.select(
-        F.struct("*").alias("row"),
+        *carried(docs),
         F.col(source).alias("source"),
         F.xxhash64(F.lit(seed), id_col, text).alias("draw"),
     )
@@ -90,9 +90,8 @@ def mix_sources(
         .withColumn("copy", F.explode(F.sequence(run, F.least(run + _RUN - 1, last))))
         .withColumn("shuffle_key", F.xxhash64("draw", "copy"))
     )
-    added = ["copy", "n_copies", "shuffle_key"]
-    others = [F.col("row")[name].alias(name) for name in docs.drop(*added).columns]
-    return copies.select(*others, *added).orderBy("shuffle_key")
+    added = {name: F.col(name) for name in ("copy", "n_copies", "shuffle_key")}
+    return copies.select(*restored(docs, added)).orderBy("shuffle_key")
 
 
 def poisson_quantile(uniform: Column, mean: Column) -> Column:

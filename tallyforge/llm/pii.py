@@ -12,17 +12,16 @@ Everything here is built from Spark's own functions; no Python runs on the execu
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyforge.functions.series import before, so_far
-from tallyforge.llm.frames import save
+from tallyforge.llm.frames import carried, restored, save
 from tallyforge.llm.pii_patterns import KINDS, may_hold_personal_data
 from tallyforge.llm.texts import text_of
-from tallyforge.operators.joins import lookup
+from tallyforge.operators.joins import lookup, stack
 
 TERM = "term"
 REMOVED = "[REMOVED]"
@@ -62,19 +61,17 @@ def sanitise(docs: DataFrame, policy: Policy = Policy(), text: str = "text") ->
     probabilities, but only once towards ``min_texts``. Columns that already have one of the two
     names are replaced.
     """
-    found = _sanitise(docs, policy, text)
-    others = [F.col("row")[name].alias(name) for name in docs.drop("spans", "sanitised").columns]
-    return found.select(*others, "spans", "sanitised")
+    added = {name: F.col(name) for name in ("spans", "sanitised")}
+    return _sanitise(docs, policy, text).select(*restored(docs, added))
 
 
 def redact(docs: DataFrame, policy: Policy = Policy(), text: str = "text") -> DataFrame:
     """The same rows and columns, with each text as :func:`sanitise` leaves it."""
-    redacted = F.col("row").withField(text, F.col("sanitised"))
-    return _sanitise(docs, policy, text).select(redacted.alias("row")).select("row.*")
+    return _sanitise(docs, policy, text).select(*restored(docs, {text: F.col("sanitised")}))
 
 
 def _sanitise(docs: DataFrame, policy: Policy, text: str) -> DataFrame:
-    rows = docs.select(F.struct("*").alias("row"), text_of(text).alias("text"))
+    rows = docs.select(*carried(docs), text_of(text).alias("text"), F.col(text).alias("sanitised"))
     is_suspect = may_hold_personal_data(F.col("text"))
     suspects = rows.where(is_suspect).withColumn("key", F.unhex(F.sha2("text", 256)))
     texts = save(suspects.groupBy("key", "text").agg(F.count("*").alias("copies")), "pii-texts")
@@ -84,10 +81,10 @@ def _sanitise(docs: DataFrame, policy: Policy, text: str) -> DataFrame:
 
     no_spans = F.array().cast(spans.schema["spans"].dataType)
     marked = lookup(suspects, spans, ["key"]).withColumn("spans", F.coalesce("spans", no_spans))
-    changed = marked.select("row", "spans", _replace(F.col("text"), F.col("spans")))
-    untouched = rows.where(~is_suspect).select("row", no_spans, F.col(f"row.{text}").cast("string"))
+    changed = marked.withColumn("sanitised", _replace(F.col("text"), F.col("spans"))).drop("key")
+    untouched = rows.where(~is_suspect).withColumn("spans", no_spans)
     public = F.transform("spans", lambda span: span.dropFields("reached"))
-    return changed.union(untouched).toDF("row", "spans", "sanitised").withColumn("spans", public)
+    return changed.unionByName(untouched).withColumn("spans", public)
 
 
 def _locate(texts: DataFrame, patterns: Mapping[str, str]) -> DataFrame:
@@ -192,7 +189,7 @@ def _spans_by_text(entities: DataFrame, terms: DataFrame) -> DataFrame:
     reached = F.coalesce(F.max("end").over(before(in_order)), F.lit(0))
     numbered = F.struct("place", F.struct(*fields, "reached").alias("span"))
     return (
-        reduce(DataFrame.union, (part.select("key", *fields) for part in (labelled, terms)))
+        stack(part.select("key", *fields) for part in (labelled, terms))
         .withColumns({"reached": reached, "place": F.row_number().over(in_order)})
         .where((F.col("kind") != TERM) | (F.col("end") > F.col("reached")))
         .groupBy("key")

@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyforge.llm.frames import save
+from tallyforge.llm.frames import carried, restored, save
 from tallyforge.llm.texts import text_of
 
 ALLOW, BLOCK = "allow", "block"
@@ -112,7 +112,7 @@ def judge_urls(
     listed = save(listed, "listed-urls").dropna()
     address = text_of(url)
     parsed = pages.select(
-        F.struct("*").alias("row"),
+        *carried(pages),
         url_host(address).alias("host"),
         url_path(address).alias("path"),
         canonical_url(address).alias("canonical"),
@@ -130,8 +130,7 @@ def judge_urls(
         "listed": F.col("listed").isNotNull(),
         "verdict": F.coalesce(rule["verdict"], F.when(F.col("listed"), BLOCK).otherwise(ALLOW)),
     }
-    others = [F.col("row")[name].alias(name) for name in pages.drop(*added).columns]
-    return judged.select(*others, *(value.alias(name) for name, value in added.items()))
+    return judged.select(*restored(pages, added))
 
 
 def _block(n_blocks: int) -> Column:
