@@ -14,7 +14,7 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
-_LETTER_RUN_START = r"(?<=\P{L})(?=\p{L})"
+_LETTER_RUN = r"\p{L}++\P{L}*+|\P{L}++"
 _PLAIN_TIDY_WORDS = r"\A[A-Z][a-z]*+(?:[ -][A-Z][a-z]*+)*+\z"
 
 
@@ -30,11 +30,22 @@ def tidy_text(text: ColumnOrName) -> Column:
     Most values are tidy already, so they are recognised first and skip the costlier rewrite.
     """
     text = as_column(text)
-    runs = F.split(strip_text(text), _LETTER_RUN_START)
-    rewritten = F.array_join(F.transform(runs, lambda run: F.initcap(run)), "")
+    runs = F.regexp_extract_all(strip_text(text), F.lit(_LETTER_RUN), 0)
+    rewritten = F.array_join(F.transform(runs, _capitalise), "")
     return F.when(text.rlike(_PLAIN_TIDY_WORDS), text).otherwise(rewritten)
 
 
 def is_blank(text: ColumnOrName) -> Column:
     """True for null, empty text and white space only; never null."""
     return F.coalesce(strip_text(text) == "", F.lit(True))
+
+
+def _capitalise(run: Column) -> Column:
+    """Map letters to letters only, or tidying again would find a new run.
+
+    Left alone, ``İ`` is lowered to ``i`` and a separate dot, and ``ǰ`` raised to ``J`` and a hook.
+    """
+    first = F.substring(run, 1, 1)
+    capital = F.when(F.initcap(first).rlike(r"\A\p{LC}+\z"), F.initcap(first)).otherwise(first)
+    lowered = F.lower(F.replace(run, F.lit("İ"), F.lit("I")))
+    return F.concat(capital, F.substr(lowered, F.lit(2)))

@@ -33,6 +33,12 @@ def test_tidying_equals_python_title_case_on_random_labels(spark):
     assert evaluate(spark, "string", labels, text.tidy_text("x")) == expected
 
 
+def test_tidying_is_stable_on_dotted_accented_and_astral_letters(spark):
+    spellings = ["İZMİR", "İzmir", "\U00010428\U00010400", "ǰAM"]
+    expected = ["İzmir", "İzmir", "\U00010400\U00010428", "ǰam"]
+    assert evaluate(spark, "string", spellings + expected, text.tidy_text("x")) == expected * 2
+
+
 def test_exactly_unicode_white_space_is_stripped(spark):
     characters = [chr(code) for code in range(1, 0x3100)]
     agrees = text.is_blank("x") == F.col("x").rlike(r"\p{IsWhite_Space}")
