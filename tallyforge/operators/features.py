@@ -3,14 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from fractions import Fraction
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyforge.functions.numbers import varies
 from tallyforge.functions.series import so_far, whole
+from tallyforge.operators.joins import broadcast_if_small, lookup
 from tallyforge.operators.summaries import by_each_dimension
+from tallyforge.sources.workspace import materialize
+
+_LEVELS_PER_BLOCK = 1000
 
 # The top bits of a key's hash that pick its bucket in a stratified split.
 _BUCKET_BITS = 16
@@ -33,24 +39,56 @@ def standardize(df: DataFrame, scores: Mapping[str, str]) -> DataFrame:
     return df.withColumns({name: z(F.col(scores[name]), *scales[name]) for name in scores})
 
 
-def dummy_features(
-    df: DataFrame, columns: Sequence[str], max_levels: int = 2000
-) -> dict[str, Column]:
-    """A 0/1 expression named ``<column>_<level>`` for each level found in the text columns.
+@dataclass(frozen=True)
+class Dummies:
+    """Sparse 0/1 features. Each of ``columns`` holds the index into ``names`` of a 1, or null."""
+
+    columns: Sequence[str] = ()
+    names: Sequence[str] = ()
+
 
-    A column's first level by code point is the baseline and gets none; null is 0 everywhere.
-    The levels are the width of a model, so more than ``max_levels`` of them is an error.
+def dummy_levels(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The levels of text columns: the column as ``dimension``, the ``label`` and its ``feature``.
+
+    A feature is named ``<column>_<level>``. A column's first level by code point is the baseline
+    and gets none, and neither does null. There may be any number of levels.
     """
     labels = by_each_dimension(df.select(*columns), {name: name for name in columns})
-    found = labels.select("dimension", "label").distinct().take(max_levels + 1)
-    if len(found) > max_levels:
-        raise ValueError(f"{', '.join(columns)} have over {max_levels} levels to encode")
-    features = {}
+    levels = materialize(labels.select("dimension", "label").distinct())
+    baselines = levels.groupBy("dimension").agg(F.min("label").alias("label"))
+    others = levels.join(F.broadcast(baselines), ["dimension", "label"], "left_anti")
+    return others.withColumn("feature", F.concat_ws("_", "dimension", "label"))
+
+
+def one_hot(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Repeat each row for every dummy ``feature`` of the columns, with its ``value``, 0 or 1.
+
+    The levels are dealt into blocks, so that a join can bring them to the rows however many.
+    """
+    levels = dummy_levels(df, columns)
+    n_blocks = levels.count() // _LEVELS_PER_BLOCK + 1
+    dealt = levels.withColumn("_block", F.pmod(F.hash("feature"), n_blocks))
+    repeated = df.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+    own_label = F.map_from_arrays(F.lit(list(columns)), F.array(*columns))[F.col("dimension")]
+    value = own_label.eqNullSafe(F.col("label")).cast("int").alias("value")
+    return repeated.join(broadcast_if_small(dealt), "_block").select(*df.columns, "feature", value)
+
+
+def index_dummies(
+    df: DataFrame, columns: Sequence[str], levels: DataFrame
+) -> tuple[DataFrame, Dummies]:
+    """Replace each label in ``columns`` by the index of its feature in :func:`dummy_levels`.
+
+    The names come back too, since a model holds a weight for each.
+    """
+    found = levels.toArrow().sort_by("feature")
+    found = found.append_column("_index", pa.array(range(len(found)), pa.int32()))
+    numbered = df.sparkSession.createDataFrame(found)
     for name in columns:
-        levels = sorted(row.label for row in found if row.dimension == name)
-        for level in levels[1:]:
-            features[f"{name}_{level}"] = F.col(name).eqNullSafe(level).cast("int")
-    return features
+        own = numbered.where(F.col("dimension") == name).select("label", "_index")
+        indexed = lookup(df, own.withColumnRenamed("label", name), [name])
+        df = indexed.withColumn(name, F.col("_index")).drop("_index")
+    return df, Dummies(columns, found["feature"].to_pylist())
 
 
 def stratified_split(

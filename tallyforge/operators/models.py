@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.functions.aggregates import total
 from tallyforge.functions.numbers import ratio
+from tallyforge.operators.features import Dummies
+from tallyforge.operators.newton import differentiate, linear_margin
 from tallyforge.operators.ordering import cumulative_counts
 
 # A fit has converged once a further step promises less than this share of its loss.
@@ -23,16 +22,28 @@ _CONVERGED = 1e-12
 
 @dataclass(frozen=True)
 class LinearModel:
-    """Fitted weights of named feature expressions. Scoring is plain column arithmetic."""
+    """The ``weights`` of the intercept, then the numeric features, then the dummies.
+
+    Scoring is plain column arithmetic.
+    """
 
     features: Mapping[str, Column]
-    coefficients: Mapping[str, float]
-    intercept: float
+    dummies: Dummies
+    weights: np.ndarray
+
+    @property
+    def intercept(self) -> float:
+        """The margin where all features are 0."""
+        return float(self.weights[0])
+
+    @property
+    def coefficients(self) -> dict[str, float]:
+        """The other weights, by the names of their features."""
+        return dict(zip([*self.features, *self.dummies.names], self.weights[1:].tolist()))
 
     def margin(self) -> Column:
         """The intercept plus the weighted features."""
-        terms = (self.features[name] * weight for name, weight in self.coefficients.items())
-        return F.aggregate(F.array(*terms), F.lit(self.intercept), lambda sum_, term: sum_ + term)
+        return linear_margin(_numbers(self.features), self.dummies.columns, self.weights)
 
     def probability(self) -> Column:
         """A logistic model's chance of the positive class."""
@@ -40,7 +51,11 @@ class LinearModel:
 
 
 def fit_logistic(
-    train: DataFrame, label: str, features: Mapping[str, Column], max_passes: int = 500
+    train: DataFrame,
+    label: str,
+    features: Mapping[str, Column],
+    dummies: Dummies = Dummies(),
+    max_passes: int = 500,
 ) -> LinearModel | None:
     """Fit a class-balanced logistic model to a 0/1 label; ``None`` if a class is missing.
 
@@ -51,50 +66,55 @@ def fit_logistic(
     so materialize it first. Spark ML's solvers do badly when a few rows are extreme, as a bot's
     are: L-BFGS takes hundreds of passes or stalls, and IRLS, which never halves, can diverge.
     """
-    n, positives = train.agg(F.count("*"), F.count_if(F.col(label) == 1)).first()
+    is_positive = F.col(label) == 1
+    n, positives = train.agg(F.count("*"), F.count_if(is_positive)).first()
     if positives in (0, n):
         return None
-    rows = train.select(
-        _as_array([*features.values(), F.lit(1)]).alias("x"),
-        F.when(F.col(label) == 1, 1.0).otherwise(-1.0).alias("sign"),
-        (n / 2 / F.when(F.col(label) == 1, positives).otherwise(n - positives)).alias("weight"),
-    )
-    ridge = np.diag([1.0] * len(features) + [0.0])
+    sign = F.when(is_positive, 1.0).otherwise(-1.0)
+    weight = n / 2 / F.when(is_positive, positives).otherwise(n - positives)
+
+    def log_loss(margin: Column) -> tuple[Column, Column, Column]:
+        loss = F.greatest(-sign * margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin)))
+        wrong = 1 / (1 + F.exp(sign * margin))
+        return weight * loss, -weight * sign * wrong, weight / (2 + 2 * F.cosh(margin))
+
+    ridge = _ridge(features, dummies)
     best, step, least_loss = np.zeros(len(ridge)), np.zeros(len(ridge)), np.inf
     for _ in range(max_passes):
         trial = best - step
-        loss, gradient, curvature = _log_loss(rows, trial)
-        loss += trial @ ridge @ trial / 2
-        if loss > least_loss * (1 + _CONVERGED):
+        found = differentiate(train, _numbers(features), dummies.columns, log_loss, trial, ridge)
+        if found.loss > least_loss * (1 + _CONVERGED):
             step /= 2
             continue
-        gradient += ridge @ trial
-        best, step, least_loss = trial, _solve(curvature + ridge, gradient), loss
-        if gradient @ step <= _CONVERGED * loss:
-            *coefficients, intercept = (best - step).tolist()
-            return LinearModel(features, dict(zip(features, coefficients)), intercept)
+        best, step, least_loss = trial, found.newton_step(), found.loss
+        if found.gradient @ step <= _CONVERGED * found.loss:
+            return LinearModel(features, dummies, best - step)
     raise ArithmeticError(f"the logistic fit has not converged after {max_passes} passes")
 
 
-def fit_least_squares(train: DataFrame, label: str, features: Mapping[str, Column]) -> LinearModel:
+def fit_least_squares(
+    train: DataFrame, label: str, features: Mapping[str, Column], dummies: Dummies = Dummies()
+) -> LinearModel:
     """Fit least squares in one pass. A trace of ridge penalty keeps collinear features solvable."""
-    rows = train.select(label, array_to_vector(_as_array(features.values())).alias("features"))
-    fitted = LinearRegression(labelCol=label, solver="normal", regParam=1e-8).fit(rows)
-    coefficients = fitted.coefficients.toArray().tolist()
-    return LinearModel(features, dict(zip(features, coefficients)), float(fitted.intercept))
+
+    def half_square(margin: Column) -> tuple[Column, Column, Column]:
+        error = margin - F.col(label)
+        return error * error / 2, error, F.lit(1.0)
+
+    ridge = 1e-9 * train.count() * _ridge(features, dummies)
+    start = np.zeros(len(ridge))
+    found = differentiate(train, _numbers(features), dummies.columns, half_square, start, ridge)
+    return LinearModel(features, dummies, -found.newton_step())
 
 
 def odds_ratios(spark: SparkSession, model: LinearModel | None) -> DataFrame:
     """Each ``feature`` of a logistic model with ``odds_ratio`` and ``position``, largest first."""
     coefficients = model.coefficients if model else {}
-    odds = {name: math.exp(value) for name, value in coefficients.items()}
-    names = sorted(odds, key=lambda name: (-odds[name], name))
-    pairs = F.map_from_arrays(
-        F.lit(names).cast("array<string>"),
-        F.lit([odds[name] for name in names]).cast("array<double>"),
-    )
-    ranked = spark.tvf.posexplode(pairs).toDF("index", "feature", "odds_ratio")
-    return ranked.select("feature", "odds_ratio", (F.col("index") + 1).alias("position"))
+    names, odds = pa.array(coefficients, pa.string()), np.exp(list(coefficients.values()))
+    largest_first = [("odds_ratio", "descending"), ("feature", "ascending")]
+    ranked = pa.table({"feature": names, "odds_ratio": odds}).sort_by(largest_first)
+    positions = pa.array(range(1, len(ranked) + 1), pa.int32())
+    return spark.createDataFrame(ranked.append_column("position", positions))
 
 
 def evaluate_scores(df: DataFrame, label: str, score: str, predicted: Column) -> DataFrame:
@@ -127,31 +147,10 @@ def evaluate_scores(df: DataFrame, label: str, score: str, predicted: Column) ->
     )
 
 
-def _as_array(values: Iterable[Column]) -> Column:
-    return F.array(*(value.cast("double") for value in values))
-
-
-def _log_loss(rows: DataFrame, coefficients: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-    """One pass: the weighted log loss at the coefficients, with its gradient and curvature."""
-    width = coefficients.size
-
-    def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(1 + width + width * width)
-        for batch in batches:
-            x = batch["x"].flatten().to_numpy().reshape(-1, width)
-            sign, weight = batch["sign"].to_numpy(), batch["weight"].to_numpy()
-            losses = np.logaddexp(0, -sign * (x @ coefficients))
-            right, wrong = np.exp(-losses), -np.expm1(-losses)
-            curvature = x.T * (weight * right * wrong) @ x
-            sums += np.r_[weight @ losses, -(weight * sign * wrong) @ x, curvature.ravel()]
-        yield pa.record_batch({"index": np.arange(sums.size), "value": sums})
-
-    totals = rows.mapInArrow(task_sums, "index bigint, value double").groupBy("index").sum("value")
-    sums = np.array([value for _, value in sorted(totals.collect())])
-    return sums[0], sums[1 : 1 + width], sums[1 + width :].reshape(width, width)
+def _numbers(features: Mapping[str, Column]) -> list[Column]:
+    return [F.lit(1.0), *features.values()]
 
 
-def _solve(matrix: np.ndarray, vector: np.ndarray) -> np.ndarray:
-    """Solve a symmetric system after evening out its scales, which may span many magnitudes."""
-    scale = np.sqrt(matrix.diagonal())
-    return np.linalg.lstsq(matrix / np.outer(scale, scale), vector / scale, rcond=None)[0] / scale
+def _ridge(features: Mapping[str, Column], dummies: Dummies) -> np.ndarray:
+    """1 for every weight but the intercept."""
+    return np.append(0, np.ones(len(features) + len(dummies.names)))

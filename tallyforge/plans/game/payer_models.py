@@ -9,7 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyforge.operators.features import dummy_features, stratified_split
+from tallyforge.operators.features import (
+    Dummies,
+    dummy_levels,
+    index_dummies,
+    one_hot,
+    stratified_split,
+)
 from tallyforge.operators.joins import lookup
 from tallyforge.operators.models import (
     evaluate_scores,
@@ -28,16 +34,12 @@ PAYER_THRESHOLD = 0.5
 
 def one_hot_features(players: DataFrame) -> DataFrame:
     """The dummy features in long form: one row per player and feature."""
-    dummies = dummy_features(players, CATEGORIES)
-    values = F.map_from_arrays(
-        F.lit(list(dummies)).cast("array<string>"), F.array(*dummies.values()).cast("array<int>")
-    )
-    return players.select("player_id", F.explode(values).alias("feature", "value"))
+    return one_hot(players.select("player_id", *CATEGORIES), CATEGORIES).drop(*CATEGORIES)
 
 
 def split_players(players: DataFrame, seed: int = 42) -> DataFrame:
     """Add ``split``: 30% of the payers and 30% of the others are held out as ``test``."""
-    return stratified_split(materialize(players), "is_payer", "player_id", seed=seed)
+    return stratified_split(players, "is_payer", "player_id", seed=seed)
 
 
 def payer_scores(features: DataFrame, seed: int = 42) -> DataFrame:
@@ -45,8 +47,8 @@ def payer_scores(features: DataFrame, seed: int = 42) -> DataFrame:
 
     The scores are null if those players include no payer, or only payers.
     """
-    players = materialize(split_players(_model_columns(features), seed))
-    model = fit_logistic(_training(players), "is_payer", _predictors(players))
+    players, dummies = _model_rows(features, split_seed=seed)
+    model = fit_logistic(_training(players), "is_payer", _behaviour(), dummies)
     probability = model.probability() if model else F.lit(None).cast("double")
     scored = players.select("player_id", "is_payer", "split", probability.alias("probability"))
     return scored.withColumn("predicted", (F.col("probability") > PAYER_THRESHOLD).cast("int"))
@@ -65,8 +67,8 @@ def payer_model_report(scores: DataFrame) -> DataFrame:
 
 def payer_odds_ratios(features: DataFrame, top: int = 6) -> DataFrame:
     """What one more unit of each feature does to the odds of paying, fitted on all players."""
-    players = materialize(_model_columns(features))
-    model = fit_logistic(players, "is_payer", _predictors(players))
+    players, dummies = _model_rows(features)
+    model = fit_logistic(players, "is_payer", _behaviour(), dummies)
     return odds_ratios(players.sparkSession, model).withColumn("is_top", F.col("position") <= top)
 
 
@@ -83,24 +85,32 @@ def lifetime_values(features: DataFrame, seed: int = 42) -> DataFrame:
     Each count also enters as a logarithm, so that one bot cannot flatten the fit for everybody
     else, and predictions are held within the spends seen in training.
     """
-    players = materialize(split_players(_model_columns(features, "lifetime_usd"), seed))
+    players, dummies = _model_rows(features, "lifetime_usd", split_seed=seed)
     train = _training(players)
     lowest, highest = train.agg(F.min("lifetime_usd"), F.max("lifetime_usd")).first()
     predicted = F.lit(lowest or 0.0)
     if lowest != highest:
         logs = {f"log_{name}": F.log1p(name) for name in EARLY_FEATURES}
-        model = fit_least_squares(train, "lifetime_usd", _predictors(players) | logs)
+        model = fit_least_squares(train, "lifetime_usd", _behaviour() | logs, dummies)
         predicted = F.least(F.greatest(model.margin(), F.lit(lowest)), F.lit(highest))
     return players.select("player_id", "lifetime_usd", "split", predicted.alias("predicted_usd"))
 
 
-def _model_columns(features: DataFrame, *outcomes: str) -> DataFrame:
-    return features.select("player_id", "is_payer", *outcomes, *EARLY_FEATURES, *CATEGORIES)
+def _model_rows(
+    features: DataFrame, *outcomes: str, split_seed: int | None = None
+) -> tuple[DataFrame, Dummies]:
+    """The players as a fit reads them in each pass, stored once, with their categories indexed."""
+    players = features.select("player_id", "is_payer", *outcomes, *EARLY_FEATURES, *CATEGORIES)
+    levels = dummy_levels(players, CATEGORIES)
+    if split_seed is not None:
+        players = split_players(players, split_seed)
+    indexed, dummies = index_dummies(players, CATEGORIES, levels)
+    return materialize(indexed), dummies
 
 
 def _training(players: DataFrame) -> DataFrame:
     return players.where(F.col("split") == "train")
 
 
-def _predictors(players: DataFrame) -> dict[str, Column]:
-    return {name: F.col(name) for name in EARLY_FEATURES} | dummy_features(players, CATEGORIES)
+def _behaviour() -> dict[str, Column]:
+    return {name: F.col(name) for name in EARLY_FEATURES}

@@ -8,7 +8,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from tallyforge.operators.features import dummy_features, standardize, stratified_split
+from tallyforge.operators.features import standardize, stratified_split
 from tallyforge.operators.models import evaluate_scores, fit_logistic
 from tallyforge.plans.game import expected_sql, payer_models, queries
 from tallyforge.plans.game.players import EARLY_FEATURES
@@ -185,7 +185,42 @@ def test_constant_columns_score_zero_and_empty_ones_stay_null(spark):
     assert rows_of(scored) == [(-1.0, 0.0, None), (1.0, 0.0, None)]
 
 
-def test_an_identifier_is_refused_as_a_category(spark):
-    ids = spark.range(50).select(F.col("id").cast("string"))
-    with pytest.raises(ValueError, match="over 10 levels"):
-        dummy_features(ids, ["id"], max_levels=10)
+def test_all_models_take_five_thousand_channels(spark):
+    draw, n = np.random.default_rng(7), 15_000
+    sessions = draw.poisson(3, n)
+    pays = draw.random(n) < logistic(sessions - 5.0)
+    players = pd.DataFrame(
+        {
+            "player_id": np.arange(n),
+            "platform": draw.choice(["Desktop", "Phone", "Tablet"], n),
+            "acquisition_channel": [f"ad {number % 5000:04}" for number in range(n)],
+            "early_sessions": sessions,
+            "early_playmin": sessions * draw.uniform(5, 20, n),
+            "early_matches": draw.poisson(2, n),
+            "is_payer": pays.astype(np.int32),
+            "lifetime_usd": pays * draw.uniform(1, 50, n),
+        }
+    )
+    features = spark.createDataFrame(pa.table(players))
+
+    dummies = payer_models.one_hot_features(features).where("player_id = 4999").collect()
+    assert len(dummies) == 2 + 4999
+    assert "acquisition_channel_ad 4999" in [row.feature for row in dummies if row.value]
+
+    # At the optimum, each weight equals the weighted residuals of the rows that have its dummy.
+    odds = payer_models.payer_odds_ratios(features).toArrow().to_pandas().set_index("feature")
+    assert len(odds) == 3 + 2 + 4999 and odds.odds_ratio["early_sessions"] > 2
+    scores = by_player(payer_models.payer_scores(features)).merge(players)
+    train = scores[scores.split == "train"]
+    weights = len(train) / 2 / train.groupby("is_payer").is_payer.transform("size")
+    residuals = weights * (train.is_payer - train.probability)
+    of_channel = residuals.groupby(train.acquisition_channel).transform("sum")
+    rest = np.log(train.probability / (1 - train.probability))
+    rest -= of_channel * (train.acquisition_channel != "ad 0000")
+    others = pd.get_dummies(train[[*EARLY_FEATURES, "platform"]]).astype(float)
+    assert np.abs(rest - others @ np.linalg.lstsq(others, rest, rcond=None)[0]).max() < 1e-6
+
+    values = by_player(payer_models.lifetime_values(features)).merge(train)
+    channel_means = values.groupby("acquisition_channel").lifetime_usd.transform("mean")
+    errors = (values.predicted_usd - values.lifetime_usd) ** 2
+    assert errors.mean() <= ((channel_means - values.lifetime_usd) ** 2).mean()
