@@ -15,9 +15,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyforge.functions.numbers import NOISE, varies
+from tallyforge.functions.aggregates import total
+from tallyforge.functions.numbers import NOISE, ratio, varies
 from tallyforge.functions.series import before, so_far, whole
-from tallyforge.functions.significance import normal_p_value
+from tallyforge.functions.significance import normal_p_value, t_p_value
+from tallyforge.operators.joins import lookup
+from tallyforge.sources.workspace import materialize
 
 
 def newey_west(
@@ -96,38 +99,50 @@ def block_bootstrap(
     confidence: float = 0.95,
     seed: int = 42,
 ) -> DataFrame:
-    """Percentile bands for the slope by the circular block bootstrap (Politis and Romano, 1992).
+    """Bands for the slope by a calibrated circular block bootstrap (Politis and Romano, 1992).
 
-    Each replicate strings together random runs of ``block`` consecutive rows up to the series'
-    length, so the dependence inside a run is kept. Returns ``n``, ``slope``, ``slope_se``,
-    ``ci_low`` and ``ci_high`` for each series with at least 3 rows whose ``x`` varies. The last
-    three are null for a series shorter than two blocks, whose replicates would be near copies
-    of it and the band falsely narrow. Draws depend only on the seed and the series' key.
+    Each replicate strings together random runs of ``block`` rows, the length of the overlap, so the
+    dependence inside a run is kept. Plain percentiles of the replicates are too narrow in three
+    ways, and each is corrected. Cuts between blocks lose up to a third of the variance. Fitting the
+    line uses up one of the ``n_blocks`` independent blocks. And the spread of so few is itself
+    uncertain, as in Student's t. So the band widens without limit as a series shrinks to a single
+    block, and from there down it is unbounded.
+
+    Returns ``n``, ``n_blocks``, ``slope``, ``slope_se``, ``ci_low`` and ``ci_high`` for each series
+    with at least 3 rows whose ``x`` varies. Draws depend only on the seed and the series' key.
     """
-    statistics = ("slope", "slope_se", "ci_low", "ci_high")
+    statistics = ("n_blocks", "slope", "slope_se", "ci_low", "ci_high")
+    variance_kept = (2 + 1 / block**2) / 3
 
-    # Both helpers are nested so that they travel with the task and need only NumPy and Arrow.
+    # The helpers are nested so that they travel with the task and need only NumPy and Arrow.
     def slopes_of(sums: np.ndarray, n: int) -> np.ndarray:
         sx, sy, sxx, sxy = sums.T
         spread = sxx - sx * sx / n
         moves = spread > NOISE * sxx
         return (sxy - sx * sy / n)[moves] / spread[moves]
 
+    def error_and_reach(terms: np.ndarray, slope: float, random: np.random.Generator) -> tuple:
+        n, freedom = len(terms), len(terms) / block - 1
+        if freedom <= 0:
+            return np.inf, np.inf
+        running = np.cumsum(np.vstack([np.zeros(4), terms, terms]), axis=0)
+        lengths = np.diff([*range(0, n, block), n])
+        starts = random.integers(n, size=(replicates, lengths.size))
+        slopes = slopes_of((running[starts + lengths] - running[starts]).sum(axis=1), n)
+        squares = np.square(slopes - slope) * (freedom + 1) / variance_kept
+        spreads = np.maximum(random.chisquare(freedom, squares.size), np.finfo(float).tiny)
+        reach = np.quantile(np.sqrt(squares) / np.sqrt(spreads), confidence)
+        return np.sqrt(squares.mean() / freedom), reach
+
     def resample(key: tuple, series: pa.Table) -> pa.Table:
         series, n = series.sort_by(order), series.num_rows
         xs, ys = (series[name].to_numpy() - series[name][0].as_py() for name in (x, y))
         terms = np.column_stack([xs, ys, xs * xs, xs * ys])
-        slope = slopes_of(terms.sum(axis=0, keepdims=True), n)
-        band = [None, None, None]
-        if slope.size and n >= 2 * block:
-            running = np.cumsum(np.vstack([np.zeros(4), terms, terms]), axis=0)
-            lengths = np.diff([*range(0, n, block), n])
+        values = [None] * len(statistics)
+        for slope in slopes_of(terms.sum(axis=0, keepdims=True), n):
             random = np.random.default_rng([seed, zlib.crc32("|".join(map(str, key)).encode())])
-            starts = random.integers(n, size=(replicates, lengths.size))
-            slopes = slopes_of((running[starts + lengths] - running[starts]).sum(axis=1), n)
-            tail = (1 - confidence) / 2
-            band = [slopes.std(ddof=1), *np.quantile(slopes, [tail, 1 - tail])]
-        values = [slope[0] if slope.size else None, *band]
+            error, reach = error_and_reach(terms, slope, random)
+            values = [n / block, slope, error, slope - reach, slope + reach]
         return pa.table(
             {name: series[name][:1] for name in by}
             | {"n": [n]}
@@ -140,3 +155,31 @@ def block_bootstrap(
     pairs = df.select(*by, order, F.col(x).cast("double"), F.col(y).cast("double"))
     bands = pairs.groupBy(*by).applyInArrow(resample, schema)
     return bands.where((F.col("n") >= 3) & F.col("slope").isNotNull())
+
+
+def pooled_slope(df: DataFrame, y: str, x: str, by: Sequence[str]) -> DataFrame:
+    """One slope for all series, each with an intercept of its own, and errors clustered by series.
+
+    Clustering allows for any dependence within a series. The single row has ``n_series``, ``n``,
+    ``slope``, the ``r_squared`` within series, ``slope_se`` and the ``p_value`` of a t test with
+    one degree of freedom less than there are series.
+    """
+    n = F.count("*")
+    moments = materialize(
+        df.groupBy(*by).agg(
+            n.alias("n"),
+            (n * F.var_pop(x)).alias("xx"),
+            (n * F.covar_pop(x, y)).alias("xy"),
+            F.when(varies(F.min(y), F.max(y)), n * F.var_pop(y)).otherwise(0.0).alias("yy"),
+        )
+    ).withColumn("xy", F.when(F.col("yy") > 0, F.col("xy")).otherwise(0.0))
+    slope = ratio(F.sum("xy"), F.sum("xx"))
+    scores = F.col("xy") - F.col("common") * F.col("xx")
+    fit = lookup(moments, moments.agg(slope.alias("common"))).agg(
+        n.alias("n_series"),
+        total("n").alias("n"),
+        slope.alias("slope"),
+        ratio(slope * F.sum("xy"), F.sum("yy")).alias("r_squared"),
+        ratio(F.sqrt(F.sum(scores * scores) * ratio(n, n - 1)), F.sum("xx")).alias("slope_se"),
+    )
+    return fit.withColumn("p_value", t_p_value(ratio("slope", "slope_se"), F.col("n_series") - 1))

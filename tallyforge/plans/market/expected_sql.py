@@ -186,6 +186,50 @@ FROM (SELECT market_id, n, slope, robust_se AS slope_se, slope / nullif(robust_s
       FROM fits JOIN errors USING (market_id))
 """
 
+VALUATION_ACROSS_MARKETS = f"""{_MARKETS},
+own_fits AS ({VALUATION_NEWEY_WEST}),
+centred AS (
+    SELECT market_id, cape - avg(cape) OVER market AS d,
+           forward_return - avg(forward_return) OVER market AS e
+    FROM observations SEMI JOIN own_fits USING (market_id)
+    WINDOW market AS (PARTITION BY market_id)
+),
+residuals AS (
+    SELECT *, sum(d * e) OVER () / sum(d * d) OVER () AS common, e - common * d AS residual
+    FROM centred
+),
+pooled AS (
+    SELECT count(DISTINCT market_id) AS n_markets, count(*) AS n_observations,
+           (SELECT count(*) FROM own_fits WHERE slope < 0) AS negative_markets,
+           (SELECT count(*) FROM own_fits WHERE slope < 0 AND p_value < 0.05)
+               AS significant_markets,
+           max(common) AS pooled_slope,
+           1 - sum(residual * residual) / nullif(sum(e * e), 0) AS within_r_squared,
+           (SELECT sqrt(sum(score * score) * count(*) / nullif(count(*) - 1, 0))
+            FROM (SELECT sum(d * residual) AS score FROM residuals GROUP BY market_id))
+               / sum(d * d) AS slope_se
+    FROM residuals
+)
+SELECT *, {t_tail("pooled_slope / nullif(slope_se, 0)", "n_markets - 1")} AS p_value FROM pooled
+"""
+
+UNDERWATER_SPELLS = f"""{_MARKETS},
+priced AS (
+    SELECT *, count(*) FILTER (drawdown = 0) OVER (PARTITION BY market_id ORDER BY month) AS spell
+    FROM moves WHERE real_price IS NOT NULL
+),
+spells AS (
+    SELECT market_id, min(month) AS peak_month, max(month) AS last_month,
+           first(month ORDER BY real_price, month) AS trough_month,
+           min(real_price) / max(real_price) - 1 AS depth,
+           lead(min(month)) OVER (PARTITION BY market_id ORDER BY spell) AS recovery_month
+    FROM priced GROUP BY market_id, spell
+)
+SELECT market_id, peak_month, trough_month, recovery_month, depth,
+       date_diff('month', peak_month, coalesce(recovery_month, last_month))::INT AS duration_months
+FROM spells WHERE last_month > peak_month
+"""
+
 VALUATION_BACKTEST = f"""{_MARKETS},
 forecasts AS (
     SELECT now.market_id, now.forward_return AS actual, avg(past.forward_return) AS baseline,

@@ -58,6 +58,32 @@ def worst_drawdown(months: DataFrame) -> DataFrame:
     )
 
 
+def underwater_spells(months: DataFrame) -> DataFrame:
+    """Every run of months below the highest real price so far: its peak, trough and recovery.
+
+    Equalling the peak is a recovery. A spell that the history ends in has no ``recovery_month``,
+    and lasts to its last month.
+    """
+    depth, month = F.col("depth"), F.col("month")
+    falls = months.dropna(subset="real_price").withColumns(
+        {"depth": drawdown("real_price", by_month()), "next_month": F.lead(month).over(by_month())}
+    )
+    latest_peak = F.max(F.when(depth == 0, month)).over(so_far(by_month()))
+    recovery = F.max_by("next_month", month)
+    duration = F.months_between(F.coalesce(recovery, F.max(month)), "peak_month").cast("int")
+    return (
+        falls.withColumn("peak_month", latest_peak)
+        .where(depth != 0)
+        .groupBy("market_id", "peak_month")
+        .agg(
+            key_of_min(month, "real_price").alias("trough_month"),
+            recovery.alias("recovery_month"),
+            F.min_by(depth, "real_price").alias("depth"),
+            duration.alias("duration_months"),
+        )
+    )
+
+
 def snapshot(months: DataFrame) -> DataFrame:
     """The latest value of each reading; they lag by different spans, so each is found alone."""
     return (

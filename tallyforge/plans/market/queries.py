@@ -43,6 +43,11 @@ def market_worst_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.worst_drawdown(_months(spark, data_dir))
 
 
+def market_underwater_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stretch below a real peak, with its depth and the months that recovery took."""
+    return performance.underwater_spells(_months(spark, data_dir))
+
+
 def market_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most recent real price, volatility and drawdown that each market has reported."""
     return performance.snapshot(_months(spark, data_dir))
@@ -95,6 +100,11 @@ def market_valuation_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     return valuation.valuation_bootstrap(_months(spark, data_dir))
 
 
+def market_valuation_across_markets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the valuation slope holds across markets, and in how many of them."""
+    return valuation.valuation_across_markets(_months(spark, data_dir))
+
+
 def market_valuation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well valuation would have forecast returns for someone who could not see ahead."""
     return valuation.valuation_backtest(_months(spark, data_dir))

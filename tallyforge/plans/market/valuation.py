@@ -11,9 +11,16 @@ from pyspark.sql import functions as F
 
 from tallyforge.functions.numbers import ratio
 from tallyforge.functions.series import starts_stride, whole
+from tallyforge.operators.joins import lookup
 from tallyforge.operators.regression import fit_line, line_points, line_value
-from tallyforge.operators.serial_regression import block_bootstrap, newey_west, walk_forward
+from tallyforge.operators.serial_regression import (
+    block_bootstrap,
+    newey_west,
+    pooled_slope,
+    walk_forward,
+)
 from tallyforge.plans.market.panel import MONTHS_PER_YEAR, by_month
+from tallyforge.sources.workspace import materialize
 
 HORIZON_MONTHS = 120
 MIN_OBSERVATIONS = 3
@@ -68,7 +75,10 @@ def valuation_newey_west(months: DataFrame, horizon: int = HORIZON_MONTHS) -> Da
 def valuation_bootstrap(
     months: DataFrame, horizon: int = HORIZON_MONTHS, replicates: int = 1000, seed: int = 42
 ) -> DataFrame:
-    """A 95% band around the slope, from resampling blocks as long as the horizon."""
+    """A 95% band around the slope, from resampling blocks as long as the horizon.
+
+    A history of one horizon or less holds a single independent outcome, so its band is unbounded.
+    """
     observations = with_forward_return(months, horizon)
     bands = block_bootstrap(
         observations, block=horizon, replicates=replicates, seed=seed, **_SERIES
@@ -76,6 +86,29 @@ def valuation_bootstrap(
     return bands.withColumn("excludes_zero", (F.col("ci_low") > 0) | (F.col("ci_high") < 0))
 
 
+def valuation_across_markets(
+    months: DataFrame, horizon: int = HORIZON_MONTHS, significance: float = 0.05
+) -> DataFrame:
+    """One slope over all markets that have their own, and how many of those point downwards."""
+    fits = materialize(valuation_newey_west(months, horizon))
+    falls = F.col("slope") < 0
+    agreeing = fits.agg(
+        F.count_if(falls).alias("negative_markets"),
+        F.count_if(falls & (F.col("p_value") < significance)).alias("significant_markets"),
+    )
+    observations = with_forward_return(months, horizon).join(fits, "market_id", "left_semi")
+    common = pooled_slope(observations, "forward_return", "cape", ["market_id"])
+    return lookup(common, agreeing).select(
+        F.col("n_series").alias("n_markets"),
+        F.col("n").alias("n_observations"),
+        *agreeing.columns,
+        F.col("slope").alias("pooled_slope"),
+        F.col("r_squared").alias("within_r_squared"),
+        "slope_se",
+        "p_value",
+    )
+
+
 def valuation_backtest(months: DataFrame, horizon: int = HORIZON_MONTHS) -> DataFrame:
     """Whether the line, refitted each month on outcomes known by then, beats their plain mean."""
     forecasts = walk_forward(

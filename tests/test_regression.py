@@ -7,6 +7,7 @@ import pytest
 from tallyforge.operators.regression import correlation_matrix, fit_controlled, fit_line
 from tallyforge.operators.serial_regression import block_bootstrap, newey_west, walk_forward
 from tallyforge.plans.market import queries as market
+from tallyforge.plans.market.valuation import HORIZON_MONTHS, valuation_bootstrap
 from tests.helpers import rows_of
 
 
@@ -102,8 +103,27 @@ def test_valuation_bands_surround_the_fitted_slope_and_repeat(spark, request, da
     for band in bands.collect():
         fit = fits[band.market_id]
         assert (band.n, band.slope) == (fit.n, pytest.approx(fit.slope))
-        if band.n < 240:
-            assert band.ci_low is band.ci_high is band.excludes_zero is None
-        else:
-            assert band.ci_low < band.slope < band.ci_high
-            assert 0.5 < band.slope_se / fit.slope_se < 3
+        assert band.n_blocks == band.n / 120 and band.ci_low < band.slope < band.ci_high
+        if band.n <= 120:
+            assert (band.ci_low, band.ci_high, band.excludes_zero) == (-np.inf, np.inf, False)
+        if band.n >= 240:
+            plain_error = band.slope_se * np.sqrt(2 / 3 * (1 - 1 / band.n_blocks))
+            assert 0.5 < plain_error / fit.slope_se < 3
+
+
+@pytest.mark.parametrize("size", [150, 240, 480, 1200])
+def test_valuation_bands_cover_a_true_slope_of_zero(spark, size):
+    """Valuation wanders slowly, and has nothing to do with the random walk of prices."""
+    draw, n_markets, length = np.random.default_rng(size), 300, size + HORIZON_MONTHS
+    cape = draw.normal(size=(length, n_markets))
+    cape[0] /= np.sqrt(1 - 0.99**2)
+    for month in range(1, length):
+        cape[month] += 0.99 * cape[month - 1]
+    prices = np.exp(np.cumsum(draw.normal(0, 0.04, cape.shape), axis=0))
+    month, market_id = np.divmod(np.arange(cape.size), n_markets)
+    columns = {"cape": cape.ravel(), "real_price": prices.ravel()}
+    bands = valuation_bootstrap(frame(spark, market_id=market_id, month=month, **columns)).collect()
+    assert [band.n for band in bands] == [size] * n_markets
+    false_signals = np.mean([band.excludes_zero for band in bands])
+    assert false_signals <= 0.1
+    assert size < 1200 or false_signals >= 0.01
