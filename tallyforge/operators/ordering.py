@@ -8,14 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyforge.functions.columns import ColumnOrName, as_column, sort_key
-from tallyforge.functions.series import before, so_far, whole
+from tallyforge.functions.series import before, so_far
 from tallyforge.operators.chunks import CHUNK, Chunks
 from tallyforge.operators.joins import lookup
 from tallyforge.sources.workspace import materialize
 
-# A table of distinct values that is measured to be no longer than this is sorted in one task.
-FEW_VALUES = 50_000
-
 
 def running_totals(
     df: DataFrame,
@@ -88,18 +85,13 @@ def running_peaks(
 
 
 def cumulative_counts(
-    df: DataFrame,
-    value: ColumnOrName,
-    counts: Mapping[str, Column],
-    by: Sequence[str] = (),
-    few_values: int = FEW_VALUES,
+    df: DataFrame, value: ColumnOrName, counts: Mapping[str, Column], by: Sequence[str] = ()
 ) -> DataFrame:
     """One row per group and distinct non-null ``value``: the basis of exact ranks and medians.
 
     Each aggregate in ``counts`` gives three columns: ``<name>`` for the value's own rows,
     ``<name>_through`` for those up to and including it, and ``<name>_total`` for the group's.
-    ``df`` is read once. Most measures have few distinct values, and a plain window serves; beyond
-    ``few_values`` they go through :func:`running_totals`.
+    ``df`` is read once, and the distinct values go through :func:`running_totals`.
     """
     value = as_column(value)
     per_value = materialize(
@@ -107,12 +99,6 @@ def cumulative_counts(
         .groupBy(*by, value.alias("value"))
         .agg(*(count.alias(name) for name, count in counts.items()))
     )
-    if per_value.count() <= few_values:
-        ascending = Window.partitionBy(*by).orderBy("value")
-        return per_value.withColumns(
-            {f"{name}_through": F.sum(name).over(so_far(ascending)) for name in counts}
-            | {f"{name}_total": F.sum(name).over(whole(ascending)) for name in counts}
-        )
     through = running_totals(per_value, ["value"], {f"{name}_through": name for name in counts}, by)
     totals = per_value.groupBy(*by).agg(*(F.sum(name).alias(f"{name}_total") for name in counts))
     return lookup(through, totals, by)

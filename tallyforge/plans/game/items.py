@@ -9,7 +9,7 @@ from tallyforge.functions.numbers import percent, ratio
 from tallyforge.functions.significance import proportion_p_value, wilson_interval
 from tallyforge.functions.text import tidy_text
 from tallyforge.functions.times import week_start
-from tallyforge.operators.ordering import first_per_key
+from tallyforge.operators.ordering import cumulative_counts, first_per_key
 from tallyforge.operators.sql import run_sql
 from tallyforge.operators.summaries import with_share
 from tallyforge.sources.workspace import materialize
@@ -22,21 +22,9 @@ UNDERPOWERED_FROM = 0.45
 # The lead in win rate of premium over free items above which the game reads as pay-to-win.
 PAY_TO_WIN_GAP = 0.03
 
-_WIN_RATES = """
-SELECT item_equipped AS item, count(*) AS n, 100 * sum(won) / count(*) AS win_pct
-FROM matches
-GROUP BY item_equipped
-"""
-
-# Item names are free text and may be countless, so only the distinct win rates are put in order.
 _RANKED_RATES = """
-WITH per_rate AS (
-    SELECT win_pct, sum(count(*)) OVER (ORDER BY win_pct DESC) - count(*) AS items_above
-    FROM win_rates
-    GROUP BY win_pct
-)
-SELECT item, n, win_pct, CAST(items_above + 1 AS INT) AS power_rank
-FROM win_rates JOIN per_rate USING (win_pct)
+SELECT item, n, win_pct, CAST(items_total - items_through + 1 AS INT) AS power_rank
+FROM win_rates JOIN per_rate ON win_pct = value
 """
 
 
@@ -111,11 +99,15 @@ def premium_gap(matches: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def item_rank(matches: DataFrame) -> DataFrame:
-    """Items ranked by win rate, in SQL; equal rates share a rank and leave a gap."""
-    spark = matches.sparkSession
-    tidied = matches.withColumn("item_equipped", tidy_text("item_equipped"))
-    win_rates = materialize(run_sql(spark, _WIN_RATES, {"matches": tidied}))
-    return run_sql(spark, _RANKED_RATES, {"win_rates": win_rates})
+    """Items ranked by win rate; equal rates share a rank and leave a gap.
+
+    Item names are free text and may be countless, so ranks come from counts per distinct rate.
+    """
+    results = item_results(matches).select("item_name", "matches", percent("wins", "matches"))
+    win_rates = materialize(results.toDF("item", "n", "win_pct"))
+    per_rate = cumulative_counts(win_rates, "win_pct", {"items": F.count("*")})
+    tables = {"win_rates": win_rates, "per_rate": per_rate}
+    return run_sql(matches.sparkSession, _RANKED_RATES, tables)
 
 
 def control_chart(matches: DataFrame, sigmas: float = 3) -> DataFrame:

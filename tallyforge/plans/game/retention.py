@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.functions.aggregates import total
 from tallyforge.functions.numbers import percent, ratio
-from tallyforge.functions.series import so_far, whole
 from tallyforge.functions.times import week_start
 from tallyforge.operators.joins import attach_totals, lookup, stack
+from tallyforge.operators.ordering import running_totals
 from tallyforge.plans.game.audience import count_installs
 from tallyforge.sources.workspace import materialize
 
@@ -107,13 +107,15 @@ def churn_survival(sessions: DataFrame, quiet_days: int = 14) -> DataFrame:
         .count()
     )
     gone = F.datediff("data_end", "last_seen") > quiet_days
-    exits = (
+    exits = materialize(
         lookup(lifetimes, lifetimes.agg(F.max("last_seen").alias("data_end")))
         .groupBy("day")
         .agg(total("count", gone).alias("churned"), total("count", ~gone).alias("censored"))
     )
-    by_day, leaving = Window.orderBy("day"), F.col("churned") + F.col("censored")
-    at_risk = F.sum(leaving).over(whole(by_day)) - F.sum(leaving).over(so_far(by_day)) + leaving
-    table = exits.select("day", at_risk.alias("at_risk"), "churned", "censored")
+    leaving = F.col("churned") + F.col("censored")
+    table = materialize(running_totals(exits, [-F.col("day")], {"at_risk": leaving}))
+    # The product is a running sum of logarithms. Only on the last day can everyone left churn.
     staying = 1 - ratio("churned", "at_risk")
-    return table.withColumn("survival", F.product(staying).over(so_far(by_day)))
+    summed = running_totals(table, ["day"], {"log_survival": F.log(staying)})
+    survival = F.when(staying > 0, F.exp("log_survival")).otherwise(0.0)
+    return summed.select("day", "at_risk", "churned", "censored", survival.alias("survival"))

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tallyforge.operators.cleaning import fill_with_median
 from tallyforge.operators.ordering import (
-    FEW_VALUES,
     cumulative_counts,
     first_per_key,
     running_peaks,
@@ -75,12 +74,17 @@ def test_running_totals_hold_with_the_partition_count_of_a_large_cluster(spark):
         assert numbered.agg(F.count_if(F.col("place") == expected)).first()[0] == 60_000
 
 
-def test_cumulative_counts_agree_on_both_paths(spark, events):
-    rows, counts = table(spark, EVENTS, events), {"n": F.count("*")}
-    few = cumulative_counts(rows, "step", counts, ["owner"])
-    many = cumulative_counts(rows, "step", counts, ["owner"], few_values=0)
-    assert few.columns == many.columns
-    assert rows_of(few) == rows_of(many)
+def test_cumulative_counts_equal_plain_counting(spark, events):
+    found = cumulative_counts(table(spark, EVENTS, events), "step", {"n": F.count("*")}, ["owner"])
+    counts = Counter((owner, step) for _, owner, step, _ in events if step is not None)
+
+    def through(owner, limit):
+        return sum(n for (other, step), n in counts.items() if other == owner and step <= limit)
+
+    assert found.columns == ["owner", "value", "n", "n_through", "n_total"]
+    assert Counter(rows_of(found)) == Counter(
+        (*key, n, through(*key), through(key[0], 2)) for key, n in counts.items()
+    )
 
 
 def test_medians_are_exact_and_interpolated(spark):
@@ -92,7 +96,7 @@ def test_medians_are_exact_and_interpolated(spark):
 
 
 def test_the_median_stays_exact_with_many_distinct_values(spark):
-    size = 2 * FEW_VALUES
+    size = 100_000
     squares = spark.range(size).select((F.col("id") * F.col("id")).alias("v"))
     assert exact_median(squares, "v").first()[0] == statistics.median(n * n for n in range(size))
 
