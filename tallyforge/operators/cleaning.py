@@ -12,11 +12,9 @@ from tallyforge.functions.aggregates import total
 from tallyforge.functions.numbers import Bounds, is_outside, null_outside
 from tallyforge.functions.text import tidy_text
 from tallyforge.functions.times import TimeFormat, parse_time
-from tallyforge.operators.joins import broadcast_if_small, lookup
+from tallyforge.operators.joins import broadcast_if_small, lookup, stack
 from tallyforge.operators.summaries import approximate_median, exact_median
 
-CHANGES = "_changes"
-
 
 @dataclass(frozen=True)
 class CleaningRules:
@@ -44,34 +42,44 @@ class CleaningRules:
             | {name: F.coalesce(name, F.lit(value)) for name, value in self.fills.items()}
         )
 
-    def clean(self, raw: DataFrame) -> DataFrame:
-        """Drop repeats and apply the value rules.
+    def clean(self, raw: DataFrame, *columns: str) -> DataFrame:
+        """Drop repeats and apply the value rules; see :func:`unique_rows` for ``columns``.
 
-        With a key, only the columns that a later step uses are scanned and shuffled. Without
-        one, repeats are judged on the raw values: rows that cleaning makes equal all stay.
+        Without a key, repeats are judged on raw values: rows that cleaning makes equal all stay.
         """
         if self.key:
-            return self.fix_values(raw).dropDuplicates(list(self.key))
-        return self.fix_values(raw.distinct())
+            return unique_rows(self.fix_values(raw), self.key, columns)
+        return self.fix_values(raw.distinct()).select(*(columns or raw.columns))
+
+    def count_changes(self, raw: DataFrame, cleaned: DataFrame) -> DataFrame:
+        """One row: ``clean_rows``, and how many of their values each kind of rule touched.
 
-    def clean_with_changes(self, raw: DataFrame) -> DataFrame:
-        """Clean, and record in a ``_changes`` struct how many values each kind of rule touched."""
+        Of the raw rows, only those that a rule touches are shuffled to drop their repeats.
+        """
         touched = {
             "names_changed": [tidy_text(name) != F.col(name) for name in self.names],
-            "null_times": [parse_time(*rule).isNull() for rule in self.times.items()],
             "values_nulled": [is_outside(*rule) for rule in self.bounds.items()],
             "values_filled": [F.isnull(name) for name in self.fills],
         }
         changes = F.struct(*(_count_true(flags).alias(kind) for kind, flags in touched.items()))
-        return self.fix_values(raw.distinct().withColumn(CHANGES, changes))
+        flagged = raw.select(*(self.key or raw.columns), F.inline(F.array(changes)))
+        changed = flagged.where(F.greatest(*touched) > 0).distinct().select(*touched)
+        untimed = _count_true(map(F.isnull, self.times)).alias("null_times")
+        counts = ["clean_rows", "names_changed", "null_times", "values_nulled", "values_filled"]
+        both = stack([changed, cleaned.select(F.lit(1).alias("clean_rows"), untimed)])
+        return both.agg(*(total(name).alias(name) for name in counts))
 
 
-def count_changes(cleaned: DataFrame) -> DataFrame:
-    """Sum up what :meth:`CleaningRules.clean_with_changes` recorded, beside ``clean_rows``."""
-    changes = cleaned.select(f"{CHANGES}.*")
-    return changes.agg(
-        F.count("*").alias("clean_rows"), *(total(name).alias(name) for name in changes.columns)
-    )
+def unique_rows(df: DataFrame, key: Sequence[str], columns: Sequence[str] = ()) -> DataFrame:
+    """One row per ``key``, where rows that share it are copies: the key and ``columns``, or all.
+
+    Text can be hashed only as part of a grouping key; as a value, it makes Spark sort the table on
+    both sides of the shuffle. So text joins the key. Spark still prunes the other columns that no
+    later step uses, but unused text has to be left out of ``columns``.
+    """
+    rows = df.select(*key, *columns) if columns else df
+    texts = [name for name, kind in rows.dtypes if kind == "string" and name not in key]
+    return rows.dropDuplicates([*key, *texts])
 
 
 def compute_once(df: DataFrame, name: str, value: Column) -> DataFrame:
@@ -99,14 +107,18 @@ def drop_outside(df: DataFrame, name: str, bounds: Bounds) -> DataFrame:
 
 
 def fill_with_median(
-    df: DataFrame, name: str, by: Sequence[str] = (), exact: bool = True
+    df: DataFrame,
+    name: str,
+    by: Sequence[str] = (),
+    exact: bool = True,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Fill a column's nulls with the median of its other values, overall or per ``by`` group.
 
     Nulls stay where a group has no values, and on rows with a null in ``by``. ``exact=False``
-    takes the medians from a sketch.
+    takes the medians from a sketch, and ``source`` from a narrower table of the same rows.
     """
-    medians = (exact_median if exact else approximate_median)(df, name, by)
+    medians = (exact_median if exact else approximate_median)(source or df, name, by)
     if not by:
         return df.withColumn(name, F.coalesce(name, F.lit(medians.first()["median"])))
     medians = medians.dropna(subset=list(by)).withColumnRenamed("median", "_median")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyforge.functions.aggregates import percent_where, total
 from tallyforge.functions.numbers import percent
 from tallyforge.functions.series import so_far
+from tallyforge.operators.cleaning import unique_rows
 from tallyforge.operators.joins import lookup
 from tallyforge.operators.ordering import running_peaks, running_totals, top_rows
 from tallyforge.operators.sql import run_sql
@@ -128,18 +129,19 @@ def running_balance(log: DataFrame) -> DataFrame:
     A bot's rows are spread over many tasks. Where to split them is learnt from the log itself,
     which takes no shuffle.
     """
-    entries = _entries(log).select("txn_id", "player_id", "txn_time", "amount")
-    return running_totals(entries, _LEDGER_ORDER, {"wallet_balance": "amount"}, ["player_id"], log)
+    balance = {"wallet_balance": "amount"}
+    return running_totals(_entries(log), _LEDGER_ORDER, balance, ["player_id"], guide=log)
 
 
 def top_wallets(log: DataFrame, k: int = 8) -> DataFrame:
     """The k players with the highest final balance, and the peak that each reached.
 
-    A final balance is a plain sum, so only those k players' rows are ever put in order.
+    A final balance is a plain sum, so only those k players' rows are ever put in order. The log is
+    read twice: to find them, and to set their rows aside.
     """
     richest = run_sql(log.sparkSession, _RICHEST_PLAYERS, {"ledger": _entries(log)}, {"players": k})
     theirs = log.where(F.col("player_id").isin([row.player_id for row in richest.collect()]))
-    peaks = running_peaks(_entries(theirs), _LEDGER_ORDER, "amount", ["player_id"], guide=theirs)
+    peaks = running_peaks(materialize(_entries(theirs)), _LEDGER_ORDER, "amount", ["player_id"])
     return top_rows(peaks, [F.desc("total"), F.asc("player_id")], k).select(
         "position",
         "player_id",
@@ -150,7 +152,7 @@ def top_wallets(log: DataFrame, k: int = 8) -> DataFrame:
 
 
 def _entries(log: DataFrame) -> DataFrame:
-    return _timed(log.dropDuplicates(["txn_id"]))
+    return _timed(unique_rows(log, ["txn_id"], ["player_id", "txn_time", "amount"]))
 
 
 def _timed(ledger: DataFrame) -> DataFrame:

@@ -347,3 +347,51 @@ FROM (SELECT *, unnest(['all', 'channel'] || if(platform IS NULL, [], ['platform
       FROM profiles)
 GROUP BY 1, 2, 3
 """
+
+AB_TEST_DESIGN = f"""{CLEAN_GAME},
+per_player AS (
+    SELECT player_id, 'net_coins' AS metric, sum(amount)::DOUBLE AS value
+    FROM entries WHERE txn_time IS NOT NULL GROUP BY player_id
+    UNION SELECT player_id, 'd1_retained', 1 FROM sessions WHERE day_since_install = 1
+    UNION SELECT player_id, 'd7_retained', 1 FROM sessions WHERE day_since_install = 7
+    UNION SELECT player_id, 'is_payer', 1 FROM purchases
+    UNION SELECT player_id, 'revenue_usd', sum(usd_amount) FROM purchases GROUP BY player_id
+),
+roles (metric, role) AS (
+    VALUES ('net_coins', 'target'), ('d1_retained', 'target'), ('d7_retained', 'guardrail'),
+           ('is_payer', 'guardrail'), ('revenue_usd', 'guardrail')
+),
+filled AS (
+    SELECT metric, coalesce(value, 0) AS value
+    FROM (SELECT player_id, metric FROM players, roles)
+    LEFT JOIN per_player USING (player_id, metric)
+)
+SELECT metric, role, count(value) AS n_players, avg(value) AS baseline,
+       stddev_samp(value) AS std_dev,
+       2 * pow(2.801585218 * std_dev / nullif(0.05 * baseline, 0), 2) AS players_per_arm,
+       2 * 2.801585218 * std_dev / sqrt(n_players) AS detectable_change
+FROM roles LEFT JOIN filled USING (metric)
+GROUP BY metric, role
+"""
+
+ITEM_SKILL_EFFECT = f"""{CLEAN_GAME},
+rated AS (
+    SELECT item_name, won,
+           5 * (coalesce(sum(won) OVER earlier, 0) + 1) // (count(*) OVER earlier + 2) AS stratum
+    FROM played WHERE match_time IS NOT NULL
+    WINDOW earlier AS (PARTITION BY player_id ORDER BY match_time, match_id
+                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+),
+fourfold AS (
+    SELECT item_name, sum(won) AS a, sum(1 - won) AS b,
+           sum(sum(won)) OVER alike - a AS c, sum(sum(1 - won)) OVER alike - b AS d,
+           sum(count(*)) OVER alike AS n
+    FROM rated WHERE item_name IS NOT NULL GROUP BY item_name, stratum
+    WINDOW alike AS (PARTITION BY stratum)
+)
+SELECT item_name, sum(a + b)::BIGINT AS matches, sum(a) / matches AS win_rate,
+       sum((a + b) * (a + c) / n) / matches AS expected_win_rate,
+       win_rate - expected_win_rate AS skill_adjusted_edge,
+       sum(a * d / n) / nullif(sum(b * c / n), 0) AS odds_ratio
+FROM fourfold GROUP BY item_name
+"""

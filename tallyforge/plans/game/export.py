@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tallyforge.operators import audit
 from tallyforge.plans.game import marts
 from tallyforge.plans.game.items import item_balance
-from tallyforge.plans.game.players import player_features
 from tallyforge.plans.game.tables import INPUTS, cleaning_report, deliver_clean_tables
 from tallyforge.plans.quality.checklist import CATEGORY_COLUMNS, measure_bounds_of
 from tallyforge.plans.star import StarExport, load_csv_inputs, publish
@@ -34,9 +33,7 @@ def export_game_star(spark: SparkSession, input_dir: str, output_dir: str) -> St
             "fact_daily_economy": lambda: fact,
             "dim_date": lambda: marts.dim_date(fact),
             "dim_item": lambda: item_balance(matches, clean["items"]),
-            "dim_player": lambda: marts.dim_player(
-                player_features(clean["game_players"], *events), sessions
-            ),
+            "dim_player": lambda: marts.dim_player(clean["game_players"], *events),
         }
         spelled = [place for place in CATEGORY_COLUMNS if place[0] in raw]
         repeats = F.col("raw_rows") - F.col("clean_rows")

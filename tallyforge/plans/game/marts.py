@@ -15,7 +15,7 @@ from tallyforge.operators.joins import align_totals, lookup, stack
 from tallyforge.plans.game.audience import daily_active
 from tallyforge.plans.game.economy import cumulative_net, daily_coins, sink_recovery_pct
 from tallyforge.plans.game.items import balance_verdict, item_results
-from tallyforge.plans.game.players import with_last_active_day
+from tallyforge.plans.game.players import with_early_matches, with_session_summary, with_spend
 
 
 def fact_daily_economy(
@@ -61,9 +61,12 @@ def dim_date(dated: DataFrame) -> DataFrame:
     return dated.select("date").withColumns(date_parts("date"))
 
 
-def dim_player(features: DataFrame, sessions: DataFrame) -> DataFrame:
+def dim_player(
+    players: DataFrame, sessions: DataFrame, matches: DataFrame, purchases: DataFrame
+) -> DataFrame:
     """Every player with attributes, early behaviour, spend in whole cents and last active day."""
-    return with_last_active_day(features, sessions).select(
+    active = with_session_summary(with_early_matches(players, matches), sessions)
+    return with_spend(active, purchases).select(
         "player_id",
         "install_date",
         "platform",

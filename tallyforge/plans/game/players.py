@@ -45,6 +45,21 @@ def with_early_sessions(
     )
 
 
+def with_session_summary(
+    players: DataFrame, sessions: DataFrame, last_day: int = LAST_EARLY_DAY
+) -> DataFrame:
+    """Add what :func:`with_early_sessions` and :func:`with_last_active_day` add, in one scan."""
+    is_early = F.col("day_since_install") <= last_day
+    return attach_totals(
+        players,
+        sessions,
+        "player_id",
+        early_sessions=F.count_if(is_early),
+        early_playmin=total("duration_min", is_early),
+        last_active_day=F.max("day_since_install"),
+    )
+
+
 def early_matches(
     players: DataFrame, matches: DataFrame, last_day: int = LAST_EARLY_DAY
 ) -> DataFrame:
@@ -53,6 +68,14 @@ def early_matches(
     return timed.where(elapsed_days("install_date", "match_time") <= last_day)
 
 
+def with_early_matches(
+    players: DataFrame, matches: DataFrame, last_day: int = LAST_EARLY_DAY
+) -> DataFrame:
+    """Add the number of :func:`early_matches`. Repeats are dropped here, among those alone."""
+    early = early_matches(players, matches, last_day)
+    return attach_totals(players, early, "player_id", early_matches=F.count_distinct("match_id"))
+
+
 def player_features(
     players: DataFrame,
     sessions: DataFrame,
@@ -60,13 +83,8 @@ def player_features(
     purchases: DataFrame,
     last_day: int = LAST_EARLY_DAY,
 ) -> DataFrame:
-    """The clean players with their early behaviour and their spend."""
-    active = attach_totals(
-        with_early_sessions(players, sessions, last_day),
-        early_matches(players, matches, last_day),
-        "player_id",
-        early_matches=F.count("*"),
-    )
+    """The clean players with their early behaviour and their spend; matches may hold repeats."""
+    active = with_early_sessions(with_early_matches(players, matches, last_day), sessions, last_day)
     return with_spend(active, purchases)
 
 

@@ -4,7 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyforge.plans.game import audience, economy, items, marts, payer_models, players, retention
+from tallyforge.plans.game import (
+    audience,
+    economy,
+    experiments,
+    items,
+    marts,
+    payer_models,
+    players,
+    retention,
+    skill,
+)
 from tallyforge.plans.game.export import export_game_star
 from tallyforge.plans.game.tables import INPUTS, GameTables, cleaning_report, deliver_clean_tables
 from tallyforge.plans.star import export_from_parquet
@@ -17,7 +27,7 @@ def _game(spark: SparkSession, data_dir: str) -> GameTables:
 
 
 def _features(game: GameTables) -> DataFrame:
-    return players.player_features(game.players, game.sessions, game.matches, game.purchases)
+    return players.player_features(game.players, game.sessions, game.match_log, game.payments)
 
 
 def _outcomes(game: GameTables) -> DataFrame:
@@ -53,22 +63,22 @@ def approx_active_players(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def game_flow_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the game mints more coins than it drains."""
-    return economy.flow_balance(_game(spark, data_dir).ledger)
+    return economy.flow_balance(_game(spark, data_dir).coins)
 
 
 def game_daily_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coins minted and drained each day, and the surplus that builds up."""
-    return economy.daily_flow(_game(spark, data_dir).ledger)
+    return economy.daily_flow(_game(spark, data_dir).coins)
 
 
 def game_wallet_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typical player's coin surplus, and how many players have one."""
-    return economy.wallet_pressure(_game(spark, data_dir).ledger)
+    return economy.wallet_pressure(_game(spark, data_dir).coins)
 
 
 def approx_wallet_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched percentiles of the players' coin surpluses, from the 1st to the 99th."""
-    return economy.wallet_quantiles(_game(spark, data_dir).ledger)
+    return economy.wallet_quantiles(_game(spark, data_dir).coins)
 
 
 def game_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,6 +108,11 @@ def game_item_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return items.item_rank(_game(spark, data_dir).matches)
 
 
+def game_item_skill_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each item's edge over the others among players of equal skill."""
+    return skill.item_skill_effect(_game(spark, data_dir).matches.drop("match_duration_min"))
+
+
 def game_item_control_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly win rates, flagged where an item drifts further from 50% than chance explains."""
     return items.control_chart(_game(spark, data_dir).matches)
@@ -139,7 +154,7 @@ def game_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def game_monetization(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many players pay, and what an install and a payer bring in."""
     game = _game(spark, data_dir)
-    return players.monetization(game.players, game.purchases)
+    return players.monetization(game.players, game.payments)
 
 
 def game_spender_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,6 +162,13 @@ def game_spender_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return players.spender_comparison(_features(_game(spark, data_dir)))
 
 
+def game_ab_test_design(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The players that an A/B test needs, and what it could detect, for five metrics."""
+    game = _game(spark, data_dir)
+    metrics = experiments.player_metrics(game.players, game.session_log, game.coins, game.payments)
+    return experiments.size_experiment(metrics)
+
+
 def game_one_hot_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's platform and acquisition channel as the 0/1 features that the models use."""
     return payer_models.one_hot_features(_game(spark, data_dir).players)
@@ -189,7 +211,7 @@ def game_lifetime_value_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def game_dim_player(spark: SparkSession, data_dir: str) -> DataFrame:
     """The player dimension."""
     game = _game(spark, data_dir)
-    return marts.dim_player(_features(game), game.session_log)
+    return marts.dim_player(game.players, game.sessions, game.match_log, game.payments)
 
 
 def game_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,14 +226,14 @@ def game_fact_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily economy fact, without the trip through CSV."""
     game = _game(spark, data_dir)
     return marts.fact_daily_economy(
-        game.ledger, game.timed_session_log, game.matches, game.purchases
+        game.coins, game.timed_session_log, game.match_times, game.payments
     )
 
 
 def game_kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six headline figures of the game dashboard."""
     game = _game(spark, data_dir)
-    return marts.kpi_cards(_outcomes(game), game.ledger, game.matches, game.purchases)
+    return marts.kpi_cards(_outcomes(game), game.coins, game.matches, game.payments)
 
 
 def game_kpi_slices(spark: SparkSession, data_dir: str) -> DataFrame:

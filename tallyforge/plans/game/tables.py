@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyforge.concurrency import for_each_name
 from tallyforge.functions.times import ISO_TIME, US_TIME
-from tallyforge.operators.cleaning import CleaningRules, count_changes, keep_readable_times
+from tallyforge.operators.cleaning import CleaningRules, keep_readable_times
 from tallyforge.operators.joins import stack
 from tallyforge.operators.ordering import first_per_key
 from tallyforge.sources.tables import Tables, list_entries, table_path
@@ -57,14 +57,15 @@ def listed_items(lists: DataFrame) -> DataFrame:
 class GameTables:
     """Cleaned views of the raw tables. Each is planned, and its inputs opened, on first use.
 
-    The ``_log`` views keep repeated rows. They save a shuffle wherever repeats cannot matter.
+    The ``_log`` views keep repeated rows. They save a shuffle wherever repeats cannot matter. The
+    event tables shuffle all their text, so there are narrower ones for jobs that need fewer.
     """
 
     def __init__(self, raw: Tables):
         self.raw = raw
 
-    def _clean(self, name: str) -> DataFrame:
-        return RULES[name].clean(self.raw[name])
+    def _clean(self, name: str, *columns: str) -> DataFrame:
+        return RULES[name].clean(self.raw[name], *columns)
 
     def _log(self, name: str) -> DataFrame:
         return RULES[name].fix_values(self.raw[name])
@@ -76,8 +77,8 @@ class GameTables:
 
     @cached_property
     def players(self) -> DataFrame:
-        """Each player once."""
-        return self._clean("game_players")
+        """Each player once. They are sorted by id alone, which the joins that follow reuse."""
+        return self._log("game_players").dropDuplicates(["player_id"])
 
     @cached_property
     def sessions(self) -> DataFrame:
@@ -89,16 +90,31 @@ class GameTables:
         """Each match once. Items stay as spelled: reports count first, then tidy each spelling."""
         return replace(RULES["game_matches"], names=()).clean(self.raw["game_matches"])
 
+    @cached_property
+    def match_times(self) -> DataFrame:
+        """Each match once, with only its time."""
+        return self._clean("game_matches", "match_time")
+
     @cached_property
     def ledger(self) -> DataFrame:
         """Each coin movement once."""
         return self._clean("game_ledger")
 
+    @cached_property
+    def coins(self) -> DataFrame:
+        """Each coin movement once, without its text columns."""
+        return self._clean("game_ledger", "player_id", "txn_time", "amount")
+
     @cached_property
     def purchases(self) -> DataFrame:
         """Each purchase once."""
         return self._clean("game_purchases")
 
+    @cached_property
+    def payments(self) -> DataFrame:
+        """Each purchase once, without its text columns."""
+        return self._clean("game_purchases", "player_id", "purchase_time", "usd_amount")
+
     @cached_property
     def session_log(self) -> DataFrame:
         """All session rows."""
@@ -128,12 +144,11 @@ class GameTables:
 def deliver_clean_tables(raw: Tables, folder: str) -> dict[str, DataFrame]:
     """Write the six cleaned tables as ``<folder>/<name>.parquet`` and return them from there.
 
-    The paths must be new. Each row records in ``_changes`` what cleaning did to it.
+    The paths must be new.
     """
 
     def deliver(name: str) -> DataFrame:
-        table = listed_items(raw["ref_lists"]) if name == "items" else raw[name]
-        return store(RULES[name].clean_with_changes(table), table_path(folder, name))
+        return store(RULES[name].clean(_input(raw, name)), table_path(folder, name))
 
     return for_each_name(raw["ref_lists"].sparkSession, RULES, deliver)
 
@@ -146,8 +161,12 @@ def cleaning_report(raw: Tables, delivered: Tables) -> DataFrame:
         for name in delivered
     )
     after = stack(
-        count_changes(table).withColumn("table_name", F.lit(name))
+        RULES[name].count_changes(_input(raw, name), table).withColumn("table_name", F.lit(name))
         for name, table in delivered.items()
     )
     sizes = before.groupBy("table_name").agg(F.count("*").alias("raw_rows"))
     return sizes.join(after, "table_name", "right").fillna(0, "raw_rows")
+
+
+def _input(raw: Tables, name: str) -> DataFrame:
+    return listed_items(raw["ref_lists"]) if name == "items" else raw[name]
