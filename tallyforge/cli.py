@@ -21,7 +21,7 @@ from tallyforge.session import build_session
 from tallyforge.sources.csv import write_csv
 from tallyforge.sources.mapping import CsvSource, mapped_table
 from tallyforge.sources.tables import RawTables, table_path
-from tallyforge.streaming.jobs import read_arrivals
+from tallyforge.streaming.jobs import merge_copies, read_arrivals
 
 _STORES = {"prescription-totals": PrescriptionTotals, "market-history": MarketHistory}
 
@@ -95,6 +95,8 @@ def _stream(args: Namespace) -> None:
     table = LIVE_TABLES[args.name](raw)
     folder = raw.path_of(table.source)
     arrivals = read_arrivals(spark, folder, table.source, args.input_format, args.files_per_batch)
+    if args.merge_copies:
+        arrivals = merge_copies(arrivals)
     table.start(arrivals, args.job_dir, args.every).awaitTermination()
 
 
@@ -193,6 +195,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job_dir", help="folder of the job's table and checkpoint")
     stream.add_argument("--every", metavar="INTERVAL", help='keep running, as in "1 minute"')
     stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--merge-copies", action="store_true", help="expect floods of one row")
 
     read = command("read", _read)
     read.add_argument("name", choices=[*_STORES, *LIVE_TABLES])

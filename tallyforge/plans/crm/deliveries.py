@@ -23,8 +23,11 @@ class PrescriptionTotals:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.prescriptions = KeyedTable(spark, join_path(folder, "prescriptions"), ["script_id"])
-        self.totals = KeyedTable(spark, join_path(folder, "totals"), _GRAIN)
+        def by_month(name: str, key: list[str]) -> KeyedTable:
+            return KeyedTable(spark, join_path(folder, name), key, F.col("script_month"))
+
+        self.prescriptions = by_month("prescriptions", ["script_month", "script_id"])
+        self.totals = by_month("totals", _GRAIN)
 
     def load(self, delivery: DataFrame, number: int, doctors: DataFrame) -> None:
         """Take in a numbered delivery of raw prescriptions; those seen before change nothing."""
@@ -34,8 +37,8 @@ class PrescriptionTotals:
     def store_unseen(self, delivery: DataFrame, number: int) -> None:
         """Add the delivery's valid prescriptions whose ``script_id`` is not stored yet.
 
-        Copies share their month, so only the months that the delivery spans are searched. Files
-        are sorted by month, which lets that search skip most of a long history.
+        Copies share their month, so only the months that the delivery spans are searched. Each
+        file holds one month, which lets that search skip most of a long history.
         """
         unseen = clean_prescriptions(delivery)
         if self.prescriptions.exists():
@@ -43,8 +46,7 @@ class PrescriptionTotals:
             span = delivery.agg(F.min(month), F.max(month)).first()
             stored = self.prescriptions.read_unmerged().where(F.col("script_month").between(*span))
             unseen = unseen.join(stored, "script_id", "left_anti")
-        numbered = unseen.withColumn("delivery", F.lit(number))
-        self.prescriptions.upsert(numbered.sortWithinPartitions("script_month"))
+        self.prescriptions.upsert(unseen.withColumn("delivery", F.lit(number)))
 
     def count_pending(self, doctors: DataFrame) -> None:
         """Add the stored but uncounted prescriptions to the totals, and write only those totals."""
@@ -52,14 +54,14 @@ class PrescriptionTotals:
         if self.totals.exists():
             stored = [self.totals.read()]
             counted = stored[0].agg(F.max("counted_through")).first()[0] or 0
-        pending = with_doctor_region(self.prescriptions.read_versioned(after=counted), doctors)
-        additions = pending.select(
-            *_GRAIN,
-            F.lit(1).alias("n_records"),
-            F.col("script_count").alias("scripts"),
-            F.col("delivery").alias("last_delivery"),
-            F.col(VERSION).alias("counted_through"),
+        pending = self.prescriptions.read_versioned(after=counted)
+        per_doctor = pending.groupBy("script_month", "hcp_id", "product_id").agg(
+            F.count("*").alias("n_records"),
+            F.sum("script_count").alias("scripts"),
+            F.max("delivery").alias("last_delivery"),
+            F.max(VERSION).alias("counted_through"),
         )
+        additions = with_doctor_region(per_doctor, doctors).drop("hcp_id")
         merged = (
             stack([additions, *stored])
             .groupBy(*_GRAIN)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.functions.numbers import null_placeholder
-from tallyforge.functions.times import require_date
+from tallyforge.functions.times import decade_label, require_date
 from tallyforge.sources.keyed_table import KeyedTable
 
 _KEY = ["market_id", "month"]
@@ -16,7 +16,7 @@ class MarketHistory:
     """Raw index rows by market and month, each with the ``action`` that last wrote it."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = KeyedTable(spark, folder, _KEY)
+        self.table = KeyedTable(spark, folder, _KEY, part=decade_label(F.year("month")))
 
     def create(self, index: DataFrame) -> None:
         """Store the first history; its rows are ``kept`` until a refresh covers them."""

@@ -1,38 +1,54 @@
-"""A Parquet table that takes upserts."""
+"""A partitioned Parquet table that takes upserts."""
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallyforge.sources.files import exists, join_path, list_names
+from tallyforge.sources.files import exists, join_path, list_names, read_text, size_of, write_text
 
 VERSION = "_version"
 
-_VERSION_FOLDER = re.compile(r"(\d{10})-(snapshot|changes)")
+_PART = "part"
+_LISTING = "_live.json"
+_KEY_BUCKETS = 16
 
 
 class KeyedTable:
-    """Rows by key, stored as a snapshot followed by numbered folders of changed rows.
+    """Rows by key, stored in parts. Each part is a base followed by folders of changed rows.
 
-    An upsert writes only the rows it changes, always to a new folder, and counts once Spark has
-    marked that folder finished. So a write that dies halfway is invisible and stored rows are
-    never at risk. After ``max_changes`` upserts the next one writes a new snapshot, which keeps
-    reads short; older folders are then unused and can be archived. One writer at a time.
+    ``part`` is an expression of the key, such as its month; by default it is a hash bucket. An
+    upsert writes only its own rows, to a new numbered folder, and counts once that folder has its
+    list of what is live. So a write that dies halfway is invisible and stored rows are never at
+    risk. One writer at a time.
+
+    A part with more than ``max_changes`` folders of changes has them merged, which keeps reads
+    short. Its base is rewritten only once the changes have reached half its size, so the cost of
+    upserts follows what they change. Folders that are no longer listed can be archived.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str], max_changes: int = 32):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        key: Sequence[str],
+        part: Column | None = None,
+        max_changes: int = 32,
+    ):
         self.spark = spark
         self.folder = str(folder)
         self.key = list(key)
+        self.part = F.pmod(F.hash(*key), _KEY_BUCKETS) if part is None else part
         self.max_changes = max_changes
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._live_folders())
+        return self._last_listing() is not None
 
     def read(self) -> DataFrame:
         """The current row of every key."""
@@ -40,45 +56,80 @@ class KeyedTable:
 
     def read_versioned(self, after: int = 0) -> DataFrame:
         """The current rows last written after version ``after``, with a ``_version`` column."""
-        live = self._live_folders()
-        if not live:
-            raise FileNotFoundError(f"nothing has been stored in {self.folder}")
-        recent = F.col(VERSION) > after
-        snapshot = self.spark.read.parquet(live[0]).where(recent)
-        if len(live) == 1:
-            return snapshot
-        changes = self.spark.read.schema(snapshot.schema).parquet(*live[1:]).where(recent)
-        return self._overlay(snapshot, changes if len(live) == 2 else self._latest(changes))
+        schema, parts = self._live()
+        recent = [[path for path in paths if _version_of(path) > after] for paths in parts.values()]
+        return self._merge(schema, recent).where(F.col(VERSION) > after)
 
     def read_unmerged(self) -> DataFrame:
         """The stored rows, replaced ones included. A plain scan; enough to test for a key."""
-        return self.spark.read.parquet(*self._live_folders()).drop(VERSION)
+        schema, parts = self._live()
+        every_path = [path for paths in parts.values() for path in paths]
+        return self._scan(schema, every_path).drop(VERSION)
 
     def upsert(self, rows: DataFrame) -> None:
-        """Insert or replace whole rows; ``rows`` must hold each key at most once."""
-        version = 1 + max((int(found[1]) for found in self._version_folders()), default=0)
-        rows = rows.withColumn(VERSION, F.lit(version).cast("bigint"))
-        n_live = len(self._live_folders())
-        kind = "changes" if 0 < n_live <= self.max_changes else "snapshot"
-        if n_live and kind == "snapshot":
-            rows = self._overlay(self.read_versioned(), rows)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(join_path(self.folder, f"{version:010d}-{kind}"))
-
-    def _version_folders(self) -> list[re.Match]:
-        matches = map(_VERSION_FOLDER.fullmatch, list_names(self.spark, self.folder))
-        return [found for found in matches if found]
-
-    def _live_folders(self) -> list[str]:
-        """The last finished snapshot and the finished changes after it, oldest first."""
-        live = []
-        for found in reversed(self._version_folders()):
-            path = join_path(self.folder, found[0])
-            if exists(self.spark, join_path(path, "_SUCCESS")):
-                live.insert(0, path)
-                if found[2] == "snapshot":
-                    break
-        return live
+        """Insert or replace whole rows; ``rows`` must hold each key at most once.
+
+        Without rows nothing is written, except that a new table is created empty.
+        """
+        is_new, version = not self.exists(), 1 + max(self._versions(), default=0)
+        rows = rows.withColumn(VERSION, F.lit(version).cast("bigint")).persist()
+        try:
+            if not rows.count() and not is_new:
+                return
+            parts = self._commit(version, rows, {} if is_new else self._live()[1])
+        finally:
+            rows.unpersist()
+        if due := {name: run for name, paths in parts.items() if (run := self._to_merge(paths))}:
+            kept = parts | {name: parts[name][: -len(run)] for name, run in due.items()}
+            self._commit(version + 1, self._merge(rows.schema, list(due.values())), kept)
+
+    def _commit(
+        self, version: int, rows: DataFrame, parts: dict[str, list[str]]
+    ) -> dict[str, list[str]]:
+        """Write rows as a version, and list its folders after the given ones of each part."""
+        name = f"{version:010d}"
+        folder = join_path(self.folder, name)
+        rows.select("*", self.part.alias(_PART)).write.partitionBy(_PART).parquet(folder)
+        written = [part for part in list_names(self.spark, folder) if part.startswith(f"{_PART}=")]
+        parts = parts | {part: [*parts.get(part, []), join_path(name, part)] for part in written}
+        listing = {"schema": rows.schema.jsonValue(), "parts": parts}
+        write_text(self.spark, join_path(folder, _LISTING), json.dumps(listing))
+        return parts
+
+    def _to_merge(self, paths: list[str]) -> list[str]:
+        """Those of a part's folders that are due to become one."""
+        if len(paths) - 1 <= self.max_changes:
+            return []
+        base, *changes = (size_of(self.spark, join_path(self.folder, path)) for path in paths)
+        return paths if 2 * sum(changes) >= base else paths[1:]
+
+    def _versions(self) -> list[int]:
+        names = list_names(self.spark, self.folder)
+        return [int(name) for name in names if re.fullmatch(r"\d{10}", name)]
+
+    def _last_listing(self) -> str | None:
+        paths = (join_path(self.folder, f"{n:010d}", _LISTING) for n in reversed(self._versions()))
+        return next((path for path in paths if exists(self.spark, path)), None)
+
+    def _live(self) -> tuple[StructType, dict[str, list[str]]]:
+        """The table's schema, and each part's live folders from the oldest to the newest."""
+        path = self._last_listing()
+        if path is None:
+            raise FileNotFoundError(f"nothing has been stored in {self.folder}")
+        listing = json.loads(read_text(self.spark, path))
+        return StructType.fromJson(listing["schema"]), listing["parts"]
+
+    def _scan(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*(join_path(self.folder, p) for p in paths))
+
+    def _merge(self, schema: StructType, runs: Sequence[Sequence[str]]) -> DataFrame:
+        """The newest row of each key. The first folder of each run is filtered, not aggregated."""
+        bases = self._scan(schema, [path for run in runs for path in run[:1]])
+        longest = max(map(len, runs), default=0)
+        if longest <= 1:
+            return bases
+        changes = self._scan(schema, [path for run in runs for path in run[1:]])
+        return self._overlay(bases, changes if longest == 2 else self._latest(changes))
 
     def _latest(self, changes: DataFrame) -> DataFrame:
         values = F.struct(*(name for name in changes.columns if name not in self.key))
@@ -88,3 +139,7 @@ class KeyedTable:
     def _overlay(self, old: DataFrame, new: DataFrame) -> DataFrame:
         same_key = [F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in self.key]
         return old.alias("old").join(new.alias("new"), same_key, "left_anti").unionByName(new)
+
+
+def _version_of(path: str) -> int:
+    return int(path.partition("/")[0])

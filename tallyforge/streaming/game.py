@@ -14,7 +14,7 @@ from tallyforge.operators.cleaning import keep_readable_times
 from tallyforge.plans.game.economy import daily_coins, sink_recovery_pct, wallets
 from tallyforge.plans.game.items import balance_verdict, with_design
 from tallyforge.plans.game.tables import RULES, SESSION_FORMATS, GameTables
-from tallyforge.streaming.jobs import LiveTable, drop_repeats
+from tallyforge.streaming.jobs import LiveTable
 
 
 def clean_ledger() -> LiveTable:
@@ -51,7 +51,7 @@ def daily_active_players() -> LiveTable:
     def transform(arrivals: DataFrame) -> DataFrame:
         sessions = keep_readable_times(arrivals, "session_time", SESSION_FORMATS)
         visits = sessions.select(F.to_date("session_time").alias("date"), "player_id")
-        return drop_repeats(visits, visits.columns).groupBy("date").agg(F.count("*").alias("dau"))
+        return visits.dropDuplicates().groupBy("date").agg(F.count("*").alias("dau"))
 
     return LiveTable("game_sessions", transform, key=["date"])
 
@@ -81,7 +81,7 @@ def item_verdicts(game: GameTables) -> LiveTable:
 
 def _clean(table: str, arrivals: DataFrame, *columns: str) -> DataFrame:
     rules = RULES[table]
-    return drop_repeats(rules.fix_values(arrivals).select(*columns), rules.key)
+    return rules.fix_values(arrivals).select(*columns).dropDuplicates(list(rules.key))
 
 
 def _coin_movements(arrivals: DataFrame) -> DataFrame:

@@ -27,6 +27,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+MAX_BATCH_ROWS = 50_000_000
+_LEAST_BATCHES = 3
+
 _settings_lock = threading.Lock()
 
 
@@ -50,28 +53,35 @@ def read_arrivals(
     return reader.load(str(folder))
 
 
-def replay(stored: DataFrame, table: str, folder: str, batches: int = 3) -> DataFrame:
-    """Stream all rows of a stored raw table in about ``batches`` parts, by way of a new folder."""
+def replay(
+    stored: DataFrame, table: str, folder: str, max_batch_rows: int = MAX_BATCH_ROWS
+) -> DataFrame:
+    """Stream all rows of a stored raw table, by way of a new folder.
+
+    A batch has at most ``max_batch_rows``, and at most about a third of the table.
+    """
     spark = stored.sparkSession
-    files = batches * spark.sparkContext.defaultParallelism
-    stored.write.option("maxRecordsPerFile", math.ceil(stored.count() / files)).parquet(folder)
+    batch_rows = min(math.ceil(stored.count() / _LEAST_BATCHES), max_batch_rows)
+    file_rows = max(batch_rows // spark.sparkContext.defaultParallelism, 1)
+    stored.write.option("maxRecordsPerFile", file_rows).parquet(folder)
     written = len(spark.read.schema(stored.schema).parquet(folder).inputFiles())
-    return read_arrivals(spark, folder, table, files_per_batch=math.ceil(written / batches))
+    files = min(math.ceil(written / _LEAST_BATCHES), max_batch_rows // file_rows)
+    return read_arrivals(spark, folder, table, files_per_batch=files)
 
 
-def drop_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Let one row per key pass, across all batches; rows that share a key must be copies.
+def merge_copies(arrivals: DataFrame) -> DataFrame:
+    """Merge equal rows inside each task, for a source that may send floods of one row.
 
     Unlike its batch form, a stream's ``dropDuplicates`` shuffles every copy to the task that owns
-    the key. So copies are first merged inside each task, and a flood of them stays spread out.
+    the key. This guard spares that task, at the price of passing all rows through Python.
     """
 
-    def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
             yield from groups.aggregate([]).to_batches()
 
-    return rows.mapInArrow(merge_copies, rows.schema).dropDuplicates(list(key))
+    return arrivals.mapInArrow(merge, arrivals.schema)
 
 
 @dataclass(frozen=True)

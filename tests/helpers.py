@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.dataset as ds
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -38,6 +40,11 @@ def rows_of(df: DataFrame) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def rows_by_version(folder: Path) -> list[int]:
+    """How many rows each version of a keyed table has written."""
+    return [ds.dataset(version).count_rows() for version in sorted(folder.iterdir())]
+
+
 def final_plan(df: DataFrame) -> str:
     """The physical plan as it was executed."""
     df.toArrow()

@@ -1,12 +1,14 @@
 """Each command, run as a user would."""
 
 import json
+import re
 from datetime import date
 
 import pytest
 
 from tallyforge.catalog import CLEAN_TABLES, QUERIES
 from tallyforge.cli import main
+from tallyforge.operators.sql import run_sql
 from tallyforge.plans.crm.deliveries import PrescriptionTotals
 from tallyforge.plans.crm.expected_sql import DIM_REP, FACT_SCRIPTS
 from tallyforge.plans.star import land_as_csv
@@ -51,6 +53,15 @@ def test_sql_sees_the_cleaned_tables(spark, csv_dir, tmp_path):
     assert rows_of(read_csv_text(spark, tmp_path)) == [("9",)]
 
 
+def test_sql_leaves_the_sessions_own_views_alone(spark):
+    spark.range(7).createOrReplaceTempView("ledger")
+    text = "WITH kept AS (SELECT * FROM ledger WHERE id > :low) SELECT count(*), '{x}' FROM kept;"
+    assert run_sql(spark, text, {"ledger": spark.range(3)}, {"low": 0}).first() == (2, "{x}")
+    assert [view.name for view in spark.catalog.listTables()] == ["ledger"]
+    assert spark.table("ledger").count() == 7
+    spark.catalog.dropTempView("ledger")
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
 def test_import_maps_separate_files_onto_the_raw_tables(spark, tmp_path, file_format):
     def source(name, content, columns, **constants):
@@ -79,12 +90,25 @@ def test_import_maps_separate_files_onto_the_raw_tables(spark, tmp_path, file_fo
     assert rows_of(found) == [(1, date(2020, 3, 1), 9.0, None, 30.0, 1500.5)]
 
 
-def test_export_and_clean_write_their_tables(awkward_dir, csv_dir, tmp_path):
+def test_export_and_clean_write_their_tables(spark, awkward_dir, csv_dir, tmp_path):
     run("export", "market", csv_dir, tmp_path)
     run("clean-game", awkward_dir, tmp_path)
     assert len(list(tmp_path.glob("*.csv/_SUCCESS"))) == 3
     assert len(list(tmp_path.glob("*.parquet/_SUCCESS"))) == 6
 
+    schemas = {
+        name: re.sub("(_time|_date) string", r"\1 timestamp_ntz", schema)
+        for name, schema in RAW_SCHEMAS.items()
+        if name.startswith("game_")
+    }
+    schemas["items"] = (
+        "item_id string, item_name string, slot string, is_premium boolean, "
+        "base_price_soft bigint, design_power bigint"
+    )
+    for name, schema in schemas.items():
+        delivered = spark.read.parquet(str(tmp_path / f"{name}.parquet"))
+        assert ", ".join(map(" ".join, delivered.dtypes)) == schema
+
 
 def test_the_sales_export_takes_another_period(spark, csv_dir, tmp_path):
     run("export", "crm", csv_dir, tmp_path, "--period", "2023-01-01", "2025-12-31")

@@ -6,7 +6,7 @@ import pytest
 
 from tallyforge.plans.crm.deliveries import PrescriptionTotals
 from tallyforge.plans.market.history import MarketHistory
-from tests.helpers import raw_table, rows_of
+from tests.helpers import raw_table, rows_by_version, rows_of
 
 JAN, FEB, MAR = (date(2024, month, 1) for month in (1, 2, 3))
 
@@ -31,10 +31,13 @@ def totals(spark, tmp_path, doctors):
     return loaded
 
 
-def test_overlaps_and_repeated_deliveries_count_once(spark, totals, doctors):
+def test_overlaps_and_repeated_deliveries_count_once(spark, totals, doctors, tmp_path):
     for rows, number in [(SECOND, 2), (SECOND, 2), (FIRST, 3)]:
         totals.load(raw_table(spark, "crm_prescriptions", rows), number, doctors)
         assert rows_of(totals.read()) == AFTER_BOTH
+    for store in (tmp_path / "prescriptions", tmp_path / "totals"):
+        assert rows_by_version(store) == [3, 1]
+        assert [part.name for part in max(store.iterdir()).glob("part=*")] == [f"part={JAN}"]
 
 
 @pytest.mark.parametrize(("rows", "number"), [(SECOND, 2), ([], 3)])

@@ -8,12 +8,13 @@ from urllib.parse import urlparse
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tallyforge.sources.csv import read_csv, read_csv_inferred, write_csv
 from tallyforge.sources.keyed_table import KeyedTable
 from tallyforge.sources.mapping import CsvSource, mapped_table
 from tallyforge.sources.workspace import materialize, scratch_folder, shared_folder
-from tests.helpers import rows_of, settings, table
+from tests.helpers import rows_by_version, rows_of, settings, table
 
 # Text made up to break a careless CSV writer or reader.
 HARD_TEXT = ["a,b", '"', '""', ' "a" ', "\\", '\\"', "a\nb", "a\r\nb", "a\r", "\n", "\t", " x "]
@@ -77,25 +78,36 @@ def test_a_mapping_to_an_unknown_column_is_refused(spark):
         mapped_table(spark, "crm_reps", [CsvSource("unread", columns={"e_mail": "Mail"})])
 
 
-def test_upserts_replace_whole_rows_across_snapshots(spark, tmp_path):
-    stored, expected = KeyedTable(spark, tmp_path, ["k"], max_changes=2), {}
+def test_upserts_replace_whole_rows_across_merges(spark, tmp_path):
+    stored, expected = KeyedTable(spark, tmp_path, ["k"], F.lit(0), max_changes=2), {}
     batches = [{"a": 1, "b": 1, None: 1}, {"a": None, None: 2}, {None: 3}, {"c": 4}, {}, {"b": 6}]
     for batch in batches:
         stored.upsert(table(spark, "k string, v int", list(batch.items())))
         expected |= batch
         assert sorted(rows_of(stored.read()), key=str) == sorted(expected.items(), key=str)
-    assert len(list(tmp_path.glob("*-snapshot"))) == 2
+    assert rows_by_version(tmp_path) == [3, 2, 1, 1, 4, 1]
     assert rows_of(stored.read_versioned(after=3)) == [("b", 6, 6), ("c", 4, 4)]
 
 
+def test_a_merge_rewrites_neither_other_parts_nor_a_large_base(spark, tmp_path):
+    def rows(start, stop, seed):
+        return spark.range(start, stop, 1, 1).withColumn("v", F.xxhash64("id", F.lit(seed)))
+
+    stored = KeyedTable(spark, tmp_path, ["id"], F.col("id") < 10, max_changes=1)
+    for seed, (start, stop) in enumerate([(0, 5000), (0, 1), (1, 2), (20, 23), (22, 24)]):
+        stored.upsert(rows(start, stop, seed))
+    assert rows_by_version(tmp_path) == [5000, 1, 1, 10, 3, 2, 4]
+    current = [(0, 1, 1), (1, 2, 2), (2, 20, 0), (20, 22, 3), (22, 24, 4), (24, 5000, 0)]
+    assert rows_of(stored.read()) == [row for span in current for row in rows_of(rows(*span))]
+
+
 def test_an_unfinished_upsert_is_invisible(spark, tmp_path):
     stored = KeyedTable(spark, tmp_path, ["k"])
     assert not stored.exists()
     for key, value in [("a", 1), ("a", 2), ("b", 3)]:
         stored.upsert(table(spark, "k string, v int", [(key, value)]))
         if value == 2:
-            (marker,) = tmp_path.glob("*-changes/_SUCCESS")
-            marker.unlink()
+            max(tmp_path.glob("*/_live.json")).unlink()
     assert rows_of(stored.read()) == [("a", 1), ("b", 3)]
 
 

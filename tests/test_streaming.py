@@ -10,7 +10,7 @@ import pytest
 from tallyforge.catalog import LIVE_TABLES
 from tallyforge.sources.tables import RawTables
 from tallyforge.streaming import expected_sql, game
-from tallyforge.streaming.jobs import STATE_SETTINGS, read_arrivals, replay
+from tallyforge.streaming.jobs import STATE_SETTINGS, merge_copies, read_arrivals, replay
 from tests.awkward_tables import arrow_table, awkward_rows
 from tests.comparison import assert_matches_sql
 from tests.helpers import settings
@@ -84,3 +84,23 @@ def test_a_replay_takes_several_batches_and_leaves_the_session_as_it_was(
     assert len(sizes) == 3 and sum(sizes) == ledger.count()
     assert "rocksdbGetCount" in query.lastProgress.stateOperators[0].customMetrics
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
+
+
+def test_batches_are_bounded_by_size_and_stay_inside_the_jvm(spark, awkward_dir, tmp_path, capsys):
+    ledger = RawTables(spark, awkward_dir)["game_ledger"]
+    limit = ledger.count() // 5
+    arrivals = replay(ledger, "game_ledger", str(tmp_path / "landing"), max_batch_rows=limit)
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        query = game.clean_ledger().start(arrivals, tmp_path / "job")
+    query.awaitTermination()
+
+    sizes = [batch.numInputRows for batch in query.recentProgress]
+    assert max(sizes) <= limit and sum(sizes) == ledger.count()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "StreamingDeduplicate" in plan and "Arrow" not in plan and "Python" not in plan
+
+
+def test_a_flood_of_one_row_can_be_merged_before_the_shuffle(spark):
+    flood = spark.range(0, 9000, 1, 3).selectExpr("id % 2 AS txn_id")
+    assert sorted(merge_copies(flood).collect()) == [(0,)] * 3 + [(1,)] * 3
