@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyforge.plans.crm import queries as crm
-from tallyforge.plans.crm.cleaning import fill_durations
+from tallyforge.plans.crm.cleaning import calls_with_durations
 from tallyforge.plans.crm.export import export_sales_star
 from tallyforge.plans.crm.tables import SalesTables
 from tallyforge.plans.game import queries as game
@@ -45,7 +45,7 @@ CLEAN_TABLES: dict[str, Callable[[Tables], DataFrame]] = {
     "products": lambda raw: SalesTables(raw).products,
     "reps": lambda raw: SalesTables(raw).reps,
     "doctors": lambda raw: SalesTables(raw).activity_with_potential,
-    "calls": lambda raw: fill_durations(SalesTables(raw).calls),
+    "calls": lambda raw: calls_with_durations(raw["crm_calls"]),
     "prescriptions": lambda raw: SalesTables(raw).prescriptions,
     "items": lambda raw: GameTables(raw).items,
     "players": lambda raw: GameTables(raw).players,

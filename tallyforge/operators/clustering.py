@@ -1,13 +1,14 @@
 """K-means from the best of many starts, for a few standardized features.
 
-With Spark ML, ten starts for each of five k would take thousands of passes over the rows. Here
-the starts compete on a fixed-size grid summary of all rows. Only each k's winner is then refined
-on the rows themselves, and all k share those passes.
+With Spark ML, ten starts for each of five k would take thousands of passes over the rows. Here all
+starts of all k share each pass. Each is seeded on a grid summary of the rows, which leaves it only
+a few passes to go, and then runs on all rows until it settles. The least true inertia wins.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,11 +16,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.functions.numbers import NOISE
-from tallyforge.operators.grid import MAX_CELLS, Cells, grid_cells
+from tallyforge.operators.grid import Cells, grid_cells
 
 # Centres have settled once their squared moves are within this share of the clusters' variance.
 _SETTLED = 1e-4
 
+# The width, in standard deviations, of the cells on which starts are seeded.
+_SEEDING_WIDTH = 0.1
+
+# The most steps that a seed takes on the cells; the passes over the rows take it on from there.
+_SEEDING_STEPS = 100
+
 
 @dataclass(frozen=True)
 class Clustering:
@@ -50,56 +57,88 @@ def kmeans(
     starts: int = 10,
     seed: int = 42,
     max_passes: int = 300,
-    max_cells: int = MAX_CELLS,
 ) -> dict[int, Clustering]:
     """Cluster the rows once per k, each time from the best of ``starts`` seeded starts.
 
     Lloyd's algorithm reads ``points`` once per pass, usually a handful of times, so materialize it
     first. Features must not be null. With fewer than k distinct rows there are fewer clusters.
+    Raises ``ArithmeticError`` if a start has not settled after ``max_passes``.
     """
-    cells = grid_cells(points, features, max_cells=max_cells)
+    cells = _seeding_cells(points, features, max(ks))
     if not cells.sizes.size:
         return {k: Clustering(cells.means, 0.0) for k in ks}
-    moving = {k: _best_start(cells, k, starts, np.random.default_rng([seed, k])) for k in ks}
-    fitted = {}
+    moving = [
+        (k, centres)
+        for k in ks
+        for centres in _seeds(cells, k, starts, np.random.default_rng([seed, k]))
+    ]
+    best: dict[int, Clustering] = {}
     for _ in range(max_passes):
-        for k, (means, inertia) in _cluster_means(points, features, moving).items():
-            fitted[k] = Clustering(moving.pop(k), inertia)
-            variance = max(inertia / cells.sizes.sum(), NOISE)
-            if np.square(means - fitted[k].centres).sum() > _SETTLED * variance:
-                moving[k] = means
+        passed = zip(moving, _cluster_means(points, features, [centres for _, centres in moving]))
+        moving = []
+        for (k, centres), (means, inertia) in passed:
+            variance = max(inertia / cells.sizes.sum(), NOISE**2)
+            if np.square(means - centres).sum() > _SETTLED * variance:
+                moving.append((k, means))
+            elif k not in best or inertia < best[k].inertia * (1 - NOISE):
+                best[k] = Clustering(centres, inertia)
         if not moving:
-            break
-    return fitted
+            return best
+    raise ArithmeticError(f"k-means has not converged after {max_passes} passes")
 
 
 def _cluster_means(
-    points: DataFrame, features: Sequence[str], centres: Mapping[int, np.ndarray]
-) -> dict[int, tuple[np.ndarray, float]]:
-    """One pass: per k, the means of the rows nearest each centre and their sum of squares."""
-    nearest = [
-        F.struct(F.lit(k).alias("k"), nearest_centre(features, centres[k]).alias("cluster"))
-        for k in centres
-    ]
+    points: DataFrame, features: Sequence[str], starts: Sequence[np.ndarray]
+) -> list[tuple[np.ndarray, float]]:
+    """One pass: per start, the means of the rows nearest each centre and their sum of squares."""
+
+    def candidate(index: int) -> str:
+        centre = f"get(_centres, {index})"
+        gaps = (f"(`{name}` - {centre}[{axis}])" for axis, name in enumerate(features))
+        distance = " + ".join(f"{gap} * {gap}" for gap in gaps)
+        return f"struct(coalesce({distance}, double('inf')) AS distance, {index} AS centre)"
+
+    # The centres enter as data and not as code, so every pass reuses the same compiled stage.
+    listed = F.lit(json.dumps([centres.tolist() for centres in starts]))
+    each_start = F.posexplode(F.from_json(listed, "array<array<array<double>>>"))
+    candidates = map(candidate, range(max(2, *map(len, starts))))
     clusters = (
-        points.select(*features, F.inline(F.array(*nearest)))
-        .groupBy("k", "cluster")
+        points.select(*features, each_start.alias("start", "_centres"))
+        .groupBy("start", F.expr(f"least({', '.join(candidates)}).centre").alias("cluster"))
         .agg(
             F.array(*map(F.avg, features)).alias("mean"),
             (F.count("*") * sum(map(F.var_pop, features))).alias("squares"),
         )
     )
-    means = {k: centres[k].copy() for k in centres}
-    inertia = dict.fromkeys(centres, 0.0)
+    means, inertias = [centres.copy() for centres in starts], [0.0] * len(starts)
     for row in sorted(clusters.collect()):
-        means[row.k][row.cluster] = row.mean
-        inertia[row.k] += row.squares
-    return {k: (means[k], inertia[k]) for k in centres}
+        means[row.start][row.cluster] = row.mean
+        inertias[row.start] += row.squares
+    return list(zip(means, inertias))
+
+
+def _seeding_cells(points: DataFrame, features: Sequence[str], k: int) -> Cells:
+    """A grid fine enough that k clusters of cells are much wider than the cells themselves.
+
+    The first one is, unless an extreme row has squeezed all others into a few cells.
+    """
+    width = _SEEDING_WIDTH
+    while True:
+        cells = grid_cells(points, features, width)
+        hidden = cells.sizes @ cells.variances
+        if hidden <= NOISE**2 * cells.sizes.sum():
+            return cells
+        (centres,) = _seeds(cells, k, 1, np.random.default_rng(0))
+        if 20 * hidden <= cells.sizes @ _gaps(cells, centres).min(axis=1):
+            return cells
+        width /= 4
 
 
-def _best_start(cells: Cells, k: int, starts: int, random: np.random.Generator) -> np.ndarray:
-    candidates = [_settle(cells, _spread_centres(cells, k, random)) for _ in range(starts)]
-    return min(candidates, key=lambda centres: cells.sizes @ _gaps(cells, centres).min(axis=1))
+def _seeds(cells: Cells, k: int, starts: int, random: np.random.Generator) -> list[np.ndarray]:
+    """The first centres of each start. Starts that come out equal would stay so, and run as one."""
+    seeded = (_settle(cells, _spread_centres(cells, k, random)) for _ in range(starts))
+    in_order = (np.unique(centres, axis=0) for centres in seeded)
+    return list({centres.tobytes(): centres for centres in in_order}.values())
 
 
 def _gaps(cells: Cells, centres: np.ndarray) -> np.ndarray:
@@ -121,9 +160,9 @@ def _spread_centres(cells: Cells, k: int, random: np.random.Generator) -> np.nda
     return cells.means[chosen]
 
 
-def _settle(cells: Cells, centres: np.ndarray, max_steps: int = 300) -> np.ndarray:
-    """Move each centre to the mean of its nearest cells until none moves."""
-    for _ in range(max_steps):
+def _settle(cells: Cells, centres: np.ndarray) -> np.ndarray:
+    """Improve a seed by moving each centre to the mean of its nearest cells, again and again."""
+    for _ in range(_SEEDING_STEPS):
         is_nearest = _gaps(cells, centres).argmin(axis=1) == np.arange(len(centres))[:, None]
         members = is_nearest * cells.sizes
         sizes = members.sum(axis=1, keepdims=True)

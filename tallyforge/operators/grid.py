@@ -1,4 +1,4 @@
-"""A fixed-size summary of any number of points: their counts and moments in grid cells."""
+"""A summary of any number of points: their counts and moments in the cells of a grid."""
 
 from __future__ import annotations
 
@@ -6,14 +6,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_CELLS = 4096
-
-# Grid lines per unit to try first: close together where standardized data usually ends up.
-_RESOLUTIONS = [2.0**-4, 1.0, 1.5, 2.0, 3.0, 4.0, 6.0, 9.0, 13.0, 19.0, 2.0**8, 2.0**20, 2.0**40]
-
 
 @dataclass(frozen=True)
 class Cells:
@@ -26,18 +21,15 @@ class Cells:
 
 
 def grid_cells(
-    points: DataFrame,
-    features: Sequence[str],
-    labels: Sequence[str] = (),
-    max_cells: int = MAX_CELLS,
+    points: DataFrame, features: Sequence[str], width: float, labels: Sequence[str] = ()
 ) -> Cells:
-    """Sum all rows into the finest grid that occupies no more than about ``max_cells`` cells.
+    """Sum all rows into cells that are ``width`` wide at the origin and widen away from it.
 
-    Rows with different whole-number ``labels`` never share a cell. Cells widen away from the
-    origin, so that outliers do not coarsen the grid where most rows lie.
+    The number of cells follows the space that the points take up, not how many they are, and an
+    outlier adds just one. Rows with different whole-number ``labels`` never share a cell.
     """
-    resolution = F.lit(_finest_resolution(points, features, labels, max_cells))
-    summed = points.groupBy(_cell(features, labels, resolution).alias("cell")).agg(
+    cell = F.array(*labels, *(F.floor(F.asinh(name) / width) for name in features))
+    summed = points.groupBy(cell.alias("cell")).agg(
         F.count("*").alias("size"),
         F.array(*map(F.avg, features)).alias("mean"),
         sum(map(F.var_pop, features)).alias("variance"),
@@ -50,26 +42,3 @@ def grid_cells(
         variances=np.array([row.variance for row in rows], float),
         labels=coordinates[:, : len(labels)],
     )
-
-
-def _cell(features: Sequence[str], labels: Sequence[str], resolution: Column) -> Column:
-    return F.array(*labels, *(F.floor(F.asinh(name) * resolution) for name in features))
-
-
-def _finest_resolution(
-    points: DataFrame, features: Sequence[str], labels: Sequence[str], max_cells: int
-) -> float:
-    """Sketch the occupied cells of several grids in one pass, and narrow down if that is needed."""
-    cell = F.xxhash64(_cell(features, labels, F.col("_resolution")))
-    fits = F.approx_count_distinct(cell) <= max_cells
-    tried = _RESOLUTIONS
-    while True:
-        grids = points.withColumn("_resolution", F.explode(F.lit(tried))).groupBy("_resolution")
-        too_fine = [resolution for resolution, fit in grids.agg(fits).collect() if not fit]
-        limit = min(too_fine, default=np.inf)
-        if limit == tried[0]:
-            raise ValueError(f"too many features or groups to sum into {max_cells} cells")
-        finest = max(resolution for resolution in tried if resolution < limit)
-        if not too_fine or limit <= 1.5 * finest:
-            return finest
-        tried = np.geomspace(finest, limit, 9).tolist()

@@ -1,4 +1,4 @@
-"""The silhouette of groupings over a few standardized features, in linear time."""
+"""The silhouette of groupings over a few standardized features, within a proven tolerance."""
 
 from __future__ import annotations
 
@@ -6,20 +6,25 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyforge.operators.grid import MAX_CELLS, Cells, grid_cells
+from tallyforge.operators.grid import Cells, grid_cells
 
-# So many rows' distances to all cells fit in a processor's cache.
-_ROWS_PER_BLOCK = 64
+TOLERANCE = 0.003
+
+# So many distances from rows to cells fit in a processor's cache.
+_DISTANCES_PER_BLOCK = 1 << 18
 
 # Shorter distances are floating-point noise between equal points.
 _SAME_POINT = 1e-7
 
 
 def silhouettes(
-    points: DataFrame, features: Sequence[str], groupings: Sequence[str], max_cells: int = MAX_CELLS
+    points: DataFrame,
+    features: Sequence[str],
+    groupings: Sequence[str],
+    tolerance: float = TOLERANCE,
 ) -> DataFrame:
     """The silhouette (Rousseeuw, 1987) of every group in each of the whole-number ``groupings``.
 
@@ -27,21 +32,37 @@ def silhouettes(
     which is null where a grouping has a single group. Distances are Euclidean, whereas Spark's
     ``ClusteringEvaluator`` squares them. A lone member scores 0.
 
-    The measure is defined over all pairs of rows. Here every row is scored, but against a bounded
-    number of grid cells that sum up all rows. ``points`` is read three times or so; materialize it.
+    The measure is defined over all pairs of rows. Here every row is scored against grid cells that
+    sum up all rows, which gives a lowest and a highest possible score. The result lies halfway
+    between, and the grid is refined until no group's can be off by more than ``tolerance``.
+    ``points`` is read twice per grid; materialize it.
     """
-    distances = _group_distances(
-        points, features, groupings, grid_cells(points, features, groupings, max_cells)
-    )
-    inside, outside = F.try_divide("to_own_group", F.col("group_size") - 1), F.col("to_next_group")
-    larger = F.greatest(inside, outside)
-    score = (
-        F.when(outside == float("inf"), None)
-        .when(inside.isNull() | (larger < _SAME_POINT), 0.0)
-        .otherwise((outside - inside) / larger)
-    )
+    # The error grows with the square of the cells' width.
+    width = 1.5 * tolerance**0.5
+    while True:
+        cells = grid_cells(points, features, width, groupings)
+        scores = _score_ranges(_group_distances(points, features, groupings, cells)).toArrow()
+        error = scores["error"].drop_null().to_numpy().max(initial=0)
+        if error <= tolerance:
+            return points.sparkSession.createDataFrame(scores).drop("error")
+        width /= float(np.clip(1.2 * np.sqrt(error / tolerance), 1.5, 8))
+
+
+def _score_ranges(distances: DataFrame) -> DataFrame:
+    def score(to_own_group: str, to_next_group: str) -> Column:
+        inside, outside = F.try_divide(to_own_group, F.col("group_size") - 1), F.col(to_next_group)
+        larger = F.greatest(inside, outside)
+        return (
+            F.when(outside == float("inf"), None)
+            .when(inside.isNull() | (larger < _SAME_POINT), 0.0)
+            .otherwise((outside - inside) / larger)
+        )
+
+    lowest, highest = F.avg(score("own_most", "next_least")), F.avg(score("own_least", "next_most"))
     return distances.groupBy("grouping", "label").agg(
-        F.count("*").alias("n_rows"), F.avg(score).alias("silhouette")
+        F.count("*").alias("n_rows"),
+        ((highest + lowest) / 2).alias("silhouette"),
+        ((highest - lowest) / 2).alias("error"),
     )
 
 
@@ -50,44 +71,40 @@ def _group_distances(
 ) -> DataFrame:
     """Per row and grouping: the summed distance to its own group and the mean to the nearest other.
 
-    The mean distance to a cell's rows comes from the cell's mean and from the part of its variance
-    that lies across the line of sight. That is right to second order, and exact as long as
-    distinct rows have cells of their own.
+    Each comes as its least and its most. By Jensen's inequality, the mean distance to a cell's rows
+    lies between the distance to their mean and the root of their mean squared distance.
     """
-    means, width = cells.means, len(features)
-    offsets = np.square(means).sum(axis=1) + cells.variances * (width - 1) / width
+    means, variances, norms = cells.means, cells.variances, np.square(cells.means).sum(axis=1)
     labels = [np.unique(column) for column in cells.labels.T]
     members = [
         (column[:, None] == known) * cells.sizes[:, None]
         for column, known in zip(cells.labels.T, labels)
     ]
+    step = max(_DISTANCES_PER_BLOCK // max(len(means), 1), 1)
 
     # Both helpers are nested so that they travel with the task and need only NumPy and Arrow.
     def sums_by_group(block: np.ndarray) -> list[np.ndarray]:
-        squared = offsets - 2 * block @ means.T
-        squared += np.square(block).sum(axis=1, keepdims=True)
-        distances = np.sqrt(np.abs(squared, out=squared), out=squared)
-        return [distances @ weights for weights in members]
+        squared = np.abs(norms - 2 * block @ means.T + np.square(block).sum(axis=1, keepdims=True))
+        least, most = np.sqrt(squared), np.sqrt(squared + variances)
+        return [np.stack([least @ weights, most @ weights], axis=2) for weights in members]
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values, rows = np.column_stack([batch[name] for name in features]), range(len(batch))
-            blocks = np.split(values, rows[_ROWS_PER_BLOCK::_ROWS_PER_BLOCK])
-            all_sums = map(np.vstack, zip(*map(sums_by_group, blocks)))
+            all_sums = map(np.vstack, zip(*map(sums_by_group, np.split(values, rows[step::step]))))
             for name, known, weights, sums in zip(groupings, labels, members, all_sums):
                 own, sizes = np.searchsorted(known, batch[name]), weights.sum(axis=0)
                 to_own_group, sums[rows, own] = sums[rows, own], np.inf
+                to_next_group = (sums / sizes[:, None]).min(axis=1)
                 yield pa.record_batch(
-                    {
-                        "grouping": pa.repeat(name, len(batch)),
-                        "label": known[own],
-                        "group_size": sizes[own],
-                        "to_own_group": to_own_group,
-                        "to_next_group": (sums / sizes).min(axis=1),
-                    }
+                    {"grouping": pa.repeat(name, len(batch))}
+                    | {"label": known[own], "group_size": sizes[own]}
+                    | dict(zip(("own_least", "own_most"), to_own_group.T))
+                    | dict(zip(("next_least", "next_most"), to_next_group.T))
                 )
 
     return points.select(*features, *groupings).mapInArrow(
         measure,
-        "grouping string, label long, group_size double, to_own_group double, to_next_group double",
+        "grouping string, label long, group_size double, "
+        "own_least double, own_most double, next_least double, next_most double",
     )

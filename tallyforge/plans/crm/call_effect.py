@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from tallyforge.functions.aggregates import total
 from tallyforge.functions.numbers import null_outside, ratio
 from tallyforge.operators.joins import attach_totals, lookup
-from tallyforge.operators.regression import fit_controlled, fit_line, line_points
+from tallyforge.operators.regression import fit_controlled, fit_line, line_points, line_value
 from tallyforge.operators.summaries import exact_median
 from tallyforge.plans.crm.cleaning import PERIOD, POTENTIAL_SCORES
+from tallyforge.plans.crm.segments import potential_band
 from tallyforge.sources.workspace import materialize
 
 
@@ -38,6 +39,53 @@ def trend_line(activity: DataFrame, points: int = 100) -> DataFrame:
     return line.withColumnsRenamed({"x": "calls", "y": "predicted_scripts"})
 
 
+def region_trend_lines(activity: DataFrame) -> DataFrame:
+    """The plain line refitted on the doctors of each ``region``, with its two ends."""
+    fits = fit_line(activity.dropna(subset="region"), "total_scripts", "n_calls", ["region"])
+    return fits.select(
+        "region",
+        F.col("n").alias("n_doctors"),
+        "intercept",
+        "slope",
+        "r_squared",
+        *(F.col(f"x_{end}").cast("long").alias(f"{end}_calls") for end in ("min", "max")),
+        *(line_value(f"x_{end}").alias(f"scripts_at_{end}") for end in ("min", "max")),
+    )
+
+
+def call_break_even(
+    doctors: DataFrame, calls: DataFrame, prescriptions: DataFrame, products: DataFrame
+) -> DataFrame:
+    """Per specialty and potential band, the revenue at list price that goes with one more call.
+
+    That is the most a call may cost, and is also given per hour of calling. Doctors need their
+    ``potential_filled`` and calls their filled durations. Unpriced products earn nothing.
+    """
+    minutes = F.sum("duration_min")
+    called = attach_totals(doctors, calls, "hcp_id", n_calls=F.count("*"), minutes=minutes)
+    written = prescriptions.groupBy("hcp_id", "product_id").agg(F.sum("script_count").alias("n"))
+    priced = lookup(written, products.select("product_id", "list_price"), ["product_id"])
+    revenue = F.sum(F.col("n") * F.col("list_price").cast("double"))
+    valued = attach_totals(called, priced, "hcp_id", revenue=revenue)
+    sums = {"total_calls": "n_calls", "call_minutes": "minutes", "revenue_usd": "revenue"}
+    fits = fit_line(
+        valued.withColumn("band", potential_band()),
+        "revenue",
+        "n_calls",
+        ["specialty", "band"],
+        **{name: F.sum(source) for name, source in sums.items()},
+    )
+    calls_per_hour = ratio(60 * F.col("total_calls"), "call_minutes")
+    return fits.select(
+        "specialty",
+        "band",
+        F.col("n").alias("n_doctors"),
+        *sums,
+        F.col("slope").alias("break_even_per_call"),
+        (F.col("slope") * calls_per_hour).alias("break_even_per_hour"),
+    )
+
+
 def lag_effect(
     doctors: DataFrame,
     calls: DataFrame,

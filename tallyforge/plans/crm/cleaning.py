@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -18,11 +19,10 @@ from tallyforge.functions.times import (
     parse_date,
     require_date,
 )
-from tallyforge.operators.cleaning import compute_once, drop_outside, fill_with_median
+from tallyforge.operators.cleaning import compute_once, drop_outside, fill_with_median, unique_rows
 from tallyforge.operators.joins import stack
 from tallyforge.operators.summaries import SKETCH_ACCURACY
 from tallyforge.sources.tables import list_entries
-from tallyforge.sources.workspace import materialize
 
 CALL_DATE_FORMATS = (ISO_DATE, US_DATE, NAMED_MONTH)
 
@@ -61,10 +61,14 @@ def calls_in_period(calls: DataFrame, period: Bounds = PERIOD) -> DataFrame:
     return drop_outside(dated, "call_date", period)
 
 
-def clean_calls(calls: DataFrame, period: Bounds = PERIOD) -> DataFrame:
-    """Each call of the period once, with its month, a trimmed channel and a credible duration."""
-    unique = calls_in_period(calls, period).dropDuplicates(["call_id"])
-    return unique.select(
+def clean_calls(
+    calls: DataFrame, period: Bounds = PERIOD, columns: Sequence[str] = ()
+) -> DataFrame:
+    """Each call of the period once, with its month, a trimmed channel and a credible duration.
+
+    With ``columns``, only those and the id are read and shuffled.
+    """
+    typed = calls_in_period(calls, period).select(
         "call_id",
         "rep_id",
         "hcp_id",
@@ -73,11 +77,16 @@ def clean_calls(calls: DataFrame, period: Bounds = PERIOD) -> DataFrame:
         strip_text("call_type").alias("call_type"),
         null_outside("duration_min", CALL_MINUTES).alias("duration_min"),
     )
+    return unique_rows(typed, ["call_id"], columns)
 
 
-def fill_durations(calls: DataFrame, exact: bool = True) -> DataFrame:
-    """Give clean calls without a duration their channel's median."""
-    return fill_with_median(materialize(calls), "duration_min", ["call_type"], exact)
+def calls_with_durations(
+    calls: DataFrame, period: Bounds = PERIOD, columns: Sequence[str] = (), exact: bool = True
+) -> DataFrame:
+    """:func:`clean_calls`, with the channel's median where a call has no duration."""
+    durations = clean_calls(calls, period, ["call_type", "duration_min"])
+    wanted = clean_calls(calls, period, [*columns, "call_type", "duration_min"] if columns else ())
+    return fill_with_median(wanted, "duration_min", ["call_type"], exact, source=durations)
 
 
 def duration_fill_values(calls: DataFrame) -> DataFrame:
@@ -101,11 +110,14 @@ def fill_potentials(doctors: DataFrame) -> DataFrame:
     return fill_with_median(scored, "potential_filled")
 
 
-def clean_prescriptions(prescriptions: DataFrame) -> DataFrame:
-    """Each prescription with a credible count, once. An unreadable month fails the job."""
+def clean_prescriptions(prescriptions: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """Each prescription with a credible count, once. An unreadable month fails the job.
+
+    With ``columns``, only those and the id are read and shuffled.
+    """
     credible = drop_outside(prescriptions, "script_count", SCRIPT_COUNTS)
     dated = credible.withColumn("script_month", require_date("script_month"))
-    return dated.dropDuplicates(["script_id"])
+    return unique_rows(dated, ["script_id"], columns)
 
 
 def cleaning_report(

@@ -53,12 +53,12 @@ primary_reps AS (
 performance AS (
     SELECT rep_id, rep_name, region, tenure_years,
            coalesce(sum(written), 0)::BIGINT AS scripts,
-           sum(n_calls)::BIGINT AS calls,
+           coalesce(sum(received), 0)::BIGINT AS calls,
            count(*) AS hcps_covered
     FROM primary_reps
     JOIN crm_reps USING (rep_id)
     LEFT JOIN regions USING (region_id)
-    LEFT JOIN (SELECT hcp_id, sum(script_count) AS written FROM valid_scripts GROUP BY ALL)
+    LEFT JOIN (SELECT hcp_id, total_scripts AS written, n_calls AS received FROM doctors)
         USING (hcp_id)
     GROUP BY ALL
 )"""
@@ -152,7 +152,9 @@ FROM valid_calls
 QUALIFY row_number() OVER (PARTITION BY rep_id, hcp_id ORDER BY call_date NULLS LAST, call_id) = 1
 """
 
-REP_PERFORMANCE = f"{_SALES} SELECT *, scripts / calls AS scripts_per_call FROM performance"
+REP_PERFORMANCE = f"""{_SALES}
+SELECT *, scripts / nullif(calls, 0) AS scripts_per_call FROM performance
+"""
 
 REP_LEADERBOARD = f"""{_SALES},
 ranked AS (
@@ -287,3 +289,36 @@ UNION ALL
 SELECT f.slice_by, f.label, f.scripts::BIGINT, hcp_count, total_calls, scripts_per_call
 FROM fact_slices f JOIN doctor_slices d ON d.slice_by = 'all'
 """
+
+REGION_TREND_LINES = f"""{_SALES}
+SELECT region, n AS n_doctors, intercept, slope, r_squared, min_calls, max_calls,
+       intercept + slope * min_calls AS scripts_at_min,
+       intercept + slope * max_calls AS scripts_at_max
+FROM (SELECT region, min(n_calls) AS min_calls, max(n_calls) AS max_calls,
+             {line_columns("total_scripts", "n_calls")}
+      FROM doctors WHERE region IS NOT NULL GROUP BY region)
+"""
+
+CALL_BREAK_EVEN = f"""{_SALES},
+prices AS (
+    SELECT DISTINCT entry_id AS product_id, list_price_usd
+    FROM ref_lists WHERE list_name = 'product'
+),
+filled_calls AS ({CLEAN_CALLS}),
+valued AS (
+    SELECT specialty, n_calls,
+           CASE WHEN potential_filled < 25 THEN 0 WHEN potential_filled < 50 THEN 1
+                WHEN potential_filled < 75 THEN 2 WHEN potential_filled >= 75 THEN 3 END AS band,
+           (SELECT coalesce(sum(duration_min), 0) FROM filled_calls c
+            WHERE c.hcp_id = d.hcp_id) AS minutes,
+           (SELECT coalesce(sum(script_count * list_price_usd), 0)::DOUBLE
+            FROM valid_scripts s JOIN prices USING (product_id)
+            WHERE s.hcp_id = d.hcp_id) AS revenue
+    FROM doctors d
+)
+SELECT specialty, band, count(*) AS n_doctors, sum(n_calls)::BIGINT AS total_calls,
+       sum(minutes) AS call_minutes, sum(revenue) AS revenue_usd,
+       if(min(n_calls) < max(n_calls), regr_slope(revenue, n_calls), NULL) AS break_even_per_call,
+       break_even_per_call * 60 * total_calls / nullif(call_minutes, 0) AS break_even_per_hour
+FROM valued GROUP BY specialty, band
+"""

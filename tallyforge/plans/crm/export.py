@@ -12,7 +12,6 @@ from tallyforge.plans.crm import cleaning, marts
 from tallyforge.plans.crm.doctors import doctor_activity
 from tallyforge.plans.crm.segments import segment_doctors
 from tallyforge.plans.crm.tables import INPUTS, SalesTables
-from tallyforge.plans.crm.volume import with_doctor_region
 from tallyforge.plans.quality.checklist import measure_bounds_of
 from tallyforge.plans.star import StarExport, load_csv_inputs, publish
 from tallyforge.sources.tables import table_path
@@ -34,7 +33,7 @@ def export_sales_star(
 
         sales = SalesTables(raw, period)
         reps, doctors, regions, products = sales.reps, sales.doctors, sales.regions, sales.products
-        calls = store(sales.calls.select("hcp_id", "rep_id"), table_path(scratch, "calls"))
+        calls = store(sales.contacts.drop("call_id"), table_path(scratch, "calls"))
         scripts = store(sales.prescriptions, table_path(scratch, "prescriptions"))
 
         def dim_hcp() -> DataFrame:
@@ -48,7 +47,7 @@ def export_sales_star(
             "dim_product": lambda: products,
             "fact_scripts": lambda: marts.fact_scripts(scripts, doctors, calls),
             "fact_region_product_monthly": lambda: marts.fact_monthly(
-                with_doctor_region(scripts, doctors), regions, products
+                scripts, doctors, regions, products
             ),
         }
         reports = {

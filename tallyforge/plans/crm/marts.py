@@ -57,10 +57,12 @@ def fact_scripts(prescriptions: DataFrame, doctors: DataFrame, calls: DataFrame)
     )
 
 
-def fact_monthly(located: DataFrame, regions: DataFrame, products: DataFrame) -> DataFrame:
-    """Scripts by month, region name and product name, from prescriptions with a ``region_id``."""
+def fact_monthly(
+    prescriptions: DataFrame, doctors: DataFrame, regions: DataFrame, products: DataFrame
+) -> DataFrame:
+    """Scripts by month, the name of the doctor's region, and product name."""
     return (
-        script_totals(located, regions, products, "script_month")
+        script_totals(prescriptions, doctors, regions, products, "script_month")
         .dropna(subset=["region", "product"])
         .groupBy("script_month", "region", "product")
         .agg(F.sum("scripts").alias("scripts"))
@@ -76,10 +78,9 @@ def kpi_slices(
     total, and without a doctor filter that total includes unlisted doctors. Scripts per call is a
     ratio of sums, not a mean of the doctors' ratios.
     """
-    # Doctor and product totals both start from this table, so they share its shuffle.
-    written = prescriptions.groupBy("hcp_id", "product_id").agg(
-        F.sum("script_count").alias("script_count")
-    )
+    # Doctor and product totals both start from this table.
+    scripts = F.sum("script_count").alias("script_count")
+    written = materialize(prescriptions.groupBy("hcp_id", "product_id").agg(scripts))
     doctor_cells = (
         doctor_activity(doctors, calls, written)
         .groupBy("region", "specialty")

@@ -19,17 +19,18 @@ def _sales(spark: SparkSession, data_dir: str) -> SalesTables:
 
 def _doctor_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = _sales(spark, data_dir)
-    return with_total_scripts(sales.doctors, sales.prescriptions)
+    return with_total_scripts(sales.doctors, sales.scripts_with())
 
 
 def crm_clean_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The period's calls without repeats, bad durations replaced by their channel's median."""
-    return cleaning.fill_durations(_sales(spark, data_dir).calls)
+    return cleaning.calls_with_durations(RawTables(spark, data_dir)["crm_calls"])
 
 
 def approx_median_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's gaps in call duration, and a one-pass estimate of the median to fill them."""
-    return cleaning.duration_fill_values(_sales(spark, data_dir).calls)
+    durations = _sales(spark, data_dir).calls_with("call_type", "duration_min")
+    return cleaning.duration_fill_values(durations)
 
 
 def crm_cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,13 +59,13 @@ def crm_doctor_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def crm_volume_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products, and the prescribers' regions, in order of scripts written."""
     sales = _sales(spark, data_dir)
-    located = volume.with_doctor_region(sales.prescriptions, sales.doctors)
-    return volume.volume_leaders(located, sales.regions, sales.products)
+    scripts = sales.scripts_with("product_id")
+    return volume.volume_leaders(scripts, sales.doctors, sales.regions, sales.products)
 
 
 def crm_call_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mix of call channels and the number of calls in each month."""
-    return volume.call_activity(_sales(spark, data_dir).calls)
+    return volume.call_activity(_sales(spark, data_dir).calls_with("call_type", "call_month"))
 
 
 def crm_script_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +100,7 @@ def crm_top_doctor_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crm_primary_rep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rep who called on each doctor most, and how contested the doctor is."""
-    return reps.primary_reps(_sales(spark, data_dir).calls)
+    return reps.primary_reps(_sales(spark, data_dir).contacts)
 
 
 def crm_first_calls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,13 +113,14 @@ def crm_rep_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = _sales(spark, data_dir)
     located = cleaning.with_region(sales.reps, sales.regions)
     roster = located.select("rep_id", "rep_name", "region", "tenure_years")
-    return reps.rep_performance(roster, sales.calls, sales.prescriptions)
+    return reps.rep_performance(roster, sales.doctors, sales.contacts, sales.scripts_with())
 
 
 def crm_rep_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 reps credited with most scripts and the 5 credited with fewest."""
     sales = _sales(spark, data_dir)
-    return reps.leaderboard(reps.rep_performance(sales.reps, sales.calls, sales.prescriptions))
+    credited = reps.rep_performance(sales.reps, sales.doctors, sales.contacts, sales.scripts_with())
+    return reps.leaderboard(credited)
 
 
 def crm_regional_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,10 +138,25 @@ def crm_call_trend_line(spark: SparkSession, data_dir: str) -> DataFrame:
     return call_effect.trend_line(_sales(spark, data_dir).activity)
 
 
+def crm_region_trend_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The line of scripts on calls under each region filter."""
+    sales = _sales(spark, data_dir)
+    return call_effect.region_trend_lines(cleaning.with_region(sales.activity, sales.regions))
+
+
+def crm_call_break_even(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What one more call may cost, by specialty and band of potential."""
+    sales = _sales(spark, data_dir)
+    doctors, scripts = cleaning.fill_potentials(sales.doctors), sales.scripts_with("product_id")
+    calls = cleaning.calls_with_durations(sales.raw["crm_calls"], columns=["hcp_id"])
+    return call_effect.call_break_even(doctors, calls, scripts, sales.products)
+
+
 def crm_call_lag_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether calls show more in the scripts of the same month or of the next."""
     sales = _sales(spark, data_dir)
-    return call_effect.lag_effect(sales.doctors, sales.calls, sales.prescriptions)
+    calls, scripts = sales.calls_with("hcp_id", "call_month"), sales.scripts_with("script_month")
+    return call_effect.lag_effect(sales.doctors, calls, scripts)
 
 
 def crm_matched_call_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,6 +182,13 @@ def crm_segment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.segment_profiles(segments.segment_doctors(activity))
 
 
+def crm_segment_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size, scripts and scripts per call of each named segment, overall and by region."""
+    sales = _sales(spark, data_dir)
+    segmented = segments.segment_doctors(sales.activity_with_potential)
+    return segments.segment_dashboard(cleaning.with_region(segmented, sales.regions))
+
+
 def crm_select_segment_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How cleanly the doctors fall into 2, 3, 4, 5 or 6 segments."""
     return segments.compare_segment_counts(_sales(spark, data_dir).activity_with_potential)
@@ -184,21 +208,21 @@ def crm_dim_rep(spark: SparkSession, data_dir: str) -> DataFrame:
 def crm_fact_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prescription fact with its rep and region keys, without the trip through CSV."""
     sales = _sales(spark, data_dir)
-    return marts.fact_scripts(sales.prescriptions, sales.doctors, sales.calls)
+    return marts.fact_scripts(sales.prescriptions, sales.doctors, sales.contacts)
 
 
 def crm_fact_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scripts by month, region and product, for dashboards that need no doctor detail."""
     sales = _sales(spark, data_dir)
-    located = volume.with_doctor_region(sales.prescriptions, sales.doctors)
-    return marts.fact_monthly(located, sales.regions, sales.products)
+    return marts.fact_monthly(sales.prescriptions, sales.doctors, sales.regions, sales.products)
 
 
 def crm_kpi_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales dashboard's cards under every single region, specialty or product filter."""
     sales = _sales(spark, data_dir)
     doctors = cleaning.with_region(sales.doctors, sales.regions)
-    return marts.kpi_slices(doctors, sales.calls, sales.prescriptions, sales.products)
+    calls, scripts = sales.calls_with("hcp_id"), sales.scripts_with("product_id")
+    return marts.kpi_slices(doctors, calls, scripts, sales.products)
 
 
 def crm_star_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,13 +7,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from tallyforge.functions.aggregates import total
 from tallyforge.functions.numbers import ratio, round_half_even
 from tallyforge.operators.clustering import kmeans, nearest_centre
 from tallyforge.operators.features import standardize
-from tallyforge.operators.silhouette import silhouettes
+from tallyforge.operators.joins import stack
+from tallyforge.operators.silhouette import TOLERANCE, silhouettes
 from tallyforge.sources.workspace import materialize
 
 Z_SCORES = {
@@ -28,6 +30,10 @@ CHAMPIONS = "Champions (protect)"
 GROWTH_TARGET = "High-potential growth (TARGET)"
 LOW_PRIORITY = "Low priority (maintain)"
 MID_TIER = "Steady mid-tier (nurture)"
+SEGMENT_NAMES = (CHAMPIONS, GROWTH_TARGET, MID_TIER, LOW_PRIORITY)
+
+# The potential scores at which one plain band ends and the next begins.
+BAND_EDGES = (25, 50, 75)
 
 
 def standardized_features(activity: DataFrame) -> DataFrame:
@@ -71,14 +77,9 @@ def name_segments(profiles: Sequence[Row]) -> list[str]:
     return [special.get(index, MID_TIER) for index in segments]
 
 
-def segment_profiles(
-    segmented: DataFrame, by: Sequence[str] = ("segment", "segment_name")
-) -> DataFrame:
-    """Size and means of each segment, with a ``chart_order`` by its largest prescriber.
-
-    Several segments can be mid-tier; ``by=["segment_name"]`` shows those as one.
-    """
-    profiles = segmented.groupBy(*by).agg(
+def segment_profiles(segmented: DataFrame) -> DataFrame:
+    """Size and means of each segment, with a ``chart_order`` by its largest prescriber."""
+    profiles = segmented.groupBy("segment", "segment_name").agg(
         F.count("*").alias("n_doctors"),
         F.avg("total_scripts").alias("avg_scripts"),
         F.avg("potential_filled").alias("avg_potential"),
@@ -87,12 +88,47 @@ def segment_profiles(
         ratio(F.sum("total_scripts"), F.sum("n_calls")).alias("pooled_scripts_per_call"),
         F.max("total_scripts").alias("max_scripts"),
     )
-    by_largest_member = Window.orderBy(F.desc("max_scripts"), *by)
+    by_largest_member = Window.orderBy(F.desc("max_scripts"), "segment")
     return profiles.withColumn("chart_order", F.row_number().over(by_largest_member))
 
 
+def segment_dashboard(segmented: DataFrame) -> DataFrame:
+    """Doctors, scripts and calls under every segment name, overall and in each ``region``.
+
+    Segments that share a name merge, and a name that nobody in a slice has shows 0. Doctors without
+    a region count only overall.
+    """
+    cells = materialize(
+        segmented.groupBy("region", "segment_name").agg(
+            F.count("*").alias("n_doctors"),
+            F.sum("total_scripts").alias("total_scripts"),
+            F.sum("n_calls").alias("total_calls"),
+        )
+    )
+
+    def totals_of(name: str) -> Column:
+        own = F.col("segment_name") == name
+        measures = (total(measure, own).alias(measure) for measure in cells.columns[2:])
+        return F.struct(F.lit(name).alias("segment_name"), *measures)
+
+    by_name = F.array(*map(totals_of, SEGMENT_NAMES)).alias("by_name")
+    regions = cells.dropna(subset="region").groupBy("region").agg(by_name)
+    slice_by = F.when(F.isnull("region"), "all").otherwise("region").alias("slice_by")
+    slices = stack([cells.agg(by_name), regions]).select(slice_by, "region", F.inline("by_name"))
+    return slices.withColumns(
+        {
+            "avg_scripts": ratio("total_scripts", "n_doctors"),
+            "scripts_per_call": ratio("total_scripts", "total_calls"),
+        }
+    )
+
+
 def compare_segment_counts(
-    activity: DataFrame, ks: Sequence[int] = range(2, 7), starts: int = 10, seed: int = 42
+    activity: DataFrame,
+    ks: Sequence[int] = range(2, 7),
+    starts: int = 10,
+    seed: int = 42,
+    tolerance: float = TOLERANCE,
 ) -> DataFrame:
     """Inertia and silhouette of the clustering for each k, and which k separates best."""
     points = _points(activity)
@@ -102,7 +138,7 @@ def compare_segment_counts(
     # Sums of doubles differ in their last bits from run to run; these roundings hide that.
     mean_score = ratio(F.sum(F.col("silhouette") * F.col("n_rows")), F.sum("n_rows"))
     scores = (
-        silhouettes(points.withColumns(clusters), FEATURES, list(clusters))
+        silhouettes(points.withColumns(clusters), FEATURES, list(clusters), tolerance)
         .groupBy(F.col("grouping").cast("int").alias("k"))
         .agg(F.round(mean_score, 6).alias("silhouette"))
     )
@@ -115,13 +151,16 @@ def compare_segment_counts(
     )
 
 
+def potential_band(edges: Sequence[float] = BAND_EDGES) -> Column:
+    """The number of ``edges`` that a doctor's filled potential reaches; null without one."""
+    return sum((F.col("potential_filled") >= edge).cast("int") for edge in edges)
+
+
 def potential_band_silhouette(
-    activity: DataFrame, edges: Sequence[float] = (25, 50, 75)
+    activity: DataFrame, edges: Sequence[float] = BAND_EDGES
 ) -> DataFrame:
     """How well plain bands of potential separate the doctors: the baseline for learned segments."""
-    band = F.lit(len(edges))
-    for index, edge in reversed(list(enumerate(edges))):
-        band = F.when(F.col("potential_filled") < edge, index).otherwise(band)
+    band = F.coalesce(potential_band(edges), F.lit(len(edges)))
     return silhouettes(_points(activity).withColumn("band", band), FEATURES, ["band"]).select(
         F.col("label").cast("int").alias("band"), F.col("n_rows").alias("n_doctors"), "silhouette"
     )

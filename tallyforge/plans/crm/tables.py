@@ -41,11 +41,25 @@ class SalesTables:
         """The listed doctors."""
         return self.raw["crm_hcps"]
 
+    def calls_with(self, *columns: str) -> DataFrame:
+        """Each call of the period once, with its id and only these columns."""
+        return cleaning.clean_calls(self.raw["crm_calls"], self.period, columns)
+
+    def scripts_with(self, *columns: str) -> DataFrame:
+        """Each credible prescription once, with its id, doctor and count and only these columns."""
+        wanted = ["hcp_id", *columns, "script_count"]
+        return cleaning.clean_prescriptions(self.raw["crm_prescriptions"], wanted)
+
     @cached_property
     def calls(self) -> DataFrame:
         """Each call of the period once; missing durations are not filled."""
         return cleaning.clean_calls(self.raw["crm_calls"], self.period)
 
+    @cached_property
+    def contacts(self) -> DataFrame:
+        """Each call of the period once, with only its rep and doctor."""
+        return self.calls_with("rep_id", "hcp_id")
+
     @cached_property
     def prescriptions(self) -> DataFrame:
         """Each credible prescription once."""
@@ -54,10 +68,10 @@ class SalesTables:
     @cached_property
     def activity(self) -> DataFrame:
         """The doctors with their calls and scripts."""
-        return doctor_activity(self.doctors, self.calls, self.prescriptions)
+        return doctor_activity(self.doctors, self.calls_with("hcp_id"), self.scripts_with())
 
     @cached_property
     def activity_with_potential(self) -> DataFrame:
         """:attr:`activity` with ``potential_filled``, for which the median is found first."""
         filled = cleaning.fill_potentials(self.doctors)
-        return doctor_activity(filled, self.calls, self.prescriptions)
+        return doctor_activity(filled, self.calls_with("hcp_id"), self.scripts_with())

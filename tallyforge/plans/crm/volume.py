@@ -5,30 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyforge.operators.joins import lookup
 from tallyforge.operators.summaries import by_each_dimension, with_share
 from tallyforge.plans.crm.cleaning import with_region
 
 
-def with_doctor_region(prescriptions: DataFrame, doctors: DataFrame) -> DataFrame:
-    """Add the prescribing doctor's ``region_id``; null for unlisted doctors."""
-    return lookup(prescriptions, doctors.select("hcp_id", "region_id"), ["hcp_id"])
+def with_doctor_region(totals: DataFrame, doctors: DataFrame) -> DataFrame:
+    """Add the ``region_id`` to rows that are summed per doctor; null for unlisted doctors."""
+    return totals.join(doctors.select("hcp_id", "region_id"), "hcp_id", "left")
 
 
 def script_totals(
-    located: DataFrame, regions: DataFrame, products: DataFrame, *by: str
+    prescriptions: DataFrame, doctors: DataFrame, regions: DataFrame, products: DataFrame, *by: str
 ) -> DataFrame:
-    """``scripts`` per region id, product id and ``by``, with the names attached after summing."""
-    totals = located.groupBy(*by, "region_id", "product_id").agg(
+    """``scripts`` per region id, product id and ``by``. Every join comes after a sum."""
+    per_doctor = prescriptions.groupBy("hcp_id", "product_id", *by).agg(
         F.sum("script_count").alias("scripts")
     )
+    located = with_doctor_region(per_doctor, doctors)
+    totals = located.groupBy(*by, "region_id", "product_id").agg(F.sum("scripts").alias("scripts"))
     names = products.select("product_id", "product")
     return with_region(totals, regions).join(names, "product_id", "left")
 
 
-def volume_leaders(located: DataFrame, regions: DataFrame, products: DataFrame) -> DataFrame:
+def volume_leaders(
+    prescriptions: DataFrame, doctors: DataFrame, regions: DataFrame, products: DataFrame
+) -> DataFrame:
     """Listed products and regions, each ranked by scripts; entries of the same name merge."""
-    totals = script_totals(located, regions, products)
+    totals = script_totals(prescriptions, doctors, regions, products)
     ranking = Window.partitionBy("dimension").orderBy(F.desc("scripts"), "label")
     return (
         by_each_dimension(totals, {"product": "product", "region": "region"})

@@ -37,16 +37,21 @@ def matches(*records):
     return [(n, 1, "2026-01-07 12:00:00", *outcome) for n, outcome in enumerate(outcomes)]
 
 
-def test_a_tied_doctor_goes_wholly_to_the_rep_with_the_smallest_id(raw):
+def test_a_tied_doctor_goes_wholly_to_the_smallest_id_and_an_unlisted_one_earns_nothing(raw):
     sales = SalesTables(
         raw(
-            crm_reps=[("A",), ("B",)],
-            crm_calls=[("1", "B", "H"), ("1", "B", "H"), ("2", "A", "H", "someday")],
-            crm_prescriptions=[(str(n), "H", "P", "2024-01-01", n) for n in (150, 151)],
+            crm_reps=[("A",), ("B",), ("C",)],
+            crm_hcps=[("H",)],
+            crm_calls=[*[("1", "B", "H")] * 2, ("2", "A", "H", "someday"), ("3", "C", "X")],
+            crm_prescriptions=[
+                *((str(n), "H", "P", "2024-01-01", n) for n in (150, 151)),
+                ("unlisted", "X", "P", "2024-01-01", 9),
+            ],
         )
     )
-    credited = reps.rep_performance(sales.reps.select("rep_id"), sales.calls, sales.prescriptions)
-    assert rows_of(credited) == [("A", 150, 2, 1, 75.0)]
+    roster = sales.reps.select("rep_id")
+    credited = reps.rep_performance(roster, sales.doctors, sales.calls, sales.prescriptions)
+    assert rows_of(credited) == [("A", 150, 2, 1, 75.0), ("C", 0, 0, 1, None)]
 
 
 def test_a_wallets_peak_follows_time_then_id_and_ignores_the_starting_zero(raw):

@@ -15,6 +15,7 @@ WITHOUT_SQL = {
     "approx_wallet_quantiles",
     "crm_doctor_segments",
     "crm_grouping_silhouette",
+    "crm_segment_dashboard",
     "crm_segment_profiles",
     "crm_select_segment_count",
     "game_lifetime_value_model",

@@ -9,8 +9,7 @@ from tallyforge.catalog import QUERIES
 from tallyforge.operators.joins import broadcast_if_small, lookup
 from tallyforge.plans.crm import marts
 from tallyforge.plans.crm.tables import SalesTables
-from tallyforge.plans.crm.volume import with_doctor_region
-from tallyforge.plans.game.economy import running_balance
+from tallyforge.plans.game.economy import running_balance, top_wallets
 from tallyforge.plans.game.players import player_features
 from tallyforge.plans.game.tables import GameTables
 from tallyforge.sources.tables import RawTables
@@ -32,6 +31,17 @@ def planned(spark, name, folder):
         return QUERIES[name](spark, folder)._jdf.queryExecution().executedPlan().toString()
 
 
+def steps_above(plan, first_column):
+    """The operators that a table's rows pass through, from their scan up to the result."""
+    lines = plan.partition(f"FileScan parquet [{first_column}")[0].splitlines()
+    depth, steps = len(lines.pop()), []
+    for step in (re.search(r"\w+", line) for line in reversed(lines)):
+        if step and step.start() < depth:
+            depth = step.start()
+            steps.append(step[0])
+    return steps
+
+
 @pytest.fixture
 def executed(spark, sample_dir, monkeypatch):
     """Run a query and give its executed plans, those of the tables it materializes included."""
@@ -83,15 +93,14 @@ def test_the_row_level_joins_of_the_marts_split_a_hot_doctor_or_player(spark, la
         ("game_matches", "match_id", "player_id"),
     ]:
         hot = F.when(F.xxhash64(row_id) % 3 == 0, raw[name].first()[key])
-        raw[name] = raw[name].withColumn(key, F.coalesce(hot, key))
+        # A hot key is split along the tasks that read it, and the sample is a single file.
+        raw[name] = raw[name].withColumn(key, F.coalesce(hot, key)).repartition(8)
     sales, game = SalesTables(raw), GameTables(raw)
-    located = with_doctor_region(sales.prescriptions, sales.doctors)
 
     with settings(spark, AS_IF_LARGE):
         for mart in [
             marts.fact_scripts(sales.prescriptions, sales.doctors, sales.calls),
-            marts.fact_monthly(located, sales.regions, sales.products),
-            player_features(game.players, game.sessions, game.matches, game.purchases),
+            player_features(game.players, game.sessions, game.match_log, game.payments),
         ]:
             assert "skew=true" in final_plan(mart)
 
@@ -135,6 +144,52 @@ def test_a_table_that_is_needed_twice_is_scanned_once(executed, name, first_colu
     assert executed(name).count(f"FileScan parquet [{first_column}") == 1
 
 
+def test_the_player_dimension_scans_the_sessions_once(spark, executed):
+    with settings(spark, AS_IF_LARGE):
+        assert executed("game_dim_player").count("game_sessions.parquet") == 1
+
+
+def test_the_richest_wallets_read_each_ledger_row_twice(spark, hot_ledger):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    assert len(top_wallets(hot_ledger.mapInArrow(counted, hot_ledger.schema)).collect()) == 8
+    assert seen.value == 2 * 90_000
+
+
+@pytest.mark.parametrize(
+    "name", ["crm_clean_calls", "crm_fact_scripts", "crm_regional_leaders", "game_item_balance"]
+)
+def test_repeats_are_dropped_by_hashing(executed, name):
+    plan, keyed = executed(name), r"Aggregate\(keys?=\[(call|script|match)_id"
+    assert re.search(f"Hash{keyed}", plan) and not re.search(f"Sort{keyed}", plan)
+
+
+def test_all_matches_are_shuffled_once_and_only_early_ones_again(spark, sample_dir):
+    with settings(spark, AS_IF_LARGE):
+        steps = steps_above(planned(spark, "game_dim_player", sample_dir), "match_id")
+    assert steps[: steps.index("SortMergeJoin")].count("Exchange") == 1
+
+
+@pytest.mark.parametrize("name", ["crm_volume_leaders", "crm_fact_monthly"])
+def test_doctors_are_joined_only_to_summed_prescriptions(spark, sample_dir, name):
+    with settings(spark, AS_IF_LARGE):
+        steps = steps_above(planned(spark, name, sample_dir), "script_id")
+    both_halves_of_dropping_repeats_and_of_summing = 4
+    before_join = steps[: steps.index("SortMergeJoin")]
+    assert before_join.count("HashAggregate") == both_halves_of_dropping_repeats_and_of_summing
+
+
+@pytest.mark.parametrize("name", ["game_item_rank", "game_churn_survival", "crm_top_doctor_share"])
+def test_only_chunk_totals_are_put_in_order_by_one_task(spark, sample_dir, name):
+    windows = re.findall(r"windowspecdefinition\((\w+)", planned(spark, name, sample_dir))
+    assert set(windows) == {"_chunk"}
+
+
 @pytest.mark.parametrize(
     ("name", "pushed"),
     [

@@ -2,13 +2,15 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Row
 
 from tallyforge.operators.clustering import kmeans
-from tallyforge.operators.grid import grid_cells
-from tallyforge.operators.silhouette import silhouettes
+from tallyforge.operators.silhouette import TOLERANCE, silhouettes
 from tallyforge.plans.crm import expected_sql, queries, segments
+from tallyforge.plans.crm.tables import INPUTS
+from tests.awkward_tables import arrow_table
 from tests.comparison import run_duckdb
 from tests.helpers import rows_of, table
 
@@ -55,7 +57,21 @@ def points_frame(spark, points, **labels):
     return spark.createDataFrame(pa.table({**dict(zip(XYZ, points.T)), **labels}))
 
 
-@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])
+@pytest.fixture(scope="module")
+def extreme_dir(large_dir, tmp_path_factory):
+    """The large tables, in which one doctor has been given 30 million scripts."""
+    tables = {name: pq.read_table(f"{large_dir}/{name}.parquet") for name in INPUTS}
+    doctor, scripts = tables["crm_hcps"]["hcp_id"][0].as_py(), tables["crm_prescriptions"]
+    rows = [(f"extra{n}", doctor, "P", "2024-01-01", 150) for n in range(200_000)]
+    extra = arrow_table("crm_prescriptions", rows).cast(scripts.schema)
+    tables["crm_prescriptions"] = pa.concat_tables([scripts, extra])
+    folder = tmp_path_factory.mktemp("extreme")
+    for name, content in tables.items():
+        pq.write_table(content, folder / f"{name}.parquet")
+    return str(folder)
+
+
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "large_dir", "extreme_dir"])
 def folder(request):
     return request.getfixturevalue(request.param)
 
@@ -94,10 +110,18 @@ def test_segments_are_a_good_stable_clustering_and_profiles_describe_it(spark, f
     )
 
 
+def precise_silhouettes(spark, points, fitted):
+    labels = {str(k): nearest(points, clustering.centres) for k, clustering in fitted.items()}
+    scores = silhouettes(points_frame(spark, points, **labels), XYZ, list(labels), tolerance=1e-5)
+    shares = scores.withColumn("share", scores.silhouette * scores.n_rows / len(points))
+    return shares.groupBy("grouping").sum("share").collect()
+
+
 def test_each_segment_count_is_near_the_best_of_many_starts(spark, folder):
     points = expected_doctors(folder)[segments.FEATURES].to_numpy()
     found = sorted(queries.crm_select_segment_count(spark, folder).collect())
     fitted = kmeans(points_frame(spark, points), XYZ, range(2, 7))
+    precise = dict(precise_silhouettes(spark, points, fitted))
     assert [row.k for row in found] == [2, 3, 4, 5, 6]
     assert [row for row in found if row.is_best] == [max(found, key=lambda row: row.silhouette)]
     for row in found:
@@ -105,10 +129,11 @@ def test_each_segment_count_is_near_the_best_of_many_starts(spark, folder):
         assert row.inertia == pytest.approx(inertia_of(points, labels), abs=1e-3)
         assert row.inertia <= 1.05 * inertia_of(points, best_labels(points, row.k))
         scores, _ = exact_silhouettes(points, labels)
-        assert row.silhouette == pytest.approx(scores.mean(), abs=1e-5)
+        assert row.silhouette == pytest.approx(scores.mean(), abs=TOLERANCE)
+        assert precise[str(row.k)] == pytest.approx(scores.mean(), abs=1e-5)
 
 
-@pytest.mark.parametrize("data", ["awkward_dir", "large_dir"])
+@pytest.mark.parametrize("data", ["awkward_dir", "large_dir", "extreme_dir"])
 def test_band_silhouettes_match_all_pairs(spark, request, data):
     folder = request.getfixturevalue(data)
     doctors = expected_doctors(folder)
@@ -120,26 +145,50 @@ def test_band_silhouettes_match_all_pairs(spark, request, data):
 
 
 @pytest.mark.parametrize("outlier", [0, 1e6])
-def test_few_cells_suffice_for_skewed_points(spark, outlier):
+def test_the_grid_adapts_to_skewed_points(spark, outlier):
     points = np.random.default_rng(5).lognormal(size=(3000, 3))
     points[0] += outlier
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     labels = np.digitize(points[:, 0], np.quantile(points[:, 0], [0.4, 0.9]))
     frame = points_frame(spark, points, label=labels)
 
-    cells = grid_cells(frame, XYZ, max_cells=500)
-    assert len(cells.sizes) <= 525
-    assert cells.sizes.sum() == 3000
-
-    found = silhouettes(frame, XYZ, ["label"], max_cells=500).select("label", "silhouette")
+    found = silhouettes(frame, XYZ, ["label"], tolerance=0.01).select("label", "silhouette")
     assert dict(found.collect()) == pytest.approx(exact_silhouettes(points, labels)[1], abs=0.01)
 
-    fitted = kmeans(frame, XYZ, [4], max_cells=500)[4]
+    fitted = kmeans(frame, XYZ, [4])[4]
     clusters = nearest(points, fitted.centres)
     assert (nearest(points, means_of(points, clusters)) == clusters).mean() >= 0.99
     assert fitted.inertia <= 1.05 * inertia_of(points, best_labels(points, 4, starts=10))
 
 
+def test_unsettled_centres_are_an_error(spark):
+    frame = points_frame(spark, np.random.default_rng(6).normal(size=(50, 3)))
+    with pytest.raises(ArithmeticError, match="not converged"):
+        kmeans(frame, XYZ, [4], max_passes=0)
+
+
+def test_the_dashboard_merges_segments_of_one_name_and_shows_unused_names(spark):
+    best, growth, middle, low = segments.SEGMENT_NAMES
+    rows = [("N", 1, middle, 10, 2), ("N", 2, middle, 20, 1), (None, 0, best, 90, 0)]
+    schema = "region string, segment int, segment_name string, total_scripts long, n_calls long"
+    nobody, merged = (0, 0, 0, None, None), (2, 30, 3, 15.0, 10.0)
+    assert rows_of(segments.segment_dashboard(table(spark, schema, rows))) == [
+        ("all", None, best, 1, 90, 0, 90.0, None),
+        *(("all", None, name, *nobody) for name in (growth, low)),
+        ("all", None, middle, *merged),
+        *(("region", "N", name, *nobody) for name in (best, growth, low)),
+        ("region", "N", middle, *merged),
+    ]
+
+
+def test_the_dashboard_sums_up_the_doctor_dimension(spark, sample_dir):
+    doctors = queries.crm_doctor_segments(spark, sample_dir).dropna(subset="region")
+    cells = queries.crm_segment_dashboard(spark, sample_dir).where("slice_by = 'region'")
+    shown = cells.where("n_doctors > 0").select("region", "segment_name", "total_scripts")
+    summed = doctors.groupBy("region", "segment_name").sum("hcp_total_scripts")
+    assert rows_of(shown) == rows_of(summed)
+
+
 def test_degenerate_groupings_score_zero_or_null(spark):
     rows = table(spark, "x double, twins int, one int", [(0.1, 0, 7), (0.1, 0, 7), (0.1, 1, 7)])
     assert rows_of(silhouettes(rows, ["x"], ["twins", "one"])) == [
