@@ -1,6 +1,8 @@
 """Operators that turn a raw text corpus into training data for language models.
 
-Nothing else in the library depends on this package.
+Every operator reads texts whole, however long they are, and gives an empty result for an empty
+table. Each one's docstring says what becomes of nulls, empty texts, ties, repeated rows and columns
+whose names it uses itself. Nothing else in the library depends on this package.
 """
 
 import sys

@@ -62,10 +62,10 @@ def find_contamination(
     - ``item_ids``: all items with a match, as sorted text.
     - ``n_words``, and ``n_hit``, the number of words inside any match.
 
-    Null and empty texts have no words and match nothing, and neither does an empty benchmark.
-    Every row stays, repeated or not. Items that share an id are listed once; one without an id
-    matches but is not listed. The benchmark is broadcast in measured parts of ``part_bytes`` plus
-    at most one item, and the corpus is searched once per part.
+    Null and empty texts have no words and match nothing, and neither does an empty benchmark. A
+    very long text is a shard of its own. Every row stays, repeated or not. Items that share an id
+    are listed once; one without an id matches but is not listed. The benchmark is broadcast in
+    measured parts of ``part_bytes`` plus at most one item, and each part takes one search.
     """
     found = _search(docs, benchmark, window, text, part_bytes)
     added = {

@@ -56,7 +56,8 @@ def embedding_groups(
     A row links with nothing if its label is null, or its vector is null, empty, zero or holds a
     null or non-finite component. Vectors of different lengths do not link. Equal vectors and
     repeated rows are merged before the join and link with each other. A row without an id takes
-    part, but is kept only if its whole group has none. Other columns are ignored.
+    part, but is kept only if its whole group has none. Other columns are ignored, and an empty
+    table gives no rows.
     """
     hashes = [F.xxhash64(F.lit(seed), vector) for seed in (1, 2)]
     rows = vectors.select(

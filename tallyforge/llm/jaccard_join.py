@@ -36,8 +36,8 @@ def jaccard_groups(
 
     A text that is null or has no words has no shingles and links with nothing. Repeated rows are
     copies like any others. Rows with one id but different texts are different documents. A row
-    without an id takes part, and ``component_id`` is null only if its whole group has none. Other
-    columns are ignored.
+    without an id takes part, and ``component_id`` is null only if its whole group has none. Very
+    long texts are compared whole, other columns are ignored, and an empty table gives no rows.
     """
     groups = _groups(docs, similarity, id_col, text, region_load)
     return groups.select(F.col("key.id").alias(id_col), "n_shingles", "component_id", "n_links")

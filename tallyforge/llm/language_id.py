@@ -85,7 +85,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
 
     A text that is null or has no letter gets ``und`` and 0, as does every text if the model has no
     languages. A tie goes to the first language by name. Every row stays, repeated or not, and
-    columns that already have these two names are replaced. Nothing is shuffled.
+    columns that already have these two names are replaced. Texts of any length are read to their
+    end, and nothing is shuffled.
     """
     guess = _guess(docs.sparkSession, model, text)
     return docs.withColumns({name: guess[name] for name in ("lang_pred", "score")})

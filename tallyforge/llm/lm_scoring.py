@@ -116,7 +116,8 @@ def score_documents(
     ones are joined with the model, so no frequent pair makes a hot key.
 
     A text that is null or has no tokens has 0 tokens and null for the other three. Every row is
-    scored on its own, whether its id is null or repeated. Other columns are ignored.
+    scored whole and on its own, whether its id is null or repeated, and equal texts tie exactly.
+    Other columns are ignored, and an empty table gives no rows.
     """
     spark = docs.sparkSession
     backoff, common = share(spark, models.backoff), share(spark, models.common_pairs)

@@ -66,12 +66,13 @@ def mix_sources(
     """Repeat each document a Poisson number of times, and shuffle all copies into one order.
 
     ``rates`` has each ``source`` once with its mean ``rate``, as from :func:`repetition_rates`.
-    The result has the columns of ``docs``, then ``copy`` (from 0), ``n_copies`` and the
+    The result has the columns of ``docs``, and ``copy`` (from 0), ``n_copies`` and the
     ``shuffle_key`` that it is sorted by; these replace columns of the same names.
 
     Counts and order come from a hash of ``seed``, id and text. They do not depend on partitioning
     or on retried tasks, and a large source spreads evenly. Rows equal in id and text draw alike.
     Null ids, texts and sources are values like any other, and an unlisted source is left out.
+    Texts of any length are copied whole, and an empty table gives an empty mix.
     """
     rows = docs.select(
         *carried(docs),

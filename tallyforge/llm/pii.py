@@ -59,7 +59,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy(), text: str = "text") ->
     A text without entities, null and empty ones included, has no spans and stays as it is. Only
     texts that may hold one are shuffled. Every row stays; copies of a text count in the
     probabilities, but only once towards ``min_texts``. Columns that already have one of the two
-    names are replaced.
+    names are replaced. Very long texts are searched whole, and an empty table gives no rows.
     """
     added = {name: F.col(name) for name in ("spans", "sanitised")}
     return _sanitise(docs, policy, text).select(*restored(docs, added))

@@ -17,7 +17,7 @@ from tallyforge.llm.arrays import (
     run_starts,
 )
 from tallyforge.llm.boosting import Boosting, Forest, fit_forest
-from tallyforge.llm.frames import share
+from tallyforge.llm.frames import save, share
 from tallyforge.llm.texts import NOT_SPACE, byte_classes, per_text, split_words, utf8_bytes
 
 # Kinds of bytes whose share of a text is measured; a byte is of the first kind that it matches.
@@ -57,23 +57,21 @@ def train_quality_model(
     than 0 and 1 and rows without an id are ignored, an id with conflicting labels gets their mean,
     and repeated rows count once. Without any example the model scores every text 0.5.
     """
-    drawn_first = [F.xxhash64("id"), "id"]
-    chosen = (
+    labelled = (
         labels.where(F.col(label).cast("double").isin(0, 1))
         .select(F.col(id_col).alias("id"), F.col(label).cast("double").alias("label"))
         .groupBy("id")
         .agg(F.avg("label").alias("label"))
         .join(docs.select(F.col(id_col).alias("id")).distinct(), "id", "left_semi")
-        .orderBy(*drawn_first)
-        .limit(max_training_rows)
     )
+    chosen = _draw(save(labelled, "labels"), max_training_rows)
     measured = per_text("text", lambda texts: {"x": matrix_rows(_matrix(texts))}, "x array<double>")
     examples = (
         docs.select(F.col(id_col).alias("id"), F.col(text).alias("text"))
         .join(F.broadcast(chosen), "id")
         .select("id", "label", measured["x"].alias("x"))
         .distinct()
-        .orderBy(*drawn_first, "x")
+        .orderBy(F.xxhash64("id"), "id", "x")
         .limit(max_training_rows)
         .toArrow()
     )
@@ -87,8 +85,8 @@ def score_quality(
 ) -> DataFrame:
     """Add ``score``, the probability of good quality, and ``predicted``, 1 from ``threshold`` up.
 
-    A null text is scored as an empty one, and equal texts get equal scores. Every row stays, and
-    columns that already have these two names are replaced. Nothing is shuffled.
+    A text of any length is measured whole, a null one as empty, and equal texts score alike. Every
+    row stays, and columns that already have these two names are replaced. Nothing is shuffled.
     """
     forest = share(docs.sparkSession, model)
     scored = per_text(text, lambda texts: {"p": forest().probabilities(_matrix(texts))}, "p double")
@@ -96,6 +94,12 @@ def score_quality(
     return docs.withColumns({"score": score, "predicted": (score >= threshold).cast("int")})
 
 
+def _draw(rows: DataFrame, size: int) -> DataFrame:
+    """The rows with the lowest hashes of ``id``. Only about twice as many have to be sorted."""
+    hashed, share_needed = F.xxhash64("id"), (2 * size + 100) / max(rows.count(), 1)
+    return rows.where(hashed / 2.0**64 + 0.5 <= share_needed).orderBy(hashed, "id").limit(size)
+
+
 def _matrix(texts: pa.Array) -> np.ndarray:
     return np.column_stack(list(document_statistics(texts).values())).astype(np.float64)
 

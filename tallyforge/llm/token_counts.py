@@ -32,8 +32,8 @@ def count_tokens(
     read where the job is submitted, and only its merges are broadcast. The counts are that
     library's without added begin or end tokens; a special string inside a text is one token.
 
-    Null and empty texts count 0. Every row stays, repeated or not, and columns that already have
-    these three names are replaced. Nothing is shuffled.
+    Null and empty texts count 0, and long ones are never truncated. Every row stays, repeated or
+    not, and columns that already have these three names are replaced. Nothing is shuffled.
     """
     shared = docs.sparkSession.sparkContext.broadcast(
         {"rules": tuple(read_merge_rules(tokenizer_file))}
