@@ -11,6 +11,7 @@ from tallyforge.functions.numbers import null_placeholder
 from tallyforge.functions.series import drawdown, relative_change, rolling_std
 from tallyforge.functions.times import ISO_DATE, ISO_MONTH, month_start, require_date
 from tallyforge.operators.cleaning import compute_once
+from tallyforge.operators.joins import stack
 
 INPUTS = ("ref_lists", "market_index", "market_quotes")
 
@@ -69,9 +70,16 @@ def quotes_of(quotes: DataFrame, series: str) -> DataFrame:
 
 
 def monthly_panel(index: DataFrame, quotes: DataFrame) -> DataFrame:
-    """The clean index with each month's ``gauge`` and ``gold_price``; no gap is filled."""
-    aligned = monthly_quotes(quotes).drop("n_days")
-    return clean_index(index).join(aligned, ["market_id", "month"], "left")
+    """The clean index with each month's ``gauge`` and ``gold_price``; no gap is filled.
+
+    The quotes are sorted in among the index rows, where a join would shuffle those by month and
+    leave every later window to shuffle them again.
+    """
+    months = clean_index(index).withColumn("is_index", F.lit(True))
+    both = stack([months, monthly_quotes(quotes).drop("n_days")])
+    same_month = by_month().rangeBetween(Window.currentRow, Window.currentRow)
+    aligned = {name: F.max(name).over(same_month) for name in ("gauge", "gold_price")}
+    return both.withColumns(aligned).where("is_index").drop("is_index")
 
 
 def gauge_by_month(quotes: DataFrame) -> DataFrame:

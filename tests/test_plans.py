@@ -221,6 +221,12 @@ def test_an_index_analysis_takes_a_single_shuffle(spark, sample_dir, name):
     assert exchanges == ["hashpartitioning(market_id"]
 
 
+def test_the_monthly_fact_shuffles_the_index_once(spark, sample_dir):
+    with settings(spark, AS_IF_LARGE):
+        steps = steps_above(planned(spark, "market_fact_monthly", sample_dir), "market_id")
+    assert steps.count("Exchange") == 1
+
+
 @pytest.mark.parametrize("name", ["crm_first_calls", "game_fact_daily", "market_monthly_panel"])
 def test_each_tables_times_are_parsed_once(spark, sample_dir, name):
     plan = planned(spark, name, sample_dir)
