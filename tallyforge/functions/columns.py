@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -23,3 +24,8 @@ def column_named(name: str) -> Column:
 def sort_key(columns: Sequence[ColumnOrName]) -> Column:
     """Several columns as one comparable value, with the fields ``k0``, ``k1`` and so on."""
     return F.struct(*(as_column(part).alias(f"k{index}") for index, part in enumerate(columns)))
+
+
+def array_literal(values: list, depth: int = 1) -> Column:
+    """Lists of numbers, nested ``depth`` deep. As JSON, any number enter the plan in one call."""
+    return F.from_json(F.lit(json.dumps(values)), f"{'array<' * depth}double{'>' * depth}")

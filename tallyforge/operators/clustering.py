@@ -7,7 +7,6 @@ a few passes to go, and then runs on all rows until it settles. The least true i
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -15,6 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyforge.functions.columns import array_literal
 from tallyforge.functions.numbers import NOISE
 from tallyforge.operators.grid import Cells, grid_cells
 
@@ -99,8 +99,7 @@ def _cluster_means(
         return f"struct(coalesce({distance}, double('inf')) AS distance, {index} AS centre)"
 
     # The centres enter as data and not as code, so every pass reuses the same compiled stage.
-    listed = F.lit(json.dumps([centres.tolist() for centres in starts]))
-    each_start = F.posexplode(F.from_json(listed, "array<array<array<double>>>"))
+    each_start = F.posexplode(array_literal([centres.tolist() for centres in starts], depth=3))
     candidates = map(candidate, range(max(2, *map(len, starts))))
     clusters = (
         points.select(*features, each_start.alias("start", "_centres"))

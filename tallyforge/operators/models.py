@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.functions.aggregates import total
+from tallyforge.functions.columns import array_literal
 from tallyforge.functions.numbers import ratio
 from tallyforge.operators.features import Dummies
 from tallyforge.operators.newton import differentiate, linear_margin
@@ -43,7 +44,8 @@ class LinearModel:
 
     def margin(self) -> Column:
         """The intercept plus the weighted features."""
-        return linear_margin(_numbers(self.features), self.dummies.columns, self.weights)
+        weights = array_literal(self.weights.tolist())
+        return linear_margin(_numbers(self.features), self.dummies.columns, weights)
 
     def probability(self) -> Column:
         """A logistic model's chance of the positive class."""

@@ -7,7 +7,6 @@ row and no table of all pairs of features is ever formed.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -15,6 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyforge.functions.columns import array_literal
 from tallyforge.functions.numbers import NOISE
 
 # From a row's margin to its loss, and that loss's first and second derivative.
@@ -73,13 +73,11 @@ class Derivatives:
         return lambda vector: np.append(inverse @ vector[:width], vector[width:] / own[width:])
 
 
-def linear_margin(numbers: Sequence[Column], dummies: Sequence[str], weights: np.ndarray) -> Column:
-    """The weighted sum of the numbers, and of the dummies that the named columns index."""
-    own, of_levels = weights[: len(numbers)].tolist(), weights[len(numbers) :].tolist()
-    # As JSON, any number of weights enter the plan in one call and fold into one literal.
-    levels = F.from_json(F.lit(json.dumps(of_levels)), "array<double>")
-    terms = [number * weight for number, weight in zip(numbers, own)]
-    return sum([*terms, *(F.coalesce(F.get(levels, name), F.lit(0.0)) for name in dummies)])
+def linear_margin(numbers: Sequence[Column], dummies: Sequence[str], weights: Column) -> Column:
+    """The sum of the numbers and of the dummies that the named columns index, times an array."""
+    terms = [number * weights[place] for place, number in enumerate(numbers)]
+    of_levels = (F.get(weights, F.col(name) + len(numbers)) for name in dummies)
+    return sum([*terms, *(F.coalesce(weight, F.lit(0.0)) for weight in of_levels)])
 
 
 def differentiate(
@@ -96,7 +94,10 @@ def differentiate(
     """
     numbers = [number.cast("double") for number in numbers]
     width, upper = len(numbers), np.triu_indices(len(numbers))
-    terms = rows.withColumn("_margin", linear_margin(numbers, dummies, weights)).select(
+    # The weights enter as data and not as code, so every pass reuses the same compiled stage.
+    weighted = rows.withColumn("_weights", F.explode(array_literal([weights.tolist()], depth=2)))
+    terms = weighted.withColumn("_margin", linear_margin(numbers, dummies, F.col("_weights")))
+    terms = terms.select(
         *(F.coalesce(F.col(name) + width, F.lit(-1)) for name in dummies),
         *row_loss(F.col("_margin")),
         *numbers,
