@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import atexit
 import re
+import shutil
 import tempfile
 import threading
 import uuid
@@ -21,7 +23,8 @@ _setup_lock = threading.Lock()
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder under ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    Only a single-machine session may leave the setting out; it then gets a temporary folder, which
+    is removed when the program ends.
     """
     context, configured = spark.sparkContext, spark.conf.get(SHARED_FOLDER_SETTING, None)
     with _setup_lock:
@@ -31,7 +34,9 @@ def shared_folder(spark: SparkSession) -> str:
         elif not current:
             if not re.fullmatch(r"local(\[.*\])?", context.master):
                 raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder all executors share")
-            context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyforge-"))
+            own_folder = tempfile.mkdtemp(prefix="tallyforge-")
+            atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+            context.setCheckpointDir(own_folder)
         return context.getCheckpointDir()
 
 
