@@ -211,7 +211,8 @@ def game_lifetime_value_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def game_dim_player(spark: SparkSession, data_dir: str) -> DataFrame:
     """The player dimension."""
     game = _game(spark, data_dir)
-    return marts.dim_player(game.players, game.sessions, game.match_log, game.payments)
+    sessions = game.sessions_through(players.LAST_EARLY_DAY)
+    return marts.dim_player(game.players, sessions, game.match_log, game.payments)
 
 
 def game_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,6 +85,15 @@ class GameTables:
         """Each distinct session once."""
         return self._clean("game_sessions")
 
+    def sessions_through(self, last_day: int) -> DataFrame:
+        """Each distinct session up to ``last_day``; of a player's others, only the latest day."""
+        day, details = F.col("day_since_install"), ["duration_min", "session_time"]
+        if_early = [F.when(day <= last_day, F.col(name)).alias(name) for name in details]
+        early_day = F.when(day <= last_day, day)
+        same = self.raw["game_sessions"].groupBy("player_id", early_day, *if_early)
+        kept = same.agg(F.max(day).alias("day_since_install")).select("player_id", day, *details)
+        return RULES["game_sessions"].fix_values(kept)
+
     @cached_property
     def matches(self) -> DataFrame:
         """Each match once. Items stay as spelled: reports count first, then tidy each spelling."""
