@@ -35,8 +35,12 @@ class Chunks:
 
         self._key = sort_key(columns)
         keys = guide.sample(min(1.0, wanted / rows), seed=0).select(self._key.alias("key"))
-        drawn = keys.orderBy("key").limit(2 * wanted).select(F.to_json("key")).collect()
-        self._cuts = [drawn[len(drawn) * n // n_chunks][0] for n in range(1, n_chunks) if drawn]
+        # The explode keeps Spark from sorting the drawn keys again for every cut.
+        in_order = F.explode(F.array(F.sort_array(F.collect_list("key")))).alias("drawn")
+        drawn = keys.orderBy("key").limit(2 * wanted).agg(in_order)
+        cut = f"to_json(get(drawn, int(size(drawn) * n DIV {n_chunks})))"
+        cuts = F.expr(f"transform(sequence(1L, {n_chunks - 1}), n -> {cut})")
+        self._cuts = drawn.select(F.array_compact(cuts)).collect()[0][0]
         self._array_type = ArrayType(keys.schema["key"].dataType)
 
     def label(self, df: DataFrame) -> DataFrame:
