@@ -89,7 +89,8 @@ class KeyedTable:
         """Write rows as a version, and list its folders after the given ones of each part."""
         name = f"{version:010d}"
         folder = join_path(self.folder, name)
-        rows.select("*", self.part.alias(_PART)).write.partitionBy(_PART).parquet(folder)
+        placed = rows.select("*", self.part.alias(_PART)).hint("rebalance", _PART)
+        placed.write.partitionBy(_PART).parquet(folder)
         written = [part for part in list_names(self.spark, folder) if part.startswith(f"{_PART}=")]
         parts = parts | {part: [*parts.get(part, []), join_path(name, part)] for part in written}
         listing = {"schema": rows.schema.jsonValue(), "parts": parts}
