@@ -20,7 +20,7 @@ from tallyforge.llm.arrays import flat_lists, row_numbers, run_starts
 from tallyforge.llm.components import TALLY, LinkTally
 from tallyforge.llm.frames import save
 from tallyforge.llm.shingles import Similarity
-from tallyforge.operators.joins import lookup
+from tallyforge.operators.joins import lookup, stack
 
 # A set's load is its number of shingles, but at least this, which bounds the sets in a task too.
 LEAST_LOAD = 512
@@ -79,7 +79,8 @@ def split_regions(
     """Partition the regions whose own sets exceed ``max_load`` around new pivots, recursively.
 
     A split stands if it saves at least a quarter of the region's comparisons. That fails where all
-    sets are about equally far apart, as near copies of one text are; such a region stays whole.
+    sets are about equally far apart, as near copies of one text are. Such a region stays whole, and
+    its pivot moves to its middle.
     """
     settled = members.limit(0)
     while True:
@@ -96,8 +97,10 @@ def split_regions(
             .where("stands")
         )
         gainful = save(gainful.select("parent"), "splits")
-        whole = members.join(gainful, F.col("region") == F.col("parent"), "left_anti")
-        settled = settled.unionByName(whole)
+        tight = parents.join(gainful, F.col("region") == F.col("parent"), "left_anti")
+        roomy = sized.where(F.col("cost").isNull())
+        done = stack([settled, roomy, _centre(tight, sets)]).select(*members.columns)
+        settled = save(done, "regions")
         members = parts.join(gainful, "parent", "left_semi").select(*members.columns)
 
 
@@ -125,8 +128,8 @@ def join_regions(
         F.array(*(F.ceil(load / max_load) for load in loads)).alias("slices"),
     )
     placed = save(lookup(zoned, regions, ["region"]), "zones")
-    cores = placed.where(F.col("zone") == _CORE).select(
-        "node", (F.col("core_copies") - F.col("copies")).alias("links"), F.col("core_root").alias("root")
+    cores = placed.where(F.col("zone") == _CORE).selectExpr(
+        "node", "core_copies - copies AS links", "core_root AS root"
     )
 
     def compare(tile: pa.Table) -> pa.Table:
@@ -137,8 +140,8 @@ def join_regions(
 
 
 def _distance(left: str, right: str) -> Column:
-    united = F.size(F.array_union(left, right))
-    return 2 - (F.size(left) + F.size(right)) / united
+    united = F.array_size(F.array_union(left, right))
+    return 2 - (F.array_size(left) + F.array_size(right)) / united
 
 
 def _pivot_sets(sets: DataFrame) -> DataFrame:
@@ -188,6 +191,25 @@ def _partition(members: DataFrame, sets: DataFrame, similarity: Similarity) -> D
     )
 
 
+def _centre(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Measure the members from the set of the shingles that most of their region hold.
+
+    For near copies that is the text they were made from. It is half as far from each as they are
+    from each other, which brings them into the core.
+    """
+    held = members.join(sets.select("node", "shingles"), "node")
+    sizes = members.groupBy("region").agg(F.count("*").alias("size"))
+    votes = held.selectExpr("region", "explode(shingles) AS shingle").groupBy("region", "shingle")
+    middles = (
+        lookup(votes.count(), sizes, ["region"])
+        .where("2 * count > size")
+        .groupBy("region")
+        .agg(F.collect_list("shingle").alias("middle"))
+    )
+    distance = F.coalesce(_distance("shingles", "middle"), "distance")
+    return lookup(held, middles, ["region"]).withColumn("distance", distance)
+
+
 def _tiles(placed: DataFrame, sets: DataFrame) -> DataFrame:
     """Each set once for every slice that its own must meet. Slices run core, rim, guests."""
     zone, slices = F.col("zone"), F.col("slices")

@@ -93,6 +93,21 @@ def test_a_wide_region_is_split_recursively_and_each_pair_still_meets_once(spark
     assert dict(links.collect()) == {node: min(node, 6) + min(199 - node, 6) for node in range(200)}
 
 
+def test_a_large_cloud_of_near_copies_is_linked_without_comparing_its_pairs(spark):
+    """Each lacks 5 of 100 shingles and has 5 of its own, so only the middle is near to all."""
+    load, size = 50 * voronoi.LEAST_LOAD, 2000
+    rows = [
+        (node, 1, [n + 100 * (node + 1) * (n // 5 == node % 20) for n in range(100)])
+        for node in range(size)
+    ]
+    sets = table(spark, "node long, copies long, shingles array<long>", rows)
+    regions = voronoi.first_regions(sets, sets.selectExpr("node", "0 AS shingle"), Similarity())
+    regions = voronoi.split_regions(regions, sets, Similarity(), load)
+    assert max(row.distance for row in regions.collect()) < Similarity().radius / 2
+    found = voronoi.join_regions(regions, sets, Similarity(), load).collect()
+    assert sorted(found) == [(node, size - 1, 0) for node in range(size)]
+
+
 @pytest.fixture(scope="module")
 def odd_rows():
     draw = random.Random(5)
