@@ -25,7 +25,7 @@ from tallyforge.llm.texts import Columns, Words, byte_classes, per_text, split_w
 from tallyforge.sources.workspace import materialize
 
 WINDOW_WORDS = 10
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 1 << 20
 BENCHMARK_PART_BYTES = 8 << 20
 
 _WORD_BYTES = byte_classes(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]")

@@ -29,13 +29,18 @@ def text_of(name: str) -> Column:
 
 
 def blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[slice]:
-    """Cut a batch between rows into blocks of at most ``limit`` bytes, or of one longer text."""
+    """Cut a batch between rows into blocks of at most ``limit`` bytes, or of one longer text.
+
+    After the last one, freed memory goes back to the system, since workers outlive their tasks.
+    """
     costs = bounds_of(pc.binary_length(texts).to_numpy() + _ROW_BYTES)
     start = 0
     while start < len(texts):
         stop = max(start + 1, int(np.searchsorted(costs, costs[start] + limit, "right")) - 1)
         yield slice(start, stop)
         start = stop
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def per_text(text: str, function: BlockFunction, fields: str, limit: int = BLOCK_BYTES) -> Column:
