@@ -83,6 +83,9 @@ def train_language_model(
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add ``lang_pred``, the likeliest language of the whole text, and its posterior ``score``.
 
+    A posterior only ranks the learned languages, and is near 1 even for a text in none of them. So
+    a text scores 0 if its likeliest language explains it worse than n-grams drawn at random would.
+
     A text that is null or has no letter gets ``und`` and 0, as does every text if the model has no
     languages. A tie goes to the first language by name. Every row stays, repeated or not, and
     columns that already have these two names are replaced. Texts of any length are read to their
@@ -102,7 +105,7 @@ def keep_languages(
     """The rows, unchanged, that :func:`identify_languages` puts in a ``wanted`` language.
 
     By default every learned language is wanted. Undetermined texts and those that score under
-    ``min_score`` go.
+    ``min_score`` go, among them the texts in a script that the model has not learned.
     """
     guess = _guess(docs.sparkSession, model, text)
     accepted = sorted(set(model.languages if wanted is None else wanted) - {UNDETERMINED})
@@ -119,16 +122,19 @@ def _predict(model: LanguageModel, texts: pa.Array) -> dict[str, np.ndarray]:
     if not model.languages:
         return {"lang_pred": np.full(len(texts), UNDETERMINED), "score": np.zeros(len(texts))}
     points, bounds = _letters(texts)
+    buckets = model.log_probabilities.shape[1]
     joint = np.repeat(model.log_priors[:, None], len(texts), axis=1)
-    for hashed in _ngram_buckets(points, model.max_order, model.log_probabilities.shape[1]):
+    for hashed in _ngram_buckets(points, model.max_order, buckets):
         for language, weights in enumerate(model.log_probabilities):
             joint[language] += reduce_rows(weights.take(hashed), bounds, dtype=np.float64)
     posterior = 1 / np.exp(joint - joint.max(axis=0)).sum(axis=0)
-    likeliest = np.array(model.languages)[joint.argmax(axis=0)]
+    best = joint.argmax(axis=0)
+    by_chance = -np.log(buckets) * model.max_order * np.diff(bounds)
+    familiar = joint.max(axis=0) - model.log_priors[best] > by_chance
     has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
     return {
-        "lang_pred": np.where(has_letter, likeliest, UNDETERMINED),
-        "score": np.where(has_letter, posterior, 0.0),
+        "lang_pred": np.where(has_letter, np.array(model.languages)[best], UNDETERMINED),
+        "score": np.where(has_letter & familiar, posterior, 0.0),
     }
 
 

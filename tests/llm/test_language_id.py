@@ -67,6 +67,24 @@ def test_odd_rows_have_their_defined_results(spark, model):
     assert [row.text for row in keep_languages(docs, model, ["south"]).collect()] == ["QUEÑO"]
 
 
+def test_a_script_that_was_not_learned_scores_nothing_and_goes(spark, model):
+    foreign = ["这是一个没有学过的语言写成的句子。" * 5, "これはまなんでいないことばです"]
+    known = ["vin", f"{prose(random.Random(2), 40)} 这是一个句子"]
+    docs = documents(spark, foreign + known)
+    found = identify_languages(docs, model).collect()
+    assert all(row.lang_pred in model.languages for row in found)
+    assert [row.text for row in found if row.score == 0] == foreign
+    assert [row.text for row in keep_languages(docs, model).collect()] == known
+
+
+def test_a_model_of_the_sample_rejects_other_scripts_and_none_of_its_own(spark, sample_dir):
+    docs = queries.read_table(spark, sample_dir, "documents")
+    fitted = train_language_model(docs.where("doc_id % 2 = 0"))
+    foreign = ["هذه جملة مكتوبة بلغة غير معروفة", "ეს არის უცნობი ენა", "μια άγνωστη γλώσσα"]
+    assert keep_languages(documents(spark, foreign), fitted).collect() == []
+    assert identify_languages(docs, fitted).where("score = 0 AND lang_pred <> 'und'").isEmpty()
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     twins = train_language_model(table(spark, LABELLED, [("same", "b"), ("same", "a")]))
     assert identify_languages(documents(spark, ["same"]), twins).first()[2:] == ("a", 0.5)
