@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import argparse
+import json
 from collections.abc import Sequence
+from functools import partial
 
 from tallyforge.llm import queries
+from tallyforge.llm.url_filter import ALLOW, BLOCK, Rule
 from tallyforge.session import build_session
 
 _QUERIES = (
+    queries.page_verdicts,
     queries.language_predictions,
     queries.quality_scores,
     queries.cross_entropy_scores,
@@ -23,15 +27,51 @@ _QUERIES = (
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one query."""
+    options = vars(_parser().parse_args(argv))
+    query, data, output = (options.pop(name) for name in ("query", "data", "output"))
+    query(build_session(), data, **options).write.parquet(output)
+
+
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="python -m tallyforge.llm")
-    commands = parser.add_subparsers(required=True, metavar="QUERY")
-    for query in _QUERIES:
-        command = commands.add_parser(query.__name__, help=query.__doc__)
+    choices = parser.add_subparsers(required=True, metavar="QUERY")
+    commands = {query: choices.add_parser(query.__name__, help=query.__doc__) for query in _QUERIES}
+    for query, command in commands.items():
         command.add_argument("data", help="folder of the corpus tables")
         command.add_argument("output", help="new folder for the result")
         command.set_defaults(query=query)
-    arguments = parser.parse_args(argv)
-    arguments.query(build_session(), arguments.data).write.parquet(arguments.output)
+    _add_url_options(commands[queries.page_verdicts])
+    _add_mix_options(commands[queries.mixed_corpus])
+    return parser
+
+
+def _add_url_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument(
+        "--blocklist", required=True, help="text file or folder: a URL per line, scheme optional"
+    )
+    for verdict in (ALLOW, BLOCK):
+        command.add_argument(
+            f"--{verdict}",
+            action="append",
+            dest="rules",
+            default=[],
+            type=partial(_rule, verdict),
+            metavar="HOST[/PATH]",
+            help=f"{verdict} a host and its subdomains; of several rules the longest decides",
+        )
+
+
+def _add_mix_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--weights", type=json.loads, help="JSON object of weights by source")
+    command.add_argument("--epochs", type=float, default=1.0, help="size of the mix, in corpora")
+    command.add_argument("--seed", type=int, default=0, help="chooses the copies and their order")
+
+
+def _rule(verdict: str, site: str) -> Rule:
+    host, slash, path = site.partition("/")
+    if not host or host.endswith(":"):
+        raise argparse.ArgumentTypeError(f"{site!r} must begin with a host, without a scheme")
+    return Rule(verdict, host.lower(), slash + path)
 
 
 if __name__ == "__main__":

@@ -1,16 +1,19 @@
 """The corpus operators with their production settings, on the tables of one folder.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality),
-``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding, label) as Parquet.
+``benchmark`` (item_id, text), ``embeddings`` (vec_id, embedding, label) and ``pages`` (page_id,
+url) as Parquet.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyforge.functions.text import strip_text
 from tallyforge.llm.decontamination import find_contamination
 from tallyforge.llm.embedding_dedup import embedding_groups
 from tallyforge.llm.frames import fold_of
@@ -22,6 +25,7 @@ from tallyforge.llm.pii import TERM, sanitise
 from tallyforge.llm.pii_patterns import KINDS
 from tallyforge.llm.quality import score_quality, train_quality_model
 from tallyforge.llm.token_counts import count_tokens
+from tallyforge.llm.url_filter import Rule, judge_urls
 from tallyforge.operators.joins import broadcast_if_small
 from tallyforge.sources.tables import table_path
 
@@ -77,10 +81,16 @@ def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return identify_languages(docs, model).select("doc_id", _held_out(), "lang_pred", "score")
 
 
-def mixed_corpus(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """One shuffled epoch in which each source weighs the square root of its size."""
+def mixed_corpus(
+    spark: SparkSession,
+    sf_dir: str,
+    weights: Mapping[str | None, float] | None = None,
+    epochs: float = 1.0,
+    seed: int = 0,
+) -> DataFrame:
+    """A shuffled mix of the sources; without weights, each weighs the square root of its size."""
     docs = read_table(spark, sf_dir, "documents")
-    return mix_sources(docs, repetition_rates(docs))
+    return mix_sources(docs, repetition_rates(docs, weights, epochs=epochs), seed)
 
 
 def near_copy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -113,6 +123,16 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def page_verdicts(
+    spark: SparkSession, sf_dir: str, blocklist: str, rules: Sequence[Rule] = ()
+) -> DataFrame:
+    """Whether each page is allowed or blocked, by host rules and text files of listed URLs."""
+    line = strip_text("value")
+    url = F.when(line.rlike(r"^[^/?#]*://"), line).otherwise(F.concat(F.lit("http://"), line))
+    listed = spark.read.text(blocklist).where(~line.startswith("#")).select(url.alias("url"))
+    return judge_urls(read_table(spark, sf_dir, "pages").select("page_id", "url"), listed, rules)
+
+
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's chance of being good, by a model that has not seen the held-out fifth."""
     docs = read_table(spark, sf_dir, "documents")
