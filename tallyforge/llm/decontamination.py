@@ -19,10 +19,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.llm.arrays import list_array, ranges, row_numbers
-from tallyforge.llm.frames import carried, restored, share
+from tallyforge.llm.frames import carried, restored, save, share
 from tallyforge.llm.suffix_array import ABSENT, SuffixArray
 from tallyforge.llm.texts import Columns, Words, byte_classes, per_text, split_words, text_of
-from tallyforge.sources.workspace import materialize
+from tallyforge.operators.joins import broadcast_if_small, lookup, stack
 
 WINDOW_WORDS = 10
 SHARD_BYTES = 1 << 20
@@ -65,7 +65,8 @@ def find_contamination(
     Null and empty texts have no words and match nothing, and neither does an empty benchmark. A
     very long text is a shard of its own. Every row stays, repeated or not. Items that share an id
     are listed once; one without an id matches but is not listed. The benchmark is broadcast in
-    measured parts of ``part_bytes`` plus at most one item, and each part takes one search.
+    measured parts of ``part_bytes`` plus at most one item. Each part reads the corpus once, and
+    none copies it.
     """
     found = _search(docs, benchmark, window, text, part_bytes)
     added = {
@@ -92,19 +93,33 @@ def remove_contaminated(
 def _search(
     docs: DataFrame, benchmark: DataFrame, window: int, text: str, part_bytes: int
 ) -> DataFrame:
-    """Each carried row with the fields of ``_FOUND``, gathered over all parts."""
-    spark, parts = docs.sparkSession, _benchmark_parts(benchmark, part_bytes)
-    first = _matches(spark, _suffixes(next(parts), window), text)
-    found = docs.select(*carried(docs), first.alias("new")).select("*", "new.*").drop("new")
-    for part in parts:
-        more = _matches(spark, _suffixes(part, window), f"_{docs.columns.index(text)}")
-        found = materialize(found).withColumns(
-            {
-                "item_ids": F.concat("item_ids", more["item_ids"]),
-                "matches": _outermost(F.concat("matches", more["matches"])),
-            }
-        )
-    return found
+    """Each carried row with the fields of ``_FOUND``, gathered over all parts.
+
+    The first part is searched where the rows are read. Of every further one, only the matches are
+    stored, once per distinct text, and joined back.
+    """
+    first, *others = (
+        _matches(docs.sparkSession, _suffixes(part, window), text).alias("found")
+        for part in _benchmark_parts(benchmark, part_bytes)
+    )
+    digest = F.unhex(F.sha2(text_of(text), 256)).alias("digest")
+    rows = docs.select(*carried(docs), digest, first).select("*", "found.*").drop("found")
+    if not others:
+        return rows
+
+    def hits(search: Column) -> DataFrame:
+        matched = docs.select(digest, search).select("digest", "found.item_ids", "found.matches")
+        return save(matched.where(F.size("matches") > 0).distinct(), "benchmark-hits")
+
+    gathered = (F.flatten(F.collect_list(name)) for name in ("item_ids", "matches"))
+    further = stack(map(hits, others)).groupBy("digest").agg(*gathered)
+    further = broadcast_if_small(further.toDF("digest", "more_ids", "more_matches"))
+    return lookup(rows, further, ["digest"]).withColumns(
+        {
+            "item_ids": F.coalesce(F.concat("item_ids", "more_ids"), "item_ids"),
+            "matches": F.coalesce(_outermost(F.concat("matches", "more_matches")), "matches"),
+        }
+    )
 
 
 def _benchmark_parts(benchmark: DataFrame, part_bytes: int) -> Iterator[pa.Table]:
