@@ -27,6 +27,10 @@ _BLOCK_BYTES = 8 * _BLOCK_WORDS
 _PARTS = r"://([^/?#]*)([^?#]*)\??([^#]*)"
 # Query parameters that track the visitor and do not select the page.
 _TRACKING = r"(?i)^(utm_[a-z]+|fbclid|gclid|msclkid|ref)(=|\z)"
+# The escapes of letters, digits and "-._~", which mean the same as those characters (RFC 3986).
+_NEEDLESS_ESCAPE = r"(?i)^%(2[DE]|3[0-9]|[46][1-9A-F]|[57][0-9A]|5F|7E)"
+# An escape, a run of characters that need escaping, a run of those that do not, or a stray "%".
+_SPELLING_UNIT = r"%\p{XDigit}{2}|[^!-~]++|[!-$&-~]++|%"
 
 
 class Rule(NamedTuple):
@@ -59,12 +63,13 @@ def canonical_url(url: Column) -> Column:
     """One spelling for the URLs of one page; null without a host.
 
     The scheme, user, default port, ``www.`` or ``m.``, index file, closing slash, fragment and
-    tracking parameters go, and the other parameters are sorted.
+    tracking parameters go, and the other parameters are sorted. Percent escapes are spelled one
+    way, and ``.`` and ``..`` segments are resolved, so neither hides a listed page.
     """
     host = F.regexp_replace(url_host(url), r"^(.*@)?((www|m)\.)?|\.?(:80|:443)?\z", "")
-    single_slashes = F.regexp_replace(url_path(url), "/{2,}", "/")
-    path = F.regexp_replace(single_slashes, r"/(index\.(html?|php))?\z", "")
-    parameters = F.split(F.regexp_extract(url, _PARTS, 3), "&")
+    resolved = _resolve_segments(_normalise_escapes(url_path(url)))
+    path = F.regexp_replace(resolved, r"/(index\.(html?|php))?\z", "")
+    parameters = F.split(_normalise_escapes(F.regexp_extract(url, _PARTS, 3)), "&")
     telling = F.filter(parameters, lambda each: (each != "") & ~each.rlike(_TRACKING))
     query = F.nullif(F.array_join(F.sort_array(telling), "&"), F.lit(""))
     return F.when(host != "", F.concat_ws("?", F.concat(host, path), query))
@@ -133,6 +138,31 @@ def judge_urls(
     return judged.select(*restored(pages, added))
 
 
+def _normalise_escapes(part: Column) -> Column:
+    """Undo needless escapes, write the others in capitals, and escape spaces and non-ASCII text."""
+
+    def respell(unit: Column) -> Column:
+        return (
+            F.when(unit.rlike(_NEEDLESS_ESCAPE), F.url_decode(unit))
+            .when(unit.startswith("%"), F.upper(unit))
+            .when(unit.rlike("^[!-~]"), unit)
+            .otherwise(F.replace(F.url_encode(unit), F.lit("+"), F.lit("%20")))
+        )
+
+    units = F.regexp_extract_all(part, F.lit(_SPELLING_UNIT), 0)
+    return F.array_join(F.transform(units, respell), "")
+
+
+def _resolve_segments(path: Column) -> Column:
+    """Drop empty and ``.`` segments, and let each ``..`` take away the segment before it."""
+
+    def go_up_and_on(so_far: Column, onward: Column) -> Column:
+        return F.concat(F.regexp_replace(so_far, r"/[^/]*+\z", ""), onward)
+
+    direct = F.regexp_replace(path, r"/\.?(?=/)|/\.\z", "")
+    return F.aggregate(F.split(direct, r"/\.\.(?=/|\z)"), F.lit(""), go_up_and_on)
+
+
 def _block(n_blocks: int) -> Column:
     return F.pmod(F.xxhash64("canonical"), n_blocks).alias("block")
 

@@ -1,6 +1,9 @@
 """Rules by hand, and the Bloom filter and its join against a plain set."""
 
+import posixpath
 from collections import Counter
+from itertools import product
+from urllib.parse import quote
 
 import pytest
 from pyspark.sql import functions as F
@@ -47,6 +50,25 @@ def test_spellings_of_one_page_share_a_canonical_url(spark):
     assert found[3:] == ["example.com", "example.com:8080/a?refresh", None, None]
 
 
+def test_escapes_are_spelled_one_way_and_reserved_ones_keep_their_meaning(spark):
+    cases = {f"/a%{byte:02x}": "/a" + quote(bytes([byte]), safe="") for byte in range(256)}
+    cases |= {
+        "/é 😀+": "/%C3%A9%20%F0%9F%98%80+",
+        "/100%/%zz/%2561": "/100%/%zz/%2561",
+        "/x/%2e%2E/%61ds?%75tm_source=1&q=%26é": "/ads?q=%26%C3%A9",
+    }
+    spelled = [f"http://a.test{path}" for path in cases]
+    found = evaluate(spark, "string", spelled, canonical_url(F.col("x")))
+    assert found == [f"a.test{path}" for path in cases.values()]
+
+
+def test_dot_segments_resolve_as_in_a_file_path(spark):
+    paths = list(map("/".join, product(["a", "..b", "...", "..", ".", ""], repeat=4)))
+    spelled = [f"http://a.test/{path}" for path in paths]
+    found = evaluate(spark, "string", spelled, canonical_url(F.col("x")))
+    assert found == ["a.test" + posixpath.normpath(f"/./{path}").rstrip("/") for path in paths]
+
+
 def test_rules_come_before_the_list_and_odd_rows_have_their_defined_results(spark):
     long_path = "/" + "x/" * 200_000
     cases = [
