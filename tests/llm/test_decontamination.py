@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -94,6 +95,17 @@ def test_odd_rows_have_their_defined_results(spark):
     assert [row.text for row in kept.collect()] == clean
 
 
+def test_a_benchmark_in_parts_keeps_each_odd_and_repeated_row_once(spark):
+    items = [(n, f"question {n} of four") for n in range(4)]
+    leaks = [" ".join(item for _, item in items), *(item for _, item in items)]
+    rows = [(None, text) for text in [*ODD_TEXTS, *leaks]] * 2
+    docs = with_clashes(table(spark, "doc_id long, text string", rows), "digest", "found")
+    found = find_contamination(docs, table(spark, BENCHMARK, items), part_bytes=40).collect()
+    assert_clashes_kept(found)
+    hits = [*((text, 0) for text in ODD_TEXTS), *zip(leaks, [16, 4, 4, 4, 4])]
+    assert Counter((row.text, row.n_hit) for row in found) == Counter(hits * 2)
+
+
 def test_empty_tables_match_nothing(spark):
     nothing, item = table(spark, BENCHMARK, []), table(spark, BENCHMARK, [(1, "a b")])
     assert find_contamination(documents(spark, ["a b"]), nothing).first()[2:] == (2, 0, [], [])
