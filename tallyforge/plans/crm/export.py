@@ -15,7 +15,7 @@ from tallyforge.plans.crm.tables import INPUTS, SalesTables
 from tallyforge.plans.quality.checklist import measure_bounds_of
 from tallyforge.plans.star import StarExport, load_csv_inputs, publish
 from tallyforge.sources.tables import table_path
-from tallyforge.sources.workspace import scratch_folder, store
+from tallyforge.sources.workspace import new_folder, scratch_folder, store
 
 ROUNDING = {"dim_hcp": {"potential_score": 1}}
 
@@ -34,7 +34,10 @@ def export_sales_star(
         sales = SalesTables(raw, period)
         reps, doctors, regions, products = sales.reps, sales.doctors, sales.regions, sales.products
         calls = store(sales.contacts.drop("call_id"), table_path(scratch, "calls"))
-        scripts = store(sales.prescriptions, table_path(scratch, "prescriptions"))
+        fact = marts.fact_scripts(sales.prescriptions, doctors, calls)
+        fact = store(fact, new_folder(spark, "fact-scripts"))
+        # The fact holds every clean prescription, so they need no stored copy of their own.
+        scripts = fact.select(*sales.prescriptions.columns)
 
         def dim_hcp() -> DataFrame:
             activity = doctor_activity(cleaning.fill_potentials(doctors), calls, scripts)
@@ -45,7 +48,7 @@ def export_sales_star(
             "dim_rep": lambda: marts.dim_rep(reps, regions),
             "dim_region": lambda: regions,
             "dim_product": lambda: products,
-            "fact_scripts": lambda: marts.fact_scripts(scripts, doctors, calls),
+            "fact_scripts": fact,
             "fact_region_product_monthly": lambda: marts.fact_monthly(
                 scripts, doctors, regions, products
             ),

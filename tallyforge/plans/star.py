@@ -71,16 +71,22 @@ def export_checked(df: DataFrame, folder: str) -> DataFrame:
 def publish(
     spark: SparkSession,
     output_dir: str,
-    tables: Mapping[str, Callable[[], DataFrame]],
+    tables: Mapping[str, DataFrame | Callable[[], DataFrame]],
     reports: Mapping[str, Callable[[], DataFrame]],
     rounding: Mapping[str, Digits],
 ) -> StarExport:
     """Build the tables and reports side by side and export each to a folder of its own.
 
     All are computed before any is written, so a failing step leaves the earlier export whole.
+    A table that is already stored is passed as it is, in place of a function that builds it.
     """
-    builders = {**tables, **reports}
-    built = for_each_name(spark, builders, lambda name: materialize(builders[name]()))
+    wanted = {**tables, **reports}
+
+    def build(name: str) -> DataFrame:
+        table = wanted[name]
+        return table if isinstance(table, DataFrame) else materialize(table())
+
+    built = for_each_name(spark, wanted, build)
 
     def export(name: str) -> DataFrame:
         parent = output_dir if name in tables else join_path(output_dir, REPORTS_FOLDER)
