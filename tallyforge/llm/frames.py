@@ -8,6 +8,7 @@ from typing import TypeVar
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyforge.sources.files import join_path
 from tallyforge.sources.workspace import new_folder, store
 
 FOLDS = 5
@@ -17,16 +18,17 @@ _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 Model = TypeVar("Model", bound=tuple)
 
 
-def save(df: DataFrame, label: str) -> DataFrame:
+def save(df: DataFrame, label: str, scratch: str | None = None) -> DataFrame:
     """Compute a table once into the shared folder, where it outlives any executor.
 
-    Nothing reads the shuffles behind it again, so Spark frees them at once.
+    Nothing reads the shuffles behind it again, so Spark frees them at once. A table that is needed
+    only for a while can be put in a ``scratch`` folder, under its label.
     """
     spark = df.sparkSession
     setting = spark.conf.get(_FREE_SHUFFLES)
     spark.conf.set(_FREE_SHUFFLES, True)
     try:
-        return store(df, new_folder(spark, label))
+        return store(df, join_path(scratch, label) if scratch else new_folder(spark, label))
     finally:
         spark.conf.set(_FREE_SHUFFLES, setting)
 

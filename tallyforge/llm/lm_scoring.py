@@ -9,6 +9,10 @@ Here followers(v) is the number of different words seen after v, and P(w) is add
 word pair seen only once earns nothing, so a document gains little from being in a corpus itself.
 Copies do teach a model each other, so drop them first if they are not to count against a text.
 
+The vocabulary grows with the corpora, so only its common words are broadcast. In a pair, such a
+word stands as its place among them. Any other word stands as its hash and leaves the pair "open":
+it takes a join to tell whether that is a rare word of the vocabulary or an unknown one.
+
 Throughout, arrays have the target model in row 0 and the background model in row 1.
 """
 
@@ -35,9 +39,16 @@ from tallyforge.llm.texts import (
     per_text,
     split_words,
 )
+from tallyforge.operators.joins import lookup, stack
+from tallyforge.sources.workspace import scratch_folder
 
 MODELS = ("target", "background")
 
+# A word is in the vocabulary if either corpus has it this often, whatever the size of the corpus.
+MIN_COUNT = 2
+
+_SIDES = ("context", "word")
+
 # Tokens are runs of letters and digits, and runs of ASCII punctuation.
 _TOKEN_BYTES = byte_classes(rb"[0-9A-Za-z\x80-\xFF]", rb"[!-~]")
 
@@ -46,7 +57,7 @@ _UNIT = 2.0**-20
 
 
 class Backoff(NamedTuple):
-    """The small part of both models. After the ``words`` come the unknown word and the text start.
+    """Both models' common ``words``, after which come the unknown word and the text start.
 
     ``word_bits`` is the loss of a word on its own, and ``context_bits`` is added to it after each
     word when the pair has no gain.
@@ -66,11 +77,18 @@ class CommonPairs(NamedTuple):
 
 
 class ModelPair(NamedTuple):
-    """Both models. ``rare_pairs`` has the gains of all other pairs and grows with the corpora."""
+    """Both models. The three tables are stored, and grow with the corpora.
+
+    ``rare_words`` has the rest of the vocabulary, and the units that each saves against the unknown
+    word as a word and as a context. ``unknown_pairs`` has the gains of the pairs with the unknown
+    word, and ``rare_pairs`` those of all other pairs that are not common.
+    """
 
     backoff: Backoff
     common_pairs: CommonPairs
+    rare_words: DataFrame
     rare_pairs: DataFrame
+    unknown_pairs: DataFrame
 
 
 def train_model_pair(
@@ -78,32 +96,52 @@ def train_model_pair(
 ) -> ModelPair:
     """Count the words and word pairs of every text of both corpora.
 
-    The vocabulary is the words that occur twice or more, and make up ``min_share`` or more, in
-    either corpus; all others count as one unknown word. Pairs are common by the same rule. So at
-    most ``2 / min_share`` of each are broadcast, whatever the size of the corpora.
+    The vocabulary is all words that occur twice or more in either corpus; the others count as one
+    unknown word. ``min_share`` changes no score: the words and pairs that make up that much of
+    either corpus, at most ``2 / min_share`` of each, are broadcast, and the rest are joined.
 
     Null texts are empty and repeated rows count each time. An empty corpus gives a model in which
     all words are equally likely.
     """
-    word_counts = _count((target, background), text, lambda texts: _tally(_tokens(texts)[0]))
-    n_tokens = word_counts.agg(*(total(name) for name in MODELS)).first()
-    is_common = F.lit(False)
-    for name, size in zip(MODELS, n_tokens):
-        is_common |= F.col(name) >= max(2, min_share * size)
-    words, known = _collect(word_counts.where(is_common))
-    vocabulary, n_ids = target.sparkSession.sparkContext.broadcast(words), len(words) + 2
-
-    pair_counts = _count(
-        (target, background), text, lambda texts: _tally(_pairs(texts, vocabulary.value)[0])
-    )
-    contexts = pair_counts.groupBy(F.expr(f"key div {n_ids}").alias("key")).agg(
-        *(F.sum(name) for name in MODELS), *(F.count_if(F.col(name) > 0) for name in MODELS)
-    )
-    backoff = _backoff(words, known, np.array(n_tokens), *_collect(contexts))
-
-    common = CommonPairs(*_collect(_gains(pair_counts.where(is_common), backoff)))
-    rare = pair_counts.where(~is_common & (F.greatest(*MODELS) > 1))
-    return ModelPair(backoff, common, _gains(rare, backoff))
+    spark, corpora = target.sparkSession, (target, background)
+    with scratch_folder(spark) as scratch:
+        tallies = _tallies(corpora, text, lambda texts: _tally(_tokens(texts)[0]), "key")
+        word_counts = save(_sum_by(tallies, "key"), "word-counts", scratch)
+        is_known = F.greatest(*MODELS) >= MIN_COUNT
+        sizes = word_counts.agg(
+            F.array(*map(total, MODELS)),
+            F.array(*(total(F.when(~is_known, F.col(name))) for name in MODELS)),
+            F.count_if(is_known),
+        )
+        n_tokens, n_unknown, n_words = sizes.first()
+        is_common = F.lit(False)
+        for name, size in zip(MODELS, n_tokens):
+            is_common |= F.col(name) >= max(MIN_COUNT, min_share * size)
+        words, known = _collect(word_counts.where(is_common))
+        rare_counts, unknown = word_counts.where(is_known & ~is_common), len(words)
+
+        closed, opened = _count_pairs(corpora, text, words, rare_counts, scratch)
+        contexts = stack([closed, opened]).groupBy(F.col("context").alias("key"))
+        contexts = contexts.agg(
+            *(F.sum(name).alias(f"{name}_seen") for name in MODELS),
+            *(F.count_if(F.col(name) > 0).alias(f"{name}_followers") for name in MODELS),
+        )
+        contexts = save(contexts, "contexts", scratch)
+        smoothed_totals = np.array(n_tokens) + n_words + 1
+        word_bits = np.log2(smoothed_totals[:, None] / (np.column_stack([known, n_unknown]) + 1))
+        backoff = _backoff(words, word_bits, *_collect(contexts.where(~_is_hash("key", unknown))))
+        rare_words = save(_rare_words(rare_counts, contexts, smoothed_totals, backoff), "words")
+
+        earns = F.greatest(*MODELS) > 1
+        common = _gains(closed.where(is_common), backoff).select("key", *MODELS)
+        unhashed = stack([closed.where(~is_common), opened.where(~_is_open(unknown))])
+        others = [
+            _gains(unhashed.where(earns), backoff),
+            _gains(opened.where(earns & _is_open(unknown)), backoff, rare_words),
+        ]
+        gains, with_unknown = save(stack(others), "pair-gains"), F.col("with_unknown")
+        pairs = (gains.where(kind).drop("with_unknown") for kind in (~with_unknown, with_unknown))
+        return ModelPair(backoff, CommonPairs(*_collect(common)), rare_words, *pairs)
 
 
 def score_documents(
@@ -112,8 +150,8 @@ def score_documents(
     """Per document: its id, ``n_tokens``, ``target_bits``, ``background_bits`` and ``score``.
 
     The bits are each model's mean loss per token, and the score is the first less the second: the
-    lower, the more like the target. Common pairs are looked up where a text is read. Only the rare
-    ones are joined with the model, so no frequent pair makes a hot key.
+    lower, the more like the target. Common words and pairs are looked up where a text is read. Only
+    the others are joined with the model, so no frequent one makes a hot key.
 
     A text that is null or has no tokens has 0 tokens and null for the other three. Every row is
     scored whole and on its own, whether its id is null or repeated, and equal texts tie exactly.
@@ -121,17 +159,12 @@ def score_documents(
     """
     spark = docs.sparkSession
     backoff, common = share(spark, models.backoff), share(spark, models.common_pairs)
-    fields = "n_tokens long, target long, background long, rare array<long>"
+    lists = ", ".join(f"{name} array<long>" for name in ("rare", *_SIDES))
+    fields = f"n_tokens long, target long, background long, {lists}"
     losses = per_text(text, lambda texts: _losses(texts, backoff(), common()), fields)
     read = docs.select(F.col(id_col).alias("id"), losses.alias("losses")).select("id", "losses.*")
     read = save(read.withColumn("row", F.monotonically_increasing_id()), "losses")
-
-    gains = (
-        read.select("row", F.explode("rare").alias("key"))
-        .join(models.rare_pairs, "key")
-        .groupBy("row")
-        .agg(*(F.sum(name).alias(f"{name}_gain") for name in MODELS))
-    )
+    gains = _joined_gains(read, models).toDF("row", *(f"{name}_gain" for name in MODELS))
 
     def mean_bits(name: str) -> Column:
         units = F.col(name) - F.coalesce(f"{name}_gain", F.lit(0))
@@ -150,26 +183,109 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return tokens.hashes().view(np.int64), tokens.bounds
 
 
-def _pairs(texts: pa.Array, words: pd.Index) -> tuple[np.ndarray, np.ndarray]:
-    """Each token with the one before it, as a single number."""
+def _pairs(texts: pa.Array, words: pd.Index) -> tuple[np.ndarray, np.ndarray, Columns, np.ndarray]:
+    """Each token with the one before it, which pairs are open, their sides, and the texts' bounds.
+
+    A pair is a single number, in which every word that is not common stands as the unknown one.
+    """
     hashes, bounds = _tokens(texts)
-    ids = words.get_indexer(hashes)
-    ids[ids < 0] = len(words)
-    previous = np.roll(ids, 1)
-    previous[bounds[:-1][np.diff(bounds) > 0]] = len(words) + 1
-    return previous * (len(words) + 2) + ids, bounds
+
+    def previous(values: np.ndarray) -> np.ndarray:
+        shifted = np.roll(values, 1)
+        shifted[bounds[:-1][np.diff(bounds) > 0]] = len(words) + 1
+        return shifted
+
+    places = words.get_indexer(hashes)
+    ids, codes = np.where(places < 0, len(words), places), np.where(places < 0, hashes, places)
+    contexts = previous(ids)
+    is_open = (contexts == len(words)) | (ids == len(words))
+    sides = {"context": previous(codes)[is_open], "word": codes[is_open]}
+    return contexts * (len(words) + 2) + ids, is_open, sides, bounds
+
+
+def _is_hash(name: str, unknown: int) -> Column:
+    return ~F.col(name).between(0, unknown + 1)
+
+
+def _is_open(unknown: int) -> Column:
+    return _is_hash("context", unknown) | _is_hash("word", unknown)
+
+
+def _pair_key(unknown: int) -> Column:
+    """A ``context`` and a ``word`` as a single number, which is a hash if either of them is."""
+    packed = F.col("context") * (unknown + 2) + F.col("word")
+    return F.when(_is_open(unknown), F.xxhash64(*_SIDES)).otherwise(packed)
+
+
+def _has_unknown(unknown: int) -> Column:
+    return (F.col("context") == unknown) | (F.col("word") == unknown)
+
+
+def _resolve(pairs: DataFrame, rare_words: DataFrame, entry: Column, unknown: int) -> DataFrame:
+    """Look up the hashes of open pairs, and put the unknown word for those that are not found.
+
+    ``of_context`` and ``of_word`` are the ``entry`` of a side that is a rare word, else null.
+    """
+
+    def attach(rows: DataFrame, code: Column, name: str) -> DataFrame:
+        entries = rare_words.select(F.col("key").alias("hash"), entry.alias(name))
+        return rows.join(entries, code == F.col("hash"), "left").drop("hash")
+
+    context, word = map(F.col, _SIDES)
+    first, second = (_is_hash(side, unknown) for side in _SIDES)
+    one = attach(pairs.where(first != second), F.when(first, context).otherwise(word), "entry")
+    found = {f"of_{side}": F.when(_is_hash(side, unknown), F.col("entry")) for side in _SIDES}
+    two = attach(attach(pairs.where(first & second), context, "of_context"), word, "of_word")
+
+    def resolved(side: str) -> Column:
+        is_unknown = _is_hash(side, unknown) & F.col(f"of_{side}").isNull()
+        return F.when(is_unknown, unknown).otherwise(F.col(side))
+
+    both = stack([one.withColumns(found).drop("entry"), two])
+    return both.withColumns({side: resolved(side) for side in _SIDES})
 
 
 def _tally(keys: np.ndarray) -> dict[str, np.ndarray]:
     return dict(zip(("key", "n"), np.unique(keys, return_counts=True)))
 
 
-def _count(corpora: tuple[DataFrame, DataFrame], text: str, tally: BlockFunction) -> DataFrame:
-    """Each ``key`` with its count in either corpus."""
-    target, background = (per_block(docs, text, tally, "key long, n long") for docs in corpora)
-    both = target.select("key", "n", F.lit(0)).union(background.select("key", F.lit(0), "n"))
-    sums = (F.sum(name).alias(name) for name in MODELS)
-    return save(both.toDF("key", *MODELS).groupBy("key").agg(*sums), "ngram-counts")
+def _tallies(
+    corpora: tuple[DataFrame, DataFrame], text: str, tally: BlockFunction, *keys: str
+) -> DataFrame:
+    """The ``keys`` of each block with their counts in either corpus."""
+    fields = ", ".join(f"{name} long" for name in (*keys, "n"))
+    target, background = (per_block(docs, text, tally, fields) for docs in corpora)
+    both = target.select(*keys, "n", F.lit(0)).union(background.select(*keys, F.lit(0), "n"))
+    return both.toDF(*keys, *MODELS)
+
+
+def _sum_by(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in MODELS))
+
+
+def _count_pairs(
+    corpora: tuple[DataFrame, DataFrame], text: str, words: pd.Index, rare: DataFrame, folder: str
+) -> tuple[DataFrame, DataFrame]:
+    """The counts by ``context`` and ``word`` of the pairs of common words, and of all others."""
+    spark, n_ids = rare.sparkSession, len(words) + 2
+    common = spark.sparkContext.broadcast(words)
+
+    def open_pairs(texts: pa.Array) -> Columns:
+        sides = _pairs(texts, common.value)[2]
+        return {**sides, "n": np.ones_like(sides["word"])}
+
+    def closed_pairs(texts: pa.Array) -> Columns:
+        pairs, is_open, *_ = _pairs(texts, common.value)
+        return _tally(pairs[~is_open])
+
+    with scratch_folder(spark) as scratch:
+        listed = save(_tallies(corpora, text, open_pairs, *_SIDES), "listed", scratch)
+        resolved = _resolve(listed, rare, F.lit(True), len(words))
+        opened = save(_sum_by(resolved, *_SIDES), "open-pairs", folder)
+    tallies = _tallies(corpora, text, closed_pairs, "key")
+    closed = save(_sum_by(tallies, "key"), "closed-pairs", folder)
+    sides = (F.expr(f"key div {n_ids}").alias("context"), (F.col("key") % n_ids).alias("word"))
+    return closed.select(*sides, *MODELS), opened
 
 
 def _collect(table: DataFrame) -> tuple[pd.Index, np.ndarray]:
@@ -179,44 +295,125 @@ def _collect(table: DataFrame) -> tuple[pd.Index, np.ndarray]:
 
 
 def _backoff(
-    words: pd.Index, known: np.ndarray, n_tokens: np.ndarray, contexts: pd.Index, counts: np.ndarray
+    words: pd.Index, word_bits: np.ndarray, contexts: pd.Index, counts: np.ndarray
 ) -> Backoff:
-    smoothed = np.column_stack([known, n_tokens - known.sum(axis=1)]) + 1
-    word_bits = np.log2(smoothed.sum(axis=1, keepdims=True) / smoothed)
     seen, followers = np.ones((2, len(MODELS), len(words) + 2))
     seen[:, contexts], followers[:, contexts] = np.split(np.maximum(counts, 1), 2)
     return Backoff(words, word_bits, np.log2(seen / followers), followers)
 
 
-def _gains(pair_counts: DataFrame, backoff: Backoff) -> DataFrame:
-    """Turn each pair's counts into the units of loss that they save against backing off."""
-    shared = share(pair_counts.sparkSession, backoff)
+def _rare_words(
+    counts: DataFrame, contexts: DataFrame, smoothed_totals: np.ndarray, backoff: Backoff
+) -> DataFrame:
+    """Each rare word's chance and followers, and the units it saves against the unknown word."""
+
+    def saved(common_bits: np.ndarray, bits: Column) -> Column:
+        return int(_in_units(common_bits[len(backoff.words)])) - F.rint(bits / _UNIT).cast("long")
+
+    columns = {}
+    for row, name in enumerate(MODELS):
+        smoothed, size = F.col(name) + 1, int(smoothed_totals[row])
+        seen, followers = (F.greatest(f"{name}_{n}", F.lit(1)) for n in ("seen", "followers"))
+        columns |= {
+            f"{name}_chance": smoothed / size,
+            f"{name}_followers": followers,
+            f"{name}_word": saved(backoff.word_bits[row], F.log2(size / smoothed)),
+            f"{name}_context": saved(backoff.context_bits[row], F.log2(seen / followers)),
+        }
+    return counts.join(contexts, "key", "left").withColumns(columns).select("key", *columns)
+
+
+def _gains(counts: DataFrame, backoff: Backoff, rare_words: DataFrame | None = None) -> DataFrame:
+    """Turn each pair's counts into the units of loss that they save against backing off.
+
+    ``rare_words`` is needed for open pairs.
+    """
+    shared, unknown = share(counts.sparkSession, backoff), len(backoff.words)
+    wanted = {f"{name}_followers": "of_context" for name in MODELS}
+    wanted |= {f"{name}_chance": "of_word" for name in MODELS}
+    if rare_words is None:
+        rare = dict.fromkeys(wanted, F.lit(None))
+    else:
+        counts = _resolve(counts, rare_words, F.struct(*wanted), unknown)
+        rare = {name: F.col(side)[name] for name, side in wanted.items()}
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def filled(joined: pa.Array, common: np.ndarray, codes: pa.Array) -> np.ndarray:
+            values = joined.to_numpy(zero_copy_only=False, writable=True)
+            missing = np.isnan(values)
+            values[missing] = common[codes.to_numpy()[missing]]
+            return values
+
         model = shared()
+        chances = np.exp2(-model.word_bits)
         for batch in batches:
-            context, word = np.divmod(batch["key"].to_numpy(), len(model.words) + 2)
-            kept = np.maximum(np.array([batch[name].to_numpy() for name in MODELS]) - 1, 0)
-            backed_off = model.followers[:, context] * np.exp2(-model.word_bits[:, word])
-            gains = _in_units(np.log2(1 + kept / backed_off))
-            yield pa.record_batch({"key": batch["key"], **dict(zip(MODELS, gains))})
-
-    return pair_counts.mapInArrow(convert, "key long, target long, background long")
+            gains = {name: batch[name] for name in ("key", "with_unknown")}
+            for name, spread, alone in zip(MODELS, model.followers, chances):
+                followers = filled(batch[f"{name}_followers"], spread, batch["context"])
+                chance = filled(batch[f"{name}_chance"], alone, batch["word"])
+                kept = np.maximum(batch[name].to_numpy() - 1, 0)
+                gains[name] = _in_units(np.log2(1 + kept / (followers * chance)))
+            yield pa.record_batch(gains)
+
+    return counts.select(
+        _pair_key(unknown).alias("key"),
+        _has_unknown(unknown).alias("with_unknown"),
+        *_SIDES,
+        *MODELS,
+        *(value.cast("double").alias(name) for name, value in rare.items()),
+    ).mapInArrow(convert, "key long, with_unknown boolean, target long, background long")
 
 
 def _losses(texts: pa.Array, model: Backoff, common: CommonPairs) -> Columns:
-    """Each text's losses before the gains of its ``rare`` pairs, and those pairs."""
-    pairs, bounds = _pairs(texts, model.words)
+    """Each text's losses before the joined gains, its ``rare`` pairs, and its open pairs' sides."""
+    pairs, is_open, sides, bounds = _pairs(texts, model.words)
     context, word = np.divmod(pairs, len(model.words) + 2)
     places = common.pairs.get_indexer(pairs)
-    found, is_rare = np.flatnonzero(places >= 0), places < 0
+    found, is_rare = np.flatnonzero(places >= 0), (places < 0) & ~is_open
     losses = {}
     for row, name in enumerate(MODELS):
-        units = _in_units(model.context_bits[row][context] + model.word_bits[row][word])
+        units = _in_units(model.context_bits[row][context]) + _in_units(model.word_bits[row][word])
         units[found] -= common.gains[row][places[found]]
         losses[name] = reduce_rows(units, bounds)
     rare = list_array(pairs[is_rare], bounds_of(reduce_rows(is_rare, bounds)))
-    return {"n_tokens": np.diff(bounds), **losses, "rare": rare}
+    open_bounds = bounds_of(reduce_rows(is_open, bounds))
+    sides = {side: list_array(codes, open_bounds) for side, codes in sides.items()}
+    return {"n_tokens": np.diff(bounds), **losses, "rare": rare, **sides}
+
+
+def _joined_gains(read: DataFrame, models: ModelPair) -> DataFrame:
+    """The units that each ``row`` saves by the stored tables.
+
+    Each join is stored before the next, so that their shuffles are not on disk together.
+    """
+    unknown = len(models.backoff.words)
+    opened = read.select("row", F.inline(F.arrays_zip(*_SIDES)))
+    is_packed = F.col("key").between(0, (unknown + 2) ** 2)
+    parts = [
+        save(_sum_by(keys.join(models.rare_pairs.where(kind), "key"), "row"), "gains")
+        for keys, kind in (
+            (read.select("row", F.explode("rare").alias("key")), is_packed),
+            (opened.select("row", _pair_key(unknown).alias("key")), ~is_packed),
+        )
+    ]
+
+    def by_words(name: str) -> Column:
+        context, word = (F.coalesce(f"of_{side}.{name}_{side}", F.lit(0)) for side in _SIDES)
+        return F.sum(context + word).alias(f"{name}_words")
+
+    # Pairs with the unknown word can be frequent, so a text looks each of them up only once.
+    entry = F.struct(*(f"{name}_{side}" for name in MODELS for side in _SIDES))
+    resolved = (
+        _resolve(opened, models.rare_words, entry, unknown)
+        .groupBy("row", F.when(_has_unknown(unknown), _pair_key(unknown)).alias("key"))
+        .agg(F.count("*").alias("n"), *map(by_words, MODELS))
+    )
+    resolved = save(resolved, "gains")
+    of_words = resolved.select("row", *(F.col(f"{name}_words").alias(name) for name in MODELS))
+    of_unknown = lookup(resolved.dropna(subset="key"), models.unknown_pairs, ["key"]).select(
+        "row", *((F.col("n") * F.col(name)).alias(name) for name in MODELS)
+    )
+    return _sum_by(stack([*parts, of_words, of_unknown]), "row")
 
 
 def _in_units(bits: np.ndarray) -> np.ndarray:

@@ -46,16 +46,18 @@ def test_losses_are_those_of_the_stated_models_on_ordinary_and_odd_rows(spark, m
     target = [prose(draw, 150, "south") for _ in range(40)] + [None, ""]
     texts = [prose(draw, 100, lang) for lang in ("south", "north", "east") * 12]
     texts += [*ODD_TEXTS, texts[2], prose(draw, 120_000)]
-    vocabulary = set()
+    vocabulary, common = set(), set()
     for corpus in (target, texts):
         counts = Counter(word for text in corpus for word in tokens_of(text))
         least = max(2, min_share * counts.total())
-        vocabulary |= {word for word, count in counts.items() if count >= least}
+        vocabulary |= {word for word, count in counts.items() if count >= 2}
+        common |= {word for word, count in counts.items() if count >= least}
     models = plain_model(target, vocabulary), plain_model(texts, vocabulary)
 
     docs = with_clashes(documents(spark, texts), "score", "target")
     fitted = train_model_pair(documents(spark, target), docs, min_share=min_share)
-    assert len(fitted.backoff.words) == len(vocabulary) <= 2 / min_share
+    assert len(fitted.backoff.words) == len(common) <= 2 / min_share
+    assert fitted.rare_words.count() == len(vocabulary - common)
     assert fitted.rare_pairs.isEmpty() == (min_share == 1e-6)
     found = rows_of(score_documents(docs, fitted))
     assert [row[:2] for row in found] == [(n, len(tokens_of(t))) for n, t in enumerate(texts)]
@@ -66,6 +68,28 @@ def test_losses_are_those_of_the_stated_models_on_ordinary_and_odd_rows(spark, m
     assert max(row[4] for row in found[:36:3]) < 0 < min(row[4] for row in found[1:36:3])
 
 
+@pytest.mark.parametrize("min_share", [0.01, 1.0])
+def test_words_seen_twice_are_scored_however_few_are_broadcast(spark, min_share):
+    draw = random.Random(0)
+
+    def long_tailed(n_texts):
+        words = (f"w{int(draw.paretovariate(0.3))}" for _ in range(60 * n_texts))
+        return [" ".join(next(words) for _ in range(60)) for _ in range(n_texts)]
+
+    target, background, unseen = long_tailed(15), long_tailed(30), long_tailed(10)
+    background += target[:5]
+    counts = (Counter(tokens_of(" ".join(corpus))) for corpus in (target, background))
+    vocabulary = {word for seen in counts for word, count in seen.items() if count >= 2}
+    models = plain_model(target, vocabulary), plain_model(background, vocabulary)
+
+    corpora = documents(spark, target), documents(spark, background)
+    fitted, texts = train_model_pair(*corpora, min_share=min_share), target + background + unseen
+    assert len(fitted.backoff.words) < len(vocabulary) / 4
+    found = rows_of(score_documents(documents(spark, texts), fitted))
+    expected = [pytest.approx([model(text) for model in models], abs=1e-5) for text in texts]
+    assert [list(row[2:4]) for row in found] == expected
+
+
 def test_empty_corpora_prefer_nothing_and_every_row_is_scored_on_its_own(spark):
     nothing = documents(spark, [])
     models = train_model_pair(nothing, nothing)
