@@ -28,6 +28,9 @@ REMOVED = "[REMOVED]"
 
 _TERM_PATTERN = r"[\p{L}\p{M}]++"
 
+# Terms meet entities in stretches of this many code points, so a long text is not all pairs.
+_STRETCH = 128
+
 
 def word_stem(term: Column) -> Column:
     """Generalise a term to the family of words with its first two letters."""
@@ -37,14 +40,16 @@ def word_stem(term: Column) -> Column:
 class Policy(NamedTuple):
     """When a term says too much, and what may stand in for it.
 
-    A term reveals an entity if its disclosure is at least ``max_disclosure`` and they share at
-    least ``min_texts`` different texts; on less, every rare word would seem to reveal something.
+    A term reveals an entity if its disclosure is at least ``max_disclosure``, and they either share
+    ``min_texts`` different texts or stand at most ``max_gap`` code points apart in one. Without
+    either, every rare word of a text would seem to reveal the entities in it.
     ``generalise`` maps a lower-case term to a broader one, or to null.
     """
 
     max_disclosure: float = 0.9
     min_texts: int = 3
     generalise: Callable[[Column], Column] = word_stem
+    max_gap: int = 40
 
 
 def sanitise(docs: DataFrame, policy: Policy = Policy(), text: str = "text") -> DataFrame:
@@ -131,6 +136,27 @@ def _each_term(policy: Policy) -> Column:
     return F.explode(_given(terms, with_broader)).alias("term")
 
 
+def _nearby_terms(texts: DataFrame, entities: DataFrame, policy: Policy) -> DataFrame:
+    """Each ``subject`` with every ``term``, plain or broader, within ``max_gap`` of a mention."""
+
+    def stretches(start: str, end: str) -> Column:
+        first, last = (F.floor(F.col(name) / _STRETCH) for name in (start, end))
+        return F.explode(F.sequence(first, last))
+
+    reach = {"low": F.col("start") - policy.max_gap, "high": F.col("end") + policy.max_gap}
+    around = entities.withColumns(reach).select("key", "subject", *reach)
+    words = _locate(texts.join(entities, "key", "left_semi"), {TERM: _TERM_PATTERN})
+    term = F.lower("match")
+    return (
+        words.withColumn("stretch", stretches("start", "end"))
+        .join(around.withColumn("stretch", stretches("low", "high")), ["key", "stretch"])
+        .where((F.col("end") >= F.col("low")) & (F.col("start") <= F.col("high")))
+        .select("subject", F.explode(F.array(term, policy.generalise(term))).alias("term"))
+        .dropna()
+        .distinct()
+    )
+
+
 def _revealing_terms(
     corpus: DataFrame, texts: DataFrame, entities: DataFrame, policy: Policy
 ) -> DataFrame:
@@ -138,23 +164,25 @@ def _revealing_terms(
     mentions = entities.select("key", "copies", "entity").distinct()
     # Entities named by the very same texts have the same statistics, and are counted as one. That
     # keeps a directory page from pairing each of its entries with each of its words.
-    recurring = (
-        mentions.groupBy("entity")
-        .agg(
-            F.bit_xor(F.xxhash64("key")).alias("subject"),
-            F.sum("copies").alias("with_entity"),
-            F.count("*").alias("n_texts"),
-        )
-        .where(F.col("n_texts") >= policy.min_texts)
+    named = mentions.groupBy("entity").agg(
+        F.bit_xor(F.xxhash64("key")).alias("subject"),
+        F.sum("copies").alias("with_entity"),
+        (F.count("*") >= policy.min_texts).alias("recurs"),
+    )
+    subjects = save(lookup(mentions, named, ["entity"]).drop("entity").distinct(), "pii-subjects")
+    nearby = save(_nearby_terms(texts, lookup(entities, named, ["entity"]), policy), "pii-nearby")
+
+    # Only nearby terms can reveal a subject that does not recur, so it is paired with no others.
+    recurring = subjects.where("recurs").join(texts.drop("copies"), "key")
+    sparse = subjects.where(~F.col("recurs")).join(nearby, "subject")
+    together = recurring.select(*subjects.columns, _each_term(policy)).unionByName(
+        sparse.join(texts.select("key", _each_term(policy)), ["key", "term"], "left_semi")
     )
-    subjects = lookup(mentions, recurring, ["entity"]).select("key", "subject", "with_entity")
-    subjects = save(subjects.dropna().distinct(), "pii-subjects")
-    together = subjects.join(texts, "key").select(*subjects.columns, "copies", _each_term(policy))
-    joint = (
-        together.groupBy("subject", "with_entity", "term")
-        .agg(F.sum("copies").alias("with_both"), F.count("*").alias("n_texts"))
-        .where(F.col("n_texts") >= policy.min_texts)
+    joint = together.groupBy("subject", "with_entity", "term").agg(
+        F.sum("copies").alias("with_both"), F.count("*").alias("n_texts")
     )
+    joint = lookup(joint, nearby.withColumn("is_near", F.lit(True)), ["subject", "term"])
+    joint = joint.where((F.col("n_texts") >= policy.min_texts) | F.col("is_near"))
     spread = corpus.select(_each_term(policy)).groupBy("term").agg(F.count("*").alias("with_term"))
 
     n_docs = F.lit(corpus.count())

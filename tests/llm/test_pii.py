@@ -72,11 +72,25 @@ def test_terms_that_reveal_an_entity_are_generalised_or_removed(spark, max_discl
         f"To vi* [REMOVED], {street}, [EMAIL] or vi*",
         f"By vi* [REMOVED], {street}, [EMAIL]",
         f"For vi* [REMOVED], {street}, [EMAIL]",
-        *["Quillon has [PHONE]"] * 5,
+        *["[REMOVED] [REMOVED] [PHONE]"] * 5,
         *others,
     ]
 
 
+def test_an_entity_in_one_or_two_texts_is_revealed_by_the_terms_near_it(spark):
+    far = " is on the way to the quay" * 3
+    cases = {
+        f"Quillon is on +1 555 010 0199{far} Xylo, quillon": f"qu* is on [PHONE]{far} Xylo, qu*",
+        "Zebulon is on 10.0.0.1": "[REMOVED] is on [IP]",
+        f"10.0.0.1{far} Zebulon": f"[IP]{far} [REMOVED]",
+        f"Wabe{' ' * 40}10.0.0.2{' ' * 41}Waxel": f"wa*{' ' * 40}[IP]{' ' * 41}Waxel",
+        f"Wamp{' ' * 41}10.0.0.3{' ' * 40}Wazir": f"Wamp{' ' * 41}[IP]{' ' * 40}wa*",
+    }
+    cases |= {f"{n}{far}": f"{n}{far}" for n in range(60)}
+    found = dict(redact(documents(spark, list(cases))).collect())
+    assert [found[n] for n in range(len(cases))] == list(cases.values())
+
+
 def test_odd_rows_have_their_defined_results(spark):
     filler = prose(random.Random(1), 100_000)
     endless = f"{'a' * 200_000} @ {'12-' * 100_000} {'7' * 200_000} x@{'y.' * 100_000}z"
@@ -84,6 +98,8 @@ def test_odd_rows_have_their_defined_results(spark):
     cases |= {
         f"😀 a@b.test,10.0.0.1;{CARD}": "😀 [EMAIL],[IP];[CARD]",
         "+1.22.33.44 55@b.test!": "[PHONE]!",
+        # The filler also occurs alone, so its words do not reveal the number.
+        filler: filler,
         f"{filler} +1 (555) 010-0199": f"{filler} [PHONE]",
         endless: endless.partition("x@")[0] + "[EMAIL]",
         "c@d.test é " * 20_000: "[EMAIL] é " * 20_000,
