@@ -15,9 +15,12 @@ _QUERIES = (
     queries.page_verdicts,
     queries.language_predictions,
     queries.quality_scores,
+    queries.toxicity_scores,
+    queries.periodic_runs,
     queries.cross_entropy_scores,
     queries.near_copy_groups,
     queries.embedding_duplicates,
+    queries.hard_negatives,
     queries.benchmark_contamination,
     queries.personal_data_spans,
     queries.token_counts,

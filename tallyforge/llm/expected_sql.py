@@ -102,3 +102,35 @@ SELECT doc_id, len(words) AS n_words, coalesce(covered, 0) AS n_hit,
        first AS longest_match_start, item AS longest_match_item
 FROM docs LEFT JOIN hits USING (doc_id) LEFT JOIN longest USING (doc_id)
 """
+
+
+def hard_negatives_of(table: str) -> str:
+    """The triples of a table or subquery of embeddings, from all scores of all anchors."""
+    return f"""
+WITH usable AS MATERIALIZED (
+    SELECT vec_id, label, [try_cast(floor(256 * x::DOUBLE) AS BIGINT) FOR x IN embedding] AS v
+    FROM {table}
+    WHERE label IS NOT NULL AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+),
+scores AS MATERIALIZED (
+    SELECT anchor.vec_id AS anchor_id, other.vec_id AS id, anchor.label = other.label AS alike,
+           coalesce(list_sum([x[1] * x[2] FOR x IN list_zip(anchor.v, other.v)]), 0)::BIGINT
+               AS score
+    FROM usable AS anchor JOIN usable AS other ON anchor.vec_id <> other.vec_id
+    WHERE anchor.vec_id % 50 = 0
+),
+positives AS (
+    SELECT anchor_id, id AS positive_id, score AS positive_score FROM scores WHERE alike
+    QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, id) <= 5
+)
+SELECT anchor_id, positive_id,
+       (row_number() OVER best_first)::INT AS rank,
+       id AS negative_id, positive_score, score AS negative_score
+FROM positives JOIN scores USING (anchor_id)
+WHERE NOT alike AND 100 * score BETWEEN 50 * positive_score AND 95 * positive_score
+WINDOW best_first AS (PARTITION BY anchor_id, positive_id ORDER BY score DESC, id)
+QUALIFY rank <= 3
+"""
+
+
+HARD_NEGATIVES = hard_negatives_of("embeddings")

@@ -58,6 +58,6 @@ def row_key(id_col: str, text: str) -> Column:
     return F.struct(F.col(id_col).alias("id"), F.xxhash64(text).alias("text"))
 
 
-def fold_of(id_col: str) -> Column:
-    """A row's fold, from 0 to 4, by the CRC-32 of its id as text; null without an id."""
-    return F.crc32(F.col(id_col).cast("string")) % FOLDS
+def fold_of(id_col: str, folds: int = FOLDS) -> Column:
+    """A row's fold, counted from 0, by the CRC-32 of its id as text; null without an id."""
+    return F.crc32(F.col(id_col).cast("string")) % folds

@@ -1,8 +1,8 @@
 """The corpus operators with their production settings, on the tables of one folder.
 
-The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality),
-``benchmark`` (item_id, text), ``embeddings`` (vec_id, embedding, label) and ``pages`` (page_id,
-url) as Parquet.
+The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality,
+toxic), ``benchmark`` (item_id, text), ``embeddings`` (vec_id, embedding, label) and ``pages``
+(page_id, url) as Parquet.
 """
 
 from __future__ import annotations
@@ -16,15 +16,24 @@ from pyspark.sql import functions as F
 from tallyforge.functions.text import strip_text
 from tallyforge.llm.decontamination import find_contamination
 from tallyforge.llm.embedding_dedup import embedding_groups
-from tallyforge.llm.frames import fold_of
+from tallyforge.llm.frames import fold_of, save
+from tallyforge.llm.hard_negatives import mine_hard_negatives
 from tallyforge.llm.jaccard_join import jaccard_groups
 from tallyforge.llm.language_id import identify_languages, train_language_model
 from tallyforge.llm.lm_scoring import score_documents, train_model_pair
 from tallyforge.llm.mixing import mix_sources, repetition_rates
+from tallyforge.llm.periodic_runs import find_periodic_runs
 from tallyforge.llm.pii import TERM, sanitise
 from tallyforge.llm.pii_patterns import KINDS
 from tallyforge.llm.quality import score_quality, train_quality_model
 from tallyforge.llm.token_counts import count_tokens
+from tallyforge.llm.toxicity import (
+    THRESHOLD,
+    calibrate_thresholds,
+    flag_toxic,
+    score_toxicity,
+    train_toxicity_model,
+)
 from tallyforge.llm.url_filter import Rule, judge_urls
 from tallyforge.operators.joins import broadcast_if_small
 from tallyforge.sources.tables import table_path
@@ -141,6 +150,56 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scored.select("doc_id", _held_out(), "score", "predicted")
 
 
+def hard_negatives(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Triples of an anchor, a positive and a negative that scores 50 to 95% as high."""
+    return mine_every_fiftieth(read_table(spark, sf_dir, "embeddings"))
+
+
+def mine_every_fiftieth(embeddings: DataFrame) -> DataFrame:
+    """:func:`hard_negatives` of any table, whose rows with an id divisible by 50 are anchors."""
+    return mine_hard_negatives(embeddings, F.col("vec_id") % 50 == 0)
+
+
+def periodic_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How often each document loops, its longest loop, and digests of its runs and the rest."""
+    return summarise_runs(read_table(spark, sf_dir, "documents"))
+
+
+def summarise_runs(docs: DataFrame) -> DataFrame:
+    """:func:`periodic_runs` of any table of documents."""
+
+    def line(run: Column) -> Column:
+        return F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"])
+
+    place = F.array_position("runs.length", F.array_max("runs.length"))
+    longest = F.get("runs", (place - 1).cast("int"))
+    found = find_periodic_runs(docs.select("doc_id", "text")).withColumn("longest", longest)
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.*",
+        F.expr("1000 * longest.length DIV longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model and thresholds that have not seen the held-out third."""
+    docs, fold = read_table(spark, sf_dir, "documents"), fold_of("doc_id", 3)
+    labels = read_table(spark, sf_dir, "labels").where(fold != 1)
+    scored = score_toxicity(docs, train_toxicity_model(docs, labels))
+    scored = save(scored.select("doc_id", "lang", "score"), "toxicity")
+    return flag_toxic(scored, calibrate_thresholds(scored, labels)).select(
+        "doc_id",
+        fold.eqNullSafe(1).alias("held_out"),
+        "score",
+        (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
+        F.col("threshold").alias("lang_threshold"),
+        "flagged",
+    )
+
+
 def _held_out() -> Column:
     """Fold 0. A row without an id is in no fold: it is neither held out nor learned from."""
     return fold_of("doc_id").eqNullSafe(0).alias("held_out")
