@@ -9,11 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.functions.aggregates import total
-from tallyforge.sources.workspace import materialize
+from tallyforge.functions.columns import ColumnOrName
+from tallyforge.sources.workspace import materialize_measured
 
 # Measured as JSON text, which is about the size of the rows in memory.
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
+# A key that is only just heavy turns up about this often among the rows drawn to find such keys.
+_HEAVY_DRAWS = 100
+
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """Append tables by column name; a column that a table lacks is null in its rows."""
@@ -36,17 +40,59 @@ def lookup(rows: DataFrame, values: DataFrame, on: Sequence[str] = ()) -> DataFr
     return rows.join(values.withColumnsRenamed(renamed), same_key, "left").drop(*renamed.values())
 
 
+def size_in_bytes() -> Column:
+    """Aggregate: the size of whole rows, as ``BROADCAST_LIMIT_BYTES`` measures it."""
+    return total(F.octet_length(F.to_json(F.struct("*"))))
+
+
 def broadcast_if_small(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Compute a table, measure it, and mark it for broadcast only if it is within the limit.
 
     Adaptive execution would learn the size too, but only after shuffling the join's large side.
     A session that has switched automatic broadcasts off gets none from here either.
     """
-    if df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return df
-    df = materialize(df)
-    size = df.agg(total(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return F.broadcast(df) if size <= limit_bytes else df
+    df, is_small = _measured(df, limit_bytes)
+    return F.broadcast(df) if is_small else df
+
+
+def enrich(
+    rows: DataFrame,
+    values: DataFrame,
+    on: Sequence[str],
+    guide: DataFrame | None = None,
+    limit_bytes: int = BROADCAST_LIMIT_BYTES,
+) -> DataFrame:
+    """A :func:`lookup` for a large fact, which no hot key can slow down in any session.
+
+    ``values`` is broadcast if it measures as small. Otherwise the :func:`heavy_keys` are split off.
+    Their few values are broadcast, so their rows stay where they are, be they all one repeated row.
+    Only the other rows are shuffled, and among those no key is frequent. With a heavy key, ``rows``
+    is read twice. If it is costly, pass as ``guide`` a cheap table whose keys are spread alike; the
+    guide cannot change the result.
+    """
+    values, is_small = _measured(values, limit_bytes)
+    if is_small:
+        return lookup(rows, F.broadcast(values), on)
+    keys = [F.col(name).try_cast(rows.schema[name].dataType) for name in on]
+    heavy = heavy_keys(rows if guide is None else guide, keys)
+    if not heavy:
+        return lookup(rows, values, on)
+    is_heavy = F.xxhash64(*keys).isin(heavy)
+    in_place = lookup(rows.where(is_heavy), F.broadcast(values.where(is_heavy)), on)
+    return in_place.unionByName(lookup(rows.where(~is_heavy), values, on))
+
+
+def heavy_keys(df: DataFrame, keys: Sequence[ColumnOrName]) -> list[int]:
+    """The ``xxhash64`` of the keys that would fill half of a shuffle partition on their own.
+
+    They are found among a bounded number of drawn rows, and there are at most four for each
+    partition. A key near the limit may fall either side of it, but a much heavier one cannot.
+    """
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = min(2 * partitions * _HEAVY_DRAWS / max(df.count(), 1), 1.0)
+    counts = df.sample(share, seed=0).groupBy(F.xxhash64(*keys).alias("key")).count()
+    heavy = counts.where(F.col("count") >= _HEAVY_DRAWS).orderBy(F.desc("count"), "key")
+    return [row.key for row in heavy.take(4 * partitions)]
 
 
 def attach_totals(entities: DataFrame, facts: DataFrame, key: str, **totals: Column) -> DataFrame:
@@ -66,3 +112,11 @@ def align_totals(tables: Sequence[DataFrame], key: str) -> DataFrame:
     stacked = stack(tables)
     measures = [name for name in stacked.columns if name != key]
     return stacked.groupBy(key).agg(*(total(name).alias(name) for name in measures))
+
+
+def _measured(df: DataFrame, limit_bytes: int) -> tuple[DataFrame, bool]:
+    """The table, computed if it could be broadcast, and whether it may be."""
+    if df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return df, False
+    df, (size,) = materialize_measured(df, size_in_bytes())
+    return df, (size or 0) <= limit_bytes

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyforge.functions.aggregates import total
 from tallyforge.functions.numbers import ratio
 from tallyforge.functions.text import is_blank
-from tallyforge.operators.joins import broadcast_if_small, lookup, stack
+from tallyforge.operators.joins import enrich, lookup, stack
 from tallyforge.operators.summaries import by_each_dimension
 from tallyforge.plans.crm.cleaning import with_region
 from tallyforge.plans.crm.doctors import doctor_activity
@@ -44,15 +44,18 @@ def dim_hcp(segmented: DataFrame, regions: DataFrame) -> DataFrame:
     )
 
 
-def fact_scripts(prescriptions: DataFrame, doctors: DataFrame, calls: DataFrame) -> DataFrame:
+def fact_scripts(
+    prescriptions: DataFrame, doctors: DataFrame, calls: DataFrame, guide: DataFrame | None = None
+) -> DataFrame:
     """Every prescription with its doctor's region and primary rep, null where there is none.
 
     The two keys are put together per doctor first, so that the large fact takes a single join.
+    The raw prescriptions can serve as a cheaper ``guide`` to the doctors who have very many.
     """
     keys = doctors.select("hcp_id", "region_id").join(
         primary_reps(calls).select("hcp_id", "rep_id"), "hcp_id", "full"
     )
-    return lookup(prescriptions, broadcast_if_small(keys), ["hcp_id"]).select(
+    return enrich(prescriptions, keys, ["hcp_id"], guide).select(
         "script_id", "script_month", "hcp_id", "rep_id", "product_id", "region_id", "script_count"
     )
 

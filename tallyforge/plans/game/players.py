@@ -9,7 +9,7 @@ from tallyforge.functions.aggregates import total
 from tallyforge.functions.numbers import percent, ratio
 from tallyforge.functions.times import elapsed_days
 from tallyforge.operators.cleaning import compute_once
-from tallyforge.operators.joins import attach_totals, lookup
+from tallyforge.operators.joins import attach_totals, enrich
 
 # The last day since install that counts as early; the day of the install is day 0.
 LAST_EARLY_DAY = 3
@@ -65,7 +65,7 @@ def early_matches(
     players: DataFrame, matches: DataFrame, last_day: int = LAST_EARLY_DAY
 ) -> DataFrame:
     """The matches played up to ``last_day``, counted in 24-hour days from the install."""
-    timed = lookup(matches, players.select("player_id", "install_date"), ["player_id"])
+    timed = enrich(matches, players.select("player_id", "install_date"), ["player_id"])
     # A plain filter would be pushed below the join in part, and read every time a second time.
     days = compute_once(timed, "day_since_install", elapsed_days("install_date", "match_time"))
     return days.where(F.col("day_since_install") <= last_day)

@@ -11,7 +11,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tallyforge.sources.files import hadoop_path, is_inside, join_path
 
@@ -46,6 +46,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_measured(df: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """:func:`materialize`, and aggregates of the rows that are taken as they pass.
+
+    That saves the jobs of asking afterwards. Any of them may be ``None`` if there are no rows.
+    """
+    observation, names = Observation(), [f"measure{n}" for n in range(len(aggregates))]
+    named = (aggregate.alias(name) for aggregate, name in zip(aggregates, names))
+    stored = materialize(df.observe(observation, *named))
+    return stored, list(map(observation.get.get, names))
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used."""
     return join_path(shared_folder(spark), f"{label}-{uuid.uuid4().hex}")

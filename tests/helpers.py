@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -40,9 +41,34 @@ def rows_of(df: DataFrame) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
-def rows_by_version(folder: Path) -> list[int]:
-    """How many rows each version of a keyed table has written."""
-    return [ds.dataset(version).count_rows() for version in sorted(folder.iterdir())]
+def rows_by_batch(folder: Path) -> list[int]:
+    """How many rows each batch of a folder has written."""
+    return [ds.dataset(batch).count_rows() for batch in sorted(folder.iterdir())]
+
+
+def shuffled(df: DataFrame, unit: str) -> int:
+    """The ``Records`` or ``Bytes`` that all shuffles of an executed plan have written."""
+
+    def below(step) -> int:
+        if step.nodeName().endswith("QueryStage"):
+            return below(step.plan())
+        own, children = step.metrics().get(f"shuffle{unit}Written"), step.children()
+        others = sum(below(children.apply(n)) for n in range(children.size()))
+        return others + (own.get().value() if own.isDefined() else 0)
+
+    return below(df._jdf.queryExecution().executedPlan().executedPlan())
+
+
+@contextmanager
+def jobs_run(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that holds, after the block, the ids of the jobs that it has run."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs += context.statusTracker().getJobIdsForGroup(group)
 
 
 def final_plan(df: DataFrame) -> str:

@@ -6,14 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyforge.catalog import QUERIES
-from tallyforge.operators.joins import broadcast_if_small, lookup
+from tallyforge.operators.joins import broadcast_if_small, enrich, lookup
 from tallyforge.plans.crm import marts
 from tallyforge.plans.crm.tables import SalesTables
 from tallyforge.plans.game.economy import running_balance, top_wallets
-from tallyforge.plans.game.players import player_features
+from tallyforge.plans.game.players import early_matches
 from tallyforge.plans.game.tables import GameTables
 from tallyforge.sources.tables import RawTables
-from tests.helpers import final_plan, settings
+from tests.comparison import assert_same_table
+from tests.helpers import final_plan, settings, shuffled
 
 # With these, a few thousand rows behave as terabytes would: nothing is small, and skew counts.
 AS_IF_LARGE = {
@@ -23,6 +24,7 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
 }
+WITHOUT_SKEW_JOINS = AS_IF_LARGE | {"spark.sql.adaptive.skewJoin.enabled": "false"}
 IN_FULL = {"spark.sql.maxMetadataStringLength": "1000"}
 
 
@@ -31,6 +33,11 @@ def planned(spark, name, folder):
         return QUERIES[name](spark, folder)._jdf.queryExecution().executedPlan().toString()
 
 
+def largest_task_share(df):
+    tasks = df.withColumn("task", F.spark_partition_id()).toArrow()["task"]
+    return tasks.to_pandas().value_counts(normalize=True).max()
+
+
 def steps_above(plan, first_column):
     """The operators that a table's rows pass through, from their scan up to the result."""
     lines = plan.partition(f"FileScan parquet [{first_column}")[0].splitlines()
@@ -97,12 +104,25 @@ def test_the_row_level_joins_of_the_marts_split_a_hot_doctor_or_player(spark, la
         raw[name] = raw[name].withColumn(key, F.coalesce(hot, key)).repartition(8)
     sales, game = SalesTables(raw), GameTables(raw)
 
-    with settings(spark, AS_IF_LARGE):
-        for mart in [
+    with settings(spark, WITHOUT_SKEW_JOINS):
+        for joined in [
             marts.fact_scripts(sales.prescriptions, sales.doctors, sales.calls),
-            player_features(game.players, game.sessions, game.match_log, game.payments),
+            early_matches(game.players, game.match_log, last_day=1000),
         ]:
-            assert "skew=true" in final_plan(mart)
+            assert largest_task_share(joined) < 0.15
+
+
+@pytest.mark.parametrize("hot_key", ["7", "NULL"])
+def test_a_flood_of_one_row_is_enriched_where_it_lies(spark, hot_key):
+    rows = spark.range(0, 30_000, 1, 10).selectExpr(
+        f"int(if(id % 3 = 0, {hot_key}, id % 5000 + 10)) AS key", "if(id % 3 = 0, 0, id) AS row"
+    )
+    values = spark.range(4000).selectExpr("nullif(id, 0) AS key", "id + 1 AS value")
+    with settings(spark, WITHOUT_SKEW_JOINS):
+        split, plain = enrich(rows, values, ["key"]), lookup(rows, values, ["key"])
+        assert_same_table(split.toArrow(), plain.toArrow())
+        assert shuffled(split, "Records") <= 20_000 + 4000
+        assert largest_task_share(split) < 0.1 and largest_task_share(plain) > 1 / 3
 
 
 @pytest.mark.parametrize(("limit_bytes", "is_broadcast"), [(10_000, True), (100, False)])
