@@ -1,8 +1,9 @@
-"""K-means from the best of many starts, for a few standardized features.
+"""K-means from the best of many starts, over standardized features.
 
 With Spark ML, ten starts for each of five k would take thousands of passes over the rows. Here all
-starts of all k share each pass. Each is seeded on a grid summary of the rows, which leaves it only
-a few passes to go, and then runs on all rows until it settles. The least true inertia wins.
+starts of all k share each pass. They are seeded on one set of candidates that the executors draw
+(:mod:`tallyforge.operators.seeding`), which leaves each only a few passes to go, and then run on
+all rows until they settle. The least true inertia wins.
 """
 
 from __future__ import annotations
@@ -16,17 +17,11 @@ from pyspark.sql import functions as F
 
 from tallyforge.functions.columns import array_literal
 from tallyforge.functions.numbers import NOISE
-from tallyforge.operators.grid import Cells, grid_cells
+from tallyforge.operators.seeding import draw_cells, first_centres
 
 # Centres have settled once their squared moves are within this share of the clusters' variance.
 _SETTLED = 1e-4
 
-# The width, in standard deviations, of the cells on which starts are seeded.
-_SEEDING_WIDTH = 0.1
-
-# The most steps that a seed takes on the cells; the passes over the rows take it on from there.
-_SEEDING_STEPS = 100
-
 
 @dataclass(frozen=True)
 class Clustering:
@@ -64,13 +59,13 @@ def kmeans(
     first. Features must not be null. With fewer than k distinct rows there are fewer clusters.
     Raises ``ArithmeticError`` if a start has not settled after ``max_passes``.
     """
-    cells = _seeding_cells(points, features, max(ks))
+    cells = draw_cells(points, features, max(ks), seed)
     if not cells.sizes.size:
         return {k: Clustering(cells.means, 0.0) for k in ks}
     moving = [
         (k, centres)
         for k in ks
-        for centres in _seeds(cells, k, starts, np.random.default_rng([seed, k]))
+        for centres in first_centres(cells, k, starts, np.random.default_rng([seed, k]))
     ]
     best: dict[int, Clustering] = {}
     for _ in range(max_passes):
@@ -114,59 +109,3 @@ def _cluster_means(
         means[row.start][row.cluster] = row.mean
         inertias[row.start] += row.squares
     return list(zip(means, inertias))
-
-
-def _seeding_cells(points: DataFrame, features: Sequence[str], k: int) -> Cells:
-    """A grid fine enough that k clusters of cells are much wider than the cells themselves.
-
-    The first one is, unless an extreme row has squeezed all others into a few cells.
-    """
-    width = _SEEDING_WIDTH
-    while True:
-        cells = grid_cells(points, features, width)
-        hidden = cells.sizes @ cells.variances
-        if hidden <= NOISE**2 * cells.sizes.sum():
-            return cells
-        (centres,) = _seeds(cells, k, 1, np.random.default_rng(0))
-        if 20 * hidden <= cells.sizes @ _gaps(cells, centres).min(axis=1):
-            return cells
-        width /= 4
-
-
-def _seeds(cells: Cells, k: int, starts: int, random: np.random.Generator) -> list[np.ndarray]:
-    """The first centres of each start. Starts that come out equal would stay so, and run as one."""
-    seeded = (_settle(cells, _spread_centres(cells, k, random)) for _ in range(starts))
-    in_order = (np.unique(centres, axis=0) for centres in seeded)
-    return list({centres.tobytes(): centres for centres in in_order}.values())
-
-
-def _gaps(cells: Cells, centres: np.ndarray) -> np.ndarray:
-    """Squared distances, cells by centres."""
-    return sum(np.square(cell[:, None] - centre) for cell, centre in zip(cells.means.T, centres.T))
-
-
-def _spread_centres(cells: Cells, k: int, random: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++ seeding (Arthur and Vassilvitskii, 2007) on the weighted cells."""
-    chosen = [random.choice(cells.sizes.size, p=cells.sizes / cells.sizes.sum())]
-    while len(chosen) < k:
-        nearest = _gaps(cells, cells.means[chosen]).min(axis=1)
-        pull = cells.sizes * nearest
-        if not pull.any():
-            break
-        trials = random.choice(pull.size, size=3, p=pull / pull.sum())
-        costs = cells.sizes @ np.minimum(_gaps(cells, cells.means[trials]), nearest[:, None])
-        chosen.append(trials[costs.argmin()])
-    return cells.means[chosen]
-
-
-def _settle(cells: Cells, centres: np.ndarray) -> np.ndarray:
-    """Improve a seed by moving each centre to the mean of its nearest cells, again and again."""
-    for _ in range(_SEEDING_STEPS):
-        is_nearest = _gaps(cells, centres).argmin(axis=1) == np.arange(len(centres))[:, None]
-        members = is_nearest * cells.sizes
-        sizes = members.sum(axis=1, keepdims=True)
-        means = np.divide(members @ cells.means, sizes, out=centres.copy(), where=sizes > 0)
-        if np.array_equal(means, centres):
-            break
-        centres = means
-    return centres

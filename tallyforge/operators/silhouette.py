@@ -1,24 +1,42 @@
-"""The silhouette of groupings over a few standardized features, within a proven tolerance."""
+"""The silhouette (Rousseeuw, 1987) of groupings over standardized features, within proven bounds.
+
+The measure is defined over all pairs of rows. Here Spark sums each group into small cells, and
+every row is measured against a tree of those, which gives it a lowest and a highest possible score.
+The number of cells that a row meets follows the precision and the number of features, and not the
+size of the table.
+
+Rows are dealt into blocks and cells into packs, and a task takes one block and one pack. So nothing
+is collected or broadcast, and no task grows with the table or with a group.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallyforge.operators.grid import Cells, grid_cells
+from tallyforge.operators.cell_tree import CellTree, bundles
+from tallyforge.operators.joins import stack
+from tallyforge.sources.workspace import materialize, materialize_measured
 
 TOLERANCE = 0.003
 
-# So many distances from rows to cells fit in a processor's cache.
-_DISTANCES_PER_BLOCK = 1 << 18
+# About so many rows, and so many cells, meet in one task.
+TILE_SIZE = 1 << 16
+
+# A box of at most 2 to this power neighbouring cells goes into a pack whole.
+_BRANCH_BITS = 9
 
 # Shorter distances are floating-point noise between equal points.
 _SAME_POINT = 1e-7
 
+_SUMS = "other long, size double, least double, most double, n_cells long"
+
 
 def silhouettes(
     points: DataFrame,
@@ -26,85 +44,159 @@ def silhouettes(
     groupings: Sequence[str],
     tolerance: float = TOLERANCE,
 ) -> DataFrame:
-    """The silhouette (Rousseeuw, 1987) of every group in each of the whole-number ``groupings``.
+    """The silhouette of every group in each of the whole-number ``groupings``.
 
     Returns ``grouping`` (the column's name), ``label``, ``n_rows`` and the mean ``silhouette``,
     which is null where a grouping has a single group. Distances are Euclidean, whereas Spark's
     ``ClusteringEvaluator`` squares them. A lone member scores 0.
 
-    The measure is defined over all pairs of rows. Here every row is scored against grid cells that
-    sum up all rows, which gives a lowest and a highest possible score. The result lies halfway
-    between, and the grid is refined until no group's can be off by more than ``tolerance``.
-    ``points`` is read twice per grid; materialize it.
+    The result lies halfway between the bounds of :func:`silhouette_bounds`, which are tightened
+    until no group's can be off by more than ``tolerance``. One try is usually enough, and each
+    reads ``points`` twice; materialize it.
     """
-    # The error grows with the square of the cells' width.
-    width = 1.5 * tolerance**0.5
+    precision, width = 0.9 * tolerance, cell_width(tolerance)
+    n_rows = F.sum("copies")
+    lowest, highest = (F.expr(f"sum({end} * copies)") / n_rows for end in ("lowest", "highest"))
     while True:
-        cells = grid_cells(points, features, width, groupings)
-        scores = _score_ranges(_group_distances(points, features, groupings, cells)).toArrow()
-        error = scores["error"].drop_null().to_numpy().max(initial=0)
-        if error <= tolerance:
-            return points.sparkSession.createDataFrame(scores).drop("error")
-        width /= float(np.clip(1.2 * np.sqrt(error / tolerance), 1.5, 8))
+        groups = (
+            silhouette_bounds(points, features, groupings, precision, width)
+            .groupBy("grouping", "label")
+            .agg(
+                n_rows.alias("n_rows"),
+                ((highest + lowest) / 2).alias("silhouette"),
+                ((highest - lowest) / 2).alias("error"),
+            )
+        )
+        groups, (error,) = materialize_measured(groups, F.max("error"))
+        if not error or error <= tolerance:
+            return groups.drop("error")
+        precision *= 0.75
+        width /= float(np.clip(1.2 * math.sqrt(error / tolerance), 1.5, 8))
+
+
+def cell_width(precision: float) -> float:
+    """A width at which the finest cells allow this precision; the doubt grows with its square."""
+    return 1.5 * math.sqrt(precision)
 
 
-def _score_ranges(distances: DataFrame) -> DataFrame:
-    def score(to_own_group: str, to_next_group: str) -> Column:
-        inside, outside = F.try_divide(to_own_group, F.col("group_size") - 1), F.col(to_next_group)
+def silhouette_bounds(
+    points: DataFrame,
+    features: Sequence[str],
+    groupings: Sequence[str],
+    precision: float = TOLERANCE,
+    width: float | None = None,
+    keys: Sequence[str] = (),
+    tile_size: int = TILE_SIZE,
+) -> DataFrame:
+    """For each row and ``grouping``: the ``lowest`` and the ``highest`` that its score can be.
+
+    Also returns the row's ``keys`` and ``label``, the ``neighbour`` group that is nearest within
+    those bounds, and the ``n_cells`` that it was measured against. Rows that are equal in features,
+    label and keys are measured once, and ``copies`` counts them. The bounds always hold, and are
+    typically within ``precision`` of their middle. The finest cells are ``width`` wide at the
+    origin and widen away from it. Features and labels must not be null.
+    """
+    labels = F.posexplode(F.array(*groupings).cast("array<long>")).alias("grouping", "label")
+    rows = points.select(*keys, F.array(*features).cast("array<double>").alias("point"), labels)
+    merged = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    numbered = materialize(merged.withColumn("row", F.monotonically_increasing_id()))
+    cells = _finest_cells(rows, len(features), width or cell_width(precision))
+    identity = ["grouping", "row", "label", "copies", *keys]
+    by_group = (
+        _distance_sums(_tiles(numbered, cells, len(groupings), tile_size), identity, precision)
+        .repartition("row")
+        .groupBy(*identity, "other")
+        .agg(*(F.sum(name).alias(name) for name in ("size", "least", "most", "n_cells")))
+    )
+    is_own = F.col("other") == F.col("label")
+
+    def to_other(bound: Column) -> Column:
+        return F.when(~is_own, bound / F.col("size"))
+
+    def score(own_bound: str, other_bound: str) -> Column:
+        inside = F.max(F.when(is_own, F.try_divide(own_bound, F.col("size") - 1)))
+        outside = F.min(to_other(F.col(other_bound)))
         larger = F.greatest(inside, outside)
         return (
-            F.when(outside == float("inf"), None)
+            F.when(outside.isNull(), None)
             .when(inside.isNull() | (larger < _SAME_POINT), 0.0)
             .otherwise((outside - inside) / larger)
         )
 
-    lowest, highest = F.avg(score("own_most", "next_least")), F.avg(score("own_least", "next_most"))
-    return distances.groupBy("grouping", "label").agg(
-        F.count("*").alias("n_rows"),
-        ((highest + lowest) / 2).alias("silhouette"),
-        ((highest - lowest) / 2).alias("error"),
+    scored = by_group.groupBy(*identity).agg(
+        score("most", "least").alias("lowest"),
+        score("least", "most").alias("highest"),
+        F.min_by("other", to_other(F.col("least") + F.col("most"))).alias("neighbour"),
+        F.sum("n_cells").alias("n_cells"),
+    )
+    name = F.get(F.lit(list(groupings)), F.col("grouping").cast("int"))
+    return scored.withColumn("grouping", name).drop("row")
+
+
+def _finest_cells(rows: DataFrame, n_features: int, width: float) -> DataFrame:
+    """Each group's occupied cells: ``size``, mean ``point``, summed ``variance`` and ``branch``."""
+    axes = [F.col("point")[axis] for axis in range(n_features)]
+    places = {f"_place{n}": F.floor(F.asinh(axis) / width) for n, axis in enumerate(axes)}
+    coarser = (F.shiftright(name, _BRANCH_BITS // n_features) for name in places)
+    return (
+        rows.withColumns(places)
+        .groupBy("grouping", "label", *places)
+        .agg(
+            F.count("*").alias("size"),
+            F.array(*map(F.avg, axes)).alias("point"),
+            sum(map(F.var_pop, axes)).alias("variance"),
+            F.xxhash64("label", *coarser).alias("branch"),
+        )
+        .drop(*places)
     )
 
 
-def _group_distances(
-    points: DataFrame, features: Sequence[str], groupings: Sequence[str], cells: Cells
-) -> DataFrame:
-    """Per row and grouping: the summed distance to its own group and the mean to the nearest other.
+def _tiles(rows: DataFrame, cells: DataFrame, n_groupings: int, tile_size: int) -> DataFrame:
+    """Rows and cells by ``tile``, so that each row meets each cell of its grouping exactly once."""
+    spark = rows.sparkSession
+    cells, (n_cells, n_rows) = materialize_measured(cells, F.count("*"), F.sum("size"))
+    cores, per_grouping = spark.sparkContext.defaultParallelism, n_groupings * tile_size
+    packs = (n_cells or 0) // per_grouping + 1
+    blocks = max((n_rows or 0) // per_grouping + 1, cores // (n_groupings * packs))
+
+    def every(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+    hashed = F.xxhash64(F.col("point").cast("array<float>"), *rows.drop("row", "point").columns)
+    dealt = {"block": F.pmod(hashed, blocks), "pack": every(packs)}
+    packed = {"block": every(blocks), "pack": F.pmod("branch", packs)}
+    tile = (F.col("block") * packs + F.col("pack")) * n_groupings + F.col("grouping")
+    both = stack([rows.withColumns(dealt), cells.withColumns(packed)])
+    placed = both.withColumn("tile", tile.cast("int")).drop("block", "pack", "branch")
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * cores)
+    return placed.repartitionById(min(blocks * packs * n_groupings, tasks), "tile")
 
-    Each comes as its least and its most. By Jensen's inequality, the mean distance to a cell's rows
-    lies between the distance to their mean and the root of their mean squared distance.
-    """
-    means, variances, norms = cells.means, cells.variances, np.square(cells.means).sum(axis=1)
-    labels = [np.unique(column) for column in cells.labels.T]
-    members = [
-        (column[:, None] == known) * cells.sizes[:, None]
-        for column, known in zip(cells.labels.T, labels)
-    ]
-    step = max(_DISTANCES_PER_BLOCK // max(len(means), 1), 1)
-
-    # Both helpers are nested so that they travel with the task and need only NumPy and Arrow.
-    def sums_by_group(block: np.ndarray) -> list[np.ndarray]:
-        squared = np.abs(norms - 2 * block @ means.T + np.square(block).sum(axis=1, keepdims=True))
-        least, most = np.sqrt(squared), np.sqrt(squared + variances)
-        return [np.stack([least @ weights, most @ weights], axis=2) for weights in members]
+
+def _distance_sums(tiles: DataFrame, identity: Sequence[str], precision: float) -> DataFrame:
+    """Per row, pack and ``other`` group in it: the least and the most summed distance."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values, rows = np.column_stack([batch[name] for name in features]), range(len(batch))
-            all_sums = map(np.vstack, zip(*map(sums_by_group, np.split(values, rows[step::step]))))
-            for name, known, weights, sums in zip(groupings, labels, members, all_sums):
-                own, sizes = np.searchsorted(known, batch[name]), weights.sum(axis=0)
-                to_own_group, sums[rows, own] = sums[rows, own], np.inf
-                to_next_group = (sums / sizes[:, None]).min(axis=1)
-                yield pa.record_batch(
-                    {"grouping": pa.repeat(name, len(batch))}
-                    | {"label": known[own], "group_size": sizes[own]}
-                    | dict(zip(("own_least", "own_most"), to_own_group.T))
-                    | dict(zip(("next_least", "next_most"), to_next_group.T))
-                )
-
-    return points.select(*features, *groupings).mapInArrow(
-        measure,
-        "grouping string, label long, group_size double, "
-        "own_least double, own_most double, next_least double, next_most double",
-    )
+        tile = pa.concat_batches(list(batches))
+        points = tile["point"].flatten().to_numpy().reshape(len(tile), -1)
+        labels, sizes, variances = (
+            tile[name].to_numpy(zero_copy_only=False) for name in ("label", "size", "variance")
+        )
+        is_row = np.isnan(sizes)
+        groups = (np.flatnonzero(is_row & (labels == label)) for label in np.unique(labels[is_row]))
+        bundled = [group[bundle] for group in groups for bundle in bundles(points[group])]
+        if not bundled:
+            return
+        rows = tile.take(np.concatenate(bundled))
+        for other in np.unique(labels[~is_row]):
+            cells = ~is_row & (labels == other)
+            tree = CellTree(sizes[cells], points[cells], variances[cells])
+            sums, n_cells = zip(*(tree.distance_sums(points[each], precision) for each in bundled))
+            yield pa.record_batch(
+                {name: rows[name] for name in identity}
+                | {"other": np.full(len(rows), other), "size": np.full(len(rows), tree.size)}
+                | dict(zip(("least", "most"), np.hstack(sums)))
+                | {"n_cells": np.repeat(n_cells, list(map(len, bundled)))}
+            )
+
+    schema = StructType([*(tiles.schema[name] for name in identity), *StructType.fromDDL(_SUMS)])
+    return tiles.groupBy("tile").applyInArrow(measure, schema)

@@ -15,7 +15,7 @@ from tallyforge.functions.numbers import ratio, round_half_even
 from tallyforge.operators.clustering import kmeans, nearest_centre
 from tallyforge.operators.features import standardize
 from tallyforge.operators.joins import stack
-from tallyforge.operators.silhouette import TOLERANCE, silhouettes
+from tallyforge.operators.silhouette import TOLERANCE, silhouette_bounds, silhouettes
 from tallyforge.sources.workspace import materialize
 
 Z_SCORES = {
@@ -46,6 +46,27 @@ def standardized_features(activity: DataFrame) -> DataFrame:
 
 def segment_doctors(activity: DataFrame, k: int = 4, starts: int = 10, seed: int = 42) -> DataFrame:
     """Add a k-means ``segment``, numbered from 0 by falling mean scripts, and ``segment_name``."""
+    return _segmented_points(activity, k, starts, seed).drop(*FEATURES)
+
+
+def segment_fit(activity: DataFrame, k: int = 4, starts: int = 10, seed: int = 42) -> DataFrame:
+    """Each doctor's silhouette in their segment, its greatest possible error, and the next segment.
+
+    A score near or below 0 marks a border case, whom a rep might as well treat like the next one.
+    """
+    points, keys = _segmented_points(activity, k, starts, seed), ["hcp_id", "segment_name"]
+    lowest, highest = F.col("lowest"), F.col("highest")
+    return silhouette_bounds(points, FEATURES, ["segment"], keys=keys).select(
+        "hcp_id",
+        F.col("label").cast("int").alias("segment"),
+        "segment_name",
+        ((highest + lowest) / 2).alias("silhouette"),
+        ((highest - lowest) / 2).alias("max_error"),
+        F.col("neighbour").cast("int").alias("next_segment"),
+    )
+
+
+def _segmented_points(activity: DataFrame, k: int, starts: int, seed: int) -> DataFrame:
     points = _points(activity)
     cluster = nearest_centre(FEATURES, kmeans(points, FEATURES, [k], starts, seed)[k].centres)
     clustered = points.withColumn("cluster", cluster)
@@ -59,7 +80,7 @@ def segment_doctors(activity: DataFrame, k: int = 4, starts: int = 10, seed: int
     names = F.lit(name_segments(profiles)).cast("array<string>")
     segment = F.array_position(in_order, F.col("cluster")).cast("int") - 1
     named = clustered.withColumns({"segment": segment, "segment_name": F.get(names, segment)})
-    return named.drop("cluster", *FEATURES)
+    return named.drop("cluster")
 
 
 def name_segments(profiles: Sequence[Row]) -> list[str]:
