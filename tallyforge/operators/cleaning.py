@@ -12,7 +12,7 @@ from tallyforge.functions.aggregates import total
 from tallyforge.functions.numbers import Bounds, is_outside, null_outside
 from tallyforge.functions.text import tidy_text
 from tallyforge.functions.times import TimeFormat, parse_time
-from tallyforge.operators.joins import broadcast_if_small, lookup, stack
+from tallyforge.operators.joins import enrich, stack
 from tallyforge.operators.summaries import approximate_median, exact_median
 
 
@@ -122,7 +122,7 @@ def fill_with_median(
     if not by:
         return df.withColumn(name, F.coalesce(name, F.lit(medians.first()["median"])))
     medians = medians.dropna(subset=list(by)).withColumnRenamed("median", "_median")
-    filled = lookup(df, broadcast_if_small(medians), by)
+    filled = enrich(df, medians, by, guide=source)
     return filled.withColumn(name, F.coalesce(name, "_median")).drop("_median")
 
 

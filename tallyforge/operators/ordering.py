@@ -87,7 +87,7 @@ def running_peaks(
 def cumulative_counts(
     df: DataFrame, value: ColumnOrName, counts: Mapping[str, Column], by: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per group and distinct non-null ``value``: the basis of exact ranks and medians.
+    """One row per group and distinct non-null ``value``: the basis of exact ranks.
 
     Each aggregate in ``counts`` gives three columns: ``<name>`` for the value's own rows,
     ``<name>_through`` for those up to and including it, and ``<name>_total`` for the group's.

@@ -1,4 +1,4 @@
-"""Medians, frequencies, histograms and concentration."""
+"""Medians, frequencies, histograms, concentration and whole-number shares."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from tallyforge.functions.columns import ColumnOrName, as_column
 from tallyforge.functions.numbers import percent
 from tallyforge.operators.joins import lookup
 from tallyforge.operators.ordering import cumulative_counts, running_totals
+from tallyforge.operators.quantiles import exact_quantiles
 from tallyforge.sources.workspace import materialize
 
 # A quantile sketch of this accuracy is off by at most one ten-thousandth of the rows.
@@ -22,14 +23,9 @@ SKETCH_ACCURACY = 10_000
 def exact_median(df: DataFrame, value: ColumnOrName, by: Sequence[str] = ()) -> DataFrame:
     """The exact ``median`` of each group's non-null values: the mean of the middle two if even.
 
-    Spark's ``median`` gathers all distinct values of a group in one task's memory. This counts
-    them instead and finds the middle by a running count. Groups without values give no row;
-    without ``by`` there is always one.
+    See :func:`tallyforge.operators.quantiles.exact_quantiles`.
     """
-    counted = cumulative_counts(df, value, {"n": F.count("*")}, by)
-    through, before = F.col("n_through"), F.col("n_through") - F.col("n")
-    middle = counted.where(F.col("n_total").between(2 * before, 2 * through))
-    return middle.groupBy(*by).agg(F.avg("value").alias("median"))
+    return exact_quantiles(df, value, {"median": Fraction(1, 2)}, by).drop("n")
 
 
 def approximate_median(df: DataFrame, value: ColumnOrName, by: Sequence[str] = ()) -> DataFrame:
@@ -125,6 +121,26 @@ def top_share(df: DataFrame, value: str, fraction: Fraction = Fraction(1, 5)) ->
     ).withColumn("top_share_pct", percent("top_total", "total"))
 
 
+def apportion(df: DataFrame, units: int, weight: str, key: str, name: str) -> DataFrame:
+    """Add ``name``: whole shares of ``units`` by ``weight`` that add up exactly.
+
+    Each row gets its share rounded down, and what is left goes to the largest remainders (the
+    method of Hamilton), on a tie to the larger weight and then the smaller ``key``. Null and
+    negative weights are 0, and some weight must be positive. Materialize ``df`` if it is costly.
+    """
+    largest = df.agg(F.max(weight)).first()[0]
+    if largest is None or largest <= 0:
+        raise ValueError(f"no row has a positive {weight}")
+    scaled = F.greatest(F.col(weight), F.lit(0)) / largest
+    # As decimals, the weights add up to the same total in any order, so a rerun breaks ties alike.
+    overall = float(df.agg(F.sum(scaled.cast("decimal(28,24)"))).first()[0])
+    quota = scaled * units / overall
+    left_over = units - df.agg(F.sum(F.floor(quota))).first()[0]
+    queue = running_totals(df, [F.floor(quota) - quota, -scaled, key], {"_place": F.lit(1)})
+    extra = (F.col("_place") <= left_over).cast("long")
+    return queue.withColumn(name, F.floor(quota) + extra).drop("_place")
+
+
 def _count_bins(ranged: DataFrame, value: str, bins: int, by: Sequence[str]) -> DataFrame:
     """The histogram of rows that carry their group's ``_min`` and ``_max``."""
     low, span = F.col("_min").cast("double"), F.col("_max").cast("double") - F.col("_min")

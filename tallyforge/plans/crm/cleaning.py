@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,9 +21,11 @@ from tallyforge.functions.times import (
     require_date,
 )
 from tallyforge.operators.cleaning import compute_once, drop_outside, fill_with_median, unique_rows
-from tallyforge.operators.joins import stack
+from tallyforge.operators.joins import enrich, stack
+from tallyforge.operators.quantiles import exact_quantiles
 from tallyforge.operators.summaries import SKETCH_ACCURACY
 from tallyforge.sources.tables import list_entries
+from tallyforge.sources.workspace import materialize
 
 CALL_DATE_FORMATS = (ISO_DATE, US_DATE, NAMED_MONTH)
 
@@ -84,7 +87,8 @@ def calls_with_durations(
     calls: DataFrame, period: Bounds = PERIOD, columns: Sequence[str] = (), exact: bool = True
 ) -> DataFrame:
     """:func:`clean_calls`, with the channel's median where a call has no duration."""
-    durations = clean_calls(calls, period, ["call_type", "duration_min"])
+    timed = clean_calls(calls, period, ["call_type", "duration_min"])
+    durations = materialize(timed.drop("call_id"))
     wanted = clean_calls(calls, period, [*columns, "call_type", "duration_min"] if columns else ())
     return fill_with_median(wanted, "duration_min", ["call_type"], exact, source=durations)
 
@@ -102,6 +106,24 @@ def duration_fill_values(calls: DataFrame) -> DataFrame:
     )
 
 
+def duration_quartiles(calls: DataFrame, reach: float = 1.5) -> DataFrame:
+    """Per channel of the clean calls: the exact quartiles of its credible durations.
+
+    ``n_outliers`` counts the calls more than ``reach`` interquartile ranges outside them (Tukey's
+    fences): those that pass the fixed limits and still look wrong for their channel.
+    """
+    durations = materialize(calls.select("call_type", "duration_min").dropna())
+    shares = {name: Fraction(n, 4) for n, name in enumerate(("q1_min", "median_min", "q3_min"), 1)}
+    quartiles = exact_quantiles(durations, "duration_min", shares, ["call_type"])
+    low, high = F.col("q1_min"), F.col("q3_min")
+    usual = F.col("duration_min").between(low - reach * (high - low), high + reach * (high - low))
+    return (
+        enrich(durations, quartiles, ["call_type"])
+        .groupBy("call_type", F.col("n").alias("n_calls"), *shares)
+        .agg(F.count_if(~usual).alias("n_outliers"))
+    )
+
+
 def fill_potentials(doctors: DataFrame) -> DataFrame:
     """Add ``potential_filled``: the score, or the median where it is missing or over the scale."""
     scored = doctors.withColumn(
