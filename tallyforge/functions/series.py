@@ -1,7 +1,8 @@
 """Window expressions for ordered series. They count rows and ignore gaps in the calendar.
 
 One task sorts each series, so use them where the calendar bounds its length: one row per day or
-month. For event logs see :func:`tallyforge.operators.ordering.running_totals`.
+month. For event logs, hand them to :func:`tallyforge.operators.neighbours.over_neighbours`, or see
+:func:`tallyforge.operators.ordering.running_totals`.
 """
 
 from __future__ import annotations

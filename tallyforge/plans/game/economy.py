@@ -7,16 +7,19 @@ are left out.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyforge.functions.aggregates import percent_where, total
 from tallyforge.functions.numbers import percent
-from tallyforge.functions.series import so_far
+from tallyforge.functions.series import rolling_std, so_far
 from tallyforge.operators.cleaning import unique_rows
 from tallyforge.operators.joins import lookup
+from tallyforge.operators.neighbours import over_neighbours
 from tallyforge.operators.ordering import running_peaks, running_totals, top_rows
+from tallyforge.operators.quantiles import exact_quantiles
 from tallyforge.operators.sql import run_sql
 from tallyforge.operators.summaries import SKETCH_ACCURACY, exact_median
 from tallyforge.sources.workspace import materialize
@@ -123,6 +126,37 @@ def wallet_quantiles(
     return numbered.select("percent", "n_players", F.get("balances", "index").alias("net_coins"))
 
 
+def wallet_percentiles(
+    ledger: DataFrame, percents: Sequence[int] = (1, 10, 25, 50, 75, 90, 99)
+) -> DataFrame:
+    """The exact, interpolated balances at the given percentiles; null without players."""
+    balances = materialize(wallets(ledger).select("wallet_balance"))
+    shares = {f"p{value}": Fraction(value, 100) for value in percents}
+    found = exact_quantiles(balances, "wallet_balance", shares)
+    numbered = found.select("*", F.posexplode(F.lit(list(percents))).alias("index", "percent"))
+    balance = F.get(F.array(*shares), "index")
+    return numbered.select("percent", F.col("n").alias("n_players"), balance.alias("net_coins"))
+
+
+def transaction_rhythm(log: DataFrame, rows: int = 20) -> DataFrame:
+    """Each transaction with its player's rhythm around it, by which farming bots show.
+
+    ``amount_std`` is the deviation of the last ``rows`` amounts, and ``seconds_for_next`` is how
+    long the next ``rows`` transactions took. Each is null unless there are that many. A bot's rows
+    are spread over many tasks.
+    """
+
+    def rhythm(series: WindowSpec) -> dict[str, Column]:
+        later = F.lead("txn_time", rows).over(series)
+        return {
+            "amount_std": rolling_std("amount", rows, series),
+            "seconds_for_next": (later - F.col("txn_time")).cast("long"),
+        }
+
+    entries = materialize(_entries(log))
+    return over_neighbours(entries, _LEDGER_ORDER, rhythm, ["player_id"], rows - 1, rows)
+
+
 def running_balance(log: DataFrame) -> DataFrame:
     """Each transaction with its player's balance after it, by time and then ``txn_id``.
 
