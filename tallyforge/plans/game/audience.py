@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyforge.functions.numbers import percent
-from tallyforge.functions.series import whole
+from tallyforge.functions.series import before, whole
 from tallyforge.functions.times import month_start, week_start
+from tallyforge.operators.bitmaps import WORD, count_members, id_sets, union_of, unite, without
 from tallyforge.operators.joins import lookup
 from tallyforge.operators.summaries import by_each_dimension
+from tallyforge.sources.workspace import materialize_measured
 
 # 2^15 registers give a distinct-count sketch a standard error of about 0.6%.
 SKETCH_BITS = 15
@@ -42,11 +44,72 @@ def count_installs(players: DataFrame) -> DataFrame:
     return players.agg(F.count("*").alias("installs"))
 
 
+def daily_players(sessions: DataFrame) -> DataFrame:
+    """The set of the players of each ``date``, from which those of longer periods are merged."""
+    timed = sessions.where(F.isnotnull("session_time"))
+    return id_sets(timed, "player_id", [F.to_date("session_time").alias("date")])
+
+
 def daily_active(sessions: DataFrame) -> DataFrame:
     """The exact number of distinct players per ``date``, as ``dau``."""
-    timed = sessions.where(F.isnotnull("session_time"))
-    visits = timed.select(F.to_date("session_time").alias("date"), "player_id").distinct()
-    return visits.groupBy("date").agg(F.count("*").alias("dau"))
+    return daily_players(sessions).groupBy("date").agg(count_members().alias("dau"))
+
+
+def active_by_period(days: DataFrame) -> DataFrame:
+    """From :func:`daily_players`, the exact distinct players of every day, week and month."""
+    starts = days.withColumns({"week": week_start("date"), "month": month_start("date")})
+    kept, period = days.drop("date").columns, ["grain", "period_start"]
+    grains = starts.unpivot(kept, [F.col("date").alias("day"), "week", "month"], *period)
+    return unite(grains, period).groupBy(*period).agg(count_members().alias("active_players"))
+
+
+def stickiness(days: DataFrame, week: int = 7, month: int = 28) -> DataFrame:
+    """For each date of :func:`daily_players`: its players, and those of the days up to it.
+
+    ``wau`` and ``mau`` count the last ``week`` and ``month`` days exactly, and ``stickiness_pct``
+    is the share of the month's players who came that day.
+    """
+    ago = F.col("ago")
+    seen = days.withColumn("ago", F.explode(F.sequence(F.lit(0), F.lit(month - 1))))
+    spans = {"dau": 1, "wau": week, "mau": month}
+    return (
+        seen.groupBy(F.date_add("date", ago).alias("date"), WORD)
+        .agg(*(union_of(ago < length).alias(name) for name, length in spans.items()))
+        .groupBy("date")
+        .agg(*(count_members(name).alias(name) for name in spans))
+        .where("dau > 0")
+        .withColumn("stickiness_pct", percent("dau", "mau"))
+    )
+
+
+def weekly_flows(days: DataFrame) -> DataFrame:
+    """From :func:`daily_players`, why each week has more or fewer players than the one before.
+
+    A week's players are ``new`` (never seen before), ``retained`` from the week before or
+    ``returned`` after a longer break, and the ``lapsed`` played the week before but not in it. A
+    week is listed if it has any of these, up to the last one with a session.
+    """
+    weeks = unite(days, [week_start("date").alias("week")])
+    weeks, (last_week,) = materialize_measured(weeks, F.max("week"))
+    shifted = weeks.withColumn("ago", F.explode(F.array(F.lit(0), F.lit(7))))
+    now, earlier = F.col("now"), F.col("earlier")
+    pairs = shifted.groupBy(F.date_add("week", "ago").alias("week"), WORD).agg(
+        union_of(F.col("ago") == 0).alias("now"), union_of(F.col("ago") == 7).alias("earlier")
+    )
+    ever = F.zeroifnull(F.bit_or(now).over(before(Window.partitionBy(WORD).orderBy("week"))))
+    kinds = {
+        "active": now,
+        "new": without(now, F.col("ever")),
+        "retained": now.bitwiseAND(earlier),
+        "returned": without(now.bitwiseAND(F.col("ever")), earlier),
+        "lapsed": without(earlier, now),
+    }
+    return (
+        pairs.where(F.col("week") <= F.lit(last_week))
+        .withColumn("ever", ever)
+        .groupBy("week")
+        .agg(*(count_members(members).alias(f"{name}_players") for name, members in kinds.items()))
+    )
 
 
 def daily_active_summary(sessions: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyforge.functions.aggregates import total
 from tallyforge.functions.numbers import percent, ratio
 from tallyforge.functions.times import week_start
+from tallyforge.operators.bitmaps import MEMBERS, count_members, id_sets
 from tallyforge.operators.joins import attach_totals, lookup, stack
 from tallyforge.operators.ordering import running_totals
 from tallyforge.plans.game.audience import count_installs
@@ -24,9 +25,10 @@ FUNNEL_STAGES = ("Installed", "Played a match", "Returned D1", "Ever paid")
 def retention_curve(players: DataFrame, sessions: DataFrame, last_day: int = 30) -> DataFrame:
     """The share of all installs who play on exactly each day from 0 to ``last_day``."""
     day = F.col("day_since_install")
-    visits = sessions.where(day.between(0, last_day)).withColumn("day", day.cast("int"))
+    early = sessions.where(day.between(0, last_day))
+    visitors = id_sets(early, "player_id", [day.cast("int").alias("day")])
     days = players.sparkSession.tvf.explode(F.sequence(F.lit(0), F.lit(last_day))).toDF("day")
-    active = attach_totals(days, visits, "day", active_players=F.count_distinct("player_id"))
+    active = attach_totals(days, visitors, "day", active_players=count_members())
     return lookup(active, count_installs(players)).withColumn(
         "retention", ratio("active_players", "installs")
     )
@@ -83,8 +85,9 @@ def funnel(
     members = stack(
         rows.select("player_id", F.lit(index).alias("stage")) for index, rows in enumerate(reached)
     )
-    sizes = F.array(*(F.count_if(F.col("stage") == index) for index in range(len(reached))))
-    counted = members.distinct().agg(sizes.alias("sizes"))
+    at_stage = (F.when(F.col("stage") == index, F.col(MEMBERS)) for index in range(len(reached)))
+    sizes = F.array(*map(count_members, at_stage))
+    counted = id_sets(members, "player_id", ["stage"]).agg(sizes.alias("sizes"))
     return counted.select("sizes", F.posexplode("sizes").alias("index", "players")).select(
         (F.col("index") + 1).alias("stage_order"),
         F.get(F.lit(list(FUNNEL_STAGES)), "index").alias("stage"),
