@@ -3,16 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 from fractions import Fraction
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyforge.functions.numbers import varies
 from tallyforge.functions.series import so_far, whole
-from tallyforge.operators.joins import broadcast_if_small, lookup
+from tallyforge.operators.joins import broadcast_if_small
 from tallyforge.operators.summaries import by_each_dimension
 from tallyforge.sources.workspace import materialize
 
@@ -39,14 +37,6 @@ def standardize(df: DataFrame, scores: Mapping[str, str]) -> DataFrame:
     return df.withColumns({name: z(F.col(scores[name]), *scales[name]) for name in scores})
 
 
-@dataclass(frozen=True)
-class Dummies:
-    """Sparse 0/1 features. Each of ``columns`` holds the index into ``names`` of a 1, or null."""
-
-    columns: Sequence[str] = ()
-    names: Sequence[str] = ()
-
-
 def dummy_levels(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The levels of text columns: the column as ``dimension``, the ``label`` and its ``feature``.
 
@@ -57,7 +47,7 @@ def dummy_levels(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     levels = materialize(labels.select("dimension", "label").distinct())
     baselines = levels.groupBy("dimension").agg(F.min("label").alias("label"))
     others = levels.join(F.broadcast(baselines), ["dimension", "label"], "left_anti")
-    return others.withColumn("feature", F.concat_ws("_", "dimension", "label"))
+    return materialize(others.withColumn("feature", F.concat_ws("_", "dimension", "label")))
 
 
 def one_hot(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -74,23 +64,6 @@ def one_hot(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return repeated.join(broadcast_if_small(dealt), "_block").select(*df.columns, "feature", value)
 
 
-def index_dummies(
-    df: DataFrame, columns: Sequence[str], levels: DataFrame
-) -> tuple[DataFrame, Dummies]:
-    """Replace each label in ``columns`` by the index of its feature in :func:`dummy_levels`.
-
-    The names come back too, since a model holds a weight for each.
-    """
-    found = levels.toArrow().sort_by("feature")
-    found = found.append_column("_index", pa.array(range(len(found)), pa.int32()))
-    numbered = df.sparkSession.createDataFrame(found)
-    for name in columns:
-        own = numbered.where(F.col("dimension") == name).select("label", "_index")
-        indexed = lookup(df, own.withColumnRenamed("label", name), [name])
-        df = indexed.withColumn(name, F.col("_index")).drop("_index")
-    return df, Dummies(columns, found["feature"].to_pylist())
-
-
 def stratified_split(
     df: DataFrame, label: str, key: str, test_share: Fraction = Fraction(3, 10), seed: int = 42
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,26 +11,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.functions.aggregates import total
-from tallyforge.functions.columns import array_literal
 from tallyforge.functions.numbers import ratio
-from tallyforge.operators.features import Dummies
-from tallyforge.operators.newton import differentiate, linear_margin
-from tallyforge.operators.ordering import cumulative_counts
+from tallyforge.operators.joins import enrich, stack
+from tallyforge.operators.newton import DENSE_LEVELS, Design, RowLoss
+from tallyforge.operators.ordering import cumulative_counts, running_totals
+from tallyforge.sources.workspace import materialize
 
-# A fit has converged once a further step promises less than this share of its loss.
-_CONVERGED = 1e-12
+_WEIGHTS = "dimension string, label string, feature string, weight double"
 
 
 @dataclass(frozen=True)
 class LinearModel:
-    """The ``weights`` of the intercept, then the numeric features, then the dummies.
+    """The ``weights`` of the intercept and the numeric features, and a table of the others.
 
-    Scoring is plain column arithmetic.
+    ``levels`` has the ``weight`` of each ``label`` of the ``categories``, so it may be of any size.
+    A label that it lacks, like a category's baseline, adds nothing.
     """
 
     features: Mapping[str, Column]
-    dummies: Dummies
     weights: np.ndarray
+    categories: Sequence[str]
+    levels: DataFrame
 
     @property
     def intercept(self) -> float:
@@ -39,84 +40,111 @@ class LinearModel:
 
     @property
     def coefficients(self) -> dict[str, float]:
-        """The other weights, by the names of their features."""
-        return dict(zip([*self.features, *self.dummies.names], self.weights[1:].tolist()))
-
-    def margin(self) -> Column:
-        """The intercept plus the weighted features."""
-        weights = array_literal(self.weights.tolist())
-        return linear_margin(_numbers(self.features), self.dummies.columns, weights)
-
-    def probability(self) -> Column:
-        """A logistic model's chance of the positive class."""
-        return 1 / (1 + F.exp(-self.margin()))
+        """The weights of the numeric features, by name."""
+        return dict(zip(self.features, self.weights[1:].tolist()))
+
+    def with_margin(self, df: DataFrame, name: str = "margin") -> DataFrame:
+        """Add the intercept plus the weighted features."""
+        terms = (weight * self.features[feature] for feature, weight in self.coefficients.items())
+        scored = df.withColumn(name, sum(terms, F.lit(self.intercept)))
+        for category in self.categories:
+            own = self.levels.where(F.col("dimension") == category).select("label", "weight")
+            joined = enrich(scored, own.toDF(category, "_weight"), [category], guide=df)
+            scored = joined.withColumn(name, F.col(name) + F.zeroifnull("_weight")).drop("_weight")
+        return scored
+
+    def with_probability(self, df: DataFrame, name: str = "probability") -> DataFrame:
+        """Add a logistic model's chance of the positive class."""
+        return self.with_margin(df, name).withColumn(name, 1 / (1 + F.exp(-F.col(name))))
+
+    def table(self) -> DataFrame:
+        """All weights. Numeric features have no ``dimension``, and the intercept no ``feature``."""
+        numeric = {"feature": pa.array([None, *self.features], pa.string()), "weight": self.weights}
+        return stack([self.levels, self.levels.sparkSession.createDataFrame(pa.table(numeric))])
+
+
+def save_model(spark: SparkSession, model: LinearModel | None, path: str) -> None:
+    """Write a model's weights as Parquet to a new path; where none could be fitted, no rows."""
+    (model.table() if model else _no_weights(spark)).write.parquet(str(path))
+
+
+def load_model(spark: SparkSession, path: str) -> LinearModel | None:
+    """A saved model, which takes each numeric feature from the column of its name."""
+    stored = spark.read.schema(_WEIGHTS).parquet(str(path))
+    is_numeric = F.isnull("dimension")
+    number = F.when(is_numeric, F.struct("feature", "weight")).alias("number")
+    outline = stored.select("dimension", number).distinct().collect()
+    numbers = dict(row.number for row in outline if row.number)
+    if not numbers:
+        return None
+    names = sorted(filter(None, numbers))
+    return LinearModel(
+        features={name: F.col(name) for name in names},
+        weights=np.array([numbers[name] for name in (None, *names)]),
+        categories=sorted(row.dimension for row in outline if not row.number),
+        levels=stored.where(~is_numeric),
+    )
 
 
 def fit_logistic(
     train: DataFrame,
     label: str,
     features: Mapping[str, Column],
-    dummies: Dummies = Dummies(),
+    levels: DataFrame | None = None,
     max_passes: int = 500,
+    dense_levels: int = DENSE_LEVELS,
 ) -> LinearModel | None:
     """Fit a class-balanced logistic model to a 0/1 label; ``None`` if a class is missing.
 
     It minimises the summed log loss, each row weighted ``n / (2 * rows of its class)``, plus half
-    the squared coefficients of the unscaled features. The intercept is not penalised.
+    the squared coefficients of the unscaled features. The intercept is not penalised. ``levels``
+    come from :func:`tallyforge.operators.features.dummy_levels`, and each gets a weight.
 
-    Newton steps, halved when they overshoot, usually get there in under ten passes over ``train``,
-    so materialize it first. Spark ML's solvers do badly when a few rows are extreme, as a bot's
-    are: L-BFGS takes hundreds of passes or stalls, and IRLS, which never halves, can diverge.
+    Newton steps usually get there in under ten passes. Spark ML's solvers do badly when a few rows
+    are extreme, as a bot's are: L-BFGS takes hundreds of passes or stalls, and IRLS, which never
+    halves a step, can diverge. ``train`` is read twice, so materialize it if it is costly.
     """
     is_positive = F.col(label) == 1
     n, positives = train.agg(F.count("*"), F.count_if(is_positive)).first()
     if positives in (0, n):
         return None
-    sign = F.when(is_positive, 1.0).otherwise(-1.0)
-    weight = n / 2 / F.when(is_positive, positives).otherwise(n - positives)
 
-    def log_loss(margin: Column) -> tuple[Column, Column, Column]:
+    def log_loss(margin: Column, sign: Column) -> tuple[Column, Column, Column]:
+        weight = n / 2 / F.when(sign > 0, positives).otherwise(n - positives)
         loss = F.greatest(-sign * margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin)))
         wrong = 1 / (1 + F.exp(sign * margin))
         return weight * loss, -weight * sign * wrong, weight / (2 + 2 * F.cosh(margin))
 
-    ridge = _ridge(features, dummies)
-    best, step, least_loss = np.zeros(len(ridge)), np.zeros(len(ridge)), np.inf
-    for _ in range(max_passes):
-        trial = best - step
-        found = differentiate(train, _numbers(features), dummies.columns, log_loss, trial, ridge)
-        if found.loss > least_loss * (1 + _CONVERGED):
-            step /= 2
-            continue
-        best, step, least_loss = trial, found.newton_step(), found.loss
-        if found.gradient @ step <= _CONVERGED * found.loss:
-            return LinearModel(features, dummies, best - step)
-    raise ArithmeticError(f"the logistic fit has not converged after {max_passes} passes")
+    levels = levels or _no_weights(train.sparkSession).drop("weight")
+    sign = F.when(is_positive, 1.0).otherwise(-1.0)
+    design = Design(train, sign, [F.lit(1.0), *features.values()], levels, dense_levels)
+    return _fitted(design, features, levels, log_loss, 1.0, max_passes)
 
 
 def fit_least_squares(
-    train: DataFrame, label: str, features: Mapping[str, Column], dummies: Dummies = Dummies()
+    train: DataFrame,
+    label: str,
+    features: Mapping[str, Column],
+    levels: DataFrame | None = None,
+    max_passes: int = 500,
 ) -> LinearModel:
-    """Fit least squares in one pass. A trace of ridge penalty keeps collinear features solvable."""
+    """Fit least squares. A trace of ridge penalty keeps collinear features solvable."""
 
-    def half_square(margin: Column) -> tuple[Column, Column, Column]:
-        error = margin - F.col(label)
+    def half_square(margin: Column, outcome: Column) -> tuple[Column, Column, Column]:
+        error = margin - outcome
         return error * error / 2, error, F.lit(1.0)
 
-    ridge = 1e-9 * train.count() * _ridge(features, dummies)
-    start = np.zeros(len(ridge))
-    found = differentiate(train, _numbers(features), dummies.columns, half_square, start, ridge)
-    return LinearModel(features, dummies, -found.newton_step())
+    levels = levels or _no_weights(train.sparkSession).drop("weight")
+    design = Design(train, F.col(label), [F.lit(1.0), *features.values()], levels)
+    return _fitted(design, features, levels, half_square, 1e-9 * train.count(), max_passes)
 
 
 def odds_ratios(spark: SparkSession, model: LinearModel | None) -> DataFrame:
     """Each ``feature`` of a logistic model with ``odds_ratio`` and ``position``, largest first."""
-    coefficients = model.coefficients if model else {}
-    names, odds = pa.array(coefficients, pa.string()), np.exp(list(coefficients.values()))
-    largest_first = [("odds_ratio", "descending"), ("feature", "ascending")]
-    ranked = pa.table({"feature": names, "odds_ratio": odds}).sort_by(largest_first)
-    positions = pa.array(range(1, len(ranked) + 1), pa.int32())
-    return spark.createDataFrame(ranked.append_column("position", positions))
+    weights = (model.table() if model else _no_weights(spark)).dropna(subset="feature")
+    odds = materialize(weights.select("feature", F.exp("weight").alias("odds_ratio")))
+    ranked = running_totals(odds, [-F.col("odds_ratio"), "feature"], {"position": F.lit(1)})
+    return ranked.withColumn("position", F.col("position").cast("int"))
 
 
 def evaluate_scores(df: DataFrame, label: str, score: str, predicted: Column) -> DataFrame:
@@ -149,10 +177,19 @@ def evaluate_scores(df: DataFrame, label: str, score: str, predicted: Column) ->
     )
 
 
-def _numbers(features: Mapping[str, Column]) -> list[Column]:
-    return [F.lit(1.0), *features.values()]
+def _fitted(
+    design: Design,
+    features: Mapping[str, Column],
+    levels: DataFrame,
+    row_loss: RowLoss,
+    ridge: float,
+    max_passes: int,
+) -> LinearModel:
+    weights = design.minimise(row_loss, ridge, max_passes)
+    of_levels = levels.join(design.level_weights(weights), ["dimension", "label"], "left")
+    numeric, stored = weights.dense[: 1 + len(features)], materialize(of_levels.fillna(0, "weight"))
+    return LinearModel(features, numeric, design.categories, stored)
 
 
-def _ridge(features: Mapping[str, Column], dummies: Dummies) -> np.ndarray:
-    """1 for every weight but the intercept."""
-    return np.append(0, np.ones(len(features) + len(dummies.names)))
+def _no_weights(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], _WEIGHTS).limit(0)

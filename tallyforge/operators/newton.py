@@ -1,125 +1,227 @@
-"""Derivatives of a linear model's loss over all rows, and the Newton step that they give.
+"""Newton's method for a linear model whose categories may have any number of levels.
 
-A row has a few numbers and at most one dummy per category. Spark sums the rows of each combination
-of dummies that occurs, so what it hands back grows with those combinations. No dense vector per
-row and no table of all pairs of features is ever formed.
+The numbers and the levels of the narrow categories are the *dense* weights. Spark sums their
+curvature into one small matrix, which is all that leaves the cluster. The weights of a *wide*
+category stay in a table that is joined to the rows. A row has only one of its levels, so their
+curvature among themselves is diagonal, and Spark eliminates them level by level (a Schur
+complement). With one wide category that gives the exact Newton step; several take turns.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate, combinations_with_replacement, cycle
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyforge.functions.aggregates import total
 from tallyforge.functions.columns import array_literal
-from tallyforge.functions.numbers import NOISE
+from tallyforge.operators.joins import enrich, stack
+from tallyforge.sources.workspace import materialize
 
-# From a row's margin to its loss, and that loss's first and second derivative.
-RowLoss = Callable[[Column], tuple[Column, Column, Column]]
+# The most levels, of all narrow categories together, that are among the dense weights.
+DENSE_LEVELS = 256
+
+# A fit has converged once a further step promises less than this share of the first loss.
+_CONVERGED = 1e-12
+
+# The summed matrix has two more rows and columns than there are dense weights.
+_SLOPE, _LOSS = -1, -2
+
+# From a row's margin and outcome to its loss, and that loss's first and second derivative.
+RowLoss = Callable[[Column, Column], tuple[Column, Column, Column]]
 
 
 @dataclass(frozen=True)
-class Derivatives:
-    """A penalised loss with its gradient, and its curvature in the parts that are not 0.
+class Weights:
+    """The dense weights, and for each wide category a table of ``label`` and ``weight``."""
+
+    dense: np.ndarray
+    wide: Mapping[str, DataFrame]
 
-    among_numbers: the curvature between the numeric features, which come first.
-    with_numbers: per combination of dummies, that between any of them and each number.
-    combinations: the positions of each combination's dummies; -1 where it has none.
-    """
+
+@dataclass(frozen=True)
+class _Step:
+    """The loss at some weights, the gain that Newton's step promises, and any part of that step."""
 
     loss: float
-    gradient: np.ndarray
-    ridge: np.ndarray
-    among_numbers: np.ndarray
-    with_numbers: np.ndarray
-    combinations: np.ndarray
-
-    def newton_step(self) -> np.ndarray:
-        """Solve ``curvature @ step = gradient`` by preconditioned conjugate gradients."""
-        roughly_solve = self._rough_solver()
-        step, residual = np.zeros_like(self.gradient), self.gradient.copy()
-        direction = roughly_solve(residual)
-        start = left = residual @ direction
-        for _ in range(10 * len(step)):
-            if left <= NOISE**2 * start:
-                return step
-            bent = self._curvature_times(direction)
-            length = left / (direction @ bent)
-            step += length * direction
-            residual -= length * bent
-            correction = roughly_solve(residual)
-            left, before = residual @ correction, left
-            direction = correction + direction * (left / before)
-        raise ArithmeticError("the features are too close to collinear to solve for their weights")
-
-    def _curvature_times(self, vector: np.ndarray) -> np.ndarray:
-        width = len(self.among_numbers)
-        of_dummies = np.append(vector, 0)[self.combinations].sum(axis=1)
-        pulls = self.with_numbers @ vector[:width] + self.with_numbers[:, 0] * of_dummies
-        product = _per_dummy(self.combinations, pulls, len(vector)) + self.ridge * vector
-        product[:width] += self.among_numbers @ vector[:width] + of_dummies @ self.with_numbers
-        return product
-
-    def _rough_solver(self) -> Callable[[np.ndarray], np.ndarray]:
-        """Exact among the numbers, whose scales may span many magnitudes; each dummy on its own."""
-        width = len(self.among_numbers)
-        block = self.among_numbers + np.diag(self.ridge[:width])
-        scales = np.sqrt(np.outer(block.diagonal(), block.diagonal()))
-        inverse = np.linalg.pinv(block / scales, hermitian=True) / scales
-        own = _per_dummy(self.combinations, self.with_numbers[:, 0], len(self.ridge)) + self.ridge
-        return lambda vector: np.append(inverse @ vector[:width], vector[width:] / own[width:])
-
-
-def linear_margin(numbers: Sequence[Column], dummies: Sequence[str], weights: Column) -> Column:
-    """The sum of the numbers and of the dummies that the named columns index, times an array."""
-    terms = [number * weights[place] for place, number in enumerate(numbers)]
-    of_levels = (F.get(weights, F.col(name) + len(numbers)) for name in dummies)
-    return sum([*terms, *(F.coalesce(weight, F.lit(0.0)) for weight in of_levels)])
-
-
-def differentiate(
-    rows: DataFrame,
-    numbers: Sequence[Column],
-    dummies: Sequence[str],
-    row_loss: RowLoss,
-    weights: np.ndarray,
-    ridge: np.ndarray,
-) -> Derivatives:
-    """One pass: the summed loss at ``weights``, plus half their squares times ``ridge``.
-
-    The first of the ``numbers`` must be the constant 1.
+    promise: float
+    taken: Callable[[float], Weights]
+
+
+class Design:
+    """Training rows as every pass reads them. ``levels`` are the categories' dummy levels.
+
+    The first of the ``numbers`` must be the constant 1, the only weight that is not penalised.
     """
-    numbers = [number.cast("double") for number in numbers]
-    width, upper = len(numbers), np.triu_indices(len(numbers))
-    # The weights enter as data and not as code, so every pass reuses the same compiled stage.
-    weighted = rows.withColumn("_weights", F.explode(array_literal([weights.tolist()], depth=2)))
-    terms = weighted.withColumn("_margin", linear_margin(numbers, dummies, F.col("_weights")))
-    terms = terms.select(
-        *(F.coalesce(F.col(name) + width, F.lit(-1)) for name in dummies),
-        *row_loss(F.col("_margin")),
-        *numbers,
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        outcome: Column,
+        numbers: Sequence[Column],
+        levels: DataFrame,
+        dense_levels: int = DENSE_LEVELS,
+    ):
+        sizes = sorted((n, name) for name, n in levels.groupBy("dimension").count().collect())
+        n_narrow = sum(so_far <= dense_levels for so_far in accumulate(n for n, _ in sizes))
+        self.categories = [name for _, name in sizes]
+        self._narrow, self._wide = self.categories[:n_narrow], self.categories[n_narrow:]
+        narrow = levels.where(F.col("dimension").isin(self._narrow)).select("dimension", "label")
+        self._dense_levels = sorted(map(tuple, narrow.collect()))
+        self._width, self._size = len(numbers), len(numbers) + len(self._dense_levels)
+
+        def slot(name: str) -> Column:
+            labels = [label for dimension, label in self._dense_levels if dimension == name]
+            first = self._width + self._dense_levels.index((name, labels[0]))
+            place = F.nullif(F.array_position(F.lit(labels), F.col(name)), F.lit(0))
+            return (first + place - 1).alias(name)
+
+        values = (number.cast("double").alias(f"_x{n}") for n, number in enumerate(numbers))
+        rows = rows.select(outcome.alias("_y"), *values, *map(slot, self._narrow), *self._wide)
+        for name in self._wide:
+            own = levels.where(F.col("dimension") == name).select("label", "label")
+            known = enrich(rows, own.toDF(name, "_level"), [name])
+            rows = known.withColumn(name, F.col("_level")).drop("_level")
+        self._rows = materialize(rows)
+
+    def minimise(self, row_loss: RowLoss, ridge: float, max_passes: int) -> Weights:
+        """The weights with the least summed loss plus ``ridge`` times half their squares.
+
+        Steps are halved when they overshoot. Raises ``ArithmeticError`` after ``max_passes``.
+        """
+        turns, trial = cycle(self._wide or [None]), Weights(np.zeros(self._size), {})
+        free, last, slack, length, quiet_turns = next(turns), None, None, 1.0, 0
+        for _ in range(max_passes):
+            step = self._step(trial, free, row_loss, ridge)
+            slack = _CONVERGED * step.loss if slack is None else slack
+            if last and step.loss > last.loss + slack:
+                length /= 2
+            else:
+                free, last, length = next(turns), step, 1.0
+                quiet_turns = quiet_turns + 1 if step.promise <= slack else 0
+            trial = last.taken(length)
+            if quiet_turns >= max(len(self._wide), 1):
+                return trial
+        raise ArithmeticError(f"the fit has not converged after {max_passes} passes")
+
+    def level_weights(self, weights: Weights) -> DataFrame:
+        """The ``weight`` of each ``dimension`` and ``label``; an absent level has none."""
+        dense = {
+            "dimension": pa.array([name for name, _ in self._dense_levels], pa.string()),
+            "label": pa.array([label for _, label in self._dense_levels], pa.string()),
+            "weight": weights.dense[self._width :],
+        }
+        wide = (table.withColumn("dimension", F.lit(name)) for name, table in weights.wide.items())
+        return stack([self._rows.sparkSession.createDataFrame(pa.table(dense)), *wide])
+
+    def _step(self, weights: Weights, free: str | None, row_loss: RowLoss, ridge: float) -> _Step:
+        """One pass, for a step in the dense weights and in those of the ``free`` wide category."""
+        sums = self._sums(weights, free, row_loss)
+        penalty = _entries([(_LOSS, _LOSS, f"{ridge!r}D * weight * weight / 2")])
+        entries = [table.select(penalty) for table in weights.wide.values()]
+        entries.append(sums.select(_entries(self._dense_entries())))
+        if free:
+            links = materialize(self._links(sums, ridge))
+            entries.append(_eliminations(links))
+        summed = stack(entries).dropna().groupBy("i", "j").sum("value").toArrow()
+        i, j, values = (column.to_numpy() for column in summed.columns)
+        matrix = np.zeros((self._size + 2, self._size + 2))
+        matrix[i, j] = matrix[j, i] = values
+
+        ridges = ridge * (np.arange(self._size) > 0)
+        gradient = matrix[_SLOPE, :-2] + ridges * weights.dense
+        move = _solve(matrix[:-2, :-2] + np.diag(ridges), gradient)
+
+        def taken(length: float) -> Weights:
+            moved = {free: _moved_levels(links, move, length)} if free else {}
+            return Weights(weights.dense - length * move, {**weights.wide, **moved})
+
+        loss = matrix[_LOSS, _LOSS] + ridges @ np.square(weights.dense) / 2
+        return _Step(loss, gradient @ move - matrix[_SLOPE, _SLOPE], taken)
+
+    def _sums(self, weights: Weights, free: str | None, row_loss: RowLoss) -> DataFrame:
+        """The loss and its derivatives, summed over the rows that have the same levels."""
+        rows, numbers = self._rows, range(self._width)
+        for name, table in weights.wide.items():
+            rows = enrich(rows, table.toDF(name, f"_weight_{name}"), [name], guide=self._rows)
+        joined = {name: f"coalesce(`_weight_{name}`, 0)" for name in weights.wide}
+        terms = [f"_x{n} * _dense[{n}]" for n in numbers] + list(joined.values())
+        terms += [f"coalesce(get(_dense, int(`{name}`)), 0)" for name in self._narrow]
+        # The weights enter as data and not as code, so every pass reuses the same compiled stage.
+        rows = rows.withColumn("_dense", F.explode(array_literal([weights.dense.tolist()], 2)))
+        rows = rows.withColumn("_margin", F.expr(" + ".join(terms)))
+        parts = zip(("_loss", "_slope", "_bend"), row_loss(F.col("_margin"), F.col("_y")))
+
+        sums = ["sum(_loss) AS _loss", *(f"sum(_slope * _x{n}) AS _slope{n}" for n in numbers)]
+        pairs = combinations_with_replacement(numbers, 2)
+        sums += [f"sum(_bend * _x{a} * _x{b}) AS _bend{a}_{b}" for a, b in pairs]
+        level = [f"`{free}` AS label", f"{joined.get(free, '0D')} AS weight"] if free else []
+        groups = rows.withColumns(dict(parts)).groupBy(*self._narrow, *map(F.expr, level))
+        return groups.agg(*map(F.expr, sums))
+
+    def _features(self) -> list[tuple[str, int]]:
+        """Each dense feature of a row: its weight's place, and the number that is its value."""
+        numbers = [(str(number), number) for number in range(self._width)]
+        return numbers + [(f"`{name}`", 0) for name in self._narrow]
+
+    def _dense_entries(self) -> list[tuple]:
+        features = self._features()
+        slopes = ((_SLOPE, place, f"_slope{number}") for place, number in features)
+        pairs = combinations_with_replacement(features, 2)
+        bends = ((i, j, f"_bend{min(a, b)}_{max(a, b)}") for (i, a), (j, b) in pairs)
+        return [(_LOSS, _LOSS, "_loss"), *slopes, *bends]
+
+    def _links(self, sums: DataFrame, ridge: float) -> DataFrame:
+        """Per level: its ``own`` curvature, and its ``links``: its column of the whole matrix."""
+        bends = ((place, place, f"_bend0_{number}") for place, number in self._features())
+        column = _entries([(_SLOPE, _SLOPE, "_slope0"), *bends])
+        pull = F.when(F.col("i") == _SLOPE, ridge * F.col("weight")).otherwise(0)
+        return (
+            sums.dropna(subset="label")
+            .select("label", "weight", column)
+            .groupBy("label", "weight", "i")
+            .agg((F.sum("value") + pull).alias("value"))
+            .groupBy("label", "weight")
+            .agg(
+                (total("value", F.col("i") == 0) + ridge).alias("own"),
+                F.collect_list(F.struct("i", "value")).alias("links"),
+            )
+        )
+
+
+def _entries(cells: Sequence[tuple]) -> Column:
+    """A row of ``i``, ``j`` and ``value`` for each cell of a symmetric matrix, given as SQL."""
+    structs = (
+        f"struct(int(least({i}, {j})) AS i, int(greatest({i}, {j})) AS j, {value} AS value)"
+        for i, j, value in cells
     )
-    named = terms.toDF(*dummies, "loss", "slope", "bend", *(f"x{i}" for i in range(width)))
-    products = [f"slope * x{i}" for i in range(width)]
-    products += [f"bend * x{i} * x{j}" for i, j in zip(*upper)]
-    summed = named.groupBy(*dummies).agg(*(F.expr(f"sum({term})") for term in ["loss", *products]))
-    table = np.column_stack([column.to_numpy() for column in summed.toArrow().columns])
-    combinations, losses, slopes, bends = np.hsplit(table, np.cumsum([len(dummies), 1, width]))
-
-    combinations = combinations.astype(np.int64)
-    gradient = _per_dummy(combinations, slopes[:, 0], len(weights)) + ridge * weights
-    gradient[:width] += slopes.sum(axis=0)
-    among_numbers = np.zeros((width, width))
-    among_numbers[upper] = among_numbers.T[upper] = bends.sum(axis=0)
-    loss = losses.sum() + ridge @ np.square(weights) / 2
-    return Derivatives(loss, gradient, ridge, among_numbers, bends[:, :width], combinations)
-
-
-def _per_dummy(combinations: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
-    """Add each combination's value to every dummy in it."""
-    totals = np.zeros(size + 1)
-    np.add.at(totals, combinations, values[:, None])
-    return totals[:-1]
+    return F.expr(f"inline(array({', '.join(structs)}))")
+
+
+def _eliminations(links: DataFrame) -> DataFrame:
+    """What solving for each level takes away from the matrix of the dense weights."""
+    pairs = links.withColumn("a", F.explode("links")).withColumn("b", F.explode("links"))
+    return pairs.where("a.i <= b.i").select(_entries([("a.i", "b.i", "-a.value * b.value / own")]))
+
+
+def _moved_levels(links: DataFrame, move: np.ndarray, length: float) -> DataFrame:
+    """The levels' weights after their part of a step, given the dense weights' ``move``."""
+    factors = array_literal([1.0, *(-move).tolist()])
+
+    def add(so_far: Column, link: Column) -> Column:
+        return so_far + link["value"] * F.get(factors, link["i"] - _SLOPE)
+
+    step = F.aggregate("links", F.lit(0.0), add) / F.col("own")
+    return links.select("label", (F.col("weight") - length * step).alias("weight"))
+
+
+def _solve(curvature: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+    """Solve on a common scale, since the features may span many magnitudes."""
+    scales = np.sqrt(np.where(curvature.diagonal() > 0, curvature.diagonal(), 1))
+    inverse = np.linalg.pinv(curvature / np.outer(scales, scales), hermitian=True)
+    return inverse @ (gradient / scales) / scales

@@ -9,15 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyforge.operators.features import (
-    Dummies,
-    dummy_levels,
-    index_dummies,
-    one_hot,
-    stratified_split,
-)
+from tallyforge.operators.features import dummy_levels, one_hot, stratified_split
 from tallyforge.operators.joins import lookup
 from tallyforge.operators.models import (
+    LinearModel,
     evaluate_scores,
     fit_least_squares,
     fit_logistic,
@@ -42,15 +37,27 @@ def split_players(players: DataFrame, seed: int = 42) -> DataFrame:
     return stratified_split(players, "is_payer", "player_id", seed=seed)
 
 
+def fit_payer_model(train: DataFrame, levels_from: DataFrame | None = None) -> LinearModel | None:
+    """The logistic model of ``is_payer``, with the dummy levels of these or of other players."""
+    levels = dummy_levels(levels_from or train, CATEGORIES)
+    return fit_logistic(train, "is_payer", _behaviour(), levels)
+
+
+def with_payer_probability(players: DataFrame, model: LinearModel | None) -> DataFrame:
+    """Add each player's ``probability`` of paying; null without a model."""
+    if model:
+        return model.with_probability(players)
+    return players.withColumn("probability", F.lit(None).cast("double"))
+
+
 def payer_scores(features: DataFrame, seed: int = 42) -> DataFrame:
     """Every player's chance of paying, from a model that saw the training players only.
 
     The scores are null if those players include no payer, or only payers.
     """
-    players, dummies = _model_rows(features, split_seed=seed)
-    model = fit_logistic(_training(players), "is_payer", _behaviour(), dummies)
-    probability = model.probability() if model else F.lit(None).cast("double")
-    scored = players.select("player_id", "is_payer", "split", probability.alias("probability"))
+    players = _model_rows(features, split_seed=seed)
+    scored = with_payer_probability(players, fit_payer_model(_training(players), players))
+    scored = scored.select("player_id", "is_payer", "split", "probability")
     return scored.withColumn("predicted", (F.col("probability") > PAYER_THRESHOLD).cast("int"))
 
 
@@ -67,9 +74,8 @@ def payer_model_report(scores: DataFrame) -> DataFrame:
 
 def payer_odds_ratios(features: DataFrame, top: int = 6) -> DataFrame:
     """What one more unit of each feature does to the odds of paying, fitted on all players."""
-    players, dummies = _model_rows(features)
-    model = fit_logistic(players, "is_payer", _behaviour(), dummies)
-    return odds_ratios(players.sparkSession, model).withColumn("is_top", F.col("position") <= top)
+    model = fit_payer_model(_model_rows(features))
+    return odds_ratios(features.sparkSession, model).withColumn("is_top", F.col("position") <= top)
 
 
 def session_rule_evaluation(players: DataFrame, min_sessions: int = 5) -> DataFrame:
@@ -85,27 +91,23 @@ def lifetime_values(features: DataFrame, seed: int = 42) -> DataFrame:
     Each count also enters as a logarithm, so that one bot cannot flatten the fit for everybody
     else, and predictions are held within the spends seen in training.
     """
-    players, dummies = _model_rows(features, "lifetime_usd", split_seed=seed)
+    players = _model_rows(features, "lifetime_usd", split_seed=seed)
     train = _training(players)
     lowest, highest = train.agg(F.min("lifetime_usd"), F.max("lifetime_usd")).first()
     predicted = F.lit(lowest or 0.0)
     if lowest != highest:
         logs = {f"log_{name}": F.log1p(name) for name in EARLY_FEATURES}
-        model = fit_least_squares(train, "lifetime_usd", _behaviour() | logs, dummies)
-        predicted = F.least(F.greatest(model.margin(), F.lit(lowest)), F.lit(highest))
+        levels = dummy_levels(players, CATEGORIES)
+        model = fit_least_squares(train, "lifetime_usd", _behaviour() | logs, levels)
+        players = model.with_margin(players)
+        predicted = F.least(F.greatest("margin", F.lit(lowest)), F.lit(highest))
     return players.select("player_id", "lifetime_usd", "split", predicted.alias("predicted_usd"))
 
 
-def _model_rows(
-    features: DataFrame, *outcomes: str, split_seed: int | None = None
-) -> tuple[DataFrame, Dummies]:
-    """The players as a fit reads them in each pass, stored once, with their categories indexed."""
+def _model_rows(features: DataFrame, *outcomes: str, split_seed: int | None = None) -> DataFrame:
+    """The columns that a fit and its scoring read, stored once."""
     players = features.select("player_id", "is_payer", *outcomes, *EARLY_FEATURES, *CATEGORIES)
-    levels = dummy_levels(players, CATEGORIES)
-    if split_seed is not None:
-        players = split_players(players, split_seed)
-    indexed, dummies = index_dummies(players, CATEGORIES, levels)
-    return materialize(indexed), dummies
+    return materialize(players if split_seed is None else split_players(players, split_seed))
 
 
 def _training(players: DataFrame) -> DataFrame:

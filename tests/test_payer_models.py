@@ -8,8 +8,8 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from tallyforge.operators.features import standardize, stratified_split
-from tallyforge.operators.models import evaluate_scores, fit_logistic
+from tallyforge.operators.features import dummy_levels, standardize, stratified_split
+from tallyforge.operators.models import evaluate_scores, fit_logistic, load_model, save_model
 from tallyforge.plans.game import expected_sql, payer_models, queries
 from tallyforge.plans.game.players import EARLY_FEATURES
 from tests.awkward_tables import awkward_rows, write_tables
@@ -185,6 +185,30 @@ def test_constant_columns_score_zero_and_empty_ones_stay_null(spark):
     assert rows_of(scored) == [(-1.0, 0.0, None), (1.0, 0.0, None)]
 
 
+@pytest.mark.parametrize("dense_levels", [5, 0], ids=["one wide category", "two"])
+def test_joined_weights_reach_the_optimum_and_only_a_small_matrix_leaves_spark(
+    spark, monkeypatch, tmp_path, dense_levels
+):
+    draw, n = np.random.default_rng(8), 3000
+    shop, town, x = draw.integers(0, 4, n), draw.integers(0, 90, n), draw.normal(size=n)
+    labels = (draw.random(n) < logistic(x + shop / 3 + np.sin(town) - 2)).astype(int)
+    known = pd.DataFrame({"x": x, "shop": shop.astype(str), "town": town.astype(str)})
+    known.loc[:20, "town"] = None
+    design = pd.get_dummies(known, drop_first=True).assign(constant=1).to_numpy(float)
+    rows = spark.createDataFrame(pa.table(known.assign(label=labels, player_id=range(n))))
+
+    fetched, to_arrow = [], type(rows).toArrow
+    with monkeypatch.context() as patch:
+        patch.setattr(type(rows), "toArrow", lambda df: fetched.append(to_arrow(df)) or fetched[-1])
+        levels = dummy_levels(rows, ["shop", "town"])
+        model = fit_logistic(rows.coalesce(2), "label", {"x": rows.x}, levels, 20, dense_levels)
+    assert max(map(len, fetched)) < 25
+
+    save_model(spark, model, tmp_path / "model")
+    found = by_player(load_model(spark, tmp_path / "model").with_probability(rows)).probability
+    np.testing.assert_allclose(found, logistic(design @ exact_logistic(design, labels)), atol=1e-5)
+
+
 def test_all_models_take_five_thousand_channels(spark):
     draw, n = np.random.default_rng(7), 15_000
     sessions = draw.poisson(3, n)
