@@ -7,7 +7,7 @@ import inspect
 import json
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyforge.catalog import CLEAN_TABLES, EXPORTS, LIVE_TABLES, QUERIES, clean_tables
 from tallyforge.operators.sql import run_sql
 from tallyforge.plans.crm.deliveries import PrescriptionTotals
-from tallyforge.plans.game.tables import cleaning_report, deliver_clean_tables
+from tallyforge.plans.game import offers
+from tallyforge.plans.game.tables import GameTables, cleaning_report, deliver_clean_tables
 from tallyforge.plans.market.history import MarketHistory
 from tallyforge.session import build_session
 from tallyforge.sources.csv import write_csv
 from tallyforge.sources.mapping import CsvSource, mapped_table
+from tallyforge.sources.schemas import RAW_SCHEMAS
 from tallyforge.sources.tables import RawTables, table_path
 from tallyforge.streaming.jobs import merge_copies, read_arrivals
 
@@ -64,6 +66,7 @@ def _export(args: Namespace) -> None:
     if args.period and args.domain != "crm":
         raise SystemExit("--period applies only to the crm export")
     options = {"period": tuple(args.period)} if args.period else {}
+    options["single_line"] = args.single_line
     export = EXPORTS[args.domain](_session(args), args.input_dir, args.output_dir, **options)
     print(f"{args.output_dir}: {', '.join(export.exported)}; reports: {', '.join(export.reports)}")
 
@@ -74,6 +77,18 @@ def _clean_game(args: Namespace) -> None:
     cleaning_report(raw, deliver_clean_tables(raw, args.output_dir)).show(truncate=False)
 
 
+def _train_offers(args: Namespace) -> None:
+    """Fit the payer model to what was known at a cut-off, and store it."""
+    candidates = offers.offer_candidates(GameTables(_raw(args)))
+    offers.train_offer_model(candidates, args.model_dir, args.cut_off)
+
+
+def _pick_offers(args: Namespace) -> None:
+    """Pick, with a stored payer model, the installs from a cut-off on that get a first offer."""
+    candidates = offers.offer_candidates(GameTables(_raw(args)))
+    _deliver(offers.first_offers(candidates, args.model_dir, args.cut_off), args)
+
+
 def _load_prescriptions(args: Namespace) -> None:
     """Add a numbered delivery of prescriptions to the stored monthly totals."""
     raw, totals = _raw(args), PrescriptionTotals(_session(args), args.store_dir)
@@ -83,7 +98,7 @@ def _load_prescriptions(args: Namespace) -> None:
 def _merge_index(args: Namespace) -> None:
     """Merge an index file into the stored market history, or start that history with it."""
     index, history = _raw(args)["market_index"], MarketHistory(_session(args), args.store_dir)
-    if history.table.exists():
+    if history.exists():
         history.merge(index)
     else:
         history.create(index)
@@ -109,12 +124,21 @@ def _read(args: Namespace) -> None:
         _deliver(LIVE_TABLES[args.name]({}).read(spark, args.folder), args)
 
 
+def _snapshot(args: Namespace) -> None:
+    """Gather the current rows of a load's or a stream's table, so that reads skip older batches."""
+    spark = _session(args)
+    if args.name in _STORES:
+        _STORES[args.name](spark, args.folder).snapshot()
+    else:
+        LIVE_TABLES[args.name]({}).snapshot(spark, args.folder)
+
+
 def _session(args: Namespace) -> SparkSession:
     return build_session(args.master)
 
 
 def _raw(args: Namespace) -> RawTables:
-    return RawTables(_session(args), args.data_dir, args.input_format)
+    return RawTables(_session(args), args.data_dir, args.input_format, args.single_line)
 
 
 def _deliver(result: DataFrame, args: Namespace) -> None:
@@ -136,9 +160,20 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(run=run)
         return sub
 
+    def add_single_line(sub: argparse.ArgumentParser) -> None:
+        sub.add_argument(
+            "--single-line",
+            nargs="+",
+            default=[],
+            choices=RAW_SCHEMAS,
+            metavar="TABLE",
+            help="CSV tables without quoted line breaks; their files are split among tasks",
+        )
+
     def add_input(sub: argparse.ArgumentParser) -> None:
         sub.add_argument("data_dir", help="folder of the raw tables")
         sub.add_argument("--input-format", choices=["parquet", "csv"], default="parquet")
+        add_single_line(sub)
 
     def add_output(sub: argparse.ArgumentParser) -> None:
         target = sub.add_mutually_exclusive_group()
@@ -168,6 +203,7 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("domain", choices=EXPORTS)
     export.add_argument("input_dir")
     export.add_argument("output_dir")
+    add_single_line(export)
     export.add_argument(
         "--period",
         nargs=2,
@@ -180,6 +216,13 @@ def _parser() -> argparse.ArgumentParser:
     add_input(clean_game)
     clean_game.add_argument("output_dir")
 
+    train, pick = command("train-offers", _train_offers), command("pick-offers", _pick_offers)
+    for sub in (train, pick):
+        add_input(sub)
+        sub.add_argument("model_dir")
+        sub.add_argument("--cut-off", type=datetime.fromisoformat, default=offers.CUT_OFF)
+    add_output(pick)
+
     load = command("load-prescriptions", _load_prescriptions)
     add_input(load)
     load.add_argument("store_dir")
@@ -197,8 +240,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--files-per-batch", type=int)
     stream.add_argument("--merge-copies", action="store_true", help="expect floods of one row")
 
-    read = command("read", _read)
-    read.add_argument("name", choices=[*_STORES, *LIVE_TABLES])
-    read.add_argument("folder", help="the folder that the load or the stream was given")
+    read, snapshot = command("read", _read), command("snapshot", _snapshot)
+    for sub in (read, snapshot):
+        sub.add_argument("name", choices=[*_STORES, *LIVE_TABLES])
+        sub.add_argument("folder", help="the folder that the load or the stream was given")
     add_output(read)
     return parser

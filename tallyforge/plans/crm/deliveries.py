@@ -9,8 +9,10 @@ from tallyforge.functions.times import require_date
 from tallyforge.operators.joins import stack
 from tallyforge.plans.crm.cleaning import clean_prescriptions
 from tallyforge.plans.crm.volume import with_doctor_region
+from tallyforge.sources import batches
+from tallyforge.sources.batches import BATCH
 from tallyforge.sources.files import join_path
-from tallyforge.sources.keyed_table import VERSION, KeyedTable
+from tallyforge.sources.workspace import materialize_measured
 
 _GRAIN = ["script_month", "region_id", "product_id"]
 
@@ -18,16 +20,14 @@ _GRAIN = ["script_month", "region_id", "product_id"]
 class PrescriptionTotals:
     """Stored prescriptions and their totals by month, region and product, under one folder.
 
-    The totals note up to which version of the prescriptions they have counted. So if a load dies
-    between its two writes, the next one picks up the uncounted rows, and none is counted twice.
+    A batch of totals has the number of the last batch of prescriptions that it counts. So if a load
+    dies between its two writes, the next one picks up the uncounted rows, and none counts twice.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        def by_month(name: str, key: list[str]) -> KeyedTable:
-            return KeyedTable(spark, join_path(folder, name), key, F.col("script_month"))
-
-        self.prescriptions = by_month("prescriptions", ["script_month", "script_id"])
-        self.totals = by_month("totals", _GRAIN)
+        self._spark = spark
+        self._prescriptions = join_path(folder, "prescriptions")
+        self._totals = join_path(folder, "totals")
 
     def load(self, delivery: DataFrame, number: int, doctors: DataFrame) -> None:
         """Take in a numbered delivery of raw prescriptions; those seen before change nothing."""
@@ -37,43 +37,56 @@ class PrescriptionTotals:
     def store_unseen(self, delivery: DataFrame, number: int) -> None:
         """Add the delivery's valid prescriptions whose ``script_id`` is not stored yet.
 
-        Copies share their month, so only the months that the delivery spans are searched. Each
-        file holds one month, which lets that search skip most of a long history.
+        Copies share their month, so only the months that the delivery spans are searched. Files
+        are sorted by month, which lets that search skip most of a long history.
         """
-        unseen = clean_prescriptions(delivery)
-        if self.prescriptions.exists():
+        unseen = clean_prescriptions(delivery).withColumn("delivery", F.lit(number))
+        last = batches.last_batch(self._spark, self._prescriptions) or 0
+        if last:
             month = require_date("script_month")
             span = delivery.agg(F.min(month), F.max(month)).first()
-            stored = self.prescriptions.read_unmerged().where(F.col("script_month").between(*span))
-            unseen = unseen.join(stored, "script_id", "left_anti")
-        self.prescriptions.upsert(unseen.withColumn("delivery", F.lit(number)))
+            stored = batches.read_batches(self._spark, self._prescriptions)
+            seen = stored.where(F.col("script_month").between(*span))
+            unseen = unseen.join(seen, "script_id", "left_anti")
+            unseen, (n_rows,) = materialize_measured(unseen, F.count("*"))
+            if not n_rows:
+                return
+        in_order = unseen.sortWithinPartitions("script_month")
+        batches.write_batch(in_order, self._prescriptions, last + 1)
 
     def count_pending(self, doctors: DataFrame) -> None:
         """Add the stored but uncounted prescriptions to the totals, and write only those totals."""
-        stored, counted = [], 0
-        if self.totals.exists():
-            stored = [self.totals.read()]
-            counted = stored[0].agg(F.max("counted_through")).first()[0] or 0
-        pending = self.prescriptions.read_versioned(after=counted)
+        last = batches.last_batch(self._spark, self._prescriptions)
+        counted = batches.last_batch(self._spark, self._totals)
+        if counted == last:
+            return
+        is_pending = F.col(BATCH) > (counted or 0)
+        pending = batches.read_batches(self._spark, self._prescriptions).where(is_pending)
         per_doctor = pending.groupBy("script_month", "hcp_id", "product_id").agg(
             F.count("*").alias("n_records"),
             F.sum("script_count").alias("scripts"),
             F.max("delivery").alias("last_delivery"),
-            F.max(VERSION).alias("counted_through"),
+            F.max(BATCH).alias(BATCH),
         )
         additions = with_doctor_region(per_doctor, doctors).drop("hcp_id")
         merged = (
-            stack([additions, *stored])
+            stack([additions, self.read()] if counted else [additions])
             .groupBy(*_GRAIN)
             .agg(
                 F.sum("n_records").alias("n_records"),
                 F.sum("scripts").alias("scripts"),
                 F.max("last_delivery").alias("last_delivery"),
-                F.max("counted_through").alias("counted_through"),
+                F.max(BATCH).alias(BATCH),
             )
         )
-        self.totals.upsert(merged.where(F.col("counted_through") > counted))
+        batches.write_batch(merged.where(is_pending), self._totals, last)
 
     def read(self) -> DataFrame:
         """The totals, each with the number of the last delivery that added to it."""
-        return self.totals.read().drop("counted_through")
+        stored = batches.read_batches(self._spark, self._totals)
+        return batches.latest_rows(stored, _GRAIN).drop(BATCH)
+
+    def snapshot(self) -> None:
+        """Gather the prescriptions and the totals in one folder each, which keeps reads short."""
+        batches.write_snapshot(self._spark, self._prescriptions, ["script_month", "script_id"])
+        batches.write_snapshot(self._spark, self._totals, _GRAIN)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,14 +23,18 @@ ROUNDING = {"dim_hcp": {"potential_score": 1}}
 
 
 def export_sales_star(
-    spark: SparkSession, input_dir: str, output_dir: str, period: Bounds = cleaning.PERIOD
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    period: Bounds = cleaning.PERIOD,
+    single_line: Collection[str] = (),
 ) -> StarExport:
     """Audit and clean ``<input_dir>/<table>.csv``, segment the doctors, and publish the star.
 
     An unreadable ``script_month`` stops the job before any earlier output is replaced.
     """
     with scratch_folder(spark) as scratch:
-        raw = load_csv_inputs(spark, input_dir, INPUTS, scratch)
+        raw = load_csv_inputs(spark, input_dir, INPUTS, scratch, single_line)
         raw["crm_prescriptions"].agg(F.max(require_date("script_month"))).first()
 
         sales = SalesTables(raw, period)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -20,10 +22,12 @@ ROUNDING = {
 }
 
 
-def export_game_star(spark: SparkSession, input_dir: str, output_dir: str) -> StarExport:
+def export_game_star(
+    spark: SparkSession, input_dir: str, output_dir: str, single_line: Collection[str] = ()
+) -> StarExport:
     """Audit and clean ``<input_dir>/<table>.csv``, test the items, and publish the star."""
     with scratch_folder(spark) as scratch:
-        raw = load_csv_inputs(spark, input_dir, INPUTS, scratch)
+        raw = load_csv_inputs(spark, input_dir, INPUTS, scratch, single_line)
         clean = deliver_clean_tables(raw, join_path(scratch, "clean"))
         sessions, matches = clean["game_sessions"], clean["game_matches"]
         events = sessions, matches, clean["game_purchases"]

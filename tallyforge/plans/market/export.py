@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,13 +21,15 @@ ROUNDING = {
 }
 
 
-def export_market_star(spark: SparkSession, input_dir: str, output_dir: str) -> StarExport:
+def export_market_star(
+    spark: SparkSession, input_dir: str, output_dir: str, single_line: Collection[str] = ()
+) -> StarExport:
     """Align and derive all markets in ``<input_dir>/<table>.csv``, and publish their tables.
 
     An unreadable date stops the job before any earlier output is replaced.
     """
     with scratch_folder(spark) as scratch:
-        raw = load_csv_inputs(spark, input_dir, INPUTS, scratch)
+        raw = load_csv_inputs(spark, input_dir, INPUTS, scratch, single_line)
         index, quotes = raw["market_index"], raw["market_quotes"]
         spans = materialize(_month_spans(index, quotes))
         fact = materialize(marts.fact_market_monthly(monthly_panel(index, quotes)))

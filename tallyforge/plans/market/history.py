@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.functions.numbers import null_placeholder
-from tallyforge.functions.times import decade_label, require_date
-from tallyforge.sources.keyed_table import KeyedTable
+from tallyforge.functions.times import require_date
+from tallyforge.sources import batches
+from tallyforge.sources.workspace import materialize_measured
 
 _KEY = ["market_id", "month"]
 
@@ -16,13 +17,17 @@ class MarketHistory:
     """Raw index rows by market and month, each with the ``action`` that last wrote it."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = KeyedTable(spark, folder, _KEY, part=decade_label(F.year("month")))
+        self._spark, self._folder = spark, str(folder)
+
+    def exists(self) -> bool:
+        """Whether a history has been stored."""
+        return batches.last_batch(self._spark, self._folder) is not None
 
     def create(self, index: DataFrame) -> None:
         """Store the first history; its rows are ``kept`` until a refresh covers them."""
-        if self.table.exists():
-            raise FileExistsError(f"{self.table.folder} already holds a history")
-        self.table.upsert(_keyed(index).withColumn("action", F.lit("kept")))
+        if self.exists():
+            raise FileExistsError(f"{self._folder} already holds a history")
+        self._write(_keyed(index).withColumn("action", F.lit("kept")))
 
     def merge(self, refresh: DataFrame) -> None:
         """Replace stored rows whole (``updated``) and add new ones (``inserted``); delete none.
@@ -33,17 +38,20 @@ class MarketHistory:
         fresh = _keyed(refresh)
         values = F.struct(*(name for name in fresh.columns if name not in _KEY))
         span = fresh.agg(F.min("month"), F.max("month")).first()
-        stored = self.table.read().where(F.col("month").between(*span))
+        stored = self._current().where(F.col("month").between(*span))
         compared = fresh.join(stored.select(*_KEY, values.alias("stored"), "action"), _KEY, "left")
 
         action = F.col("action")
         is_due = action.isNull() | (action == "kept") | (F.col("stored") != values)
         new_action = F.when(action.isNull(), "inserted").otherwise("updated")
-        self.table.upsert(compared.where(is_due).withColumn("action", new_action).drop("stored"))
+        due = compared.where(is_due).withColumn("action", new_action).drop("stored")
+        due, (n_rows,) = materialize_measured(due, F.count("*"))
+        if n_rows:
+            self._write(due)
 
     def read(self) -> DataFrame:
         """The stored price, real price and cape, with placeholders shown as null."""
-        return self.table.read().select(
+        return self._current().select(
             *_KEY,
             "price",
             null_placeholder("real_price").alias("real_price"),
@@ -51,6 +59,17 @@ class MarketHistory:
             "action",
         )
 
+    def snapshot(self) -> None:
+        """Gather the current rows in one folder, which keeps reads short."""
+        batches.write_snapshot(self._spark, self._folder, ["month", "market_id"])
+
+    def _current(self) -> DataFrame:
+        return batches.latest_rows(batches.read_batches(self._spark, self._folder), _KEY)
+
+    def _write(self, rows: DataFrame) -> None:
+        number = (batches.last_batch(self._spark, self._folder) or 0) + 1
+        batches.write_batch(rows.sortWithinPartitions("month"), self._folder, number)
+
 
 def _keyed(index: DataFrame) -> DataFrame:
     return index.withColumn("month", require_date("index_date")).drop("index_date")

@@ -101,3 +101,11 @@ INFERRED_SCHEMA = _UNION.join(
     for table in ("ref_lists", "game_sessions", "game_purchases")
     for position, column in enumerate(_TYPES[table], start=1)
 )
+
+LINE_AUDIT = _UNION.join(
+    rf"""SELECT '{table}' AS table_name, count(*) = 0 AS single_line
+         FROM {table} WHERE regexp_matches(concat({", ".join(columns)}), '[\r\n]')"""
+    for table, columns in _TYPES.items()
+)
+
+SPLIT_READ_BACK = "SELECT * FROM market_quotes"

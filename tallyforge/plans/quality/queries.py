@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from tallyforge.concurrency import for_each_name
 from tallyforge.operators import audit
+from tallyforge.operators.joins import stack
 from tallyforge.plans.quality import checklist
 from tallyforge.plans.star import land_as_csv
-from tallyforge.sources.csv import read_csv_inferred
+from tallyforge.sources.csv import read_csv_inferred, unsplittable_lines, write_csv
 from tallyforge.sources.schemas import RAW_SCHEMAS
 from tallyforge.sources.tables import RawTables, Tables, list_entries, table_path
-from tallyforge.sources.workspace import new_folder
+from tallyforge.sources.workspace import materialize, new_folder, scratch_folder
 
 
 def _as_stored(spark: SparkSession, data_dir: str) -> Tables:
@@ -74,6 +75,25 @@ def csv_export_read_back(spark: SparkSession, data_dir: str) -> DataFrame:
     return RawTables(spark, folder, "csv")["crm_hcps"]
 
 
+def csv_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which tables have one record to a line as CSV, so that their files may be split."""
+    with scratch_folder(spark) as folder:
+
+        def verdict(name: str) -> DataFrame:
+            lines = unsplittable_lines(spark, table_path(folder, name, "csv"))
+            return lines.agg(F.lit(name), F.count("*") == 0).toDF("table_name", "single_line")
+
+        land_as_csv(spark, data_dir, list(RAW_SCHEMAS), folder)
+        return materialize(stack(map(verdict, RAW_SCHEMAS)))
+
+
+def csv_split_read_back(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The market quotes, exported as CSV files of any size and loaded again in splits."""
+    name, folder = "market_quotes", new_folder(spark, "csv")
+    write_csv(RawTables(spark, data_dir)[name], table_path(folder, name, "csv"), rows_per_file=0)
+    return RawTables(spark, folder, "csv", single_line=[name])[name]
+
+
 def csv_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column kinds and gaps that a reader without a schema finds in three exported tables."""
     names, folder = ["ref_lists", "game_sessions", "game_purchases"], new_folder(spark, "csv")

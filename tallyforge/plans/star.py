@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,10 +45,14 @@ class StarExport:
 
 
 def load_csv_inputs(
-    spark: SparkSession, input_dir: str, names: Sequence[str], scratch: str
+    spark: SparkSession,
+    input_dir: str,
+    names: Sequence[str],
+    scratch: str,
+    single_line: Collection[str] = (),
 ) -> dict[str, DataFrame]:
     """Parse each CSV input once, into Parquet, which later steps can split and prune."""
-    inputs = RawTables(spark, input_dir, "csv")
+    inputs = RawTables(spark, input_dir, "csv", single_line)
     return for_each_name(spark, names, lambda name: store(inputs[name], table_path(scratch, name)))
 
 

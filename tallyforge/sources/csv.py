@@ -2,6 +2,10 @@
 
 Spark's defaults trim values on writing, escape quotes with a backslash and end a record at any
 line break. The options here undo all three, so that text survives a write and a read unchanged.
+
+A reader that starts in the middle of a file cannot tell a quoted line break from the end of a
+record, so by default one task reads each file. Where a source is declared ``single_line``, one
+record to a line, Spark splits its files among tasks. That declaration is verified.
 """
 
 from __future__ import annotations
@@ -9,7 +13,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,15 +39,26 @@ ROWS_PER_FILE = 2_000_000
 # What Spark leaves in the folder of a finished or an interrupted CSV write.
 _EXPORT_FILE = re.compile(r"part-.+\.csv|_SUCCESS|_temporary|\.spark-staging-.+|\..+\.crc")
 
+# A line that ends inside a quoted field, and one that a split read would take for no record. The
+# repeats are possessive so that a long field needs neither backtracking nor a deep stack.
+_QUOTED = r'"(?:[^"]++|"")*+'
+_OPEN_LINE = rf'\A\uFEFF?+(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
+_BLANK_LINE = r"\A[\x00-\x20]++\z"
+
 _WHOLE_NUMBER = r"\A[+-]?\d+\z"
 _NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d+)?\z"
 _TRUTH_VALUE = r"\A(?i:true|false)\z"
 
 
+class NotSingleLine(ValueError):
+    """A source that was declared to have one record to a line does not."""
+
+
 def write_csv(df: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write a table as CSV part files, nulls as empty fields, in place of an earlier export.
 
     A folder that holds anything but such an export, finished or not, is refused and left alone.
+    With ``rows_per_file=0`` a file may be of any size, which suits single-line tables.
     """
     names = list_names(df.sparkSession, folder)
     foreign = [name for name in names if not _EXPORT_FILE.fullmatch(name)]
@@ -59,33 +74,63 @@ def write_csv(df: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) ->
     writer.mode("overwrite").csv(str(folder))
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read a CSV file, or a folder of them, with a declared schema; empty fields are null."""
-    return spark.read.options(**READ_OPTIONS).schema(schema).csv(str(path))
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | str, single_line: bool = False
+) -> DataFrame:
+    """Read a CSV file, or a folder of them, with a declared schema; empty fields are null.
+
+    With ``single_line``, files of any size are split among tasks. They are first scanned as plain
+    lines, in parallel too, and :class:`NotSingleLine` is raised if splitting would misread one.
+    """
+    return _reader(spark, path, single_line).schema(schema).csv(str(path))
 
 
-def read_csv_text(spark: SparkSession, path: str, null_words: Sequence[str] = ()) -> DataFrame:
+def read_csv_text(
+    spark: SparkSession, path: str, null_words: Sequence[str] = (), single_line: bool = False
+) -> DataFrame:
     """Read CSV with the columns that its header names, all as text.
 
     ``null_words`` lists spellings of "missing" besides the empty field, for instance ``NA``.
     """
-    text = spark.read.options(**READ_OPTIONS).csv(str(path))
+    text = _reader(spark, path, single_line).csv(str(path))
     return text.replace(list(null_words), None) if null_words else text
 
 
-def read_csv_inferred(spark: SparkSession, path: str, null_words: Sequence[str] = ()) -> DataFrame:
+def unsplittable_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file`` and the ``line``, cut to 80 characters, wherever a split read would go wrong.
+
+    That is a line that ends inside quotes, or a record of white space alone. Spark's own reader
+    reports neither: both halves of a broken record can have the right number of fields.
+    """
+    line = F.col("value")
+    is_open = line.contains('"') & line.rlike(_OPEN_LINE)
+    lines = spark.read.text(str(path)).where(is_open | line.rlike(_BLANK_LINE))
+    return lines.select(F.col("_metadata.file_path"), line.substr(1, 80)).toDF("file", "line")
+
+
+def read_csv_inferred(
+    spark: SparkSession, path: str, null_words: Sequence[str] = (), single_line: bool = False
+) -> DataFrame:
     """Read CSV that comes without a schema, and type each column by all of its values.
 
     Columns become whole numbers, doubles, booleans or text. Unlike Spark's ``inferSchema`` this
     leaves dates, codes such as ``7d`` and words such as ``Inf`` as text.
     """
-    text = read_csv_text(spark, path, null_words)
+    text = read_csv_text(spark, path, null_words, single_line)
     fields = [column_named(name) for name in text.columns]
     found = text.agg(*(F.collect_set(_narrowest_type(field)) for field in fields)).first()
     typed = [field.cast(_common_type(set(types))) for field, types in zip(fields, found)]
     return text.select(*typed).toDF(*text.columns)
 
 
+def _reader(spark: SparkSession, path: str, single_line: bool) -> DataFrameReader:
+    if single_line:
+        found = unsplittable_lines(spark, path).orderBy("file", "line").first()
+        if found:
+            raise NotSingleLine(f"{found.file} has no whole record in the line {found.line!r}")
+    return spark.read.options(**READ_OPTIONS).option("multiLine", not single_line)
+
+
 def _narrowest_type(field: Column) -> Column:
     whole_type = (
         F.when(field.try_cast("bigint").isNotNull(), "bigint")

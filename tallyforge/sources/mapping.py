@@ -22,12 +22,14 @@ class CsvSource:
     columns: the file's name for each raw column that it names differently.
     constants: values for raw columns that the file lacks, such as the list or series it holds.
     null_words: spellings of "missing" besides the empty field.
+    single_line: no field holds a line break, so large files can be split among tasks.
     """
 
     path: str
     columns: Mapping[str, str] = field(default_factory=dict)
     constants: Mapping[str, object] = field(default_factory=dict)
     null_words: Sequence[str] = ()
+    single_line: bool = False
 
 
 def mapped_table(spark: SparkSession, table: str, sources: Sequence[CsvSource]) -> DataFrame:
@@ -38,7 +40,7 @@ def mapped_table(spark: SparkSession, table: str, sources: Sequence[CsvSource])
         unknown = {*source.columns, *source.constants}.difference(schema.names)
         if unknown:
             raise ValueError(f"{table} has no column {', '.join(sorted(unknown))}")
-        text = read_csv_text(spark, source.path, source.null_words)
+        text = read_csv_text(spark, source.path, source.null_words, source.single_line)
 
         def value(name: str) -> Column:
             if name in source.columns or name in text.columns:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,13 +24,20 @@ class RawTables(Mapping[str, DataFrame]):
     """The raw tables of one folder, with their declared schemas.
 
     A table is opened when it is first asked for, so the folder needs to hold only what a job
-    reads.
+    reads. ``single_line`` names the CSV tables without quoted line breaks, which can be split.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, file_format: str = "parquet"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        file_format: str = "parquet",
+        single_line: Collection[str] = (),
+    ):
         self._spark = spark
         self._folder = folder
         self._file_format = file_format
+        self._single_line = single_line
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -51,7 +58,7 @@ class RawTables(Mapping[str, DataFrame]):
     def _open(self, name: str) -> DataFrame:
         schema, path = RAW_SCHEMAS[name], self.path_of(name)
         if self._file_format == "csv":
-            return read_csv(self._spark, path, schema)
+            return read_csv(self._spark, path, schema, name in self._single_line)
         return self._spark.read.schema(schema).format(self._file_format).load(path)
 
 

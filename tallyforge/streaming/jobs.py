@@ -12,9 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyforge.sources.batches import BATCH, latest_rows, read_batches, write_batch, write_snapshot
 from tallyforge.sources.csv import READ_OPTIONS
 from tallyforge.sources.files import join_path
-from tallyforge.sources.keyed_table import KeyedTable
 from tallyforge.sources.schemas import RAW_SCHEMAS
 
 # A copy may arrive any time after its original, so seen keys are never forgotten. RocksDB keeps
@@ -115,15 +115,22 @@ class LiveTable:
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """The table as the job in ``folder`` has stored it so far."""
         path = join_path(folder, "table")
-        return KeyedTable(spark, path, self.key).read() if self.key else spark.read.parquet(path)
+        if not self.key:
+            return spark.read.parquet(path)
+        return latest_rows(read_batches(spark, path), self.key).drop(BATCH)
+
+    def snapshot(self, spark: SparkSession, folder: str) -> None:
+        """Gather a keyed table's current rows in one folder, which keeps its reads short."""
+        if not self.key:
+            raise ValueError("a table that is only appended to needs no snapshot")
+        write_snapshot(spark, join_path(folder, "table"), self.key)
 
     def _appends(self, rows: DataFrame, folder: str) -> DataStreamWriter:
         return rows.writeStream.format("parquet").option("path", join_path(folder, "table"))
 
     def _upserts(self, rows: DataFrame, folder: str) -> DataStreamWriter:
-        def upsert(changed: DataFrame, _batch_id: int) -> None:
-            table = KeyedTable(changed.sparkSession, join_path(folder, "table"), self.key)
-            table.upsert(self.finish(changed))
+        def upsert(changed: DataFrame, number: int) -> None:
+            write_batch(self.finish(changed), join_path(folder, "table"), number)
 
         return rows.writeStream.outputMode("update").foreachBatch(upsert)
 

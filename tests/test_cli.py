@@ -91,7 +91,7 @@ def test_import_maps_separate_files_onto_the_raw_tables(spark, tmp_path, file_fo
 
 
 def test_export_and_clean_write_their_tables(spark, awkward_dir, csv_dir, tmp_path):
-    run("export", "market", csv_dir, tmp_path)
+    run("export", "market", csv_dir, tmp_path, "--single-line", "market_index", "market_quotes")
     run("clean-game", awkward_dir, tmp_path)
     assert len(list(tmp_path.glob("*.csv/_SUCCESS"))) == 3
     assert len(list(tmp_path.glob("*.parquet/_SUCCESS"))) == 6
@@ -130,5 +130,6 @@ def test_loads_fill_their_stores(spark, awkward_dir, tmp_path):
 
 def test_stream_takes_in_arriving_csv_files(spark, awkward_dir, csv_dir, tmp_path):
     run("stream", "daily-economy", csv_dir, tmp_path / "job", "--input-format", "csv")
+    run("snapshot", "daily-economy", tmp_path / "job")
     run("read", "daily-economy", tmp_path / "job", "--parquet", tmp_path / "copy")
     assert_matches_sql(spark.read.parquet(str(tmp_path / "copy")), DAILY_ECONOMY, awkward_dir)

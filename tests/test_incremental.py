@@ -2,11 +2,12 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyforge.plans.crm.deliveries import PrescriptionTotals
 from tallyforge.plans.market.history import MarketHistory
-from tests.helpers import raw_table, rows_by_version, rows_of
+from tests.helpers import raw_table, rows_by_batch, rows_of
 
 JAN, FEB, MAR = (date(2024, month, 1) for month in (1, 2, 3))
 
@@ -36,8 +37,8 @@ def test_overlaps_and_repeated_deliveries_count_once(spark, totals, doctors, tmp
         totals.load(raw_table(spark, "crm_prescriptions", rows), number, doctors)
         assert rows_of(totals.read()) == AFTER_BOTH
     for store in (tmp_path / "prescriptions", tmp_path / "totals"):
-        assert rows_by_version(store) == [3, 1]
-        assert [part.name for part in max(store.iterdir()).glob("part=*")] == [f"part={JAN}"]
+        assert rows_by_batch(store) == [3, 1]
+        assert pq.read_table(max(store.iterdir()))["script_month"].to_pylist() == [JAN]
 
 
 @pytest.mark.parametrize(("rows", "number"), [(SECOND, 2), ([], 3)])
@@ -47,6 +48,13 @@ def test_the_next_load_completes_one_that_died_halfway(spark, totals, doctors, r
     assert rows_of(totals.read()) == AFTER_BOTH
 
 
+def test_a_snapshot_between_a_loads_two_writes_counts_nothing_twice(spark, totals, doctors):
+    totals.store_unseen(raw_table(spark, "crm_prescriptions", SECOND), 2)
+    totals.snapshot()
+    totals.load(raw_table(spark, "crm_prescriptions", FIRST), 3, doctors)
+    assert rows_of(totals.read()) == AFTER_BOTH
+
+
 def test_a_refresh_replaces_rows_whole_and_only_once(spark, tmp_path):
     def index(*rows):
         padded = [
@@ -67,6 +75,7 @@ def test_a_refresh_replaces_rows_whole_and_only_once(spark, tmp_path):
         history.merge(rows)
         assert rows_of(history.read()) == merged
 
+    history.snapshot()
     history.merge(index((MAR, 3.0, 6.0, None)))
     assert rows_of(history.read()) == [*merged[:2], (1, MAR, 3.0, 6.0, None, "updated")]
     with pytest.raises(FileExistsError):

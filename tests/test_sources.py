@@ -1,6 +1,8 @@
-"""CSV files, keyed tables and the shared folder."""
+"""CSV files, folders of batches and the shared folder."""
 
+import csv
 from datetime import date, datetime
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -10,11 +12,17 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tallyforge.sources.csv import read_csv, read_csv_inferred, write_csv
-from tallyforge.sources.keyed_table import KeyedTable
+from tallyforge.sources import batches
+from tallyforge.sources.csv import (
+    NotSingleLine,
+    read_csv,
+    read_csv_inferred,
+    unsplittable_lines,
+    write_csv,
+)
 from tallyforge.sources.mapping import CsvSource, mapped_table
 from tallyforge.sources.workspace import materialize, scratch_folder, shared_folder
-from tests.helpers import rows_by_version, rows_of, settings, table
+from tests.helpers import rows_by_batch, rows_of, settings, table
 
 # Text made up to break a careless CSV writer or reader.
 HARD_TEXT = ["a,b", '"', '""', ' "a" ', "\\", '\\"', "a\nb", "a\r\nb", "a\r", "\n", "\t", " x "]
@@ -48,10 +56,38 @@ def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path, name):
 
 
 @pytest.mark.parametrize("content", ["b,a\n1,2\n", "a,b\n1,two\n"])
-def test_a_wrong_header_or_value_fails_the_read(spark, tmp_path, content):
+@pytest.mark.parametrize("single_line", [False, True])
+def test_a_wrong_header_or_value_fails_the_read(spark, tmp_path, content, single_line):
     (tmp_path / "input.csv").write_text(content)
     with pytest.raises((PySparkException, Py4JJavaError)):
-        read_csv(spark, tmp_path, "a int, b int").collect()
+        read_csv(spark, tmp_path, "a int, b int", single_line).collect()
+
+
+def test_one_large_single_line_file_is_read_by_many_tasks(spark, tmp_path):
+    texts = [text for text in HARD_TEXT[:-1] if text.splitlines() == [text]]
+    rows = [(n, texts[n % len(texts)]) for n in range(30_000)] + [(-1, HARD_TEXT[-1] + '"' * 9000)]
+    write_csv(table(spark, "n int, text string", rows).coalesce(1), tmp_path)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "32k"}):
+        for single_line, least_tasks, most_tasks in [(False, 1, 1), (True, 10, 20)]:
+            read = read_csv(spark, tmp_path, "n int, text string", single_line)
+            found = rows_of(read.withColumn("task", F.spark_partition_id()))
+            assert [row[:2] for row in found] == sorted(rows)
+            assert least_tasks <= len({row[2] for row in found}) <= most_tasks
+
+
+@pytest.mark.parametrize("record", ['1,"x\n2,y"', '1,"x\r2,y"', '5" disk,"x\n2,y"', " "])
+def test_a_wrong_single_line_declaration_fails_and_names_the_file(spark, tmp_path, record):
+    (tmp_path / "fine.csv").write_text('a,b\n1,"x"\n')
+    (tmp_path / "broken.csv").write_bytes(f"a,b\n{record}\n".encode())
+    with pytest.raises(NotSingleLine, match="broken.csv"):
+        read_csv(spark, tmp_path, "a string, b string", single_line=True)
+
+
+def test_open_lines_are_those_after_which_a_csv_parser_reads_on(spark, tmp_path):
+    lines = ["".join(signs) for size in range(1, 8) for signs in product('a,"', repeat=size)]
+    (tmp_path / "lines.csv").write_text("\n".join(lines))
+    expected = [line for line in lines if len(list(csv.reader([line, "next"]))) == 1]
+    assert [row.line for row in unsplittable_lines(spark, tmp_path).collect()] == expected
 
 
 def test_every_row_informs_the_inferred_types(spark, tmp_path):
@@ -78,37 +114,41 @@ def test_a_mapping_to_an_unknown_column_is_refused(spark):
         mapped_table(spark, "crm_reps", [CsvSource("unread", columns={"e_mail": "Mail"})])
 
 
-def test_upserts_replace_whole_rows_across_merges(spark, tmp_path):
-    stored, expected = KeyedTable(spark, tmp_path, ["k"], F.lit(0), max_changes=2), {}
-    batches = [{"a": 1, "b": 1, None: 1}, {"a": None, None: 2}, {None: 3}, {"c": 4}, {}, {"b": 6}]
-    for batch in batches:
-        stored.upsert(table(spark, "k string, v int", list(batch.items())))
-        expected |= batch
-        assert sorted(rows_of(stored.read()), key=str) == sorted(expected.items(), key=str)
-    assert rows_by_version(tmp_path) == [3, 2, 1, 1, 4, 1]
-    assert rows_of(stored.read_versioned(after=3)) == [("b", 6, 6), ("c", 4, 4)]
-
-
-def test_a_merge_rewrites_neither_other_parts_nor_a_large_base(spark, tmp_path):
-    def rows(start, stop, seed):
-        return spark.range(start, stop, 1, 1).withColumn("v", F.xxhash64("id", F.lit(seed)))
-
-    stored = KeyedTable(spark, tmp_path, ["id"], F.col("id") < 10, max_changes=1)
-    for seed, (start, stop) in enumerate([(0, 5000), (0, 1), (1, 2), (20, 23), (22, 24)]):
-        stored.upsert(rows(start, stop, seed))
-    assert rows_by_version(tmp_path) == [5000, 1, 1, 10, 3, 2, 4]
-    current = [(0, 1, 1), (1, 2, 2), (2, 20, 0), (20, 22, 3), (22, 24, 4), (24, 5000, 0)]
-    assert rows_of(stored.read()) == [row for span in current for row in rows_of(rows(*span))]
-
-
-def test_an_unfinished_upsert_is_invisible(spark, tmp_path):
-    stored = KeyedTable(spark, tmp_path, ["k"])
-    assert not stored.exists()
-    for key, value in [("a", 1), ("a", 2), ("b", 3)]:
-        stored.upsert(table(spark, "k string, v int", [(key, value)]))
-        if value == 2:
-            max(tmp_path.glob("*/_live.json")).unlink()
-    assert rows_of(stored.read()) == [("a", 1), ("b", 3)]
+def write_batch(spark, folder, number, **values):
+    batches.write_batch(table(spark, "k string, v int", list(values.items())), folder, number)
+
+
+def latest(spark, folder):
+    return rows_of(batches.latest_rows(batches.read_batches(spark, folder), ["k"]))
+
+
+def test_later_batches_replace_whole_rows_across_snapshots(spark, tmp_path):
+    changes = [{"a": 1, "b": 1, None: 1}, {"a": None, None: 2}, {None: 3}, {"c": 4}, {}, {"b": 6}]
+    expected = {}
+    for number, changed in enumerate(changes):
+        rows = table(spark, "k string, v int", list(changed.items()))
+        batches.write_batch(rows, tmp_path, number)
+        if number == 3:
+            batches.write_snapshot(spark, tmp_path, ["k"])
+        expected |= {key: (key, value, number) for key, value in changed.items()}
+        assert sorted(latest(spark, tmp_path), key=str) == sorted(expected.values(), key=str)
+    assert rows_by_batch(tmp_path) == [3, 2, 1, 1, 4, 0, 1]
+    assert batches.read_batches(spark, tmp_path).count() == 4 + 0 + 1
+
+
+def test_an_unfinished_batch_is_invisible_and_a_repeated_one_counts_once(spark, tmp_path):
+    assert batches.last_batch(spark, tmp_path) is None
+    with pytest.raises(FileNotFoundError):
+        batches.read_batches(spark, tmp_path)
+    write_batch(spark, tmp_path, 1, a=1)
+    write_batch(spark, tmp_path, 2, a=2)
+    batches.write_snapshot(spark, tmp_path, ["k"])
+    for marker in sorted(tmp_path.glob("*/_SUCCESS"))[1:]:
+        marker.unlink()
+    assert batches.last_batch(spark, tmp_path) == 1
+    for _ in range(2):
+        write_batch(spark, tmp_path, 2, b=3)
+    assert rows_of(batches.read_batches(spark, tmp_path)) == [("a", 1, 1), ("b", 3, 2)]
 
 
 def test_intermediate_results_lie_in_the_shared_folder(spark):
