@@ -87,6 +87,31 @@ def fit_controlled(
     return moments.select(*by, "n", slope.alias("slope"), r_squared.alias("r_squared"))
 
 
+def whole_number_slopes(y_total: str, x1: str, x2: str, rows: str) -> tuple[Column, Column]:
+    """Aggregates: both slopes of one least-squares plane; null unless that plane is unique.
+
+    Each input stands for some ``rows`` with the same whole numbers ``x1`` and ``x2``, whose values
+    add up to ``y_total``. Moments are summed as exact decimals, so predictors far from 0, such as
+    dates, are told from collinear ones however little they vary.
+    """
+    has_both = F.isnotnull(x1) & F.isnotnull(x2)
+    weight, y = (F.when(has_both, F.col(name).cast("decimal(38,0)")) for name in (rows, y_total))
+
+    def co_moment(weighted: Column, x: str) -> Column:
+        of_sums = F.sum(weighted) * F.sum(weight * F.col(x))
+        return (F.sum(weight) * F.sum(weighted * F.col(x)) - of_sums).cast("double")
+
+    first, second = (co_moment(weight * F.col(x), x) for x in (x1, x2))
+    along_first, along_second = (co_moment(y, x) for x in (x1, x2))
+    cross = co_moment(weight * F.col(x1), x2)
+    determinant = first * second - cross * cross
+    determinant = F.when(determinant > NOISE * first * second, determinant)
+    return (
+        (along_first * second - along_second * cross) / determinant,
+        (along_second * first - along_first * cross) / determinant,
+    )
+
+
 def line_value(x: ColumnOrName) -> Column:
     """The height at ``x`` of the line in a row's ``intercept`` and ``slope``."""
     return F.col("intercept") + F.col("slope") * as_column(x)

@@ -322,3 +322,37 @@ SELECT specialty, band, count(*) AS n_doctors, sum(n_calls)::BIGINT AS total_cal
        break_even_per_call * 60 * total_calls / nullif(call_minutes, 0) AS break_even_per_hour
 FROM valued GROUP BY specialty, band
 """
+
+DURATION_QUARTILES = f"""{_SALES}
+SELECT channel AS call_type, count(*) AS n_calls, q1_min, median_min, q3_min,
+       count(*) FILTER (usable_min NOT BETWEEN q1_min - 1.5 * (q3_min - q1_min)
+                                           AND q3_min + 1.5 * (q3_min - q1_min)) AS n_outliers
+FROM (SELECT channel, usable_min, quantile_cont(usable_min, 0.25) OVER same AS q1_min,
+             median(usable_min) OVER same AS median_min,
+             quantile_cont(usable_min, 0.75) OVER same AS q3_min
+      FROM valid_calls WHERE channel IS NOT NULL AND usable_min IS NOT NULL
+      WINDOW same AS (PARTITION BY channel))
+GROUP BY ALL
+"""
+
+REP_TERRITORY_EFFECT = f"""{_SALES},
+line AS (SELECT {line_columns("total_scripts", "potential_filled")} FROM doctors),
+expectations AS (
+    SELECT *, coalesce((SELECT intercept FROM line) + (SELECT slope FROM line) * potential_filled,
+                       avg(total_scripts) OVER ()) AS expectation
+    FROM doctors
+),
+scatter AS (SELECT stddev_pop(total_scripts - expectation) AS s FROM expectations),
+territories AS (
+    SELECT rep_id, count(*) AS n_doctors, avg(e.n_calls) AS calls_per_doctor,
+           sum(total_scripts)::BIGINT AS scripts, sum(expectation) AS expected_scripts,
+           (scripts - expected_scripts) / n_doctors AS excess_per_doctor
+    FROM expectations e JOIN primary_reps USING (hcp_id)
+    WHERE rep_id IN (SELECT rep_id FROM crm_reps)
+    GROUP BY rep_id
+)
+SELECT *, CASE WHEN z < -1.96 THEN 'below territory' WHEN z > 1.96 THEN 'above territory'
+               ELSE 'as expected' END AS verdict
+FROM (SELECT *, excess_per_doctor * sqrt(n_doctors) / (SELECT s FROM scatter WHERE s > 1e-9) AS z
+      FROM territories)
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyforge.operators.summaries import concentration_curve, histogram, top_share
 from tallyforge.plans.crm import call_effect, cleaning, marts, reps, segments, volume
+from tallyforge.plans.crm.call_plan import call_plan
 from tallyforge.plans.crm.doctors import with_total_scripts
 from tallyforge.plans.crm.export import export_sales_star
 from tallyforge.plans.crm.tables import INPUTS, SalesTables
@@ -33,6 +34,12 @@ def approx_median_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.duration_fill_values(durations)
 
 
+def crm_duration_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each channel's exact quartiles of call duration, and the calls far outside them."""
+    durations = _sales(spark, data_dir).calls_with("call_type", "duration_min")
+    return cleaning.duration_quartiles(durations)
+
+
 def crm_cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows behind every cleaning decision, so that none is silent."""
     raw = RawTables(spark, data_dir)
@@ -128,6 +135,13 @@ def crm_regional_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     return reps.regional_leaders(crm_rep_performance(spark, data_dir))
 
 
+def crm_rep_territory_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which reps sell more or less than the potential of their doctors would predict."""
+    sales = _sales(spark, data_dir)
+    doctors = cleaning.fill_potentials(sales.doctors)
+    return reps.territory_effect(sales.reps, doctors, sales.contacts, sales.scripts_with())
+
+
 def crm_call_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly doctors' scripts rise with their calls, plainly and at equal potential."""
     return call_effect.call_effect(_sales(spark, data_dir).activity_with_potential)
@@ -176,6 +190,16 @@ def crm_doctor_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.dim_hcp(segments.segment_doctors(sales.activity_with_potential), sales.regions)
 
 
+def crm_segment_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each doctor fits their segment, and which other segment is nearest."""
+    return segments.segment_fit(_sales(spark, data_dir).activity_with_potential)
+
+
+def crm_call_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same calls as before, with the champions protected and the rest moved to potential."""
+    return call_plan(crm_doctor_segments(spark, data_dir))
+
+
 def crm_segment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the typical doctor of each targeting segment looks like."""
     activity = _sales(spark, data_dir).activity_with_potential
@@ -208,7 +232,8 @@ def crm_dim_rep(spark: SparkSession, data_dir: str) -> DataFrame:
 def crm_fact_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prescription fact with its rep and region keys, without the trip through CSV."""
     sales = _sales(spark, data_dir)
-    return marts.fact_scripts(sales.prescriptions, sales.doctors, sales.contacts)
+    guide = sales.raw["crm_prescriptions"]
+    return marts.fact_scripts(sales.prescriptions, sales.doctors, sales.contacts, guide)
 
 
 def crm_fact_monthly(spark: SparkSession, data_dir: str) -> DataFrame:

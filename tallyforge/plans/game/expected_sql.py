@@ -395,3 +395,79 @@ SELECT item_name, sum(a + b)::BIGINT AS matches, sum(a) / matches AS win_rate,
        sum(a * d / n) / nullif(sum(b * c / n), 0) AS odds_ratio
 FROM fourfold GROUP BY item_name
 """
+
+_VISITS = f"""{CLEAN_GAME},
+visits AS (
+    SELECT DISTINCT player_id, session_time::DATE AS date FROM sessions WHERE date IS NOT NULL
+)"""
+
+ACTIVE_PLAYERS = f"""{_VISITS}
+SELECT grain, date_trunc(grain, date)::DATE AS period_start,
+       count(DISTINCT player_id) AS active_players
+FROM (SELECT *, unnest(['day', 'week', 'month']) AS grain FROM visits)
+GROUP BY ALL
+"""
+
+STICKINESS = f"""{_VISITS}
+SELECT days.date, dau, count(DISTINCT player_id) FILTER (visits.date > days.date - 7) AS wau,
+       count(DISTINCT player_id) AS mau, 100 * dau / mau AS stickiness_pct
+FROM active_days AS days JOIN visits ON visits.date BETWEEN days.date - 27 AND days.date
+GROUP BY days.date, dau
+"""
+
+WEEKLY_PLAYER_FLOWS = f"""{_VISITS},
+weeks AS (
+    SELECT week, week - lag(week) OVER own AS since, lead(week) OVER own - week AS until
+    FROM (SELECT DISTINCT player_id, date_trunc('week', date)::DATE AS week FROM visits)
+    WINDOW own AS (PARTITION BY player_id ORDER BY week)
+)
+SELECT week, count(*) FILTER (kind <> 'lapsed') AS active_players,
+       count(*) FILTER (kind = 'new') AS new_players,
+       count(*) FILTER (kind = 'retained') AS retained_players,
+       count(*) FILTER (kind = 'returned') AS returned_players,
+       count(*) FILTER (kind = 'lapsed') AS lapsed_players
+FROM (SELECT week, if(since IS NULL, 'new', if(since = 7, 'retained', 'returned')) AS kind
+      FROM weeks
+      UNION ALL
+      SELECT week + 7, 'lapsed' FROM weeks
+      WHERE until IS DISTINCT FROM 7 AND week < (SELECT max(week) FROM weeks))
+GROUP BY week
+"""
+
+WALLET_PERCENTILES = f"""{CLEAN_GAME}
+SELECT unnest([1, 10, 25, 50, 75, 90, 99]) AS percent, count(*) AS n_players,
+       unnest(quantile_cont(net, [0.01, 0.1, 0.25, 0.5, 0.75, 0.9, 0.99])) AS net_coins
+FROM (SELECT sum(amount)::DOUBLE AS net FROM entries WHERE txn_time IS NOT NULL GROUP BY player_id)
+"""
+
+TRANSACTION_RHYTHM = f"""{CLEAN_GAME}
+SELECT txn_id, player_id, txn_time, amount,
+       if(count(*) OVER recent = 20, stddev_samp(amount) OVER recent, NULL) AS amount_std,
+       date_diff('second', txn_time, lead(txn_time, 20) OVER recent) AS seconds_for_next
+FROM entries WHERE txn_time IS NOT NULL
+WINDOW recent AS (PARTITION BY player_id ORDER BY txn_time, txn_id ROWS 19 PRECEDING)
+"""
+
+INFLATION_DRIVERS = f"""{CLEAN_GAME},
+aged AS (
+    SELECT flow, txn_type, amount,
+           floor(date_diff('second', install_date, txn_time) / 86400)::HUGEINT AS a,
+           if(a IS NULL, NULL, txn_time::DATE - DATE '1970-01-01')::HUGEINT AS d,
+           if(a IS NULL, NULL, abs(amount)) AS y
+    FROM entries LEFT JOIN players USING (player_id) WHERE txn_time IS NOT NULL
+),
+moments AS (
+    SELECT flow, txn_type, count(*) AS n_txns, sum(amount)::BIGINT AS coins, count(a) AS n,
+           n * sum(a * a) - sum(a) * sum(a) AS aa, n * sum(d * d) - sum(d) * sum(d) AS dd,
+           n * sum(a * d) - sum(a) * sum(d) AS ad, nullif(aa * dd - ad * ad, 0) AS determinant,
+           (n * sum(a * y) - sum(a) * sum(y))::DOUBLE AS ay,
+           (n * sum(d * y) - sum(d) * sum(y))::DOUBLE AS dy
+    FROM aged GROUP BY flow, txn_type
+)
+SELECT flow, txn_type, n_txns, coins,
+       100 * (coins / nullif(sum(coins) OVER (PARTITION BY flow), 0)) AS share_pct,
+       -100 * sum(coins) OVER () / nullif(coins, 0) AS change_to_balance_pct,
+       (ay * dd - dy * ad) / determinant AS age_creep,
+       (dy * aa - ay * ad) / determinant AS calendar_creep
+FROM moments
+"""

@@ -8,12 +8,15 @@ from tallyforge.plans.game import (
     audience,
     economy,
     experiments,
+    inflation,
     items,
     marts,
+    offers,
     payer_models,
     players,
     retention,
     skill,
+    styles,
 )
 from tallyforge.plans.game.export import export_game_star
 from tallyforge.plans.game.tables import INPUTS, GameTables, cleaning_report, deliver_clean_tables
@@ -30,6 +33,10 @@ def _features(game: GameTables) -> DataFrame:
     return players.player_features(game.players, game.sessions, game.match_log, game.payments)
 
 
+def _daily_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audience.daily_players(_game(spark, data_dir).timed_session_log)
+
+
 def _outcomes(game: GameTables) -> DataFrame:
     flagged = players.with_payer_flag(game.players, game.purchase_log)
     return players.with_last_active_day(flagged, game.session_log)
@@ -56,6 +63,28 @@ def game_daily_active_players(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.daily_active_summary(_game(spark, data_dir).timed_session_log)
 
 
+def game_active_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distinct players per day, week and month, from one scan."""
+    return audience.active_by_period(_daily_players(spark, data_dir))
+
+
+def game_stickiness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's players beside those of the last 7 and 28 days."""
+    return audience.stickiness(_daily_players(spark, data_dir))
+
+
+def game_weekly_player_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each week's players are new, stayed or came back, and how many lapsed."""
+    return audience.weekly_flows(_daily_players(spark, data_dir))
+
+
+def game_play_styles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every player's habits, and the one of five styles of play that they are nearest to."""
+    game = _game(spark, data_dir)
+    events = game.sessions, game.matches, game.coins, game.payments
+    return styles.play_styles(styles.player_habits(game.players, *events))
+
+
 def approx_active_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched distinct players per day, week and month, from one scan."""
     return audience.estimate_active(_game(spark, data_dir).timed_session_log)
@@ -71,6 +100,12 @@ def game_daily_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return economy.daily_flow(_game(spark, data_dir).coins)
 
 
+def game_inflation_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which sources and sinks drive inflation, and whether their amounts creep upwards."""
+    game = _game(spark, data_dir)
+    return inflation.inflation_drivers(game.ledger, game.players, game.ledger_log)
+
+
 def game_wallet_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typical player's coin surplus, and how many players have one."""
     return economy.wallet_pressure(_game(spark, data_dir).coins)
@@ -81,6 +116,16 @@ def approx_wallet_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return economy.wallet_quantiles(_game(spark, data_dir).coins)
 
 
+def game_wallet_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact percentiles of the players' coin surpluses, from the 1st to the 99th."""
+    return economy.wallet_percentiles(_game(spark, data_dir).coins)
+
+
+def game_transaction_rhythm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How even a player's last 20 amounts were at each transaction, and how fast the next came."""
+    return economy.transaction_rhythm(_game(spark, data_dir).ledger_log)
+
+
 def game_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every wallet's balance after each of its transactions."""
     return economy.running_balance(_game(spark, data_dir).ledger_log)
@@ -196,6 +241,14 @@ def game_payer_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     return payer_models.payer_odds_ratios(_features(_game(spark, data_dir)))
 
 
+def game_first_offer_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which later installs should get a first offer, by the payer model as stored at a cut-off."""
+    candidates = offers.offer_candidates(_game(spark, data_dir))
+    model_dir = new_folder(spark, "offer-model")
+    offers.train_offer_model(candidates, model_dir)
+    return offers.first_offers(candidates, model_dir)
+
+
 def game_payer_rule_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the rule "five or more early sessions" picks out payers."""
     game = _game(spark, data_dir)

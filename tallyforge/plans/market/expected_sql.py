@@ -309,3 +309,33 @@ SELECT market_id, slice AS decade, max(month) AS last_month,
        100 * min(drawdown) AS worst_drawdown_pct, 100 * avg(volatility_12m) AS avg_volatility_pct
 FROM (SELECT *, unnest([decade, 'all']) AS slice FROM measured) GROUP BY market_id, slice
 """
+
+# Each saver's holding, stepped through month by month.
+PORTFOLIO_BACKTEST = f"""{_MARKETS.replace("WITH", "WITH RECURSIVE", 1)},
+prices AS MATERIALIZED (
+    SELECT market_id, month, real_price AS stock, gold_price / cpi AS metal,
+           row_number() OVER (PARTITION BY market_id ORDER BY month) AS t
+    FROM panel WHERE real_price > 0 AND cpi > 0 AND gold_price > 0
+),
+held AS (
+    SELECT market_id, gold_pct, rebalancing, t, month, (1 - gold_pct / 100) / stock AS shares,
+           gold_pct / 100 / metal AS ounces, 1::DOUBLE AS worth, 1::DOUBLE AS level
+    FROM (SELECT *, unnest(['never', 'yearly']) AS rebalancing
+          FROM (SELECT *, unnest([0, 25, 50]) AS gold_pct FROM prices WHERE t = 1))
+    UNION ALL
+    SELECT market_id, gold_pct, rebalancing, t, month,
+           if(resets, 0, shares) + if(resets, earned + 1, 1) * (1 - gold_pct / 100) / stock,
+           if(resets, 0, ounces) + if(resets, earned + 1, 1) * gold_pct / 100 / metal,
+           earned + 1, level * earned / worth
+    FROM (SELECT prices.*, gold_pct, rebalancing, shares, ounces, worth, level,
+                 shares * stock + ounces * metal AS earned,
+                 rebalancing = 'yearly' AND year(prices.month) > year(held.month) AS resets
+          FROM held JOIN prices ON prices.market_id = held.market_id AND prices.t = held.t + 1)
+)
+SELECT market_id, gold_pct, rebalancing, count(*) AS n_months, arg_max(worth, t) AS final_value,
+       pow(arg_max(level, t), 365.25 / (max(month) - min(month))) - 1 AS annual_return,
+       min(level / peak) - 1 AS worst_drawdown
+FROM (SELECT *, max(level) OVER (PARTITION BY market_id, gold_pct, rebalancing ORDER BY t) AS peak
+      FROM held)
+GROUP BY ALL HAVING count(*) > 1
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyforge.plans.market import diversification, marts, panel, performance, valuation
+from tallyforge.plans.market import diversification, marts, panel, performance, portfolio, valuation
 from tallyforge.plans.market.export import export_market_star
 from tallyforge.plans.star import export_from_parquet
 from tallyforge.sources.tables import RawTables
@@ -125,6 +125,11 @@ def market_cross_asset_correlation(spark: SparkSession, data_dir: str) -> DataFr
     return diversification.cross_asset_correlation(_panel(spark, data_dir, "gold"))
 
 
+def market_portfolio_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What monthly saving into stocks and gold earned, with and without yearly rebalancing."""
+    return portfolio.portfolio_backtest(_panel(spark, data_dir, "gold"))
+
+
 def market_return_gauge_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether fearful months are losing months."""
     return diversification.return_gauge_trend(_panel(spark, data_dir, "gauge"))

@@ -13,15 +13,19 @@ WITHOUT_SQL = {
     "approx_active_players",
     "approx_median_imputation",
     "approx_wallet_quantiles",
+    "crm_call_plan",
     "crm_doctor_segments",
     "crm_grouping_silhouette",
     "crm_segment_dashboard",
+    "crm_segment_fit",
     "crm_segment_profiles",
     "crm_select_segment_count",
+    "game_first_offer_targets",
     "game_lifetime_value_model",
     "game_payer_model_report",
     "game_payer_odds_ratios",
     "game_payer_scores",
+    "game_play_styles",
     "game_stratified_split",
     "market_valuation_bootstrap",
 }

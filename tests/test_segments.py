@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import Row
 
 from tallyforge.operators.clustering import kmeans
-from tallyforge.operators.silhouette import TOLERANCE, silhouettes
+from tallyforge.operators.seeding import ROUNDS, draw_cells, draws_per_round
+from tallyforge.operators.silhouette import TOLERANCE, silhouette_bounds, silhouettes
 from tallyforge.plans.crm import expected_sql, queries, segments
 from tallyforge.plans.crm.tables import INPUTS
 from tests.awkward_tables import arrow_table
@@ -161,6 +162,52 @@ def test_the_grid_adapts_to_skewed_points(spark, outlier):
     assert fitted.inertia <= 1.05 * inertia_of(points, best_labels(points, 4, starts=10))
 
 
+@pytest.mark.parametrize(("precision", "tile_size"), [(0.1, 1 << 16), (0.003, 400)])
+def test_every_rows_score_lies_within_its_bounds_in_tiles_of_any_size(spark, precision, tile_size):
+    points = np.random.default_rng(7).normal(size=(1500, 3))
+    points[:500] = points[0]
+    labels = np.digitize(points[:, 0], [-1, 0.5])
+    labels[-1] = 9
+    frame = points_frame(spark, points, label=labels, id=np.arange(1500))
+    bounds = silhouette_bounds(frame, XYZ, ["label"], precision, keys=["id"], tile_size=tile_size)
+    found, exact = bounds.toArrow().sort_by("id").to_pandas(), exact_silhouettes(points, labels)[0]
+    assert (found.lowest <= exact + 1e-7).all() and (exact - 1e-7 <= found.highest).all()
+    assert (found.highest - found.lowest).mean() / 2 <= precision
+
+
+def test_the_cells_that_a_row_meets_stop_growing_with_the_table(spark):
+    def cells_per_row(n_rows):
+        points = np.random.default_rng(8).normal(size=(n_rows, 3))
+        frame = points_frame(spark, points, label=np.digitize(points[:, 0], [0]))
+        return silhouette_bounds(frame, XYZ, ["label"], 0.02).groupBy().avg("n_cells").first()[0]
+
+    assert cells_per_row(100_000) < min(1.2 * cells_per_row(10_000), 1000)
+
+
+def test_each_doctors_fit_is_within_its_stated_error(spark, sample_dir):
+    points = expected_doctors(sample_dir)[segments.FEATURES].to_numpy()
+    found = queries.crm_segment_fit(spark, sample_dir).toArrow().sort_by("hcp_id").to_pandas()
+    labels = found.segment.to_numpy()
+    errors = (found.silhouette - exact_silhouettes(points, labels)[0]).abs()
+    assert (errors <= found.max_error + 1e-7).all() and found.max_error.max() < 0.02
+    for point, own, following in zip(points, labels, found.next_segment):
+        means = np.bincount(labels, np.linalg.norm(points - point, axis=1)) / np.bincount(labels)
+        assert following != own and means[following] <= 1.01 * np.delete(means, own).min()
+
+
+def test_ten_features_are_seeded_from_few_candidates_that_miss_no_rare_cluster(spark):
+    draw, names = np.random.default_rng(9), [f"x{n}" for n in range(10)]
+    planted = np.repeat(np.arange(7), [9000, 6000, 3000, 1000, 500, 490, 10])
+    points = (draw.normal(0, 4, (7, 10)) * np.c_[[1] * 6 + [30]])[planted]
+    points += draw.normal(size=points.shape)
+    frame = spark.createDataFrame(pa.table(dict(zip(names, points.T))))
+
+    cells, again = (draw_cells(rows, names, 7, seed=1) for rows in (frame, frame.repartition(5)))
+    assert len(cells.sizes) == ROUNDS * draws_per_round(7) and cells.sizes.sum() == len(points)
+    np.testing.assert_allclose(cells.means, again.means)
+    assert kmeans(frame, names, [7])[7].inertia <= 1.001 * inertia_of(points, planted)
+
+
 def test_unsettled_centres_are_an_error(spark):
     frame = points_frame(spark, np.random.default_rng(6).normal(size=(50, 3)))
     with pytest.raises(ArithmeticError, match="not converged"):
