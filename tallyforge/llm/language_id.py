@@ -12,20 +12,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.llm.arrays import bounds_of, reduce_rows
-from tallyforge.llm.frames import share
-from tallyforge.llm.texts import blocks, code_points, per_text, text_of
+from tallyforge.llm.frames import carried, restored, save, share
+from tallyforge.llm.texts import Columns, blocks, code_points, per_text, text_of
+from tallyforge.operators.joins import lookup, stack
 
 UNDETERMINED = "und"
 
-# The most cells that the broadcast matrix has, however many languages share them: 32 MB.
+# The most cells of the matrix that a task holds or that are broadcast at once: 32 MB.
 MATRIX_CELLS = 1 << 23
 
+# Several times the number of the world's languages. More labels mean that the column is wrong.
+MOST_LANGUAGES = 1 << 15
+
 _SPACE = np.uint32(ord(" "))
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
+# Of a block's languages: the best one's log-probability and name, whether it beats chance, and the
+# summed probability of all of them as a multiple of its own.
+_GUESS = "joint double, lang_pred string, familiar boolean, mass double"
 
-class LanguageModel(NamedTuple):
-    """Log-probabilities of each language, and of each n-gram bucket (column) given it (row)."""
+
+class LanguageBlock(NamedTuple):
+    """Log-probabilities of some languages, and of each n-gram bucket (column) given one (row)."""
 
     languages: list[str]
     log_priors: np.ndarray
@@ -33,6 +41,28 @@ class LanguageModel(NamedTuple):
     max_order: int
 
 
+class LanguageModel(NamedTuple):
+    """The languages in order, and the stored count ``n`` of each ``cell`` of their matrix."""
+
+    languages: list[str]
+    log_priors: np.ndarray
+    counts: DataFrame
+    max_order: int
+    buckets: int
+    smoothing: float
+
+    def blocks(self) -> Iterator[LanguageBlock]:
+        """The matrix, as many whole rows at a time as fit ``MATRIX_CELLS``."""
+        for rows in _block_rows(len(self.languages), self.buckets):
+            languages, first = self.languages[rows], rows.start * self.buckets
+            counts = np.full((len(languages), self.buckets), float(self.smoothing))
+            own = self.counts.where(F.col("cell").between(first, first + counts.size - 1)).toArrow()
+            counts.ravel()[own["cell"].to_numpy() - first] += own["n"].to_numpy()
+            counts /= counts.sum(axis=1, keepdims=True)
+            matrix = np.log(counts, dtype=np.float32)
+            yield LanguageBlock(languages, self.log_priors[rows], matrix, self.max_order)
+
+
 def train_language_model(
     docs: DataFrame,
     text: str = "text",
@@ -43,41 +73,39 @@ def train_language_model(
 ) -> LanguageModel:
     """Count the n-grams of 1 to ``max_order`` characters in every labelled text.
 
-    Each task sums its texts into one matrix and hands on only the cells it touched, so the size of
-    a language does not matter. With so many languages that the matrix would exceed
-    ``MATRIX_CELLS``, each gets fewer ``buckets``. Rows with a null label or text teach nothing, a
-    repeated row counts each time, and an empty table gives a model without languages.
+    Each task sums its texts into one block of the matrix and hands on only the cells it touched, so
+    the size of a language does not matter. Every language has all ``buckets``, however many there
+    are. Rows with a null label or text teach nothing, long texts count whole, a repeated row counts
+    each time, other columns are ignored, and an empty table gives a model without languages.
     """
     labelled = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(
         F.col(lang).cast("string").alias("lang"), text_of(text).alias("text")
     )
-    most_languages = MATRIX_CELLS >> 8
-    sizes = dict(labelled.groupBy("lang").count().orderBy("lang").take(most_languages + 1))
-    if len(sizes) > most_languages:
-        raise ValueError(f"{lang} has over {most_languages} values, more than there are languages")
-    if not sizes:
-        return LanguageModel([], np.zeros(0), np.zeros((0, buckets), np.float32), max_order)
-    languages, buckets = list(sizes), min(buckets, MATRIX_CELLS // len(sizes))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(len(languages) * buckets, np.int64)
-        for batch in batches:
-            first_cells = pc.index_in(batch["lang"], pa.array(languages)).to_numpy() * buckets
-            for rows in blocks(batch["text"]):
-                points, bounds = _letters(batch["text"][rows])
-                offsets = np.repeat(first_cells[rows], np.diff(bounds))
-                for hashed in _ngram_buckets(points, max_order, buckets):
-                    np.add.at(totals, offsets + hashed, 1)
-        cells = np.flatnonzero(totals)
-        yield pa.record_batch({"cell": cells, "n": totals[cells]})
-
-    partial = labelled.mapInArrow(count, "cell long, n long")
-    summed = partial.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.full((len(languages), buckets), float(smoothing))
-    counts.ravel()[summed["cell"].to_numpy()] += summed["n"].to_numpy()
-    counts /= counts.sum(axis=1, keepdims=True)
-    priors = np.array(list(sizes.values())) / sum(sizes.values())
-    return LanguageModel(languages, np.log(priors), np.log(counts, dtype=np.float32), max_order)
+    sizes = dict(labelled.groupBy("lang").count().orderBy("lang").take(MOST_LANGUAGES + 1))
+    if len(sizes) > MOST_LANGUAGES:
+        raise ValueError(f"{lang} has over {MOST_LANGUAGES} values, more than there are languages")
+
+    def count_block(own: slice) -> DataFrame:
+        languages = list(sizes)[own]
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            totals = np.zeros(len(languages) * buckets, np.int64)
+            for batch in batches:
+                first_cells = pc.index_in(batch["lang"], pa.array(languages)).to_numpy() * buckets
+                for rows in blocks(batch["text"]):
+                    points, bounds = _letters(batch["text"][rows])
+                    offsets = np.repeat(first_cells[rows], np.diff(bounds))
+                    for hashed in _ngram_buckets(points, max_order, buckets):
+                        np.add.at(totals, offsets + hashed, 1)
+            cells = np.flatnonzero(totals)
+            yield pa.record_batch({"cell": own.start * buckets + cells, "n": totals[cells]})
+
+        return labelled.where(F.col("lang").isin(languages)).mapInArrow(count, "cell long, n long")
+
+    partial = stack(map(count_block, _block_rows(len(sizes), buckets)))
+    counts = save(partial.groupBy("cell").agg(F.sum("n").alias("n")), "ngram-counts")
+    priors = np.array(list(sizes.values())) / max(sum(sizes.values()), 1)
+    return LanguageModel(list(sizes), np.log(priors), counts, max_order, buckets, smoothing)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
@@ -89,10 +117,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     A text that is null or has no letter gets ``und`` and 0, as does every text if the model has no
     languages. A tie goes to the first language by name. Every row stays, repeated or not, and
     columns that already have these two names are replaced. Texts of any length are read to their
-    end, and nothing is shuffled.
+    end. The first block of languages is scored where the rows are read. Each further block reads
+    them once more, and only its guesses are stored and joined back.
     """
-    guess = _guess(docs.sparkSession, model, text)
-    return docs.withColumns({name: guess[name] for name in ("lang_pred", "score")})
+    added = {name: F.col(name) for name in ("lang_pred", "score")}
+    return _identify(docs, model, text).select(*restored(docs, added))
 
 
 def keep_languages(
@@ -107,37 +136,68 @@ def keep_languages(
     By default every learned language is wanted. Undetermined texts and those that score under
     ``min_score`` go, among them the texts in a script that the model has not learned.
     """
-    guess = _guess(docs.sparkSession, model, text)
-    accepted = sorted(set(model.languages if wanted is None else wanted) - {UNDETERMINED})
-    return docs.where(guess["lang_pred"].isin(accepted) & (guess["score"] >= min_score))
-
-
-def _guess(spark: SparkSession, model: LanguageModel, text: str) -> Column:
-    shared = share(spark, model)
-    return per_text(text, lambda texts: _predict(shared(), texts), "lang_pred string, score double")
-
-
-def _predict(model: LanguageModel, texts: pa.Array) -> dict[str, np.ndarray]:
-    """Multiply the block's sparse n-gram counts, held as column indices by row, with the matrix."""
+    guess = F.col("lang_pred")
+    accepted = (guess != UNDETERMINED) & (wanted is None or guess.isin(list(wanted)))
+    kept = _identify(docs, model, text).where(accepted & (F.col("score") >= min_score))
+    return kept.select(*restored(docs))
+
+
+def _identify(docs: DataFrame, model: LanguageModel, text: str) -> DataFrame:
+    """Each carried row with its ``lang_pred`` and ``score`` over all blocks."""
+    guesses = (_guess(docs.sparkSession, block, text) for block in model.blocks())
+    digest = F.unhex(F.sha2(text_of(text), 256)).alias("digest")
+    rows = docs.select(*carried(docs), digest, next(guesses))
+    further = [
+        save(docs.select(digest, guess, F.lit(number).alias("block")), "language-guesses")
+        for number, guess in enumerate(guesses)
+    ]
+    if further:
+        entries = F.sort_array(F.collect_set(F.struct("block", "guess")))["guess"]
+        others = stack(further).groupBy("digest").agg(entries.alias("others"))
+        merged = F.aggregate("others", F.col("guess"), _merge_guesses)
+        rows = lookup(rows, others, ["digest"]).withColumn("guess", merged)
+    score = F.when(F.col("guess.familiar"), 1 / F.col("guess.mass")).otherwise(0.0)
+    return rows.withColumns({"lang_pred": F.col("guess.lang_pred"), "score": score})
+
+
+def _merge_guesses(earlier: Column, later: Column) -> Column:
+    best = F.when(later["joint"] > earlier["joint"], later).otherwise(earlier)
+    masses = (each["mass"] * F.exp(each["joint"] - best["joint"]) for each in (earlier, later))
+    return best.withField("mass", sum(masses))
+
+
+def _guess(spark: SparkSession, block: LanguageBlock, text: str) -> Column:
+    shared = share(spark, block)
+    return per_text(text, lambda texts: _predict(shared(), texts), _GUESS).alias("guess")
+
+
+def _predict(model: LanguageBlock, texts: pa.Array) -> Columns:
+    """Multiply the texts' sparse n-gram counts, held as column indices by row, with the matrix."""
     if not model.languages:
-        return {"lang_pred": np.full(len(texts), UNDETERMINED), "score": np.zeros(len(texts))}
+        nothing = {"joint": 0.0, "lang_pred": UNDETERMINED, "familiar": False, "mass": 1.0}
+        return {name: np.full(len(texts), value) for name, value in nothing.items()}
     points, bounds = _letters(texts)
     buckets = model.log_probabilities.shape[1]
     joint = np.repeat(model.log_priors[:, None], len(texts), axis=1)
     for hashed in _ngram_buckets(points, model.max_order, buckets):
         for language, weights in enumerate(model.log_probabilities):
             joint[language] += reduce_rows(weights.take(hashed), bounds, dtype=np.float64)
-    posterior = 1 / np.exp(joint - joint.max(axis=0)).sum(axis=0)
-    best = joint.argmax(axis=0)
+    best, highest = joint.argmax(axis=0), joint.max(axis=0)
     by_chance = -np.log(buckets) * model.max_order * np.diff(bounds)
-    familiar = joint.max(axis=0) - model.log_priors[best] > by_chance
     has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
     return {
+        "joint": highest,
         "lang_pred": np.where(has_letter, np.array(model.languages)[best], UNDETERMINED),
-        "score": np.where(has_letter & familiar, posterior, 0.0),
+        "familiar": has_letter & (highest - model.log_priors[best] > by_chance),
+        "mass": np.exp(joint - highest).sum(axis=0),
     }
 
 
+def _block_rows(n_languages: int, buckets: int) -> list[slice]:
+    step = max(MATRIX_CELLS // buckets, 1)
+    return [slice(start, start + step) for start in range(0, max(n_languages, 1), step)]
+
+
 def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Lower-case words, each followed by one space. ASCII digits and signs tell no language."""
     points, bounds = code_points(pc.utf8_lower(texts))

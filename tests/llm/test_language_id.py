@@ -5,6 +5,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -97,17 +98,47 @@ def test_empty_tables_recognise_nothing(spark, model):
     assert identify_languages(documents(spark, []), model).collect() == []
 
 
-def test_many_languages_share_a_matrix_of_bounded_size(spark):
-    rows = [(chr(0x4E00 + n) * 3, f"lang{n:03}") for n in range(300)]
+def test_two_hundred_languages_keep_all_buckets_and_score_as_if_counted_by_hand(spark):
+    def buckets_of(text):
+        for word in (f"{word} " for word in re.findall("[a-z\x80-\uffff]+", text.lower())):
+            for end, order in product(range(len(word)), range(4)):
+                hashed = 0
+                for back in range(min(order, end), -1, -1):
+                    symbol = ord(word[end - back]) + ((order - back) << 21)
+                    hashed = (hashed + symbol) * 0x9E3779B1 % 2**32
+                yield hashed >> 14
+
+    def joint(text, counts):
+        return sum(math.log((counts[n] + 0.1) / (counts.total() + 0.1 * 2**18)) for n in text)
+
+    draw = random.Random(3)
+    rows = [(prose(draw, 30, draw.choice([*SYLLABLES])), f"lang{n:03}") for n in range(199)]
+    rows.append((rows[40][0], "twin"))
+    counted = {lang: Counter(buckets_of(text)) for text, lang in rows}
     many = train_language_model(table(spark, LABELLED, rows).coalesce(1))
-    assert np.size(many.log_probabilities) <= MATRIX_CELLS
-    assert identify_languages(documents(spark, [rows[77][0]]), many).first().lang_pred == "lang077"
+    shapes = [np.shape(block.log_probabilities) for block in many.blocks()]
+    assert shapes == [(MATRIX_CELLS // 2**18, 2**18)] * 6 + [(8, 2**18)]
 
+    texts = [text.split()[0] for text, _ in rows[::9]] + [rows[40][0], rows[177][0]] * 2
+    found = sorted(identify_languages(documents(spark, [*texts, None]), many).collect())
+    assert found.pop()[1:] == (None, "und", 0)
+    for row, text in zip(found, texts, strict=True):
+        hashed = list(buckets_of(text))
+        joints = {lang: joint(hashed, counts) for lang, counts in counted.items()}
+        best = max(joints, key=joints.get)
+        score = 1 / sum(math.exp(value - joints[best]) for value in joints.values())
+        assert (row.lang_pred, row.score) == (best, pytest.approx(score, rel=1e-4))
 
-def test_the_query_is_accurate_on_held_out_documents(spark, sample_dir):
+
+def test_the_query_is_accurate_on_held_out_documents(spark, sample_dir, tmp_path):
     docs = pd.read_parquet(f"{sample_dir}/documents.parquet")
     found = queries.language_predictions(spark, sample_dir).toArrow().to_pandas().merge(docs)
     assert len(found) == len(docs)
     assert list(found.held_out) == [zlib.crc32(str(n).encode()) % 5 == 0 for n in found.doc_id]
     unseen = found[found.held_out & found.text.map(lambda text: any(map(str.isalpha, text)))]
     assert (unseen.lang_pred == unseen.lang).mean() >= 0.98
+
+    hidden = docs.doc_id.isin(found.doc_id[found.held_out])
+    docs.assign(lang=docs.lang.mask(hidden, "other")).to_parquet(tmp_path / "documents.parquet")
+    again = queries.language_predictions(spark, str(tmp_path)).toArrow().to_pandas()
+    assert len(again.merge(found)) == len(found)
