@@ -8,7 +8,10 @@ associative, so a prefix scan joins them in a logarithmic number of steps.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -61,45 +64,56 @@ def count_block(machine: Transducer, texts: pa.Array, chunk_chars: int = CHUNK_C
     text_and_filling = np.column_stack([lengths, n_chunks * chunk_chars - lengths]).ravel()
     symbols = np.full(n_chunks.sum() * chunk_chars, END, np.uint32)
     symbols[np.repeat(np.tile([True, False], len(texts)), text_and_filling)] = points
-    by_step = np.ascontiguousarray(symbols.reshape(-1, chunk_chars).T)
-    totals = _prefix_scan(*_state_maps(machine, by_step))
-    return np.diff(np.append(0, totals)[bounds_of(n_chunks)])
+    chunks = symbols.reshape(-1, chunk_chars)
+    totals = _prefix_scan(*_state_maps(machine, chunks), len(chunks))
+    return np.diff(totals[bounds_of(n_chunks)])
 
 
-def _state_maps(machine: Transducer, by_step: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each chunk (row) and entry (column): the next chunk's entry, and the tokens emitted.
+def _state_maps(machine: Transducer, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each entry, a chunk and a state: the entry that follows it, and the tokens it emits.
 
-    Entry 0 is the start state. Any other state that a chunk ends in becomes an entry of the next
-    one. The machine forgets its past at each word, so two entries are nearly always enough.
+    Every chunk is entered in the start state, and in any state that the chunk before it ends in.
+    The machine forgets its past at each word, so two entries are nearly always enough. Only those
+    that arise are stored, and chunks with the same characters share what is worked out for them.
+    """
+    size = len(chunks)
+    contents = pd.factorize(np.array([chunk.tobytes() for chunk in chunks], object))[0]
+    first_alike = np.unique(contents, return_index=True)[1][contents]
+    outcomes: dict[int, tuple[int, int]] = {}
+    fresh = list(range(START * size, (START + 1) * size))
+    numbers, successors, counts = {}, [], []
+    while fresh:
+        numbers.update(zip(fresh, range(len(numbers), len(numbers) + len(fresh))))
+        states, places = np.divmod(fresh, size)
+        runs = (states * size + first_alike[places]).tolist()
+        if unknown := [run for run in dict.fromkeys(runs) if run not in outcomes]:
+            states, alike = np.divmod(unknown, size)
+            outcomes.update(zip(unknown, _run(machine, states, chunks[alike])))
+        exits, emitted = zip(*map(outcomes.get, runs))
+        following = (np.array(exits) * size + (places + 1) % size).tolist()
+        successors += following
+        counts += emitted
+        fresh = [entry for entry in dict.fromkeys(following) if entry not in numbers]
+    return np.array([numbers[entry] for entry in successors]), np.array(counts)
+
+
+def _run(machine: Transducer, states: np.ndarray, chunks: np.ndarray) -> Iterator[tuple[int, int]]:
+    """The exit state and the tokens emitted for each chunk, entered in its state."""
+    emitted = np.zeros(len(chunks), np.int64)
+    for symbols in np.ascontiguousarray(chunks.T):
+        states, tokens = machine.step(states, symbols)
+        emitted += tokens
+    return zip(states.tolist(), emitted.tolist())
+
+
+def _prefix_scan(successors: np.ndarray, counts: np.ndarray, n_chunks: int) -> np.ndarray:
+    """The tokens emitted before each chunk and after the last, on the way from the first entry.
+
+    Every step composes all maps with their successors, which doubles the chunks that they span.
     """
-    n_chunks = by_step.shape[1]
-    entries, successors, counts = [], [], []
-    chunks, states = np.arange(n_chunks), np.full(n_chunks, START)
-    while len(chunks):
-        entries.append(np.full(n_chunks, -1))
-        entries[-1][chunks] = states
-        emitted = np.zeros(len(chunks), np.int64)
-        for symbols in by_step:
-            states, tokens = machine.step(states, symbols[chunks])
-            emitted += tokens
-        following = (chunks + 1) % n_chunks
-        known = np.array([entry[following] == states for entry in entries])
-        unseen = ~known.any(axis=0)
-        successor, count = np.zeros((2, n_chunks), np.int64)
-        successor[chunks] = np.where(unseen, len(entries), known.argmax(axis=0))
-        count[chunks] = emitted
-        successors.append(successor)
-        counts.append(count)
-        chunks, states = following[unseen], states[unseen]
-    return np.column_stack(successors), np.column_stack(counts)
-
-
-def _prefix_scan(successors: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The tokens emitted through each chunk. Every step doubles the chunks that a map spans."""
-    span = 1
-    while span < len(counts):
-        reached = successors[:-span]
-        counts[span:] = counts[:-span] + np.take_along_axis(counts[span:], reached, axis=1)
-        successors[span:] = np.take_along_axis(successors[span:], reached, axis=1)
-        span *= 2
-    return counts[:, 0]
+    entries, totals = np.zeros((2, 1), np.int64)
+    while len(totals) <= n_chunks:
+        totals = np.append(totals, totals + counts[entries])
+        entries = np.append(entries, successors[entries])
+        counts, successors = counts + counts[successors], successors[successors]
+    return totals

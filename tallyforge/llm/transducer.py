@@ -15,7 +15,6 @@ from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
-from tokenizers.pre_tokenizers import ByteLevel
 
 from tallyforge.llm.arrays import GOLDEN
 
@@ -67,6 +66,9 @@ class Transducer:
     """Numbered states, and the table of the transitions compiled so far."""
 
     def __init__(self, rules: MergeRules):
+        # No other corpus operator needs this optional package.
+        from tokenizers.pre_tokenizers import ByteLevel
+
         self._ranks = {pair: rank for rank, pair in enumerate(rules.merges)}
         self._open_tokens = _beginnings(tuple(map("".join, rules.merges)))
         self._stops = (*rules.specials, chr(END))

@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -61,6 +62,19 @@ def test_texts_in_which_the_machine_never_resynchronises_are_exact(machine, libr
     assert count_block(machine, pa.array(texts), 37).tolist() == library_counts(texts)
 
 
+@pytest.mark.parametrize("character", "-a0")
+def test_a_very_long_run_of_one_character_takes_linear_memory(machine, library_counts, character):
+    text = "x " + character * 2_000_000
+    tracemalloc.start()
+    try:
+        found = count_block(machine, pa.array([text])).tolist()
+        peak_bytes = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == library_counts([text])
+    assert peak_bytes < 20 * len(text)
+
+
 def test_odd_rows_have_their_defined_results(spark, path, library_counts):
     texts = [*ODD_TEXTS * 2, "a b c", "a b c d", prose(random.Random(1), 200_000)]
     docs = table(spark, "doc_id long, text string", [(None, text) for text in texts])
