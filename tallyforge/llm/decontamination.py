@@ -2,6 +2,7 @@
 
 Each task cuts its documents into shards and builds a suffix array over each. Every suffix of the
 benchmark is then looked up in every shard by binary search, so the corpus is never shuffled.
+Suffixes that open with the same words share the first step of that search, which ends most of them.
 Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case, and
 are compared exactly.
 """
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tallyforge.llm.arrays import list_array, ranges, row_numbers
 from tallyforge.llm.frames import carried, restored, save, share
-from tallyforge.llm.suffix_array import ABSENT, SuffixArray
+from tallyforge.llm.suffix_array import OPENING_WORDS, SuffixArray, openings
 from tallyforge.llm.texts import Columns, Words, byte_classes, per_text, split_words, text_of
 from tallyforge.operators.joins import broadcast_if_small, lookup, stack
 
@@ -34,11 +35,16 @@ _FOUND = """n_words long, item_ids array<string>,
 
 
 class _Suffixes(NamedTuple):
-    """Benchmark items as one sequence of tokens, and those suffixes of it that hold a window."""
+    """Benchmark items as one sequence of tokens, and those suffixes of it that hold a window.
+
+    Each suffix ``opens_with`` one of the sorted, distinct ``openings``.
+    """
 
     item_ids: pa.Array
     dictionary: pa.Array
     tokens: np.ndarray
+    openings: np.ndarray
+    opens_with: np.ndarray
     starts: np.ndarray
     items: np.ndarray
     item_starts: np.ndarray
@@ -146,11 +152,15 @@ def _suffixes(items: pa.Table, window: int) -> _Suffixes:
     encoded, lengths, owners = words.encoded(), np.diff(words.bounds), row_numbers(words.bounds)
     offsets, windows = ranges(0, lengths), np.minimum(lengths, window)[owners]
     kept = np.flatnonzero(offsets + windows <= lengths[owners])
-    columns = (kept + owners[kept], owners[kept], offsets[kept], windows[kept])
+    stop, starts = len(encoded.dictionary), kept + owners[kept]
+    tokens = np.insert(encoded.indices.to_numpy(), words.bounds[1:], stop)
+    distinct, opens_with = np.unique(openings(tokens, stop)[starts], return_inverse=True)
+    columns = (opens_with, starts, owners[kept], offsets[kept], windows[kept])
     return _Suffixes(
         items["item_id"].combine_chunks(),
         encoded.dictionary,
-        np.insert(encoded.indices.to_numpy(), words.bounds[1:], len(encoded.dictionary)),
+        tokens,
+        distinct,
         *(column.astype(np.int32) for column in columns),
     )
 
@@ -162,7 +172,7 @@ def _matches(spark: SparkSession, suffixes: _Suffixes, text: str) -> Column:
 
 def _search_shard(texts: pa.Array, suffixes: _Suffixes) -> Columns:
     words = _words(texts)
-    shard = SuffixArray(words)
+    shard = SuffixArray(words, suffixes.dictionary)
     longest, source = np.zeros((2, len(shard.tokens)), np.int64)
     hits = [np.zeros((0, 2), np.int64)]
     for length, matching, low, high in _matching_intervals(shard, suffixes):
@@ -201,8 +211,9 @@ def _matching_intervals(
     shard: SuffixArray, suffixes: _Suffixes
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """For each length from a window up: the suffixes that match so far, and their intervals."""
-    tokens = np.append(shard.tokens_of(suffixes.dictionary), ABSENT)[suffixes.tokens]
-    live, widest = np.arange(len(suffixes.starts)), suffixes.windows.max(initial=0)
+    opened = shard.has_openings(suffixes.openings)[suffixes.opens_with]
+    live = np.flatnonzero(opened | (suffixes.windows < OPENING_WORDS))
+    tokens, widest = suffixes.tokens, suffixes.windows.max(initial=0)
     low, high = np.zeros_like(live), np.full_like(live, len(shard.tokens))
     length = 0
     while len(live):

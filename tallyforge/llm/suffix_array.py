@@ -9,27 +9,32 @@ import pyarrow.compute as pc
 from tallyforge.llm.arrays import ranges, run_starts
 from tallyforge.llm.texts import Words
 
-ABSENT = -1
+OPENING_WORDS = 3
 
 
 class SuffixArray:
     """The shard's word positions in the order of the text that follows them.
 
     Each document ends in a token of its own, so no match runs into the next document. The
-    positions at which some word sequence occurs are one interval of ``order``.
+    positions at which some word sequence occurs are one interval of ``order``. A word of the
+    ``vocabulary`` has its place there as its token, so what is sought can be sorted once for all
+    shards. The next token is left unused, and all others come after it.
     """
 
-    def __init__(self, words: Words):
-        encoded = words.encoded()
-        self._dictionary = encoded.dictionary
-        ends = len(self._dictionary) + np.arange(len(words.bounds) - 1)
-        self.tokens = np.insert(encoded.indices.to_numpy(), words.bounds[1:], ends)
+    def __init__(self, words: Words, vocabulary: pa.Array):
+        encoded, self._unused = words.encoded(), len(vocabulary)
+        known = pc.index_in(encoded.dictionary, vocabulary).fill_null(-1).to_numpy()
+        others = self._unused + 1 + np.arange(len(known) + len(words.bounds) - 1, dtype=np.int32)
+        tokens = np.where(known < 0, others[: len(known)], known)[encoded.indices.to_numpy()]
+        self.tokens = np.insert(tokens, words.bounds[1:], others[len(known) :])
         self.bounds = words.bounds + np.arange(len(words.bounds))
         self.order = sort_suffixes(self.tokens)
 
-    def tokens_of(self, words: pa.Array) -> np.ndarray:
-        """The shard's token for each word, or ``ABSENT``."""
-        return pc.index_in(words, self._dictionary).fill_null(ABSENT).to_numpy()
+    def has_openings(self, sought: np.ndarray) -> np.ndarray:
+        """Which of some :func:`openings` occur, by one binary search each; best if they ascend."""
+        own = openings(self.tokens, self._unused)[self.order]
+        own = own[run_starts(own)]
+        return own.take(np.searchsorted(own, sought), mode="clip") == sought
 
     def narrow(
         self, low: np.ndarray, high: np.ndarray, depth: int, wanted: np.ndarray
@@ -61,17 +66,30 @@ class SuffixArray:
         return low
 
 
+def openings(tokens: np.ndarray, stop: int) -> np.ndarray:
+    """The first tokens of each suffix as one number that sorts as they do.
+
+    A token from ``stop`` up ends the suffix. There are ``OPENING_WORDS`` if 64 bits hold so many.
+    """
+    packed, ended = np.zeros(len(tokens), np.int64), np.zeros(len(tokens), bool)
+    for depth in range(min(OPENING_WORDS, 63 // (stop + 1).bit_length())):
+        following = np.roll(tokens, -depth)
+        ended |= following >= stop
+        packed = packed * (stop + 1) + np.where(ended, stop, following)
+    return packed
+
+
 def sort_suffixes(tokens: np.ndarray) -> np.ndarray:
     """Sort by prefix doubling: each pass orders the suffixes still tied by twice as many tokens.
 
-    Tokens are from 0 up and smaller than their number, and the last one occurs nowhere else.
+    Tokens are from 0 up, and the last one occurs nowhere else.
     """
     size = len(tokens)
     order, tied, ranks = np.arange(size), np.arange(size), tokens.astype(np.int64)
-    compared = 1
+    compared, base = 1, max(size, int(tokens.max(initial=0)) + 1)
     while len(tied):
         suffixes = order[tied]
-        keys = ranks[suffixes] * size + ranks.take(suffixes + compared, mode="clip")
+        keys = ranks[suffixes] * base + ranks.take(suffixes + compared, mode="clip")
         by_key = np.argsort(keys)
         order[tied] = suffixes = suffixes[by_key]
         first = run_starts(keys[by_key])
