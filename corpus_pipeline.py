@@ -1,9 +1,8 @@
 """From raw documents to a shuffled training mix, in five stages.
 
 Each stage takes all that the one before it kept. Its result is written as Parquet to the shared
-folder and read again, so a lost executor costs only part of one stage. Null values, empty and very
-long texts, repeated rows and extra columns are treated as each operator describes, and an empty
-table stays empty.
+folder and read again, so a lost executor costs only part of one stage. Every stage reads texts of
+any length whole, carries extra columns through unchanged, and leaves an empty table empty.
 
 Run it with ``spark-submit corpus_pipeline.py DATA OUT``.
 """
@@ -11,12 +10,13 @@ Run it with ``spark-submit corpus_pipeline.py DATA OUT``.
 from __future__ import annotations
 
 import argparse
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.llm.decontamination import remove_contaminated
-from tallyforge.llm.frames import save
+from tallyforge.llm.frames import save, save_only_result
 from tallyforge.llm.jaccard_join import drop_near_copies
 from tallyforge.llm.language_id import keep_languages, train_language_model
 from tallyforge.llm.mixing import mix_sources, repetition_rates
@@ -28,28 +28,47 @@ from tallyforge.session import build_session
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that have no letter, or are not more likely than not in one learned language.
 
-    The model learns from the ``lang`` of these documents; if none has one, none is recognised.
+    The model learns from the ``lang`` of these documents. If none has one, no text can be told to
+    be foreign, so all that have a letter stay, with a warning. Null and empty texts go, and
+    repeated rows stay or go together.
     """
-    return keep_languages(docs, train_language_model(docs))
+    model = train_language_model(docs)
+    if model.languages:
+        return keep_languages(docs, model)
+    warnings.warn("no text has a language label, so none is rejected as foreign", stacklevel=2)
+    return docs.where(F.col("text").rlike(r"\p{L}"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of exact and near copies."""
+    """Keep the document with the least id of each group of exact and near copies.
+
+    A null id counts as the greatest, a repeated row stays once, and texts without words all stay.
+    """
     return drop_near_copies(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that repeat ten words of a benchmark item, or all of a shorter one."""
+    """Drop the documents that repeat ten words of a benchmark item, or all of a shorter one.
+
+    Null and empty texts and items match nothing, and repeated rows stay or go together.
+    """
     return remove_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and the terms that reveal it, and count ``n_chars`` anew."""
+    """Replace personal data and the terms that reveal it, and count ``n_chars`` anew.
+
+    Every row stays, repeated or not. A null text stays null, and so does its ``n_chars``.
+    """
     return redact(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_and_shuffle(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw one shuffled epoch in which each source weighs the square root of its size."""
+    """Draw one shuffled epoch in which each source weighs the square root of its size.
+
+    Null is a source, an id or a text like any other, and repeated rows draw alike. ``copy``,
+    ``n_copies`` and ``shuffle_key`` replace any columns of those names.
+    """
     return mix_sources(docs, repetition_rates(docs))
 
 
@@ -66,11 +85,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``.
 
     Each file of the result is one range of ``shuffle_key``, in the order of the files' names.
+    The earlier stages' results, most of which still hold personal data, are removed at the end.
     """
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = save(stage(spark, docs, sf_dir), name)
-    return docs
+
+    def last_stage() -> DataFrame:
+        docs = read_table(spark, sf_dir, "documents")
+        for name, stage in STAGES[:-1]:
+            docs = save(stage(spark, docs, sf_dir), name)
+        return STAGES[-1][1](spark, docs, sf_dir)
+
+    return save_only_result(spark, STAGES[-1][0], last_stage)
 
 
 if __name__ == "__main__":

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping
+from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.sources.files import join_path
-from tallyforge.sources.workspace import new_folder, store
+from tallyforge.sources.workspace import new_folder, scratch_folder, store
 
 FOLDS = 5
 
@@ -17,6 +19,8 @@ _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Model = TypeVar("Model", bound=tuple)
 
+_working_folder: ContextVar[str | None] = ContextVar("working_folder", default=None)
+
 
 def save(df: DataFrame, label: str, scratch: str | None = None) -> DataFrame:
     """Compute a table once into the shared folder, where it outlives any executor.
@@ -25,6 +29,8 @@ def save(df: DataFrame, label: str, scratch: str | None = None) -> DataFrame:
     only for a while can be put in a ``scratch`` folder, under its label.
     """
     spark = df.sparkSession
+    if not scratch and (scratch := _working_folder.get()):
+        label = f"{label}-{uuid.uuid4().hex}"
     setting = spark.conf.get(_FREE_SHUFFLES)
     spark.conf.set(_FREE_SHUFFLES, True)
     try:
@@ -33,6 +39,17 @@ def save(df: DataFrame, label: str, scratch: str | None = None) -> DataFrame:
         spark.conf.set(_FREE_SHUFFLES, setting)
 
 
+def save_only_result(spark: SparkSession, label: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Save the table that ``build`` gives, and remove every table that it saved on the way."""
+    with scratch_folder(spark) as folder:
+        outer = _working_folder.set(folder)
+        try:
+            result = build()
+        finally:
+            _working_folder.reset(outer)
+        return save(result, label)
+
+
 def share(spark: SparkSession, model: Model) -> Callable[[], Model]:
     """Broadcast a named tuple of bounded size; tasks call the result to get it."""
     kind, fields = type(model), spark.sparkContext.broadcast(tuple(model))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyforge.llm import shingles, voronoi
 from tallyforge.llm.components import merge_tallies
-from tallyforge.llm.frames import carried, restored, row_key, save
+from tallyforge.llm.frames import carried, restored, row_key, save, save_only_result
 from tallyforge.llm.shingles import DIGEST, Similarity
 from tallyforge.operators.joins import broadcast_if_small, lookup
 
@@ -77,14 +77,16 @@ def _groups(
     if similarity.words < 1 or not 0 < similarity.percent <= 100:
         raise ValueError(f"{similarity} needs at least one word, and a percentage from 1 to 100")
     described = shingles.describe_documents(docs, similarity, id_col, text)
-    nodes = shingles.distinct_sets(docs, described, similarity, text)
-    sets = shingles.load_shingles(docs, nodes.where("NOT alone"), similarity, id_col, text)
 
-    regions = voronoi.first_regions(sets, shingles.rare_shingles(sets, similarity), similarity)
-    regions = voronoi.split_regions(regions, sets, similarity, region_load)
-    groups = merge_tallies(nodes, voronoi.join_regions(regions, sets, similarity, region_load))
+    def join_sets() -> DataFrame:
+        nodes = shingles.distinct_sets(docs, described, similarity, text)
+        sets = shingles.load_shingles(docs, nodes.where("NOT alone"), similarity, id_col, text)
+        regions = voronoi.first_regions(sets, shingles.rare_shingles(sets, similarity), similarity)
+        regions = voronoi.split_regions(regions, sets, similarity, region_load)
+        groups = merge_tallies(nodes, voronoi.join_regions(regions, sets, similarity, region_load))
+        return groups.select(*DIGEST, "root", "component_id", "n_links")
 
-    found = groups.select(*DIGEST, "root", "component_id", "n_links")
+    found = save_only_result(docs.sparkSession, "groups", join_sets)
     return lookup(described, found, DIGEST).withColumns(
         {
             "component_id": F.coalesce("component_id", "key.id"),

@@ -30,7 +30,8 @@ def repetition_rates(
     1. The whole mix is ``epochs`` times the size of the corpus. ``weights`` are scaled to sum to 1
     over the sources present; a source that they leave out gets 0, and the key ``None`` stands for
     the null source. Without them a source weighs ``size ** (1 / temperature)``, which lifts small
-    sources at the cost of large ones.
+    sources at the cost of large ones. Long texts count whole and repeated rows each time, other
+    columns are ignored, and an empty table gives no rows.
     """
     if any(not 0 <= value < math.inf for value in (epochs, *(weights or {}).values())):
         raise ValueError("weights and epochs must be finite and not negative")
@@ -70,7 +71,8 @@ def mix_sources(
     ``shuffle_key`` that it is sorted by; these replace columns of the same names.
 
     Counts and order come from a hash of ``seed``, id and text. They do not depend on partitioning
-    or on retried tasks, and a large source spreads evenly. Rows equal in id and text draw alike.
+    or on retried tasks, and a large source spreads evenly. Rows equal in id and text draw alike,
+    so their copies share their keys and lie side by side, in no set order among themselves.
     Null ids, texts and sources are values like any other, and an unlisted source is left out.
     Texts of any length are copied whole, and an empty table gives an empty mix.
     """

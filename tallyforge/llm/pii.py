@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyforge.functions.series import before, so_far
-from tallyforge.llm.frames import carried, restored, save
+from tallyforge.llm.frames import carried, restored, save, save_only_result
 from tallyforge.llm.pii_patterns import KINDS, may_hold_personal_data
 from tallyforge.llm.texts import text_of
 from tallyforge.operators.joins import lookup, stack
@@ -65,6 +65,9 @@ def sanitise(docs: DataFrame, policy: Policy = Policy(), text: str = "text") ->
     texts that may hold one are shuffled. Every row stays; copies of a text count in the
     probabilities, but only once towards ``min_texts``. Columns that already have one of the two
     names are replaced. Very long texts are searched whole, and an empty table gives no rows.
+
+    The working tables, which hold texts and terms, are removed before this returns. Only the spans
+    stay in the shared folder, under digests of their texts.
     """
     added = {name: F.col(name) for name in ("spans", "sanitised")}
     return _sanitise(docs, policy, text).select(*restored(docs, added))
@@ -79,11 +82,14 @@ def _sanitise(docs: DataFrame, policy: Policy, text: str) -> DataFrame:
     rows = docs.select(*carried(docs), text_of(text).alias("text"), F.col(text).alias("sanitised"))
     is_suspect = may_hold_personal_data(F.col("text"))
     suspects = rows.where(is_suspect).withColumn("key", F.unhex(F.sha2("text", 256)))
-    texts = save(suspects.groupBy("key", "text").agg(F.count("*").alias("copies")), "pii-texts")
-    entities = save(_entities(texts), "pii-entities")
-    revealing = save(_revealing_terms(rows, texts, entities, policy), "pii-terms")
-    spans = _spans_by_text(entities, _term_spans(texts, revealing, policy))
 
+    def find_spans() -> DataFrame:
+        texts = save(suspects.groupBy("key", "text").agg(F.count("*").alias("copies")), "pii-texts")
+        entities = save(_entities(texts), "pii-entities")
+        revealing = save(_revealing_terms(rows, texts, entities, policy), "pii-terms")
+        return _spans_by_text(entities, _term_spans(texts, revealing, policy))
+
+    spans = save_only_result(docs.sparkSession, "pii-spans", find_spans)
     no_spans = F.array().cast(spans.schema["spans"].dataType)
     marked = lookup(suspects, spans, ["key"]).withColumn("spans", F.coalesce("spans", no_spans))
     changed = marked.withColumn("sanitised", _replace(F.col("text"), F.col("spans"))).drop("key")
@@ -117,13 +123,14 @@ def _locate(texts: DataFrame, patterns: Mapping[str, str]) -> DataFrame:
 
 
 def _entities(texts: DataFrame) -> DataFrame:
-    """The valid matches, each with the ``entity`` that it names."""
+    """The valid matches, each with a digest of the ``entity`` that it names."""
     named = (
         F.when(F.col("kind") == name, F.concat(F.lit(f"{name}:"), kind.entity(F.col("match"))))
         for name, kind in KINDS.items()
     )
     matches = _locate(texts, {name: kind.pattern for name, kind in KINDS.items()})
-    return matches.withColumn("entity", F.coalesce(*named)).dropna(subset="entity").drop("match")
+    digest = F.unhex(F.sha2(F.coalesce(*named), 256))
+    return matches.withColumn("entity", digest).dropna(subset="entity").drop("match")
 
 
 def _each_term(policy: Policy) -> Column:

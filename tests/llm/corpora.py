@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import random
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyforge.sources.workspace import shared_folder
 from tests.helpers import table
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -64,3 +69,16 @@ def groups_by_all_pairs(ids: Sequence, linked: Callable[[int, int], bool]) -> li
         least = min((ids[each] for each in reached if ids[each] is not None), default=None)
         found.append((least, len(neighbours[row])))
     return found
+
+
+@contextmanager
+def nothing_left_of(spark: SparkSession, *secrets: str) -> Iterator[None]:
+    """Fail if any file that the block leaves in the shared folder holds one of the secrets."""
+    folder = Path(urlparse(shared_folder(spark)).path)
+    before = set(folder.iterdir())
+    yield
+    left = [path for new in set(folder.iterdir()) - before for path in new.rglob("part-*")]
+    assert left
+    for path in left:
+        content = pq.read_table(path).to_pylist() if path.suffix else path.read_bytes()
+        assert not any(secret.lower() in str(content).lower() for secret in secrets), path

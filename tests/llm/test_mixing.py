@@ -2,11 +2,13 @@
 
 import math
 import random
+import struct
 from collections import Counter
 from itertools import accumulate, count
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from tallyforge.llm import queries
 from tallyforge.llm.mixing import mix_sources, poisson_quantile, repetition_rates
@@ -23,11 +25,42 @@ def docs(spark):
     return table(spark, DOCS, [(n, "x" * 9, source) for n, source in enumerate(sources)])
 
 
-def test_the_quantile_inverts_the_distribution_at_any_mean(spark):
-    def quantile(uniform, mean):
-        masses = (math.exp(n * math.log(mean) - mean - math.lgamma(n + 1)) for n in count())
-        return next(n for n, through in enumerate(accumulate(masses)) if through >= uniform)
+def quantile(uniform, mean):
+    masses = (math.exp(n * math.log(mean) - mean - math.lgamma(n + 1)) for n in count())
+    return next(n for n, through in enumerate(accumulate(masses)) if through >= uniform)
+
+
+def plain_hash(*values):
+    """Spark's ``xxhash64`` of packed values, in which each one's hash seeds the next."""
+    hashed = 42
+    for value in values:
+        hashed = hashed if value is None else xxh64_intdigest(value, hashed)
+    return struct.pack("<Q", hashed)
+
+
+def plain_mix(rows):
+    """Id, copy, count and key of every draw in order, with the default weights and seed."""
+    sizes, mix = Counter(), []
+    for _, text, source in rows:
+        sizes[source] += len(text) + 1
+    per_weight = sizes.total() / sum(map(math.sqrt, sizes.values()))
+    for doc_id, text, source in rows:
+        packed_id = None if doc_id is None else struct.pack("<q", doc_id)
+        draw = plain_hash(bytes(4), packed_id, text.encode())
+        uniform = ((struct.unpack("<Q", draw)[0] >> 12) + 0.5) / 2**52
+        n_copies = quantile(uniform, per_weight / math.sqrt(sizes[source]))
+        for copy in range(n_copies):
+            key = plain_hash(draw, struct.pack("<q", copy))
+            mix.append((doc_id, copy, n_copies, *struct.unpack("<q", key)))
+    return sorted(mix, key=lambda drawn: drawn[-1])
 
+
+def test_every_count_and_the_order_are_those_of_drawing_one_by_one(docs):
+    mixed = mix_sources(docs, repetition_rates(docs)).drop("text", "source")
+    assert mixed.collect() == plain_mix(docs.collect())
+
+
+def test_the_quantile_inverts_the_distribution_at_any_mean(spark):
     draw = random.Random(0)
     uniforms = [1e-9, 1 - 1e-6, *(draw.random() for _ in range(20))]
     cases = [(u, mean) for u in uniforms for mean in (1e-4, 0.4, 1.0, 7.5, 200.0, 300.0, 5000.0)]
@@ -82,6 +115,8 @@ def test_odd_rows_have_their_defined_results(spark):
     assert drawn[None] == pytest.approx(3000, abs=250)
     assert Counter(row.doc_id for row in mixed) == drawn | {1: 2 * drawn[1]}
     assert sorted(row.copy for row in mixed if row.doc_id is None) == list(range(drawn[None]))
+    twins = [place for place, row in enumerate(mixed) if row.doc_id == 1]
+    assert all(mixed[place] == mixed[place + 1] for place in twins[::2])
 
 
 def test_no_documents_or_no_weight_give_an_empty_mix(spark, docs):

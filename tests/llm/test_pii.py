@@ -4,6 +4,7 @@ All names, addresses and numbers here are made up for the tests.
 """
 
 import hashlib
+import math
 import random
 import re
 
@@ -13,7 +14,14 @@ import pytest
 from tallyforge.llm import queries
 from tallyforge.llm.pii import Policy, redact, sanitise
 from tests.helpers import final_plan, table
-from tests.llm.corpora import ODD_TEXTS, assert_clashes_kept, documents, prose, with_clashes
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    assert_clashes_kept,
+    documents,
+    nothing_left_of,
+    prose,
+    with_clashes,
+)
 
 CARD = "4111 1111 1111 1111"
 
@@ -91,6 +99,70 @@ def test_an_entity_in_one_or_two_texts_is_revealed_by_the_terms_near_it(spark):
     assert [found[n] for n in range(len(cases))] == list(cases.values())
 
 
+def plain_term_spans(texts, policy):
+    """Each text's term spans, from the disclosure of every entity by every term."""
+
+    def words(text):
+        return [(m[0].lower(), *m.span()) for m in re.finditer("[A-Za-z]+", text)]
+
+    def forms(word):
+        return {word, f"{word[:2]}*"}
+
+    terms = {text: set().union(*(forms(word) for word, *_ in words(text))) for text in texts}
+    named = {text: {text[start:end] for _, start, end in plain_spans(text)} for text in texts}
+    near = {
+        (form, text[low:high])
+        for text in texts
+        for _, low, high in plain_spans(text)
+        for word, start, end in words(text)
+        for form in forms(word)
+        if max(start - high, low - end) <= policy.max_gap
+    }
+
+    def reveals(term, entity):
+        both = [text for text in texts if term in terms[text] and entity in named[text]]
+        information = math.log2(len(texts) / sum(entity in named[text] for text in texts))
+        mutual = information + math.log2(len(both) / sum(term in terms[text] for text in texts))
+        supported = len(set(both)) >= policy.min_texts or (term, entity) in near
+        return supported and mutual >= policy.max_disclosure * information > 0
+
+    def spans(text):
+        unsafe = {term for term in terms[text] if any(reveals(term, e) for e in named[text])}
+        return [
+            ("term", start, end, "[REMOVED]" if forms(word) <= unsafe else f"{word[:2]}*")
+            for word, start, end in words(text)
+            if word in unsafe
+        ]
+
+    return list(map(spans, texts))
+
+
+def test_revealing_terms_are_those_of_scoring_every_term_against_every_entity(spark):
+    draw, policy = random.Random(3), Policy(max_disclosure=0.7, max_gap=12)
+    names = ["".join(draw.choices("abcdefghijkl", k=5)).title() for _ in range(25)]
+
+    def letter():
+        person = int(draw.triangular(0, 25, 0))
+        words = draw.choices(["to", "the", "bad", "each", "able", "call", "face", "idea"], k=14)
+        words += [names[person]] * (draw.random() < 0.8) + [draw.choice(names)] * draw.randint(-9, 1)
+        words += [f"10.0.0.{person}"] * (draw.random() < 0.8)
+        return " ".join(draw.sample(words, len(words)))
+
+    texts = [letter() for _ in range(120)]
+    texts += texts[:20]
+    expected = plain_term_spans(texts, policy)
+    assert {span[3] == "[REMOVED]" for spans in expected for span in spans} == {True, False}
+    found = sorted(sanitise(documents(spark, texts), policy).collect())
+    assert [[span for span in row.spans if span.kind == "term"] for row in found] == expected
+
+
+def test_no_personal_data_stays_in_the_shared_folder(spark):
+    texts = [f"Quillon pays with {CARD} at vz@post.test", *["who pays with what at all"] * 20]
+    with nothing_left_of(spark, "Quillon", CARD, CARD.replace(" ", ""), "vz@post.test"):
+        found = sorted(redact(documents(spark, texts)).collect())
+    assert found[0].text == "[REMOVED] pays with [CARD] at [EMAIL]"
+
+
 def test_odd_rows_have_their_defined_results(spark):
     filler = prose(random.Random(1), 100_000)
     endless = f"{'a' * 200_000} @ {'12-' * 100_000} {'7' * 200_000} x@{'y.' * 100_000}z"

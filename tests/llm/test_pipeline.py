@@ -7,7 +7,15 @@ import pytest
 import corpus_pipeline
 from tallyforge.llm.frames import save
 from tests.helpers import table
-from tests.llm.corpora import DOCUMENTS, SYLLABLES, assert_clashes_kept, prose, with_clashes
+from tests.llm.corpora import (
+    DOCUMENTS,
+    SYLLABLES,
+    assert_clashes_kept,
+    nothing_left_of,
+    prose,
+    with_clashes,
+)
+from tests.llm.test_mixing import plain_mix
 
 
 def write_corpus(spark, folder, rows, items):
@@ -56,8 +64,21 @@ def test_each_stage_acts_on_its_planted_case_and_leaves_the_rest(spark, tmp_path
     assert mixed and {row[:2] for row in mixed} <= set(expected)
     assert all(row.n_chars == len(row.text) for row in mixed)
     assert_clashes_kept(mixed)
+    drawn = plain_mix(docs.select("doc_id", "text", "source").collect())
+    assert [(row.doc_id, *row[-3:]) for row in mixed] == drawn
 
+    with nothing_left_of(spark, "vin@post.test"):
+        assert corpus_pipeline.run(spark, str(tmp_path)).orderBy("shuffle_key").collect() == mixed
 
+
+def test_a_corpus_without_language_labels_is_kept_with_a_warning(spark):
+    rows = [(1, "vin skor"), (2, "да"), (3, "12"), (4, None)]
+    with pytest.warns(UserWarning, match="language label"):
+        kept = corpus_pipeline.keep_known_languages(spark, table(spark, DOCUMENTS, rows), "")
+    assert [row.doc_id for row in kept.collect()] == [1, 2]
+
+
+@pytest.mark.filterwarnings("ignore:no text has a language label")
 @pytest.mark.parametrize("rows", [[], [(None,) * 5]])
 def test_a_corpus_without_texts_gives_an_empty_mix(spark, tmp_path, rows):
     docs = write_corpus(spark, tmp_path, rows, [])

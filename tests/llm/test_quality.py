@@ -2,6 +2,7 @@
 
 import math
 import random
+import shutil
 
 import numpy as np
 import pandas as pd
@@ -79,6 +80,32 @@ def test_a_stump_takes_the_newton_step():
     assert stump.leaves[0] == pytest.approx([-2.5 / 2.25, 2.5 / 2.25])
 
 
+def test_every_split_is_the_best_of_all_features_and_cuts():
+    draw, settings = np.random.default_rng(1), Boosting(trees=3, depth=3)
+    rows = draw.integers(0, 9, (500, 4)).astype(float)
+    labels = (rows[:, 0] * rows[:, 1] + draw.normal(0, 9, 500) > 3 * rows[:, 2]).astype(float)
+    forest = fit_forest(rows, labels, settings)
+
+    def grow(inside, depth, chances):
+        def step(part):
+            return (labels - chances)[part].sum() / ((chances * (1 - chances))[part].sum() + 1)
+
+        def merit(parts):
+            return sum(step(part) * (labels - chances)[part].sum() for part in parts)
+
+        cuts = ([inside & (x <= cut), inside & (x > cut)] for x in rows.T for cut in range(9))
+        allowed = [parts for parts in cuts if depth and min(map(np.sum, parts)) >= 5]
+        best = max([[inside], *allowed], key=merit)
+        if len(best) == 1:
+            return inside * step(inside)
+        return sum(grow(part, depth - 1, chances) for part in best)
+
+    margins = np.full(500, forest.bias)
+    for _ in range(settings.trees):
+        margins += 0.1 * grow(np.ones(500, bool), settings.depth, 1 / (1 + np.exp(-margins)))
+    np.testing.assert_allclose(forest.probabilities(rows), 1 / (1 + np.exp(-margins)))
+
+
 def test_odd_rows_have_their_defined_results(spark):
     draw = random.Random(0)
     texts = [junk(draw) if n % 4 == 0 else prose(draw, draw.randint(30, 90)) for n in range(300)]
@@ -110,8 +137,15 @@ def test_without_examples_every_text_scores_a_half(spark):
     assert [row[2:] for row in score_quality(docs, model, 0.5).collect()] == [(0.5, 1)] * 2
 
 
-def test_the_query_is_accurate_on_held_out_documents(spark, sample_dir):
+def test_the_query_is_accurate_on_held_out_documents(spark, sample_dir, tmp_path):
     found = queries.quality_scores(spark, sample_dir).toArrow().to_pandas()
     unseen = found[found.held_out].merge(pd.read_parquet(f"{sample_dir}/labels.parquet"))
     assert len(found) == len(pd.read_parquet(f"{sample_dir}/documents.parquet"))
     assert (unseen.predicted == unseen.quality).groupby(unseen.quality).mean().min() >= 0.9
+
+    labels = pd.read_parquet(f"{sample_dir}/labels.parquet")
+    hidden = labels.doc_id.isin(unseen.doc_id).astype(int)
+    labels.assign(quality=labels.quality ^ hidden).to_parquet(tmp_path / "labels.parquet")
+    shutil.copy(f"{sample_dir}/documents.parquet", tmp_path)
+    again = queries.quality_scores(spark, str(tmp_path)).select("doc_id", "score")
+    assert dict(again.collect()) == dict(zip(found.doc_id, found.score))
