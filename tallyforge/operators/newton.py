@@ -70,7 +70,7 @@ class Design:
         sizes = sorted((n, name) for name, n in levels.groupBy("dimension").count().collect())
         n_narrow = sum(so_far <= dense_levels for so_far in accumulate(n for n, _ in sizes))
         self.categories = [name for _, name in sizes]
-        self._narrow, self._wide = self.categories[:n_narrow], self.categories[n_narrow:]
+        self._narrow, self._wide = sorted(self.categories[:n_narrow]), self.categories[n_narrow:]
         narrow = levels.where(F.col("dimension").isin(self._narrow)).select("dimension", "label")
         self._dense_levels = sorted(map(tuple, narrow.collect()))
         self._width, self._size = len(numbers), len(numbers) + len(self._dense_levels)
@@ -128,7 +128,7 @@ class Design:
         if free:
             links = materialize(self._links(sums, ridge))
             entries.append(_eliminations(links))
-        summed = stack(entries).dropna().groupBy("i", "j").sum("value").toArrow()
+        summed = stack(entries).dropna(subset=["i", "j"]).groupBy("i", "j").sum("value").toArrow()
         i, j, values = (column.to_numpy() for column in summed.columns)
         matrix = np.zeros((self._size + 2, self._size + 2))
         matrix[i, j] = matrix[j, i] = values
@@ -182,8 +182,8 @@ class Design:
         column = _entries([(_SLOPE, _SLOPE, "_slope0"), *bends])
         pull = F.when(F.col("i") == _SLOPE, ridge * F.col("weight")).otherwise(0)
         return (
-            sums.dropna(subset="label")
-            .select("label", "weight", column)
+            sums.select("label", "weight", column)
+            .dropna(subset=["label", "i"])
             .groupBy("label", "weight", "i")
             .agg((F.sum("value") + pull).alias("value"))
             .groupBy("label", "weight")
@@ -195,11 +195,11 @@ class Design:
 
 
 def _entries(cells: Sequence[tuple]) -> Column:
-    """A row of ``i``, ``j`` and ``value`` for each cell of a symmetric matrix, given as SQL."""
-    structs = (
-        f"struct(int(least({i}, {j})) AS i, int(greatest({i}, {j})) AS j, {value} AS value)"
-        for i, j, value in cells
-    )
+    """A row of ``i``, ``j`` and ``value`` for each cell in the upper half of a symmetric matrix.
+
+    The cells are given as SQL. A baseline level has no weight, so its place is null.
+    """
+    structs = (f"struct(int({i}) AS i, int({j}) AS j, {value} AS value)" for i, j, value in cells)
     return F.expr(f"inline(array({', '.join(structs)}))")
 
 
