@@ -5,6 +5,8 @@ The statements list all linked pairs and expect unique ids, so they suit only sm
 
 from string import ascii_lowercase, ascii_uppercase
 
+from tallyforge.llm.queries import SITE_RULES
+
 _COMPONENTS = """
 reached AS (
     SELECT a, b FROM links
@@ -134,3 +136,21 @@ QUALIFY rank <= 3
 
 
 HARD_NEGATIVES = hard_negatives_of("embeddings")
+
+
+def url_verdicts_where(is_listed: str) -> str:
+    """The pages' verdicts, given a condition on ``host`` and ``path`` for those on the list."""
+    return f"""
+WITH rules (ruling, domain, prefix) AS (VALUES {", ".join(map(str, map(tuple, SITE_RULES)))}),
+parsed AS (
+    SELECT page_id,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                     '{ascii_uppercase}', '{ascii_lowercase}') AS host,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+)
+SELECT DISTINCT ON (page_id) page_id, host, path, domain || prefix AS rule,
+       coalesce(ruling, if({is_listed}, 'block', 'allow')) AS verdict, {is_listed} AS listed
+FROM parsed LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
+ORDER BY page_id, len(rule) DESC
+"""

@@ -34,12 +34,20 @@ from tallyforge.llm.toxicity import (
     score_toxicity,
     train_toxicity_model,
 )
-from tallyforge.llm.url_filter import Rule, judge_urls
+from tallyforge.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from tallyforge.operators.joins import broadcast_if_small
 from tallyforge.sources.tables import table_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
+SITE_RULES = (
+    Rule(ALLOW, "org", "/"),
+    Rule(BLOCK, "example.org", "/es/"),
+    Rule(BLOCK, "example.org", "/en/1"),
+    Rule(ALLOW, "com", "/fr/"),
+    Rule(BLOCK, "com", "/de/"),
+)
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the folder's tables, with whatever columns it has."""
@@ -142,6 +150,12 @@ def page_verdicts(
     return judge_urls(read_table(spark, sf_dir, "pages").select("page_id", "url"), listed, rules)
 
 
+def judge_pages(pages: DataFrame, blocklist: DataFrame) -> DataFrame:
+    """Each page's verdict by the standing ``SITE_RULES`` and a table of listed URLs."""
+    judged = judge_urls(pages.select("page_id", "url"), blocklist, SITE_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "listed")
+
+
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's chance of being good, by a model that has not seen the held-out fifth."""
     docs = read_table(spark, sf_dir, "documents")

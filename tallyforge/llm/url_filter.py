@@ -111,7 +111,8 @@ def judge_urls(
 
     A URL that is null or lacks ``://`` has an empty host and path and is allowed; such entries of
     the list are ignored, as are its repeats. Every page stays, repeated or not, and columns that
-    already have one of the five names are replaced. An empty list blocks nothing.
+    already have one of the five names are replaced. URLs of any length are compared whole, and an
+    empty list blocks nothing.
     """
     listed = blocklist.select(canonical_url(text_of("url")).alias("canonical")).distinct()
     listed = save(listed, "listed-urls").dropna()

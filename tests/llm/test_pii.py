@@ -144,7 +144,8 @@ def test_revealing_terms_are_those_of_scoring_every_term_against_every_entity(sp
     def letter():
         person = int(draw.triangular(0, 25, 0))
         words = draw.choices(["to", "the", "bad", "each", "able", "call", "face", "idea"], k=14)
-        words += [names[person]] * (draw.random() < 0.8) + [draw.choice(names)] * draw.randint(-9, 1)
+        words += [names[person]] * (draw.random() < 0.8)
+        words += [draw.choice(names)] * draw.randint(-9, 1)
         words += [f"10.0.0.{person}"] * (draw.random() < 0.8)
         return " ".join(draw.sample(words, len(words)))
 

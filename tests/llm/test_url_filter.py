@@ -1,13 +1,16 @@
 """Rules by hand, and the Bloom filter and its join against a plain set."""
 
 import posixpath
+import random
 from collections import Counter
 from itertools import product
 from urllib.parse import quote
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tallyforge.llm import expected_sql, queries
 from tallyforge.llm.url_filter import (
     ALLOW,
     BLOCK,
@@ -17,6 +20,7 @@ from tallyforge.llm.url_filter import (
     judge_urls,
     probe_bloom_filter,
 )
+from tests.comparison import assert_matches_sql
 from tests.helpers import evaluate, final_plan, table
 from tests.llm.corpora import assert_clashes_kept, bag, with_clashes
 
@@ -116,3 +120,21 @@ def test_empty_tables_block_nothing_and_an_unknown_verdict_is_refused(spark):
     assert judge_urls(nothing, page, RULES).collect() == []
     with pytest.raises(ValueError, match="verdict"):
         judge_urls(page, nothing, [Rule("deny", "test", "/")])
+
+
+def test_single_listed_pages_are_blocked_in_any_spelling_and_no_others(spark, tmp_path):
+    draw = random.Random(0)
+
+    def spelled(host, folder, number):
+        start = draw.choice(["http://", "HTTPS://www.", "ftp://m."])
+        digits = "".join(draw.choice([digit, f"%3{digit}"]) for digit in str(number))
+        end = draw.choice(["", "/", "/index.html", "/x/..", "?utm_term=a", "#top"])
+        return f"{start}{draw.choice([host, host.upper()])}/{folder}/{digits}{end}"
+
+    hosts, folders = ["a.test", "b.com", "example.org"], ["de", "en", "es", "fr"]
+    sites = list(product(hosts, folders, range(100)))
+    rows = [(number, spelled(*site)) for number, site in enumerate(sites)]
+    pages = table(spark, "page_id long, url string", rows)
+    pq.write_table(pages.toArrow(), tmp_path / "pages.parquet")
+    judged = queries.judge_pages(pages, urls(spark, [spelled(*site) for site in sites[::7]]))
+    assert_matches_sql(judged, expected_sql.url_verdicts_where("page_id % 7 = 0"), tmp_path)
