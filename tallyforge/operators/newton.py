@@ -124,10 +124,11 @@ class Design:
         sums = self._sums(weights, free, row_loss)
         penalty = _entries([(_LOSS, _LOSS, f"{ridge!r}D * weight * weight / 2")])
         entries = [table.select(penalty) for table in weights.wide.values()]
-        entries.append(sums.select(_entries(self._dense_entries())))
         if free:
+            sums = materialize(sums)
             links = materialize(self._links(sums, ridge))
             entries.append(_eliminations(links))
+        entries.append(sums.select(_entries(self._dense_entries())))
         summed = stack(entries).dropna(subset=["i", "j"]).groupBy("i", "j").sum("value").toArrow()
         i, j, values = (column.to_numpy() for column in summed.columns)
         matrix = np.zeros((self._size + 2, self._size + 2))

@@ -54,7 +54,7 @@ def silhouettes(
     until no group's can be off by more than ``tolerance``. One try is usually enough, and each
     reads ``points`` twice; materialize it.
     """
-    precision, width = 0.9 * tolerance, cell_width(tolerance)
+    precision, width = 0.9 * tolerance, _cell_width(tolerance)
     n_rows = F.sum("copies")
     lowest, highest = (F.expr(f"sum({end} * copies)") / n_rows for end in ("lowest", "highest"))
     while True:
@@ -74,11 +74,6 @@ def silhouettes(
         width /= float(np.clip(1.2 * math.sqrt(error / tolerance), 1.5, 8))
 
 
-def cell_width(precision: float) -> float:
-    """A width at which the finest cells allow this precision; the doubt grows with its square."""
-    return 1.5 * math.sqrt(precision)
-
-
 def silhouette_bounds(
     points: DataFrame,
     features: Sequence[str],
@@ -100,7 +95,7 @@ def silhouette_bounds(
     rows = points.select(*keys, F.array(*features).cast("array<double>").alias("point"), labels)
     merged = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
     numbered = materialize(merged.withColumn("row", F.monotonically_increasing_id()))
-    cells = _finest_cells(rows, len(features), width or cell_width(precision))
+    cells = _finest_cells(rows, len(features), width or _cell_width(precision))
     identity = ["grouping", "row", "label", "copies", *keys]
     by_group = (
         _distance_sums(_tiles(numbered, cells, len(groupings), tile_size), identity, precision)
@@ -133,6 +128,11 @@ def silhouette_bounds(
     return scored.withColumn("grouping", name).drop("row")
 
 
+def _cell_width(precision: float) -> float:
+    """A width at which the finest cells allow this precision; the doubt grows with its square."""
+    return 1.5 * math.sqrt(precision)
+
+
 def _finest_cells(rows: DataFrame, n_features: int, width: float) -> DataFrame:
     """Each group's occupied cells: ``size``, mean ``point``, summed ``variance`` and ``branch``."""
     axes = [F.col("point")[axis] for axis in range(n_features)]

@@ -1 +1 @@
-"""Where tables come from and go to: Parquet, CSV, keyed tables and the shared working folder."""
+"""Where tables come from and go to: Parquet, CSV, numbered batches and the shared folder."""
