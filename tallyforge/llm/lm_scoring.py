@@ -18,7 +18,7 @@ Throughout, arrays have the target model in row 0 and the background model in ro
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -29,16 +29,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.functions.aggregates import total
-from tallyforge.llm.arrays import bounds_of, list_array, reduce_rows
+from tallyforge.llm.arrays import bounds_of, list_array, reduce_rows, run_starts
 from tallyforge.llm.frames import save, share
-from tallyforge.llm.texts import (
-    BlockFunction,
-    Columns,
-    byte_classes,
-    per_block,
-    per_text,
-    split_words,
-)
+from tallyforge.llm.texts import Columns, blocks, byte_classes, per_text, split_words, text_of
 from tallyforge.operators.joins import lookup, stack
 from tallyforge.sources.workspace import scratch_folder
 
@@ -55,6 +48,9 @@ _TOKEN_BYTES = byte_classes(rb"[0-9A-Za-z\x80-\xFF]", rb"[!-~]")
 # Losses are summed as whole multiples of this many bits, so that their order does not matter.
 _UNIT = 2.0**-20
 
+# A task gathers this many words or pairs before it counts them and hands the counts on.
+_TALLY_KEYS = 1 << 22
+
 
 class Backoff(NamedTuple):
     """Both models' common ``words``, after which come the unknown word and the text start.
@@ -100,13 +96,31 @@ def train_model_pair(
     unknown word. ``min_share`` changes no score: the words and pairs that make up that much of
     either corpus, at most ``2 / min_share`` of each, are broadcast, and the rest are joined.
 
-    Null texts are empty and repeated rows count each time. An empty corpus gives a model in which
-    all words are equally likely.
+    Null texts are empty, long ones count whole, and repeated rows count each time. Other columns
+    are ignored. An empty corpus gives a model in which all words are equally likely.
     """
-    spark, corpora = target.sparkSession, (target, background)
-    with scratch_folder(spark) as scratch:
-        tallies = _tallies(corpora, text, lambda texts: _tally(_tokens(texts)[0]), "key")
-        word_counts = save(_sum_by(tallies, "key"), "word-counts", scratch)
+    both = (
+        docs.select(text_of(text), F.lit(is_target), F.lit(not is_target)).toDF("text", *MODELS)
+        for docs, is_target in ((target, True), (background, False))
+    )
+    return _train(stack(both), min_share)
+
+
+def train_on_marked(
+    docs: DataFrame, is_target: Column, text: str = "text", min_share: float = 1e-6
+) -> ModelPair:
+    """:func:`train_model_pair` where the target is a part of the background, which is read once.
+
+    A row whose mark is null is background only.
+    """
+    marked = docs.select(text_of(text), is_target.eqNullSafe(True), F.lit(True))
+    return _train(marked.toDF("text", *MODELS), min_share)
+
+
+def _train(corpora: DataFrame, min_share: float) -> ModelPair:
+    """``corpora`` has each ``text`` with a flag for either model that it teaches."""
+    with scratch_folder(corpora.sparkSession) as scratch:
+        word_counts = save(_count(corpora, _tokens), "word-counts", scratch)
         is_known = F.greatest(*MODELS) >= MIN_COUNT
         sizes = word_counts.agg(
             F.array(*map(total, MODELS)),
@@ -120,7 +134,7 @@ def train_model_pair(
         words, known = _collect(word_counts.where(is_common))
         rare_counts, unknown = word_counts.where(is_known & ~is_common), len(words)
 
-        closed, opened = _count_pairs(corpora, text, words, rare_counts, scratch)
+        closed, opened = _count_pairs(corpora, words, rare_counts, scratch)
         contexts = stack([closed, opened]).groupBy(F.col("context").alias("key"))
         contexts = contexts.agg(
             *(F.sum(name).alias(f"{name}_seen") for name in MODELS),
@@ -245,18 +259,39 @@ def _resolve(pairs: DataFrame, rare_words: DataFrame, entry: Column, unknown: in
     return both.withColumns({side: resolved(side) for side in _SIDES})
 
 
-def _tally(keys: np.ndarray) -> dict[str, np.ndarray]:
-    return dict(zip(("key", "n"), np.unique(keys, return_counts=True)))
+def _marked_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """Blocks of texts, each with its flags for both models."""
+    for batch in batches:
+        marks = np.array([batch[name].to_numpy(zero_copy_only=False) for name in MODELS])
+        for rows in blocks(batch["text"]):
+            yield batch["text"][rows], marks[:, rows]
 
 
-def _tallies(
-    corpora: tuple[DataFrame, DataFrame], text: str, tally: BlockFunction, *keys: str
+def _count(
+    corpora: DataFrame, keys_of: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 ) -> DataFrame:
-    """The ``keys`` of each block with their counts in either corpus."""
-    fields = ", ".join(f"{name} long" for name in (*keys, "n"))
-    target, background = (per_block(docs, text, tally, fields) for docs in corpora)
-    both = target.select(*keys, "n", F.lit(0)).union(background.select(*keys, F.lit(0), "n"))
-    return both.toDF(*keys, *MODELS)
+    """How often either corpus has each ``key``; ``keys_of`` gives a block's keys and bounds."""
+
+    def merged(gathered: list[tuple[np.ndarray, np.ndarray]]) -> list[pa.RecordBatch]:
+        keys, marks = map(np.hstack, zip(*gathered))
+        gathered.clear()
+        distinct = np.sort(keys)
+        distinct = distinct[run_starts(distinct)]
+        ends = (np.searchsorted(np.sort(keys[own]), distinct, "right") for own in marks)
+        counts = pa.table([distinct, *(np.diff(end, prepend=0) for end in ends)], ["key", *MODELS])
+        return counts.to_batches(1 << 16)
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gathered = []
+        for texts, marks in _marked_blocks(batches):
+            keys, bounds = keys_of(texts)
+            gathered.append((keys, np.repeat(marks, np.diff(bounds), axis=1)))
+            if sum(len(keys) for keys, _ in gathered) >= _TALLY_KEYS:
+                yield from merged(gathered)
+        if gathered:
+            yield from merged(gathered)
+
+    return _sum_by(corpora.mapInArrow(tally, "key long, target long, background long"), "key")
 
 
 def _sum_by(rows: DataFrame, *keys: str) -> DataFrame:
@@ -264,26 +299,28 @@ def _sum_by(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def _count_pairs(
-    corpora: tuple[DataFrame, DataFrame], text: str, words: pd.Index, rare: DataFrame, folder: str
+    corpora: DataFrame, words: pd.Index, rare: DataFrame, folder: str
 ) -> tuple[DataFrame, DataFrame]:
     """The counts by ``context`` and ``word`` of the pairs of common words, and of all others."""
     spark, n_ids = rare.sparkSession, len(words) + 2
     common = spark.sparkContext.broadcast(words)
 
-    def open_pairs(texts: pa.Array) -> Columns:
-        sides = _pairs(texts, common.value)[2]
-        return {**sides, "n": np.ones_like(sides["word"])}
+    def open_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts, marks in _marked_blocks(batches):
+            _, is_open, sides, bounds = _pairs(texts, common.value)
+            counts = np.repeat(marks.astype(np.int64), reduce_rows(is_open, bounds), axis=1)
+            yield pa.record_batch(sides | dict(zip(MODELS, counts)))
 
-    def closed_pairs(texts: pa.Array) -> Columns:
-        pairs, is_open, *_ = _pairs(texts, common.value)
-        return _tally(pairs[~is_open])
+    def closed_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        pairs, is_open, _, bounds = _pairs(texts, common.value)
+        return pairs[~is_open], bounds_of(reduce_rows(~is_open, bounds))
 
     with scratch_folder(spark) as scratch:
-        listed = save(_tallies(corpora, text, open_pairs, *_SIDES), "listed", scratch)
+        fields = ", ".join(f"{name} long" for name in (*_SIDES, *MODELS))
+        listed = save(corpora.mapInArrow(open_pairs, fields), "listed", scratch)
         resolved = _resolve(listed, rare, F.lit(True), len(words))
         opened = save(_sum_by(resolved, *_SIDES), "open-pairs", folder)
-    tallies = _tallies(corpora, text, closed_pairs, "key")
-    closed = save(_sum_by(tallies, "key"), "closed-pairs", folder)
+    closed = save(_count(corpora, closed_pairs), "closed-pairs", folder)
     sides = (F.expr(f"key div {n_ids}").alias("context"), (F.col("key") % n_ids).alias("word"))
     return closed.select(*sides, *MODELS), opened
 

@@ -20,7 +20,7 @@ from tallyforge.llm.frames import fold_of, save
 from tallyforge.llm.hard_negatives import mine_hard_negatives
 from tallyforge.llm.jaccard_join import jaccard_groups
 from tallyforge.llm.language_id import identify_languages, train_language_model
-from tallyforge.llm.lm_scoring import score_documents, train_model_pair
+from tallyforge.llm.lm_scoring import score_documents, train_on_marked
 from tallyforge.llm.mixing import mix_sources, repetition_rates
 from tallyforge.llm.periodic_runs import find_periodic_runs
 from tallyforge.llm.pii import TERM, sanitise
@@ -58,8 +58,8 @@ def cross_entropy_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much more each document reads like those labelled good than like the whole corpus."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     good = read_table(spark, sf_dir, "labels").where("quality = 1").select("doc_id").distinct()
-    target = docs.join(broadcast_if_small(good), "doc_id", "left_semi")
-    return score_documents(docs, train_model_pair(target, docs))
+    marked = docs.join(broadcast_if_small(good.withColumn("good", F.lit(True))), "doc_id", "left")
+    return score_documents(docs, train_on_marked(marked, F.col("good")))
 
 
 def embedding_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -7,9 +7,10 @@ from collections import Counter
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from tallyforge.llm import queries
-from tallyforge.llm.lm_scoring import score_documents, train_model_pair
+from tallyforge.llm import lm_scoring, queries
+from tallyforge.llm.lm_scoring import score_documents, train_model_pair, train_on_marked
 from tests.helpers import rows_of, table
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes
 
@@ -90,6 +91,20 @@ def test_words_seen_twice_are_scored_however_few_are_broadcast(spark, min_share)
     assert [list(row[2:4]) for row in found] == expected
 
 
+def test_a_marked_target_counts_for_both_models_however_often_tasks_tally(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "_TALLY_KEYS", 1)
+    draw = random.Random(1)
+    texts = [prose(draw, 80, lang) for lang in ("south", "north", "east") * 10]
+    counts = Counter(tokens_of(" ".join(texts)))
+    vocabulary = {word for word, count in counts.items() if count >= 2}
+    models = plain_model(texts[::3], vocabulary), plain_model(texts, vocabulary)
+
+    docs = documents(spark, texts)
+    fitted = train_on_marked(docs, F.expr("nullif(doc_id % 3, 1) = 0"), min_share=0.005)
+    expected = [pytest.approx([model(text) for model in models], abs=1e-5) for text in texts]
+    assert [list(row[2:4]) for row in rows_of(score_documents(docs, fitted))] == expected
+
+
 def test_empty_corpora_prefer_nothing_and_every_row_is_scored_on_its_own(spark):
     nothing = documents(spark, [])
     models = train_model_pair(nothing, nothing)
