@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from tallyforge.functions.aggregates import total
 from tallyforge.llm.arrays import bounds_of, list_array, reduce_rows, run_starts
 from tallyforge.llm.frames import save, share
+from tallyforge.llm.packets import PACKET, pack, sum_by_key, sum_lookups
 from tallyforge.llm.texts import Columns, blocks, byte_classes, per_text, split_words, text_of
 from tallyforge.operators.joins import lookup, stack
 from tallyforge.sources.workspace import scratch_folder
@@ -51,6 +52,9 @@ _UNIT = 2.0**-20
 # A task gathers this many words or pairs before it counts them and hands the counts on.
 _TALLY_KEYS = 1 << 22
 
+# Counts are summed in one shard for so many bytes of text.
+_SHARD_BYTES = 8 << 20
+
 
 class Backoff(NamedTuple):
     """Both models' common ``words``, after which come the unknown word and the text start.
@@ -119,8 +123,9 @@ def train_on_marked(
 
 def _train(corpora: DataFrame, min_share: float) -> ModelPair:
     """``corpora`` has each ``text`` with a flag for either model that it teaches."""
+    n_shards = corpora.agg(total(F.octet_length("text"))).first()[0] // _SHARD_BYTES + 1
     with scratch_folder(corpora.sparkSession) as scratch:
-        word_counts = save(_count(corpora, _tokens), "word-counts", scratch)
+        word_counts = save(_count(corpora, _tokens, n_shards), "word-counts", scratch)
         is_known = F.greatest(*MODELS) >= MIN_COUNT
         sizes = word_counts.agg(
             F.array(*map(total, MODELS)),
@@ -134,7 +139,7 @@ def _train(corpora: DataFrame, min_share: float) -> ModelPair:
         words, known = _collect(word_counts.where(is_common))
         rare_counts, unknown = word_counts.where(is_known & ~is_common), len(words)
 
-        closed, opened = _count_pairs(corpora, words, rare_counts, scratch)
+        closed, opened = _count_pairs(corpora, words, rare_counts, n_shards, scratch)
         contexts = stack([closed, opened]).groupBy(F.col("context").alias("key"))
         contexts = contexts.agg(
             *(F.sum(name).alias(f"{name}_seen") for name in MODELS),
@@ -268,18 +273,17 @@ def _marked_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array
 
 
 def _count(
-    corpora: DataFrame, keys_of: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+    corpora: DataFrame, keys_of: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], n_shards: int
 ) -> DataFrame:
     """How often either corpus has each ``key``; ``keys_of`` gives a block's keys and bounds."""
 
-    def merged(gathered: list[tuple[np.ndarray, np.ndarray]]) -> list[pa.RecordBatch]:
+    def merged(gathered: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
         keys, marks = map(np.hstack, zip(*gathered))
         gathered.clear()
         distinct = np.sort(keys)
         distinct = distinct[run_starts(distinct)]
         ends = (np.searchsorted(np.sort(keys[own]), distinct, "right") for own in marks)
-        counts = pa.table([distinct, *(np.diff(end, prepend=0) for end in ends)], ["key", *MODELS])
-        return counts.to_batches(1 << 16)
+        return pack([distinct, *(np.diff(end, prepend=0) for end in ends)], n_shards)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gathered = []
@@ -291,7 +295,7 @@ def _count(
         if gathered:
             yield from merged(gathered)
 
-    return _sum_by(corpora.mapInArrow(tally, "key long, target long, background long"), "key")
+    return sum_by_key(corpora.mapInArrow(tally, PACKET), n_shards, ["key", *MODELS])
 
 
 def _sum_by(rows: DataFrame, *keys: str) -> DataFrame:
@@ -299,7 +303,7 @@ def _sum_by(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def _count_pairs(
-    corpora: DataFrame, words: pd.Index, rare: DataFrame, folder: str
+    corpora: DataFrame, words: pd.Index, rare: DataFrame, n_shards: int, folder: str
 ) -> tuple[DataFrame, DataFrame]:
     """The counts by ``context`` and ``word`` of the pairs of common words, and of all others."""
     spark, n_ids = rare.sparkSession, len(words) + 2
@@ -320,7 +324,7 @@ def _count_pairs(
         listed = save(corpora.mapInArrow(open_pairs, fields), "listed", scratch)
         resolved = _resolve(listed, rare, F.lit(True), len(words))
         opened = save(_sum_by(resolved, *_SIDES), "open-pairs", folder)
-    closed = save(_count(corpora, closed_pairs), "closed-pairs", folder)
+    closed = save(_count(corpora, closed_pairs, n_shards), "closed-pairs", folder)
     sides = (F.expr(f"key div {n_ids}").alias("context"), (F.col("key") % n_ids).alias("word"))
     return closed.select(*sides, *MODELS), opened
 
@@ -425,14 +429,10 @@ def _joined_gains(read: DataFrame, models: ModelPair) -> DataFrame:
     """
     unknown = len(models.backoff.words)
     opened = read.select("row", F.inline(F.arrays_zip(*_SIDES)))
-    is_packed = F.col("key").between(0, (unknown + 2) ** 2)
-    parts = [
-        save(_sum_by(keys.join(models.rare_pairs.where(kind), "key"), "row"), "gains")
-        for keys, kind in (
-            (read.select("row", F.explode("rare").alias("key")), is_packed),
-            (opened.select("row", _pair_key(unknown).alias("key")), ~is_packed),
-        )
-    ]
+    open_keys = F.zip_with(*_SIDES, lambda context, word: F.xxhash64(context, word))
+    requests = read.select("row", F.concat("rare", open_keys).alias("keys"))
+    n_tokens = read.agg(total("n_tokens")).first()[0]
+    of_pairs = save(_sum_by(sum_lookups(requests, models.rare_pairs, n_tokens), "row"), "gains")
 
     def by_words(name: str) -> Column:
         context, word = (F.coalesce(f"of_{side}.{name}_{side}", F.lit(0)) for side in _SIDES)
@@ -450,7 +450,7 @@ def _joined_gains(read: DataFrame, models: ModelPair) -> DataFrame:
     of_unknown = lookup(resolved.dropna(subset="key"), models.unknown_pairs, ["key"]).select(
         "row", *((F.col("n") * F.col(name)).alias(name) for name in MODELS)
     )
-    return _sum_by(stack([*parts, of_words, of_unknown]), "row")
+    return _sum_by(stack([of_pairs, of_words, of_unknown]), "row")
 
 
 def _in_units(bits: np.ndarray) -> np.ndarray:
