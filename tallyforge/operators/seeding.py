@@ -20,7 +20,7 @@ from tallyforge.sources.workspace import materialize
 ROUNDS = 3
 
 # Far more than the 2k of the paper, since each candidate saves the starts passes over all rows.
-_LEAST_DRAWS = 400
+_LEAST_DRAWS = 1000
 _DRAWS_PER_CLUSTER = 8
 
 # So many distances fit in a processor's cache.

@@ -26,8 +26,9 @@ from tallyforge.sources.workspace import materialize, materialize_measured
 
 TOLERANCE = 0.003
 
-# About so many rows, and so many cells, meet in one task.
+# About so many rows meet up to four times as many cells in one task.
 TILE_SIZE = 1 << 16
+_CELLS_PER_ROW = 4
 
 # A box of at most 2 to this power neighbouring cells goes into a pack whole.
 _BRANCH_BITS = 9
@@ -156,7 +157,7 @@ def _tiles(rows: DataFrame, cells: DataFrame, n_groupings: int, tile_size: int)
     spark = rows.sparkSession
     cells, (n_cells, n_rows) = materialize_measured(cells, F.count("*"), F.sum("size"))
     cores, per_grouping = spark.sparkContext.defaultParallelism, n_groupings * tile_size
-    packs = (n_cells or 0) // per_grouping + 1
+    packs = (n_cells or 0) // (_CELLS_PER_ROW * per_grouping) + 1
     blocks = max((n_rows or 0) // per_grouping + 1, cores // (n_groupings * packs))
 
     def every(count: int) -> Column:

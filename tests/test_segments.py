@@ -162,7 +162,7 @@ def test_the_grid_adapts_to_skewed_points(spark, outlier):
     assert fitted.inertia <= 1.05 * inertia_of(points, best_labels(points, 4, starts=10))
 
 
-@pytest.mark.parametrize(("precision", "tile_size"), [(0.1, 1 << 16), (0.003, 400)])
+@pytest.mark.parametrize(("precision", "tile_size"), [(0.1, 1 << 16), (0.003, 100)])
 def test_every_rows_score_lies_within_its_bounds_in_tiles_of_any_size(spark, precision, tile_size):
     points = np.random.default_rng(7).normal(size=(1500, 3))
     points[:500] = points[0]
