@@ -49,8 +49,9 @@ def mined(spark, rows, every, mining=Mining(), **options):
 @pytest.mark.parametrize("mining", [Mining(), Mining(7, 2, 0, 100, 2)])
 def test_tiles_of_any_size_give_the_triples_of_all_scores(spark, mining, block_components):
     draw = random.Random(0)
+    labels = ["hot"] * 15 + [*map(str, range(30))]
     rows = [
-        (n, [draw.gauss(0, 1) for _ in range(4)], draw.choice(["hot"] * 15 + [*map(str, range(30))]))
+        (n, [draw.gauss(0, 1) for _ in range(4)], draw.choice(labels))
         for n in draw.sample(range(-300, 300), 400)
     ]
     expected = plain_triples(rows, 5, mining)

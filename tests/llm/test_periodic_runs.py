@@ -115,6 +115,11 @@ def test_odd_rows_have_their_defined_results(spark):
     assert find_periodic_runs(documents(spark, [None])).first()[2:] == (0, [], "")
 
 
+def test_a_mere_doubling_is_no_run(spark):
+    with pytest.raises(ValueError, match="3 repeats"):
+        find_periodic_runs(documents(spark, []), Repetition(repeats=2))
+
+
 def test_the_earlier_of_two_equally_long_runs_is_reported(spark):
     text = f"{'a b ' * 4}{'c ' * 8}"
     assert queries.summarise_runs(documents(spark, [text])).first()[1:6] == (2, 0, 8, 2, 4000)
