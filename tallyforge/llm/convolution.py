@@ -1,13 +1,12 @@
 """A convolutional text classifier (Kim, 2014) in NumPy.
 
 A word's vector is the sum of the embeddings of its hash buckets. Filters of several widths slide
-over the vectors, max pooling keeps each one's strongest responses, and a logistic unit weighs those.
-So a telling phrase counts as much in a long text as in a short one.
+over the vectors, max pooling keeps each one's strongest responses, and a logistic unit weighs
+those. So a telling phrase counts as much in a long text as in a short one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -135,12 +134,14 @@ class _Pass:
         self.vectors[self.places] = sum(network.embeddings.take(b, axis=0) for b in texts.buckets.T)
         gaps = ranges(bounds[1:] - gap, np.full(len(lengths), gap))
 
+        by_dimension = np.ascontiguousarray(self.vectors.T)
         strongest = np.zeros((*network.biases.shape, len(lengths)))
         self.peaks = np.zeros(strongest.shape, np.int64)
         for kernel, values, peaks in zip(network.kernels, strongest, self.peaks):
-            responses = kernel[0] @ self.vectors[:size].T
-            for place in range(1, len(kernel)):
-                responses += kernel[place] @ self.vectors[place : size + place].T
+            # A matrix product would wake a pool of threads, which costs more than it saves here.
+            responses = np.einsum("fd,dn->fn", kernel[0], by_dimension[:, :size])
+            for place, weights in enumerate(kernel[1:], 1):
+                responses += np.einsum("fd,dn->fn", weights, by_dimension[:, place : size + place])
             responses[:, gaps] = -np.inf
             for rank in range(len(values)):
                 values[rank], peaks[rank] = _take_maxima(responses, bounds)
