@@ -430,9 +430,14 @@ def _joined_gains(read: DataFrame, models: ModelPair) -> DataFrame:
     unknown = len(models.backoff.words)
     opened = read.select("row", F.inline(F.arrays_zip(*_SIDES)))
     open_keys = F.zip_with(*_SIDES, lambda context, word: F.xxhash64(context, word))
-    requests = read.select("row", F.concat("rare", open_keys).alias("keys"))
-    n_tokens = read.agg(total("n_tokens")).first()[0]
-    of_pairs = save(_sum_by(sum_lookups(requests, models.rare_pairs, n_tokens), "row"), "gains")
+    is_closed = F.col("key").between(0, (unknown + 2) ** 2)
+    n_rare, n_open = read.agg(total(F.size("rare")), total(F.size("word"))).first()
+
+    def of_pairs(keys: Column, kind: Column, n_keys: int) -> DataFrame:
+        requests = read.select("row", keys.alias("keys"))
+        return save(sum_lookups(requests, models.rare_pairs.where(kind), n_keys), "gains")
+
+    parts = [of_pairs(F.col("rare"), is_closed, n_rare), of_pairs(open_keys, ~is_closed, n_open)]
 
     def by_words(name: str) -> Column:
         context, word = (F.coalesce(f"of_{side}.{name}_{side}", F.lit(0)) for side in _SIDES)
@@ -450,7 +455,7 @@ def _joined_gains(read: DataFrame, models: ModelPair) -> DataFrame:
     of_unknown = lookup(resolved.dropna(subset="key"), models.unknown_pairs, ["key"]).select(
         "row", *((F.col("n") * F.col(name)).alias(name) for name in MODELS)
     )
-    return _sum_by(stack([of_pairs, of_words, of_unknown]), "row")
+    return _sum_by(stack([*parts, of_words, of_unknown]), "row")
 
 
 def _in_units(bits: np.ndarray) -> np.ndarray:

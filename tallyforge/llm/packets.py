@@ -47,15 +47,16 @@ def sum_by_key(packets: DataFrame, n_shards: int, names: Sequence[str]) -> DataF
     def add_up(shard: pa.Table) -> pa.Table:
         return pa.table(_summed(_unpack(shard["records"].combine_chunks(), len(names))), names)
 
-    return _by_shard(packets, n_shards).groupBy("shard").applyInArrow(add_up, _longs(names))
+    fields = ", ".join(f"{name} long" for name in names)
+    return _by_shard(packets, n_shards).groupBy("shard").applyInArrow(add_up, fields)
 
 
 def sum_lookups(requests: DataFrame, table: DataFrame, n_keys: int) -> DataFrame:
     """Look up the ``keys`` of each ``row`` in a table of a ``key`` and whole numbers.
 
-    Returns partial sums of those numbers by ``row``; a key that the table lacks adds nothing.
-    ``n_keys`` is about how many are asked for. A task holds one shard of the table at a time, and
-    the requests stream past it, so a frequent key costs no memory.
+    Returns the sums of those numbers for each ``row`` that has any of the table's keys. At most
+    ``n_keys`` are asked for. A task holds one shard of the table at a time, and the requests stream
+    past it, so a frequent key costs no memory. It hands on at most one record for each key found.
     """
     values = table.drop("key").columns
     n_shards = max(n_keys, table.count()) // (4 * SHARD_RECORDS) + 1
@@ -84,12 +85,12 @@ def sum_lookups(requests: DataFrame, table: DataFrame, n_keys: int) -> DataFrame
                 places = index.get_indexer(keys)
                 rows, places = rows[places >= 0], places[places >= 0]
                 found = np.column_stack([rows, *(column[places] for column in columns)])
-                yield pa.record_batch(_summed(found), ["row", *values])
+                yield from pack(_summed(found), n_shards)
 
     stored = table.mapInArrow(entries, PACKET).withColumn("is_request", F.lit(0))
     asked = requests.mapInArrow(questions, PACKET).withColumn("is_request", F.lit(1))
     in_turn = _by_shard(stored.union(asked), n_shards).sortWithinPartitions("shard", "is_request")
-    return in_turn.mapInArrow(answer, _longs(["row", *values]))
+    return sum_by_key(in_turn.mapInArrow(answer, PACKET), n_shards, ["row", *values])
 
 
 def _by_shard(packets: DataFrame, n_shards: int) -> DataFrame:
@@ -115,7 +116,3 @@ def _summed(records: np.ndarray) -> list[np.ndarray]:
     records = records.take(np.argsort(records[:, 0]), axis=0)
     firsts = np.flatnonzero(run_starts(records[:, 0]))
     return [records[firsts, 0], *(np.add.reduceat(column, firsts) for column in records.T[1:])]
-
-
-def _longs(names: Sequence[str]) -> str:
-    return ", ".join(f"{name} long" for name in names)

@@ -31,7 +31,7 @@ def test_each_row_gets_the_sum_of_its_listed_keys(spark):
     asked = list(enumerate([[], [3, 6], *KEYS.reshape(100, 30).tolist()]))
     requests = table(spark, "row long, keys array<long>", asked)
     entries = table(spark, "key long, worth long", list(worth.items()))
-    found = sum_lookups(requests, entries, len(KEYS)).groupBy("row").sum("worth")
+    found = sum_lookups(requests, entries, len(KEYS))
     sums = {row: sum(worth.get(key, 0) for key in keys) for row, keys in asked[2:]}
-    assert dict(found.collect()) == sums
+    assert sorted(found.collect()) == sorted(sums.items())
     assert sum_lookups(requests, entries.limit(0), 0).collect() == []
