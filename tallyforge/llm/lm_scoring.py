@@ -29,9 +29,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.functions.aggregates import total
-from tallyforge.llm.arrays import bounds_of, list_array, reduce_rows, run_starts
-from tallyforge.llm.frames import save, share
-from tallyforge.llm.packets import PACKET, pack, sum_by_key, sum_lookups
+from tallyforge.llm.arrays import bounds_of, flat_lists, list_array, reduce_rows, run_starts
+from tallyforge.llm.frames import save, save_only_result, share
+from tallyforge.llm.packets import (
+    PACKET,
+    SHARD_RECORDS,
+    Matches,
+    join_by_key,
+    pack,
+    shards_for,
+    sum_by_key,
+    sum_lookups,
+    summed,
+)
 from tallyforge.llm.texts import Columns, blocks, byte_classes, per_text, split_words, text_of
 from tallyforge.operators.joins import lookup, stack
 from tallyforge.sources.workspace import scratch_folder
@@ -42,6 +52,7 @@ MODELS = ("target", "background")
 MIN_COUNT = 2
 
 _SIDES = ("context", "word")
+_SAVINGS = [f"{name}_{side}" for name in MODELS for side in _SIDES]
 
 # Tokens are runs of letters and digits, and runs of ASCII punctuation.
 _TOKEN_BYTES = byte_classes(rb"[0-9A-Za-z\x80-\xFF]", rb"[!-~]")
@@ -174,7 +185,7 @@ def score_documents(
 
     A text that is null or has no tokens has 0 tokens and null for the other three. Every row is
     scored whole and on its own, whether its id is null or repeated, and equal texts tie exactly.
-    Other columns are ignored, and an empty table gives no rows.
+    Other columns are ignored, and an empty table gives no rows. Only the scores stay on disk.
     """
     spark = docs.sparkSession
     backoff, common = share(spark, models.backoff), share(spark, models.common_pairs)
@@ -182,19 +193,22 @@ def score_documents(
     fields = f"n_tokens long, target long, background long, {lists}"
     losses = per_text(text, lambda texts: _losses(texts, backoff(), common()), fields)
     read = docs.select(F.col(id_col).alias("id"), losses.alias("losses")).select("id", "losses.*")
-    read = save(read.withColumn("row", F.monotonically_increasing_id()), "losses")
-    gains = _joined_gains(read, models).toDF("row", *(f"{name}_gain" for name in MODELS))
 
     def mean_bits(name: str) -> Column:
         units = F.col(name) - F.coalesce(f"{name}_gain", F.lit(0))
         return F.try_divide(units * _UNIT, "n_tokens")
 
-    return read.join(gains, "row", "left").select(
-        F.col("id").alias(id_col),
-        "n_tokens",
-        *(mean_bits(name).alias(f"{name}_bits") for name in MODELS),
-        (mean_bits("target") - mean_bits("background")).alias("score"),
-    )
+    def scores() -> DataFrame:
+        rows = save(read.withColumn("row", F.monotonically_increasing_id()), "losses")
+        gains = _joined_gains(rows, models).toDF("row", *(f"{name}_gain" for name in MODELS))
+        return rows.join(gains, "row", "left").select(
+            "id",
+            "n_tokens",
+            *(mean_bits(name).alias(f"{name}_bits") for name in MODELS),
+            (mean_bits("target") - mean_bits("background")).alias("score"),
+        )
+
+    return save_only_result(spark, "scores", scores).withColumnRenamed("id", id_col)
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -240,28 +254,41 @@ def _has_unknown(unknown: int) -> Column:
     return (F.col("context") == unknown) | (F.col("word") == unknown)
 
 
-def _resolve(pairs: DataFrame, rare_words: DataFrame, entry: Column, unknown: int) -> DataFrame:
-    """Look up the hashes of open pairs, and put the unknown word for those that are not found.
+def _are_hashes(codes: np.ndarray, unknown: int) -> np.ndarray:
+    return (codes < 0) | (codes > unknown + 1)
 
-    ``of_context`` and ``of_word`` are the ``entry`` of a side that is a rare word, else null.
-    """
 
-    def attach(rows: DataFrame, code: Column, name: str) -> DataFrame:
-        entries = rare_words.select(F.col("key").alias("hash"), entry.alias(name))
-        return rows.join(entries, code == F.col("hash"), "left").drop("hash")
+def _by_first_hash(context: np.ndarray, word: np.ndarray, unknown: int) -> list[np.ndarray]:
+    """Open pairs as their first hash and its partner, whose bits are flipped if it comes before."""
+    leads = _are_hashes(context, unknown)
+    return [np.where(leads, context, word), np.where(leads, word, ~context)]
+
+
+def _attach(rows: DataFrame, code: Column, rare_words: DataFrame, entry: Column) -> DataFrame:
+    """Add the ``entry`` of the rare word with this ``code``, or null if there is none."""
+    entries = rare_words.select(F.col("key").alias("hash"), entry)
+    return rows.join(entries, code == F.col("hash"), "left").drop("hash")
+
 
-    context, word = map(F.col, _SIDES)
+def _attach_both(pairs: DataFrame, rare_words: DataFrame, entry: Column) -> DataFrame:
+    """Give pairs of two hashes the entries ``of_context`` and ``of_word``."""
+    for side in _SIDES:
+        pairs = _attach(pairs, F.col(side), rare_words, entry.alias(f"of_{side}"))
+    return pairs
+
+
+def _attach_open(pairs: DataFrame, rare_words: DataFrame, entry: Column, unknown: int) -> DataFrame:
+    """:func:`_attach_both` for any open pairs. A common word would be a hot key, and is skipped."""
     first, second = (_is_hash(side, unknown) for side in _SIDES)
-    one = attach(pairs.where(first != second), F.when(first, context).otherwise(word), "entry")
+    only_hash = F.when(first, F.col("context")).otherwise(F.col("word"))
+    one = _attach(pairs.where(first != second), only_hash, rare_words, entry.alias("entry"))
     found = {f"of_{side}": F.when(_is_hash(side, unknown), F.col("entry")) for side in _SIDES}
-    two = attach(attach(pairs.where(first & second), context, "of_context"), word, "of_word")
+    two = _attach_both(pairs.where(first & second), rare_words, entry)
+    return stack([one.withColumns(found).drop("entry"), two])
 
-    def resolved(side: str) -> Column:
-        is_unknown = _is_hash(side, unknown) & F.col(f"of_{side}").isNull()
-        return F.when(is_unknown, unknown).otherwise(F.col(side))
 
-    both = stack([one.withColumns(found).drop("entry"), two])
-    return both.withColumns({side: resolved(side) for side in _SIDES})
+def _or_unknown(side: str, unknown: int) -> Column:
+    return F.when(F.col(f"of_{side}").isNull(), unknown).otherwise(F.col(side))
 
 
 def _marked_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray]]:
@@ -313,22 +340,48 @@ def _count_pairs(
         for texts, marks in _marked_blocks(batches):
             _, is_open, sides, bounds = _pairs(texts, common.value)
             counts = np.repeat(marks.astype(np.int64), reduce_rows(is_open, bounds), axis=1)
-            yield pa.record_batch(sides | dict(zip(MODELS, counts)))
+            yield from pack([*_by_first_hash(*sides.values(), n_ids - 2), *counts], n_shards)
 
     def closed_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         pairs, is_open, _, bounds = _pairs(texts, common.value)
         return pairs[~is_open], bounds_of(reduce_rows(~is_open, bounds))
 
-    with scratch_folder(spark) as scratch:
-        fields = ", ".join(f"{name} long" for name in (*_SIDES, *MODELS))
-        listed = save(corpora.mapInArrow(open_pairs, fields), "listed", scratch)
-        resolved = _resolve(listed, rare, F.lit(True), len(words))
-        opened = save(_sum_by(resolved, *_SIDES), "open-pairs", folder)
+    opened = _count_open(corpora.mapInArrow(open_pairs, PACKET), rare, len(words), n_shards, folder)
     closed = save(_count(corpora, closed_pairs, n_shards), "closed-pairs", folder)
     sides = (F.expr(f"key div {n_ids}").alias("context"), (F.col("key") % n_ids).alias("word"))
     return closed.select(*sides, *MODELS), opened
 
 
+def _count_open(
+    packets: DataFrame, rare: DataFrame, unknown: int, n_shards: int, folder: str
+) -> DataFrame:
+    """Count open pairs in the shard of their first hash, where that word is also looked up.
+
+    That settles every pair of a rare and a common word. Only the few others are summed again:
+    those with the unknown word, and those whose second hash is still to be looked up.
+    """
+
+    def count(shard: Iterator[Matches]) -> Iterator[pa.RecordBatch]:
+        gathered = []
+        for records, found, _ in shard:
+            hashes, partners, *counts = records.T
+            own, follows = np.where(found, hashes, unknown), ~_are_hashes(~partners, unknown)
+            sides = np.where(follows, ~partners, own), np.where(follows, own, partners)
+            gathered.append(np.column_stack([*sides, *counts]))
+            if sum(map(len, gathered[1:])) > max(len(gathered[0]), SHARD_RECORDS):
+                gathered = [np.column_stack(summed(np.vstack(gathered), 2))]
+        yield pa.record_batch(summed(np.vstack(gathered), 2), [*_SIDES, *MODELS])
+
+    fields = ", ".join(f"{name} long" for name in (*_SIDES, *MODELS))
+    counted = save(join_by_key(packets, 4, rare, n_shards, count, fields), "open-pairs", folder)
+    context, word = (_is_hash(side, unknown) for side in _SIDES)
+    is_pending = word & (context | (F.col("context") == unknown))
+    pending = _attach(counted.where(is_pending), F.col("word"), rare, F.lit(True).alias("of_word"))
+    pending = pending.withColumn("word", _or_unknown("word", unknown)).drop("of_word")
+    others = _sum_by(stack([pending, counted.where(~context & ~word)]), *_SIDES)
+    return stack([counted.where((context | word) & ~is_pending), save(others, "others", folder)])
+
+
 def _collect(table: DataFrame) -> tuple[pd.Index, np.ndarray]:
     """The sorted keys of a bounded table, and its other columns as the rows of an array."""
     keys, *columns = (column.to_numpy() for column in table.toArrow().sort_by("key").columns)
@@ -375,7 +428,7 @@ def _gains(counts: DataFrame, backoff: Backoff, rare_words: DataFrame | None = N
     if rare_words is None:
         rare = dict.fromkeys(wanted, F.lit(None))
     else:
-        counts = _resolve(counts, rare_words, F.struct(*wanted), unknown)
+        counts = _attach_open(counts, rare_words, F.struct(*wanted), unknown)
         rare = {name: F.col(side)[name] for name, side in wanted.items()}
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -427,26 +480,76 @@ def _joined_gains(read: DataFrame, models: ModelPair) -> DataFrame:
 
     Each join is stored before the next, so that their shuffles are not on disk together.
     """
-    unknown = len(models.backoff.words)
-    opened = read.select("row", F.inline(F.arrays_zip(*_SIDES)))
     open_keys = F.zip_with(*_SIDES, lambda context, word: F.xxhash64(context, word))
-    is_closed = F.col("key").between(0, (unknown + 2) ** 2)
+    is_closed = _is_closed_key(len(models.backoff.words))
     n_rare, n_open = read.agg(total(F.size("rare")), total(F.size("word"))).first()
 
     def of_pairs(keys: Column, kind: Column, n_keys: int) -> DataFrame:
         requests = read.select("row", keys.alias("keys"))
-        return save(sum_lookups(requests, models.rare_pairs.where(kind), n_keys), "gains")
+        return sum_lookups(requests, models.rare_pairs.where(kind), n_keys)
+
+    parts = [
+        save(of_pairs(F.col("rare"), is_closed, n_rare), "gains"),
+        save(of_pairs(open_keys, ~is_closed, n_open), "gains"),
+        save(_gains_of_one_hash(read, models, n_open), "gains"),
+        _gains_of_two_hashes(read, models),
+    ]
+    return _sum_by(stack(parts), "row")
+
 
-    parts = [of_pairs(F.col("rare"), is_closed, n_rare), of_pairs(open_keys, ~is_closed, n_open)]
+def _is_closed_key(unknown: int) -> Column:
+    return F.col("key").between(0, (unknown + 2) ** 2)
+
+
+def _gains_of_one_hash(read: DataFrame, models: ModelPair, n_open: int) -> DataFrame:
+    """What each ``row`` saves on the hashes that stand beside a common word.
+
+    A rare word saves its own units. An unknown one saves those of its pair with the common word;
+    there are at most two such pairs for each common word, so they are broadcast.
+    """
+    unknown, n_shards = len(models.backoff.words), shards_for(n_open, models.rare_words)
+    pairs, gains = _collect(models.unknown_pairs.where(_is_closed_key(unknown)))
+    context, word = np.divmod(pairs.to_numpy(), unknown + 2)
+    by_partner = np.zeros((len(MODELS), 2 * (unknown + 2)), np.int64)
+    by_partner[:, np.where(context == unknown, word, ~context)] = gains
+    if_unknown = read.sparkSession.sparkContext.broadcast(by_partner)
+
+    def questions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            (context, bounds), (word, _) = (flat_lists(batch[side]) for side in _SIDES)
+            rows = np.repeat(batch["row"].to_numpy(), np.diff(bounds))
+            one = _are_hashes(context, unknown) != _are_hashes(word, unknown)
+            asked = _by_first_hash(context[one], word[one], unknown)
+            yield from pack([*asked, rows[one]], n_shards)
+
+    def answer(shard: Iterator[Matches]) -> Iterator[pa.RecordBatch]:
+        for records, found, values in shard:
+            _, partners, rows = records.T
+            units = (
+                np.where(found, np.where(partners < 0, as_word, as_context), paired[partners])
+                for as_context, as_word, paired in zip(values[::2], values[1::2], if_unknown.value)
+            )
+            yield from pack(summed(np.column_stack([rows, *units])), n_shards)
+
+    asked = read.select("row", *_SIDES).mapInArrow(questions, PACKET)
+    answers = join_by_key(asked, 3, models.rare_words.select("key", *_SAVINGS), n_shards, answer)
+    return sum_by_key(answers, n_shards, ["row", *MODELS])
+
+
+def _gains_of_two_hashes(read: DataFrame, models: ModelPair) -> DataFrame:
+    """What each ``row`` saves on the words of its pairs of two hashes, in any number of parts."""
+    unknown = len(models.backoff.words)
+    pairs = read.select("row", F.inline(F.arrays_zip(*_SIDES)))
+    pairs = pairs.where(_is_hash("context", unknown) & _is_hash("word", unknown))
 
     def by_words(name: str) -> Column:
         context, word = (F.coalesce(f"of_{side}.{name}_{side}", F.lit(0)) for side in _SIDES)
         return F.sum(context + word).alias(f"{name}_words")
 
     # Pairs with the unknown word can be frequent, so a text looks each of them up only once.
-    entry = F.struct(*(f"{name}_{side}" for name in MODELS for side in _SIDES))
     resolved = (
-        _resolve(opened, models.rare_words, entry, unknown)
+        _attach_both(pairs, models.rare_words, F.struct(*_SAVINGS))
+        .withColumns({side: _or_unknown(side, unknown) for side in _SIDES})
         .groupBy("row", F.when(_has_unknown(unknown), _pair_key(unknown)).alias("key"))
         .agg(F.count("*").alias("n"), *map(by_words, MODELS))
     )
@@ -455,7 +558,7 @@ def _joined_gains(read: DataFrame, models: ModelPair) -> DataFrame:
     of_unknown = lookup(resolved.dropna(subset="key"), models.unknown_pairs, ["key"]).select(
         "row", *((F.col("n") * F.col(name)).alias(name) for name in MODELS)
     )
-    return _sum_by(stack([*parts, of_words, of_unknown]), "row")
+    return stack([of_words, of_unknown])
 
 
 def _in_units(bits: np.ndarray) -> np.ndarray:

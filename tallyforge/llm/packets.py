@@ -9,8 +9,9 @@ A record is a row of a matrix of 64-bit integers, with its key in the first colu
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from collections.abc import Callable, Iterator, Sequence
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyforge.llm.arrays import flat_lists, run_starts, scramble
+from tallyforge.llm.arrays import GOLDEN, flat_lists, run_starts, scramble
 from tallyforge.llm.texts import utf8_bytes
 
 PACKET = "shard long, records binary"
@@ -26,6 +27,9 @@ PACKET = "shard long, records binary"
 # About so many records make a shard, and so many are dealt out at once.
 SHARD_RECORDS = 1 << 19
 
+# Records, whether a table has their keys, and its other columns for them (0 where it has not).
+Matches = tuple[np.ndarray, np.ndarray, list[np.ndarray]]
+
 
 def pack(columns: Sequence[np.ndarray], n_shards: int) -> Iterator[pa.RecordBatch]:
     """The records that these columns make up, as rows of ``PACKET``."""
@@ -45,52 +49,93 @@ def sum_by_key(packets: DataFrame, n_shards: int, names: Sequence[str]) -> DataF
     """One row for each key, with the sums of its records' other columns, under these ``names``."""
 
     def add_up(shard: pa.Table) -> pa.Table:
-        return pa.table(_summed(_unpack(shard["records"].combine_chunks(), len(names))), names)
+        return pa.table(summed(_unpack(shard["records"].combine_chunks(), len(names))), names)
 
     fields = ", ".join(f"{name} long" for name in names)
     return _by_shard(packets, n_shards).groupBy("shard").applyInArrow(add_up, fields)
 
 
-def sum_lookups(requests: DataFrame, table: DataFrame, n_keys: int) -> DataFrame:
-    """Look up the ``keys`` of each ``row`` in a table of a ``key`` and whole numbers.
+def join_by_key(
+    packets: DataFrame,
+    width: int,
+    table: DataFrame,
+    n_shards: int,
+    use: Callable[[Iterator[Matches]], Iterator[pa.RecordBatch]],
+    fields: str = PACKET,
+) -> DataFrame:
+    """Left-join records of ``width`` columns with a table of a ``key`` and whole numbers.
 
-    Returns the sums of those numbers for each ``row`` that has any of the table's keys. At most
-    ``n_keys`` are asked for. A task holds one shard of the table at a time, and the requests stream
-    past it, so a frequent key costs no memory. It hands on at most one record for each key found.
+    ``use`` turns the matches of one shard into rows of ``fields``. A task holds one shard of the
+    table at a time, and the records stream past it, so a frequent key costs no memory.
     """
-    values = table.drop("key").columns
-    n_shards = max(n_keys, table.count()) // (4 * SHARD_RECORDS) + 1
+    names = ["key", *table.drop("key").columns]
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from pack([batch[name].to_numpy() for name in ("key", *values)], n_shards)
+            yield from pack([batch[name].to_numpy() for name in names], n_shards)
+
+    def matches(held: list[np.ndarray], parts: Iterator[pa.Array]) -> Iterator[Matches]:
+        known, *columns = summed(np.vstack(held))
+        index, columns = pd.Index(known), [np.append(column, 0) for column in columns]
+        for part in parts:
+            records = _unpack(part, width)
+            places = index.get_indexer(records[:, 0])
+            yield records, places >= 0, [column[places] for column in columns]
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, shard in groupby(_runs(batches), itemgetter(0)):
+            held = [np.empty((0, len(names)), np.int64)]
+            for is_request, runs in groupby(shard, itemgetter(1)):
+                parts = map(itemgetter(2), runs)
+                if is_request:
+                    yield from use(matches(held, parts))
+                else:
+                    held += (_unpack(part, len(names)) for part in parts)
+
+    stored = table.mapInArrow(entries, PACKET).withColumn("is_request", F.lit(0))
+    both = _by_shard(stored.union(packets.withColumn("is_request", F.lit(1))), n_shards)
+    return both.sortWithinPartitions("shard", "is_request").mapInArrow(join, fields)
+
+
+def shards_for(n_keys: int, table: DataFrame) -> int:
+    """How many shards it takes to look up so many keys in this table."""
+    return max(n_keys, table.count()) // (4 * SHARD_RECORDS) + 1
+
+
+def sum_lookups(requests: DataFrame, table: DataFrame, n_keys: int) -> DataFrame:
+    """Look up the ``keys`` of each ``row`` in a table of a ``key`` and whole numbers.
+
+    Returns the sums of those numbers for each ``row`` that has any of the table's keys. At most
+    ``n_keys`` are asked for, and at most one record is handed on for each key found.
+    """
+    n_shards = shards_for(n_keys, table)
 
     def questions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, bounds = flat_lists(batch["keys"])
             yield from pack([keys, np.repeat(batch["row"].to_numpy(), np.diff(bounds))], n_shards)
 
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, parts, index = None, [], None
-        for shard, is_request, packets in _runs(batches):
-            if shard != held:
-                held, parts, index = shard, [], None
-            if not is_request:
-                parts.append(_unpack(packets, 1 + len(values)))
-            elif parts:
-                if index is None:
-                    known, *columns = _summed(np.vstack(parts))
-                    index = pd.Index(known)
-                keys, rows = _unpack(packets, 2).T
-                places = index.get_indexer(keys)
-                rows, places = rows[places >= 0], places[places >= 0]
-                found = np.column_stack([rows, *(column[places] for column in columns)])
-                yield from pack(_summed(found), n_shards)
+    def answer(shard: Iterator[Matches]) -> Iterator[pa.RecordBatch]:
+        for records, found, values in shard:
+            kept = [column[found] for column in (records[:, 1], *values)]
+            yield from pack(summed(np.column_stack(kept)), n_shards)
+
+    answers = join_by_key(requests.mapInArrow(questions, PACKET), 2, table, n_shards, answer)
+    return sum_by_key(answers, n_shards, ["row", *table.drop("key").columns])
 
-    stored = table.mapInArrow(entries, PACKET).withColumn("is_request", F.lit(0))
-    asked = requests.mapInArrow(questions, PACKET).withColumn("is_request", F.lit(1))
-    in_turn = _by_shard(stored.union(asked), n_shards).sortWithinPartitions("shard", "is_request")
-    return sum_by_key(in_turn.mapInArrow(answer, PACKET), n_shards, ["row", *values])
+
+def summed(records: np.ndarray, n_keys: int = 1) -> list[np.ndarray]:
+    """As columns: the distinct keys, and the sums of their records.
+
+    A key of several columns is told from others by a 64-bit hash.
+    """
+    keys = records[:, 0]
+    for column in records.T[1:n_keys]:
+        keys = (keys.view(np.uint64) * GOLDEN).view(np.int64) + column
+    order = np.argsort(keys)
+    records, firsts = records.take(order, axis=0), np.flatnonzero(run_starts(keys[order]))
+    sums = (np.add.reduceat(column, firsts) for column in records.T[n_keys:])
+    return [*(column[firsts] for column in records.T[:n_keys]), *sums]
 
 
 def _by_shard(packets: DataFrame, n_shards: int) -> DataFrame:
@@ -109,10 +154,3 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, pa.Arra
 
 def _unpack(packets: pa.Array, width: int) -> np.ndarray:
     return np.frombuffer(utf8_bytes(packets)[0], np.int64).reshape(-1, width)
-
-
-def _summed(records: np.ndarray) -> list[np.ndarray]:
-    """As columns: the distinct keys in order, and the sums of their records."""
-    records = records.take(np.argsort(records[:, 0]), axis=0)
-    firsts = np.flatnonzero(run_starts(records[:, 0]))
-    return [records[firsts, 0], *(np.add.reduceat(column, firsts) for column in records.T[1:])]
