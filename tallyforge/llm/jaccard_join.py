@@ -81,7 +81,7 @@ def _groups(
     def join_sets() -> DataFrame:
         nodes = shingles.distinct_sets(docs, described, similarity, text)
         sets = shingles.load_shingles(docs, nodes.where("NOT alone"), similarity, id_col, text)
-        regions = voronoi.first_regions(sets, shingles.rare_shingles(sets, similarity), similarity)
+        regions = voronoi.first_regions(sets, shingles.rare_passages(sets, similarity), similarity)
         regions = voronoi.split_regions(regions, sets, similarity, region_load)
         groups = merge_tallies(nodes, voronoi.join_regions(regions, sets, similarity, region_load))
         return groups.select(*DIGEST, "root", "component_id", "n_links")

@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyforge.functions.series import so_far
 from tallyforge.llm.arrays import (
     GOLDEN,
     bounds_of,
@@ -145,22 +146,32 @@ def load_shingles(
     return save(texts.select("node", "copies", shingles.alias("shingles")), "shingles")
 
 
-def rare_shingles(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each ``node`` with its rarest shingles: so many that linked sets have one in common.
+def rare_passages(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``node`` with its rarest passages: so many that linked sets have one in common.
 
-    Shingles of only one set are left out. A passage that many documents share is among a set's
-    commonest shingles, and appears here only if it makes up most of the set.
+    A ``passage`` stands for all shingles that the very same sets hold, of which there are
+    ``holders``. Shingles of only one set are left out. A passage that many documents share is among
+    a set's commonest, and appears here only if it makes up most of the set.
+
+    Two sets share no more shingles than either has from its commonest to their rarest common
+    passage (Xiao and others, 2008). ``reach`` is the ``size`` of the largest set for which that is
+    enough, so at this passage each of two linked sets is within the other's reach.
     """
     held = sets.selectExpr("node", "size(shingles) AS size", "explode(shingles) AS shingle")
-    shared = held.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")
+    shared = held.groupBy("shingle").agg(
+        F.count("*").alias("holders"), F.bit_xor(F.xxhash64("node")).alias("passage")
+    )
+    commonest_first = so_far(Window.partitionBy("node").orderBy(F.desc("holders"), "passage"))
+    reach = F.expr(f"overlap * {100 + similarity.percent} div {similarity.percent} - size")
     rare = (
-        lookup(held, shared, ["shingle"])
+        lookup(held, shared.where("holders > 1"), ["shingle"])
         .where(F.col("holders").isNotNull())
-        .withColumn("place", F.row_number().over(commonest_first))
-        .where(100.0 * F.col("place") >= float(similarity.percent) * F.col("size"))
+        .groupBy("node", "size", "passage", "holders")
+        .count()
+        .withColumn("overlap", F.sum("count").over(commonest_first))
+        .where(100 * F.col("overlap") >= similarity.percent * F.col("size").cast("long"))
     )
-    return save(rare.select("node", "shingle"), "rare-shingles")
+    return save(rare.withColumn("reach", reach).drop("count", "overlap"), "rare-passages")
 
 
 def _digests(shingles: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndarray]:

@@ -27,6 +27,7 @@ LEAST_LOAD = 512
 REGION_LOAD = 1024 * LEAST_LOAD
 
 _PIVOTS_PER_SPLIT = 8
+_HOLDERS_PER_PART = 4096
 _DENSE_COLUMNS = 2048
 _CORE, _RIM, _GUEST = range(3)
 
@@ -35,14 +36,14 @@ _SLACK = 1e-9
 
 
 def first_regions(sets: DataFrame, index: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members of the top-level regions. ``index`` gives linked nodes a common ``shingle``.
+    """The members of the top-level regions. ``index`` has the sets' rare passages.
 
     Unrelated texts are all at distance 1, so a few random pivots would put every set in every
     window. Instead each neighbourhood of the index elects its least node as a pivot, and a set is
     measured only against the pivots that the index connects it with.
     """
-    least = index.groupBy("shingle").agg(F.min("node").alias("region"))
-    known = save(lookup(index, least, ["shingle"]).select("node", "region").distinct(), "nominees")
+    least = index.groupBy("passage").agg(F.min("node").alias("region"))
+    known = save(lookup(index, least, ["passage"]).select("node", "region").distinct(), "nominees")
     pivots = known.groupBy("node").agg(F.min("region").alias("region")).select("region").distinct()
     choices = (
         lookup(known, pivots.withColumn("elected", F.lit(True)), ["region"])
@@ -58,14 +59,7 @@ def first_regions(sets: DataFrame, index: DataFrame, similarity: Similarity) ->
         "homes",
     )
 
-    housed = index.join(homes.select("node", F.col("region").alias("home")), "node")
-    regions_of_shingle = housed.select("shingle", "home").distinct().toDF("common", "region")
-    visits = (
-        housed.join(regions_of_shingle, F.col("shingle").eqNullSafe(F.col("common")))
-        .where("region < home")
-        .select("node", "region")
-        .distinct()
-    )
+    visits = possible_visits(index, homes)
     extents = homes.groupBy("region").agg(F.max("distance").alias("extent"))
     in_window = F.col("distance") <= F.col("extent") + similarity.radius + _SLACK
     guests = lookup(_measure(visits, sets), extents, ["region"]).where(in_window).drop("extent")
@@ -73,6 +67,28 @@ def first_regions(sets: DataFrame, index: DataFrame, similarity: Similarity) ->
     return save(members.unionByName(guests.withColumn("guest", F.lit(True))), "regions")
 
 
+def possible_visits(index: DataFrame, homes: DataFrame) -> DataFrame:
+    """Each ``node`` with every lesser ``region`` in which the index leaves room for a link.
+
+    Only sizes and counts are compared, so no pair that fails here carries its shingles anywhere.
+    The holders of a frequent passage are dealt into parts, and each part meets all its regions.
+    """
+    housed = index.join(homes.select("node", F.col("region").alias("home")), "node")
+    n_parts = F.ceil(F.col("holders") / _HOLDERS_PER_PART)
+    hosts = (
+        housed.groupBy("passage", "holders", F.col("home").alias("region"))
+        .agg(F.min("size").alias("least_size"), F.max("reach").alias("most_reach"))
+        .withColumn("part", F.explode(F.sequence(F.lit(0), n_parts - 1)))
+    )
+    return (
+        housed.withColumn("part", F.pmod(F.xxhash64("node"), n_parts))
+        .join(hosts.drop("holders"), ["passage", "part"])
+        .where("region < home AND least_size <= reach AND size <= most_reach")
+        .select("node", "region")
+        .distinct()
+    )
+
+
 def split_regions(
     members: DataFrame, sets: DataFrame, similarity: Similarity, max_load: int
 ) -> DataFrame:

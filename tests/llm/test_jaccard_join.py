@@ -8,7 +8,7 @@ import pytest
 
 from tallyforge.llm import expected_sql, queries, voronoi
 from tallyforge.llm.jaccard_join import drop_near_copies, jaccard_groups
-from tallyforge.llm.shingles import Similarity
+from tallyforge.llm.shingles import Similarity, rare_passages
 from tests.comparison import assert_matches_sql
 from tests.helpers import table
 from tests.llm.corpora import (
@@ -21,6 +21,8 @@ from tests.llm.corpora import (
     with_clashes,
 )
 
+INDEX = "node long, size int, passage long, holders long, reach long"
+
 
 def shingle_set(text, width):
     words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
@@ -74,6 +76,27 @@ def test_links_and_groups_are_exact_however_regions_are_cut(spark, similarity, s
     assert bag(found) == expected_groups(list(enumerate(texts)), similarity)
 
 
+def test_pages_of_stock_paragraphs_link_as_all_their_pairs_do(spark, monkeypatch):
+    monkeypatch.setattr(voronoi, "_HOLDERS_PER_PART", 16)
+    draw = random.Random(3)
+    stock = [prose(draw, draw.randint(20, 70)) for _ in range(12)]
+    texts = [" ".join(draw.sample(stock, draw.randint(3, 9))) for _ in range(250)]
+    expected = expected_groups(list(enumerate(texts)))
+    assert 50 < sum(n_links > 0 for *_, n_links in expected) < 250
+    assert bag(jaccard_groups(documents(spark, texts))) == expected
+
+
+@pytest.mark.parametrize(("n_shared", "visits"), [(59, []), (60, [(1, 0)])])
+def test_a_set_visits_no_region_with_which_it_shares_too_little(spark, n_shared, visits):
+    """Two sets of 70 link from 60 shared shingles on, though the index lists them from 53."""
+    rows = [(node, [n + 100 * node * (n >= n_shared) for n in range(70)]) for node in range(2)]
+    sets = table(spark, "node long, shingles array<long>", rows)
+    index = rare_passages(sets, Similarity())
+    assert index.count() == 2
+    homes = sets.selectExpr("node", "node AS region")
+    assert voronoi.possible_visits(index, homes).collect() == visits
+
+
 def test_a_wide_region_is_split_recursively_and_each_pair_still_meets_once(spark):
     similarity, load = Similarity(percent=97), 6 * voronoi.LEAST_LOAD
     rows = [(node, 1, list(range(node, node + 400))) for node in range(200)]
@@ -101,7 +124,8 @@ def test_a_large_cloud_of_near_copies_is_linked_without_comparing_its_pairs(spar
         for node in range(size)
     ]
     sets = table(spark, "node long, copies long, shingles array<long>", rows)
-    regions = voronoi.first_regions(sets, sets.selectExpr("node", "0 AS shingle"), Similarity())
+    entries = [(node, 100, 0, size, 133) for node in range(size)]
+    regions = voronoi.first_regions(sets, table(spark, INDEX, entries), Similarity())
     regions = voronoi.split_regions(regions, sets, Similarity(), load)
     assert max(row.distance for row in regions.collect()) < Similarity().radius / 2
     found = voronoi.join_regions(regions, sets, Similarity(), load).collect()
