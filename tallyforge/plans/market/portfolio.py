@@ -3,20 +3,49 @@
 A holding's worth hangs on the month before, but no loop is needed. Between two rebalancings the
 units held are running sums. From one rebalancing to the next, worth is multiplied and added to, and
 that recurrence is a running product and a running sum.
+
+Savers are columns beside a month's prices, and become rows only in the result. So the bare prices
+are sorted once, however many savers there are, and the rest is held for one market at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallyforge.functions.columns import column_named
 from tallyforge.functions.series import before, so_far
 
 _DAYS_PER_YEAR = 365.25
-_SAVER = ["market_id", "gold_pct", "rebalancing"]
+
+
+@dataclass(frozen=True)
+class Saver:
+    """One way to save. ``saver["worth"]`` is this saver's column of that measure."""
+
+    gold_pct: int
+    rebalancing: str
+
+    @property
+    def resets(self) -> bool:
+        """Whether rebalancing ever moves anything."""
+        return self.rebalancing == "yearly" and 1 <= self.gold_pct <= 99
+
+    @property
+    def shares(self) -> dict[str, float]:
+        """The part of a payment that goes into each asset."""
+        return {"stocks": 1 - self.gold_pct / 100, "gold": self.gold_pct / 100}
+
+    def name_of(self, measure: str) -> str:
+        """The name of this saver's column of a measure."""
+        return f"{measure}_{self.gold_pct}_{self.rebalancing}"
+
+    def __getitem__(self, measure: str) -> Column:
+        return column_named(self.name_of(measure))
 
 
 def portfolio_backtest(panel: DataFrame, gold_pcts: Sequence[int] = (0, 25, 50)) -> DataFrame:
@@ -25,57 +54,87 @@ def portfolio_backtest(panel: DataFrame, gold_pcts: Sequence[int] = (0, 25, 50))
     The return and the drawdown are those of the holding itself, apart from what was paid in. Only
     months with a real price, consumer prices and a gold price count, and a market needs two.
     """
-    saver = Window.partitionBy(*_SAVER).orderBy("month")
-    log_index = F.sum(F.log(F.col("next_worth") / F.col("worth"))).over(before(saver))
-    indexed = holdings(panel, gold_pcts).withColumn("log_index", F.zeroifnull(log_index))
-    fallen = indexed.withColumn("fall", F.col("log_index") - F.max("log_index").over(so_far(saver)))
+    savers = [Saver(pct, rule) for pct, rule in product(gold_pcts, ("never", "yearly"))]
     years = F.datediff(F.max("month"), F.min("month")) / _DAYS_PER_YEAR
-    outcomes = fallen.groupBy(*_SAVER).agg(
-        F.count("*").alias("n_months"),
-        F.max_by("worth", "month").alias("final_value"),
-        F.expm1(F.try_divide(F.max_by("log_index", "month"), years)).alias("annual_return"),
-        F.expm1(F.min("fall")).alias("worst_drawdown"),
-    )
-    return outcomes.where("n_months > 1")
+    market = _by_market()
+
+    def log_index(saver: Saver) -> Column:
+        return F.zeroifnull(F.sum(F.log(saver["next_worth"] / saver["worth"])).over(before(market)))
+
+    def fall(saver: Saver) -> Column:
+        return saver["log_index"] - F.max(saver["log_index"]).over(so_far(market))
+
+    def outcome(saver: Saver) -> Column:
+        last_index = F.max_by(saver["log_index"], "month")
+        return F.struct(
+            F.lit(saver.gold_pct).alias("gold_pct"),
+            F.lit(saver.rebalancing).alias("rebalancing"),
+            F.count("*").alias("n_months"),
+            F.max_by(saver["worth"], "month").alias("final_value"),
+            F.expm1(F.try_divide(last_index, years)).alias("annual_return"),
+            F.expm1(F.min(saver["fall"])).alias("worst_drawdown"),
+        )
+
+    indexed = _with_each(holdings(panel, savers), savers, log_index=log_index)
+    fallen = _with_each(indexed, savers, fall=fall)
+    outcomes = fallen.groupBy("market_id").agg(F.array(*map(outcome, savers)).alias("outcomes"))
+    return outcomes.select("market_id", F.inline("outcomes")).where("n_months > 1")
 
 
-def holdings(panel: DataFrame, gold_pcts: Sequence[int]) -> DataFrame:
+def holdings(panel: DataFrame, savers: Sequence[Saver]) -> DataFrame:
     """Each saver's ``worth`` just after every payment, and ``next_worth`` just before the next."""
-    rules = (
-        F.struct(F.lit(pct).alias("gold_pct"), F.lit(rule).alias("rebalancing"))
-        for pct, rule in product(gold_pcts, ("never", "yearly"))
-    )
-    resets = (F.col("rebalancing") == "yearly") & F.col("gold_pct").between(1, 99)
-    months = (
-        panel.where("real_price > 0 AND cpi > 0 AND gold_price > 0")
-        .selectExpr("market_id", "month", "real_price AS stocks", "gold_price / cpi AS gold")
-        .select("*", F.inline(F.array(*rules)))
-        .withColumn("period", F.when(resets, F.year("month")).otherwise(0))
+    months = panel.where("real_price > 0 AND cpi > 0 AND gold_price > 0").selectExpr(
+        "market_id",
+        "year(month) AS year",
+        "month",
+        "real_price AS stocks",
+        "gold_price / cpi AS gold",
     )
-    saver = Window.partitionBy(*_SAVER).orderBy("month")
-    period = so_far(Window.partitionBy(*_SAVER, "period").orderBy("month"))
-    shares = {"stocks": 1 - F.col("gold_pct") / 100, "gold": F.col("gold_pct") / 100}
-    for asset, share in shares.items():
-        months = months.withColumns(
-            {
-                f"carried_{asset}": share / F.first(asset).over(period),
-                f"bought_{asset}": F.sum(share / F.col(asset)).over(period),
-                f"next_{asset}": F.lead(asset).over(saver),
-            }
-        )
+    market = _by_market()
+    year = so_far(Window.partitionBy("market_id", "year").orderBy("month"))
+    resetting = [saver for saver in savers if saver.resets]
+
+    basis = {f"next_{name}": F.lead(name).over(market) for name in ("year", "stocks", "gold")}
+    for saver in savers:
+        period = year if saver.resets else so_far(market)
+        for asset, share in saver.shares.items():
+            basis[saver.name_of(f"carried_{asset}")] = share / F.first(asset).over(period)
+            basis[saver.name_of(f"bought_{asset}")] = F.sum(share / F.col(asset)).over(period)
 
-    def value(units: str, prices: str = "") -> Column:
+    def value(saver: Saver, units: str, prices: str = "") -> Column:
         """Of the units ``bought`` in this period, or of those that 1 ``carried`` into it became."""
-        return sum(F.col(f"{units}_{asset}") * F.col(f"{prices}{asset}") for asset in shares)
+        return sum(saver[f"{units}_{asset}"] * F.col(f"{prices}{asset}") for asset in saver.shares)
+
+    def growth(saver: Saver) -> Column:
+        return F.when(F.col("next_year") != F.col("year"), value(saver, "carried", "next_"))
 
-    is_last = F.lead("period").over(saver) != F.col("period")
-    closed = months.withColumn("growth", F.when(is_last, value("carried", "next_")))
-    grown = closed.withColumn("grown", F.product("growth").over(before(saver))).fillna(1, "grown")
-    discounted = value("bought", "next_") / (F.col("grown") * F.col("growth"))
-    opening = F.col("grown") * F.zeroifnull(F.sum(discounted).over(before(saver)))
+    def grown(saver: Saver) -> Column:
+        return F.coalesce(F.product(saver["growth"]).over(before(market)), F.lit(1.0))
 
-    def worth(prices: str) -> Column:
-        return F.col("opening") * value("carried", prices) + value("bought", prices)
+    def opening(saver: Saver) -> Column:
+        discounted = value(saver, "bought", "next_") / (saver["grown"] * saver["growth"])
+        return saver["grown"] * F.zeroifnull(F.sum(discounted).over(before(market)))
 
-    opened = grown.withColumn("opening", opening)
-    return opened.select(*_SAVER, "month", *(worth(at).alias(f"{at}worth") for at in ("", "next_")))
+    def worth(saver: Saver, prices: str = "") -> Column:
+        carried = saver["opening"] * value(saver, "carried", prices) if saver.resets else 0
+        return carried + value(saver, "bought", prices)
+
+    held = _with_each(months.withColumns(basis), resetting, growth=growth)
+    held = _with_each(held, resetting, grown=grown)
+    held = _with_each(held, resetting, opening=opening)
+    held = _with_each(held, savers, worth=worth, next_worth=lambda saver: worth(saver, "next_"))
+    worths = (saver[name] for saver in savers for name in ("worth", "next_worth"))
+    return held.select("market_id", "year", "month", *worths)
+
+
+def _by_market() -> WindowSpec:
+    """A market's months in order. Naming the year lets windows over one year share the sort."""
+    return Window.partitionBy("market_id").orderBy("year", "month")
+
+
+def _with_each(
+    months: DataFrame, savers: Sequence[Saver], **measures: Callable[[Saver], Column]
+) -> DataFrame:
+    return months.withColumns(
+        {saver.name_of(name): of(saver) for name, of in measures.items() for saver in savers}
+    )
