@@ -12,7 +12,7 @@ from tallyforge.plans.game import marts
 from tallyforge.plans.game.items import item_balance
 from tallyforge.plans.game.tables import INPUTS, cleaning_report, deliver_clean_tables
 from tallyforge.plans.quality.checklist import CATEGORY_COLUMNS, measure_bounds_of
-from tallyforge.plans.star import StarExport, load_csv_inputs, publish
+from tallyforge.plans.star import SCRATCH_COMPRESSION, StarExport, load_csv_inputs, publish
 from tallyforge.sources.files import join_path
 from tallyforge.sources.workspace import materialize, scratch_folder
 
@@ -28,7 +28,7 @@ def export_game_star(
     """Audit and clean ``<input_dir>/<table>.csv``, test the items, and publish the star."""
     with scratch_folder(spark) as scratch:
         raw = load_csv_inputs(spark, input_dir, INPUTS, scratch, single_line)
-        clean = deliver_clean_tables(raw, join_path(scratch, "clean"))
+        clean = deliver_clean_tables(raw, join_path(scratch, "clean"), SCRATCH_COMPRESSION)
         sessions, matches = clean["game_sessions"], clean["game_matches"]
         events = sessions, matches, clean["game_purchases"]
         fact = materialize(marts.fact_daily_economy(clean["game_ledger"], *events))

@@ -150,14 +150,16 @@ class GameTables:
         return self._log("game_purchases")
 
 
-def deliver_clean_tables(raw: Tables, folder: str) -> dict[str, DataFrame]:
+def deliver_clean_tables(
+    raw: Tables, folder: str, compression: str | None = None
+) -> dict[str, DataFrame]:
     """Write the six cleaned tables as ``<folder>/<name>.parquet`` and return them from there.
 
     The paths must be new.
     """
 
     def deliver(name: str) -> DataFrame:
-        return store(RULES[name].clean(_input(raw, name)), table_path(folder, name))
+        return store(RULES[name].clean(_input(raw, name)), table_path(folder, name), compression)
 
     return for_each_name(raw["ref_lists"].sparkSession, RULES, deliver)
 

@@ -17,6 +17,9 @@ from tallyforge.sources.workspace import materialize, new_folder, scratch_folder
 
 REPORTS_FOLDER = "reports"
 
+# An export keeps whole working copies of its inputs, so they are packed tighter than by default.
+SCRATCH_COMPRESSION = "zstd"
+
 # A smaller file is not worth a task of its own.
 _MIN_ROWS_PER_FILE = 50_000
 
@@ -53,7 +56,11 @@ def load_csv_inputs(
 ) -> dict[str, DataFrame]:
     """Parse each CSV input once, into Parquet, which later steps can split and prune."""
     inputs = RawTables(spark, input_dir, "csv", single_line)
-    return for_each_name(spark, names, lambda name: store(inputs[name], table_path(scratch, name)))
+
+    def load(name: str) -> DataFrame:
+        return store(inputs[name], table_path(scratch, name), SCRATCH_COMPRESSION)
+
+    return for_each_name(spark, names, load)
 
 
 def round_columns(df: DataFrame, digits: Digits) -> DataFrame:
@@ -105,13 +112,15 @@ def publish(
     )
 
 
-def land_as_csv(spark: SparkSession, data_dir: str, names: Sequence[str], folder: str) -> None:
+def land_as_csv(
+    spark: SparkSession, data_dir: str, names: Sequence[str], folder: str, gzip: bool = False
+) -> None:
     """Copy raw Parquet tables to ``<folder>/<name>.csv``, in enough files to occupy every core."""
     raw, cores = RawTables(spark, data_dir), spark.sparkContext.defaultParallelism
 
     def land(name: str) -> None:
         rows_per_file = min(max(raw[name].count() // cores + 1, _MIN_ROWS_PER_FILE), ROWS_PER_FILE)
-        write_csv(raw[name], table_path(folder, name, "csv"), rows_per_file)
+        write_csv(raw[name], table_path(folder, name, "csv"), rows_per_file, gzip)
 
     for_each_name(spark, names, land)
 
@@ -122,7 +131,10 @@ def export_from_parquet(
     names: Sequence[str],
     export: Callable[[SparkSession, str, str], StarExport],
 ) -> StarExport:
-    """Run a CSV-to-CSV export on inputs that are kept as Parquet, into a new shared folder."""
+    """Run a CSV-to-CSV export on inputs that are kept as Parquet, into a new shared folder.
+
+    The inputs land as gzipped CSV, since as plain text they would outweigh all else it writes.
+    """
     with scratch_folder(spark) as landing:
-        land_as_csv(spark, data_dir, names, landing)
+        land_as_csv(spark, data_dir, names, landing, gzip=True)
         return export(spark, landing, new_folder(spark, "star"))

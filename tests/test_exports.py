@@ -1,6 +1,9 @@
 """The CSV-to-star jobs, end to end on the awkward tables."""
 
 import csv
+import gzip
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -10,9 +13,11 @@ from tallyforge.catalog import EXPORTS
 from tallyforge.plans import star
 from tallyforge.plans.crm import expected_sql as crm_sql
 from tallyforge.plans.game import expected_sql as game_sql
+from tallyforge.plans.game import export as game_export
 from tallyforge.plans.market import expected_sql as market_sql
 from tallyforge.sources.csv import write_csv
 from tallyforge.sources.schemas import RAW_SCHEMAS
+from tallyforge.sources.tables import RawTables
 from tests.awkward_tables import awkward_rows, write_tables
 from tests.comparison import assert_matches_sql
 from tests.helpers import rows_of
@@ -71,6 +76,35 @@ def test_the_game_star(spark, inputs, awkward_dir, tmp_path):
     assert_rounded(tmp_path / "dim_item.csv", {"win_rate_pct": 2, "ci_low_pct": 2})
 
 
+def test_parquet_inputs_land_as_gzipped_headed_csv_with_the_same_rows(spark, inputs, awkward_dir):
+    names, plain = ["crm_hcps", "game_ledger"], RawTables(spark, inputs, "csv")
+
+    def landed_rows(spark, landing, output_dir):
+        landed = RawTables(spark, landing, "csv")
+        for name in names:
+            for file in landed[name].inputFiles():
+                with gzip.open(urlparse(file).path, "rt", encoding="utf-8") as lines:
+                    assert next(csv.reader(lines)) == plain[name].columns
+        return [rows_of(landed[name]) for name in names]
+
+    found = star.export_from_parquet(spark, awkward_dir, names, landed_rows)
+    assert all(found) and found == [rows_of(plain[name]) for name in names]
+
+
+def test_the_game_star_packs_its_working_copies(spark, inputs, tmp_path, monkeypatch):
+    deliver, files = game_export.deliver_clean_tables, []
+
+    def recording_deliver(raw, *rest):
+        clean = deliver(raw, *rest)
+        files.extend(file for df in (*raw.values(), *clean.values()) for file in df.inputFiles())
+        return clean
+
+    monkeypatch.setattr(game_export, "deliver_clean_tables", recording_deliver)
+    monkeypatch.setattr(game_export, "publish", lambda *arguments: None)
+    game_export.export_game_star(spark, inputs, tmp_path)
+    assert {"".join(Path(file).suffixes[-2:]) for file in files} == {".zstd.parquet"}
+
+
 def test_the_market_star_replaces_earlier_and_unfinished_output(
     spark, inputs, awkward_dir, tmp_path
 ):
