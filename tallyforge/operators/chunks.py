@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tallyforge.functions.columns import ColumnOrName, sort_key
+from tallyforge.operators.partitions import spread, tasks_for
 
 CHUNK = "_chunk"
 
@@ -22,13 +23,14 @@ class Chunks:
     """Fixed cut points in the ascending order of some columns, placed by a look at ``guide``.
 
     Unlike ``repartitionByRange``, which draws new cuts whenever it is planned, these put a row in
-    the same chunk in every branch of a query. The number of shuffle partitions bounds how many
-    there are. They decide only where work is done, never what it yields.
+    the same chunk in every branch of a query. There are a few for each shuffle partition, or for
+    each task if the rows need more. They decide only where work is done, never what it yields.
     """
 
     def __init__(self, guide: DataFrame, columns: Sequence[ColumnOrName]):
         partitions = int(guide.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        rows = max(guide.count(), 1)
+        self._rows = rows = max(guide.count(), 1)
+        partitions = max(partitions, tasks_for(rows))
         useful = max(min(partitions * _CHUNKS_PER_PARTITION, rows // _MIN_ROWS_PER_CHUNK), 2)
         n_chunks = 2 ** math.ceil(math.log2(useful))
         wanted = n_chunks * _KEYS_PER_CHUNK
@@ -54,6 +56,10 @@ class Chunks:
             step //= 2
         return df.drop("_key")
 
+    def spread(self, labelled: DataFrame, by: Sequence[str]) -> DataFrame:
+        """Labelled rows, ready for windows by ``by`` and chunk in tasks of bounded size."""
+        return spread(labelled, [*by, CHUNK], self._rows)
+
     def divided_groups(self, df: DataFrame, by: Sequence[str]) -> DataFrame:
         """The rows of the groups that a cut falls into; ``by`` are the order's leading columns."""
         if not by:

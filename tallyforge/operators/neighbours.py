@@ -40,7 +40,7 @@ def over_neighbours(
     guests = [_guests(divided, order, by, rows, onwards) for rows, onwards in reaches if rows]
     own = chunks.label(df).withColumn(_IS_GUEST, F.lit(False))
     series = Window.partitionBy(*by, CHUNK).orderBy(*order)
-    added = stack([own, *guests]).withColumns(dict(columns(series)))
+    added = chunks.spread(stack([own, *guests]), by).withColumns(dict(columns(series)))
     return added.where(~F.col(_IS_GUEST)).drop(CHUNK, _IS_GUEST)
 
 
